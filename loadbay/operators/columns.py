@@ -65,16 +65,13 @@ def parse_delimited(
 
 
 def conform_schema(rows: DataFrame, schema: SchemaLike) -> DataFrame:
-    """Convert the declared columns to their types, by name. Other columns pass through.
+    """The declared columns, found by name and converted to their types, then any others.
 
     A value that does not convert, or a null in a column that is not nullable, is an error.
     """
-    return rows.withColumns(
-        {
-            field.name: _conformed(field, rows.schema[field.name].dataType)
-            for field in as_struct(schema)
-        }
-    )
+    schema = as_struct(schema)
+    declared = (_conformed(field, rows.schema[field.name].dataType) for field in schema)
+    return rows.select(*declared, *(f"`{name}`" for name in rows.columns if name not in schema.names))
 
 
 def _conformed(field: StructField, given_type: DataType) -> Column:
@@ -87,4 +84,4 @@ def _conformed(field: StructField, given_type: DataType) -> Column:
         value = F.when(given.isNotNull(), F.coalesce(converted, misfit))
     if not field.nullable:
         value = F.coalesce(value, F.raise_error(F.lit(f"{field.name} is required")))
-    return value
+    return value.alias(field.name)

@@ -68,7 +68,7 @@ def audited_load(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Load, audit and archive every name file of a folder. Returns the archive's manifest."""
-    landed = TextFolder(spark, folder)
+    landed = TextFolder(spark, folder, exclude=targets.archive)
     files = landed.files(header)
     append_audited(files, landed.lines(files), targets, run_time, UNRECORDED)
     return archive_files(spark, folder, targets.archive, files)
@@ -88,7 +88,7 @@ def load_pending_files(
     left open. It then stores the list of pending files as a new batch before it loads any, so
     that a restart works on the same files whatever has landed since.
     """
-    landed = TextFolder(spark, folder)
+    landed = TextFolder(spark, folder, exclude=targets.archive)
 
     def finish(batch: str) -> None:
         files = scan_table(spark, batch)

@@ -70,7 +70,7 @@ STATUS_PERIODS = f"""{WITH_REQUESTS}, dated AS (
     SELECT unique_key, last_updat_date AS valid_from, status
     FROM versions WHERE last_updat_date IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY unique_key, last_updat_date ORDER BY update_id DESC NULLS LAST) = 1
+        PARTITION BY unique_key, last_updat_date ORDER BY update_id IS NULL, update_id DESC) = 1
 ), starts AS (
     SELECT * FROM dated WINDOW in_time AS (PARTITION BY unique_key ORDER BY valid_from)
     QUALIFY row_number() OVER in_time = 1 OR status IS DISTINCT FROM lag(status) OVER in_time

@@ -83,7 +83,7 @@ def archive_files(
     storage = Storage(spark)
     source_uri, archive_uri = storage.folder_uri(folder), storage.folder_uri(archive)
     if files is None:
-        files = TextFolder(spark, folder).paths()
+        files = TextFolder(spark, folder, exclude=archive).paths()
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, target = _Folder(source_uri), _Folder(archive_uri)

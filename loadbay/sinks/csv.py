@@ -27,6 +27,9 @@ WRITE_OPTIONS = {**CSV_DIALECT, "maxRecordsPerFile": "1000000"}
 def _write(rows: DataFrame, folder: str, header: Sequence[str] | None) -> None:
     if header is not None:
         rows = rows.toDF(*(name.strip() for name in header))
+    if len(rows.columns) == 1:
+        refusal = F.raise_error("a null in the only column would be a blank line and get lost")
+        rows = rows.select(F.coalesce(rows[0], refusal).alias(rows.columns[0]))
     rows.write.options(**WRITE_OPTIONS).csv(folder)
 
 

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import as_utc
 from loadbay.schemas import DATASET, SchemaLike
+from loadbay.session import default_settings
 from loadbay.storage import escape_glob
 
+# Otherwise Spark writes parameters into the text, where a timestamp becomes local time and so
+# can slip by an hour when the clocks go back.
+_BIND_AFTER_PARSING = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "true"}
+
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table by name, or Parquet data by path. A path holds a slash."""
@@ -28,7 +33,8 @@ def sql_query(
         name: as_utc(value) if isinstance(value, datetime) else value
         for name, value in (parameters or {}).items()
     }
-    return spark.sql(text, args=bound)
+    with default_settings(spark, _BIND_AFTER_PARSING):
+        return spark.sql(text, args=bound)
 
 
 def stream_table(

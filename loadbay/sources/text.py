@@ -22,6 +22,8 @@ HeaderChoice = bool | Column | DataFrame
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 MAX_PATHS_IN_FILTER = 10_000
 
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
+
 # CSV options under which a whole line is one field: both characters are reserved by Unicode
 # and do not occur in text.
 WHOLE_LINE_CSV = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1", "lineSep": "\n"}
@@ -56,24 +58,41 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     """The path below ``folder`` of a percent-encoded file URI."""
-    root = unquote(urlsplit(Storage(spark).folder_uri(folder)).path).rstrip("/")
+    return F.substr(_decoded(file_uri), F.lit(len(_prefix(spark, folder)) + 1))
+
+
+def _decoded(file_uri: Column) -> Column:
     encoded = F.regexp_replace(file_uri, "^[^:]+:(?://[^/]*)?", "")
     # ``url_decode`` would read a plus sign as a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _prefix(spark: SparkSession, folder: str) -> str:
+    """What the decoded path of every file in a folder starts with."""
+    return unquote(urlsplit(Storage(spark).folder_uri(folder)).path).rstrip("/") + "/"
 
 
 class TextFolder:
     """One listing of a folder, for loads that must account for every file and line.
 
     Files that land after the listing are not seen, so the files that a job loads, audits and
-    archives are always the same.
+    archives are always the same. The folder ``exclude``, such as an archive, is left out if it
+    lies inside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        exclude: str | None = None,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ):
         self.folder = folder
         self._spark = spark
-        self._is_large = F.col("_metadata.file_size") > whole_file_bytes
+        self._exclude = exclude
+        # The size of a compressed file does not bound the size of its text.
+        is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+        self._is_large = is_packed | (F.col("_metadata.file_size") > whole_file_bytes)
         self._path = relative_path(spark, folder, F.col("_metadata.file_path"))
         self._listed = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
 
@@ -81,8 +100,10 @@ class TextFolder:
         """The ``path`` of every file."""
         # A scan yields no row for an empty file, so the names come from Spark's file index.
         uris = pa.table({"uri": pa.array(self._listed.inputFiles(), pa.string())})
-        path = relative_path(self._spark, self.folder, F.col("uri"))
-        return self._spark.createDataFrame(uris).select(path.alias("path"))
+        files, uri = self._spark.createDataFrame(uris), F.col("uri")
+        if self._exclude:
+            files = files.where(~_decoded(uri).startswith(_prefix(self._spark, self._exclude)))
+        return files.select(relative_path(self._spark, self.folder, uri).alias("path"))
 
     def files(self, header: HeaderChoice) -> DataFrame:
         """The ``path`` and ``has_header`` of every file."""

@@ -11,13 +11,14 @@ from loadbay.operators.routing import shared
 from loadbay.plans.orders.lines import clean_orders, is_delivered, ordered_at, without_headers
 from loadbay.plans.orders.loads import OrderTables, routable_lines, routes
 from loadbay.schemas import ORDER_FIELDS, ORDER_LINES
+from loadbay.session import default_settings
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sinks.tables import create_table
 from loadbay.sources.tables import stream_table
 from loadbay.streaming.running import (
+    STATE_ON_DISK,
     keep_totals_current,
     load_each_batch,
-    state_on_disk,
     stream_writer,
 )
 
@@ -70,5 +71,5 @@ def store_distinct_orders(
     digest = F.unhex(F.sha2(join_fields(F.array(*ORDER_FIELDS)), 256))
     first_seen = orders.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     create_table(spark, table, first_seen.schema)
-    with state_on_disk(spark):
+    with default_settings(spark, STATE_ON_DISK):
         return stream_writer(first_seen, checkpoint, interval).toTable(table, format="parquet")

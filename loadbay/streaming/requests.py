@@ -9,10 +9,11 @@ from loadbay.operators.filters import filter_since
 from loadbay.plans.requests.fields import FIRST_CUTOFF
 from loadbay.plans.requests.updates import VERSION_ORDER, as_versions
 from loadbay.schemas import REQUEST_UPDATES, REQUESTS
+from loadbay.session import default_settings
 from loadbay.sinks.csv import WRITE_OPTIONS
 from loadbay.sinks.keyed import create_keyed_table, upsert_rows
 from loadbay.sources.tables import stream_table
-from loadbay.streaming.running import state_on_disk, stream_writer
+from loadbay.streaming.running import STATE_ON_DISK, stream_writer
 
 _ROWS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 4
@@ -29,7 +30,7 @@ def export_arriving_requests(
     """Add CSV files of the requests created since the cutoff, with each request only once."""
     recent = filter_since(stream_table(spark, source, REQUESTS), "created_date", cutoff)
     writer = stream_writer(recent.dropDuplicates(["unique_key"]), checkpoint, interval)
-    with state_on_disk(spark):
+    with default_settings(spark, STATE_ON_DISK):
         return writer.start(folder, format="csv", **WRITE_OPTIONS)
 
 

@@ -1,15 +1,15 @@
 """Starting streams, and the sinks that several of them share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sinks.tables import create_table, replace_table
 
-_STATE_ON_DISK = {
+# For queries whose state grows with the data, and so must not live on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,19 +22,6 @@ def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> Dat
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in the block off the heap, unless told otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def load_each_batch(
     rows: DataFrame,
     load: Callable[[DataFrame, SavedProgress], None],
