@@ -59,7 +59,7 @@ def label_count(label: str, count: ColumnLike) -> Column:
 
 def is_blank(line: ColumnLike) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
-    return as_column(line).rlike(r"^[ \t]*\z")
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def null_if_empty(text: ColumnLike) -> Column:

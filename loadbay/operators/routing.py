@@ -7,6 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.session import default_settings
+
+# Trying out encodings for text columns takes as long as parsing them, which a cache that is
+# read two or three times never earns back.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @contextmanager
 def shared(rows: DataFrame) -> Iterator[DataFrame]:
@@ -18,7 +24,8 @@ def shared(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     try:
-        yield rows.persist()
+        with default_settings(rows.sparkSession, _PLAIN_CACHE):
+            yield rows.persist()
     finally:
         rows.unpersist()
 

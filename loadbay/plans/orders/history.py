@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import join_fields
 from loadbay.functions.times import month_label
 from loadbay.operators.aggregates import latest_per_key
-from loadbay.operators.routing import shared
-from loadbay.plans.orders.lines import ARRIVAL, NEW_COL, clean_orders, order_day, with_landing_time
+from loadbay.plans.orders.lines import (
+    ARRIVAL,
+    NEW_COL,
+    ORIGIN,
+    clean_orders,
+    order_day,
+    with_landing_time,
+)
 from loadbay.schemas import ORDER_COLUMNS, ORDERS
 from loadbay.scratch import materialize
 from loadbay.sinks.progress import UNRECORDED, Progress
@@ -45,13 +51,16 @@ def merge_orders(lines: DataFrame, files: DataFrame, table: str, set_aside: str)
     neither table.
     """
     spark = lines.sparkSession
-    with shared(clean_orders(lines).select("file_id", "line_no", *ORDER_COLUMNS)) as orders:
-        has_id = F.col("order_id") != ""
-        create_table(spark, set_aside, orders.schema)
-        known = spark.table(set_aside)
-        append_table(orders.where(~has_id).join(known, ["file_id", "line_no"], "anti"), set_aside)
-        latest = latest_per_key(with_landing_time(orders.where(has_id), files), ["order_id"], ARRIVAL)
-        latest = materialize(latest.select(*ORDER_COLUMNS))
+    has_id = F.col("order_id") != ""
+    orders = clean_orders(lines).select(*ORIGIN, *ORDER_COLUMNS)
+    # An order without an id is a key of its own, so one pass over the lines serves both tables.
+    orders = orders.withColumn("alone", F.when(~has_id, F.struct(*ORIGIN)))
+    survivors = latest_per_key(with_landing_time(orders, files), ["order_id", "alone"], ARRIVAL)
+    survivors = materialize(survivors.select(*ORIGIN, *ORDER_COLUMNS))
+    create_table(spark, set_aside, survivors.schema)
+    unseen = survivors.where(~has_id).join(spark.table(set_aside), list(ORIGIN), "left_anti")
+    append_table(unseen, set_aside)
+    latest = survivors.where(has_id).drop(*ORIGIN)
 
     # Only ids are matched, so the stored rows are not shuffled if the new ids can be broadcast.
     create_table(spark, table, ORDERS)

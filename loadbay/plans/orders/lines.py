@@ -14,6 +14,10 @@ STRAY_CHARACTERS = "?%&"
 DELIVERED = "delivered"
 NEW_COL = "1"
 
+# Where a line is from, and the order in which lines arrived.
+ORIGIN = ("file_id", "line_no")
+ARRIVAL = ("landed_at", *ORIGIN)
+
 
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Add the twelve cleaned columns to every line. Fields that a line lacks are null.
@@ -44,10 +48,6 @@ def with_landing_time(orders: DataFrame, files: DataFrame) -> DataFrame:
     return orders.join(files.select("file_id", "landed_at"), "file_id", "left")
 
 
-# The order in which lines arrived.
-ARRIVAL = ("landed_at", "file_id", "line_no")
-
-
 def is_short() -> Column:
     """Whether a parsed line is neither an order nor blank."""
     return ~F.col("is_order") & ~is_blank("line")

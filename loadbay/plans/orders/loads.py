@@ -82,8 +82,8 @@ def route_orders(
     with the short lines. With saved progress, a restart completes the load without doubling it.
     """
     with shared(routable_lines(lines)) as parsed:
-        progress.append("route", routes(parsed, tables))
-        return materialize(count_report(parsed.where("is_order")))
+        counts = count_report(parsed.where("is_order"))
+        return progress.append("route", routes(parsed, tables), counts)
 
 
 def clean_and_route(

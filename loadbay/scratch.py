@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.storage import escape_glob
+from loadbay.sources.tables import read_parquet
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -35,4 +35,4 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return read_parquet(spark, path, rows.schema)

@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.sinks.tables import append_table, fit_to_table, home_folder, table_details
+from loadbay.scratch import materialize
+from loadbay.sinks.tables import fit_to_table, home_folder, table_details
 from loadbay.sinks.versions import COMPLETE_MARKER, mark_complete
+from loadbay.sources.tables import read_parquet
 from loadbay.storage import Storage
 
 _PARALLEL_MOVES = 16
@@ -22,11 +24,17 @@ class Progress:
         """Run one step of a job."""
         action()
 
-    def append(self, name: str, batches: Mapping[str, DataFrame]) -> None:
-        """Append rows to each of several tables, in the order given."""
+    def append(
+        self, name: str, batches: Mapping[str, DataFrame], report: DataFrame | None = None
+    ) -> DataFrame | None:
+        """Append rows to each of several tables, in the order given.
+
+        A ``report`` on those rows is computed along with them and returned.
+        """
         fitted = {table: fit_to_table(rows, table) for table, rows in batches.items()}
         for table, rows in fitted.items():
-            append_table(rows, table)
+            rows.write.insertInto(table)
+        return None if report is None else materialize(report)
 
 
 UNRECORDED = Progress()
@@ -54,25 +62,34 @@ class SavedProgress(Progress):
         action()
         storage.mark(marker)
 
-    def append(self, name: str, batches: Mapping[str, DataFrame]) -> None:
+    def append(
+        self, name: str, batches: Mapping[str, DataFrame], report: DataFrame | None = None
+    ) -> DataFrame | None:
         """Append to unpartitioned Parquet tables exactly once, however often it is called.
 
         All batches are first written to hidden folders. One marker then commits that attempt,
-        and its files are moved into the tables. A restart after the marker only moves what is
-        left, so the tables agree with each other even if the input has changed since.
+        and its files are moved into the tables. A restart after the marker reads no input and
+        only moves what is left, so the tables and the report always agree with each other.
         """
         storage, prefix = Storage(self.spark), f"{name}.staged-"
         markers = [entry for entry in storage.names(self.folder) if entry.startswith(prefix)]
         attempt = markers[0].removeprefix(prefix) if markers else uuid.uuid4().hex
+        report_path = f"{self.folder}/{name}.report-{attempt}"
         if not markers:
             for table, rows in batches.items():
-                fitted = fit_to_table(rows, table)
-                staging, _ = self._folders(table, attempt)
-                fitted.write.parquet(staging)
-                mark_complete(self.spark, staging)
+                self._stage(rows, table, attempt)
+            if report is not None:
+                report.write.parquet(report_path)
             storage.mark(f"{self.folder}/{prefix}{attempt}")
         for table in batches:
             self.step(f"{name}.{table}", partial(self._publish, table, attempt))
+        return None if report is None else read_parquet(self.spark, report_path, report.schema)
+
+    def _stage(self, rows: DataFrame, table: str, attempt: str) -> None:
+        fitted = fit_to_table(rows, table)
+        staging, _ = self._folders(table, attempt)
+        fitted.write.parquet(staging)
+        mark_complete(self.spark, staging)
 
     def _folders(self, table: str, attempt: str) -> tuple[str, str]:
         """Where an attempt's files wait, and where the table is read from."""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.columns import conform_schema
 from loadbay.schemas import SchemaLike, as_struct
-from loadbay.sources.tables import scan_table
-from loadbay.storage import Storage, escape_glob
+from loadbay.sources.tables import read_parquet, scan_table
+from loadbay.storage import Storage
 
 # Spark does not read names with a leading underscore, so later versions of a table can sit
 # inside its first folder.
@@ -120,7 +120,7 @@ def replace_table(rows: DataFrame, table: str, notes: Iterable[str] = ()) -> Dat
     _check_columns(rows, table, ignoring=notes)
     with table_replacement(spark, table) as folder:
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return read_parquet(spark, folder, rows.schema)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

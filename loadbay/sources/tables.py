@@ -21,6 +21,11 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table)) if "/" in table else spark.table(table)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: SchemaLike) -> DataFrame:
+    """Read Parquet data of a known schema, which saves the job that would look it up."""
+    return spark.read.schema(schema).parquet(escape_glob(path))
+
+
 def sql_query(
     spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -55,4 +60,4 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables of a data folder under its declared schema."""
-    return spark.read.schema(DATASET[name]).parquet(escape_glob(dataset_path(data_dir, name)))
+    return read_parquet(spark, dataset_path(data_dir, name), DATASET[name])

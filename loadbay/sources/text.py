@@ -5,22 +5,19 @@ As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which l
 finish writing a file before it gives the file its name.
 """
 
-from urllib.parse import unquote, urlsplit
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import is_blank, strip_suffix
 from loadbay.scratch import materialize
-from loadbay.storage import Storage, escape_glob
+from loadbay.storage import Storage, escape_glob, listed_paths, uri_path
 
 # Whether files start with a header: one answer for all, a condition on ``path``, or a table
 # of ``path`` and ``has_header``.
 HeaderChoice = bool | Column | DataFrame
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-MAX_PATHS_IN_FILTER = 10_000
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
 
@@ -38,8 +35,8 @@ def scan_text_lines(spark: SparkSession, folder: str, header: bool = True) -> Da
     rows = spark.read.options(**WHOLE_LINE_CSV).csv(
         escape_glob(folder), "line STRING", header=header, mode="FAILFAST", recursiveFileLookup=True
     )
-    path = relative_path(spark, folder, F.col("_metadata.file_path"))
-    lines = rows.select(path.alias("path"), strip_suffix("line", "\r").alias("line"))
+    path = _path_after(_prefix(spark, folder))
+    lines = rows.select(path, strip_suffix("line", "\r").alias("line"))
     return lines.where(~is_blank("line"))
 
 
@@ -56,20 +53,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_header & ~is_blank("line")).drop("has_header")
 
 
-def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
-    """The path below ``folder`` of a percent-encoded file URI."""
-    return F.substr(_decoded(file_uri), F.lit(len(_prefix(spark, folder)) + 1))
+def _prefix(spark: SparkSession, folder: str) -> str:
+    """What the path of every file in a folder starts with."""
+    return uri_path(Storage(spark).folder_uri(folder)).rstrip("/") + "/"
 
 
-def _decoded(file_uri: Column) -> Column:
-    encoded = F.regexp_replace(file_uri, "^[^:]+:(?://[^/]*)?", "")
+def _path_after(prefix: str) -> Column:
+    """The rest of the path of the file that a row is read from."""
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:]+:(?://[^/]*)?", "")
     # ``url_decode`` would read a plus sign as a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _prefix(spark: SparkSession, folder: str) -> str:
-    """What the decoded path of every file in a folder starts with."""
-    return unquote(urlsplit(Storage(spark).folder_uri(folder)).path).rstrip("/") + "/"
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("path")
 
 
 class TextFolder:
@@ -87,23 +81,23 @@ class TextFolder:
         exclude: str | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
-        self.folder = folder
         self._spark = spark
-        self._exclude = exclude
+        self._folder = escape_glob(folder)
+        self._prefix = _prefix(spark, folder)
+        self._excluded = _prefix(spark, exclude) if exclude else ""
         # The size of a compressed file does not bound the size of its text.
         is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
         self._is_large = is_packed | (F.col("_metadata.file_size") > whole_file_bytes)
-        self._path = relative_path(spark, folder, F.col("_metadata.file_path"))
-        self._listed = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+        self._listed = spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
 
     def paths(self) -> DataFrame:
         """The ``path`` of every file."""
-        # A scan yields no row for an empty file, so the names come from Spark's file index.
-        uris = pa.table({"uri": pa.array(self._listed.inputFiles(), pa.string())})
-        files, uri = self._spark.createDataFrame(uris), F.col("uri")
-        if self._exclude:
-            files = files.where(~_decoded(uri).startswith(_prefix(self._spark, self._exclude)))
-        return files.select(relative_path(self._spark, self.folder, uri).alias("path"))
+        # A scan yields no row for an empty file, so the names come from the listing itself.
+        paths = listed_paths(self._listed)
+        if self._excluded.startswith(self._prefix):
+            paths = [path for path in paths if not path.startswith(self._excluded)]
+        relative = pa.array([path.removeprefix(self._prefix) for path in paths], pa.string())
+        return self._spark.createDataFrame(pa.table({"path": relative}))
 
     def files(self, header: HeaderChoice) -> DataFrame:
         """The ``path`` and ``has_header`` of every file."""
@@ -116,33 +110,29 @@ class TextFolder:
     def lines(self, files: DataFrame) -> DataFrame:
         """The ``path``, ``line_no`` and ``line`` of the data lines of some of ``self.files()``.
 
-        Small files are read whole. Larger ones are shared among tasks.
+        Small files are read whole and larger ones are shared among tasks. Files older than all
+        the wanted ones are not opened, so a folder that keeps growing is not read over and over.
         """
-        wanted = self._scan_filter(files)
-        listed = self._listed.where(wanted)
-        small = listed.where(~self._is_large).select(self._path.alias("path"), "content")
-        lines = split_content(small)
-        if not listed.where(self._is_large).isEmpty():
-            lines = lines.unionByName(self._lines_by_split(wanted & self._is_large))
-        return data_lines(lines.join(files, "path"))
-
-    def _scan_filter(self, files: DataFrame) -> Column:
-        """A condition that keeps other files from being opened, if few files are wanted."""
-        rows = files.select("path").limit(MAX_PATHS_IN_FILTER + 1).collect()
-        if len(rows) > MAX_PATHS_IN_FILTER:
-            return F.lit(True)
-        return self._path.isin([row.path for row in rows])
+        path, modified = _path_after(self._prefix), F.unix_micros("_metadata.file_modification_time")
+        facts = self._listed.select(path, modified.alias("modified"), self._is_large.alias("large"))
+        oldest, any_large = facts.join(files, "path").agg(F.min("modified"), F.max("large")).first()
+        recent = modified >= oldest
+
+        small = self._listed.where(recent & ~self._is_large).select(path, "content")
+        lines = split_content(small.join(files, "path"))
+        if any_large:
+            large = self._lines_by_split(recent & self._is_large)
+            lines = lines.unionByName(large.join(files, "path"))
+        return data_lines(lines)
 
     def _lines_by_split(self, wanted: Column) -> DataFrame:
         """Number lines by their place in a split plus the line count of the earlier splits."""
-        text = self._spark.read.text(
-            escape_glob(self.folder), lineSep="\n", recursiveFileLookup=True
-        )
+        text = self._spark.read.text(self._folder, lineSep="\n", recursiveFileLookup=True)
         # Serial numbers depend on how Spark packs splits into tasks, so they are stored before
         # being used twice.
         lines = materialize(
             text.where(wanted).select(
-                self._path.alias("path"),
+                _path_after(self._prefix),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("serial"),
                 strip_suffix("value", "\r").alias("line"),

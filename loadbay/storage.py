@@ -1,8 +1,8 @@
 """File metadata operations on whatever storage the session can reach. No data passes here."""
 
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 
@@ -12,11 +12,22 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def uri_path(uri: str) -> str:
+    """The plain path in a percent-encoded URI."""
+    return unquote(urlsplit(uri).path)
+
+
+def listed_paths(scan: DataFrame) -> list[str]:
+    """The paths in the listing that Spark holds for a scan, fetched in one call."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [uri_path(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
+
+
 class Storage:
     """Lists, marks and moves files through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str):

@@ -8,7 +8,13 @@ from loadbay.functions.text import join_fields
 from loadbay.functions.times import utc_hour
 from loadbay.operators.columns import evaluate_once
 from loadbay.operators.routing import shared
-from loadbay.plans.orders.lines import clean_orders, is_delivered, ordered_at, without_headers
+from loadbay.plans.orders.lines import (
+    ORIGIN,
+    clean_orders,
+    is_delivered,
+    ordered_at,
+    without_headers,
+)
 from loadbay.plans.orders.loads import OrderTables, routable_lines, routes
 from loadbay.schemas import ORDER_FIELDS, ORDER_LINES
 from loadbay.session import default_settings
@@ -22,8 +28,6 @@ from loadbay.streaming.running import (
     stream_writer,
 )
 
-_ORIGIN = ("file_id", "line_no")
-
 
 def route_arriving_orders(
     spark: SparkSession,
@@ -34,12 +38,12 @@ def route_arriving_orders(
 ) -> StreamingQuery:
     """Clean order lines as they arrive and append each to the table for its status."""
     parsed = routable_lines(without_headers(stream_table(spark, source, ORDER_LINES)))
-    for table, rows in routes(parsed, tables, _ORIGIN).items():
+    for table, rows in routes(parsed, tables, ORIGIN).items():
         create_table(spark, table, rows.schema)
 
     def load(batch: DataFrame, progress: SavedProgress) -> None:
         with shared(batch):
-            progress.append("route", routes(batch, tables, _ORIGIN))
+            progress.append("route", routes(batch, tables, ORIGIN))
 
     return load_each_batch(parsed, load, checkpoint, interval)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadbay.session import temporary_settings
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sinks.tables import create_table, replace_table
 
@@ -14,8 +15,12 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Totals are combined before the shuffle. Each further store would only add a commit per batch.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "8"}
+
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -49,5 +54,6 @@ def keep_totals_current(
         # A batch has a session of its own, so the caller's must be told of the change.
         spark.catalog.refreshTable(table)
 
-    writer = stream_writer(totals, checkpoint, interval)
-    return writer.outputMode("complete").foreachBatch(store).start()
+    writer = stream_writer(totals, checkpoint, interval).outputMode("complete")
+    with temporary_settings(spark, _FEW_STATE_STORES):
+        return writer.foreachBatch(store).start()

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -127,19 +126,6 @@ def components(nodes, links):
     return groups
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     pass
 

@@ -1,13 +1,15 @@
 import gzip
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from loadbay.session import temporary_settings
 from loadbay.sources.tables import scan_table, sql_query
 from loadbay.sources.text import TextFolder, scan_text_lines
-from tests.support import assert_rows, frame, settings, utc, write_files, write_parquet
+from tests.support import assert_rows, frame, utc, write_files, write_parquet
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 
@@ -33,7 +35,7 @@ def folder(tmp_path):
 
 
 def test_one_header_is_skipped_per_file_however_it_is_split(spark, folder):
-    with settings(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         lines = scan_text_lines(spark, folder)
         assert lines.rdd.getNumPartitions() > len(FILES)
         assert_rows(lines, [(path, line) for path, _, line in DATA_LINES])
@@ -47,7 +49,7 @@ def test_a_single_file_stands_in_for_a_folder(spark, folder):
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
 def test_line_numbers_do_not_depend_on_how_files_are_read(spark, folder, whole_file_bytes):
-    with settings(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         landed = TextFolder(spark, folder, whole_file_bytes=whole_file_bytes)
         assert_rows(landed.lines(landed.files(header=True)), DATA_LINES)
 
@@ -66,8 +68,9 @@ def test_a_listing_has_the_empty_files_and_none_that_land_later(spark, folder):
     assert_rows(landed.lines(landed.files(header=True)), DATA_LINES)
 
 
-def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path):
-    write_files(tmp_path, {"wanted.txt": "line\n", "unreadable.txt": "line\n"})
+def test_files_older_than_the_wanted_ones_are_not_opened(spark, tmp_path):
+    write_files(tmp_path, {"wanted.txt": "line\n", "unreadable.txt": "line\n", "newer.txt": "x"})
+    os.utime(tmp_path / "unreadable.txt", (1000, 1000))
     landed = TextFolder(spark, str(tmp_path))
     # A checksum file that does not match, made up so that opening the file fails.
     (tmp_path / ".unreadable.txt.crc").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")

@@ -3,7 +3,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from loadbay.operators import user_functions as hooks
-from tests.support import assert_rows, frame, settings, utc
+from loadbay.session import temporary_settings
+from tests.support import assert_rows, frame, utc
 
 
 def test_map_rows_gives_a_whole_row_and_takes_a_dict(spark):
@@ -58,7 +59,7 @@ def test_an_undeclared_tag_is_an_error(spark):
 def test_reduce_groups_streams_every_value_across_batches(spark):
     values = [("hot", n % 50) for n in range(200)] + [("hot", None), (None, 7), ("cold", 1)]
     rows = frame(spark, values, "key STRING, value BIGINT")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         reduced = hooks.reduce_groups(
             rows,
             ["key"],
