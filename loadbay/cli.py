@@ -15,6 +15,7 @@ from loadbay.operators.profile import profile_columns
 from loadbay.plans import transfers
 from loadbay.plans.names import audited, controls, totals, yearly
 from loadbay.plans.names import reports as name_reports
+from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.orders import estimates, history, loads
 from loadbay.plans.orders import models as order_models
 from loadbay.plans.orders import reports as order_reports
@@ -44,6 +45,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "names": {
         "copy-and-summarize": totals.copy_and_summarize,
         "load-to-export": totals.load_to_export,
+        "validate": sort_out_lines,
         "audited-load": audited.audited_load,
         "load-pending": audited.load_pending_files,
         "load-yearly": yearly.load_yearly_files,

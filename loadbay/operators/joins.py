@@ -9,7 +9,7 @@ from loadbay.scratch import materialize
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, slice_rows: int = 2000
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, slice_rows: int = 500
 ) -> DataFrame:
     """An inner join in which no task compares a row with much over ``slice_rows`` others.
 

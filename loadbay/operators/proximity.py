@@ -4,6 +4,7 @@ Points are rows of a unique ``id``, a ``kind``, finite ``x`` and ``y``, and a ti
 They are read several times, so they should be stored rather than costly to compute.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import product
@@ -130,10 +131,17 @@ def _neighbour_cells(points: DataFrame, reach: Reach) -> DataFrame:
     return around.select(F.col("cell").alias("a"), F.concat_ws(":", *moved, "kind").alias("b"))
 
 
-def _bounding_box() -> Column:
+def _box(span: Callable[[Column], Column]) -> Column:
     axes = {"x": F.col("x"), "y": F.col("y"), "t": F.unix_micros("at")}
-    spans = (F.array(F.min(values), F.max(values)).alias(axis) for axis, values in axes.items())
-    return F.struct(*spans)
+    return F.struct(*(span(values).alias(axis) for axis, values in axes.items()))
+
+
+def _point_box() -> Column:
+    return _box(lambda value: F.array(value, value))
+
+
+def _bounding_box() -> Column:
+    return _box(lambda values: F.array(F.min(values), F.max(values)))
 
 
 def _boxes_in_reach(one: Column, other: Column, reach: Reach) -> Column:
@@ -146,8 +154,8 @@ def _boxes_in_reach(one: Column, other: Column, reach: Reach) -> Column:
 def _linked_among(pairs: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """Those pairs of cells that hold a near pair of points.
 
-    All points at one spot of a cell count as one span of time, and a spot is compared with
-    the other cell's spots only if it is in reach of that cell's bounding box.
+    Only points in reach of the other cell's bounding box are compared, and all of them that
+    share a spot count as one span of time.
     """
     boxes = materialize(points.groupBy("cell").agg(_bounding_box().alias("box")))
     pairs = pairs.join(boxes.toDF("a", "box_a"), "a").join(boxes.toDF("b", "box_b"), "b")
@@ -155,9 +163,9 @@ def _linked_among(pairs: DataFrame, points: DataFrame, reach: Reach) -> DataFram
 
     def facing_spots(side: str, other: str) -> DataFrame:
         own = points.join(pairs, F.col("cell") == F.col(side))
-        spots = own.groupBy("a", "b", f"box_{other}", "x", "y").agg(_bounding_box().alias("spot"))
-        facing = spots.where(_boxes_in_reach(F.col("spot"), F.col(f"box_{other}"), reach))
-        return materialize(facing.select("a", "b", F.col("spot").alias(f"spot_{side}")))
+        facing = own.where(_boxes_in_reach(_point_box(), F.col(f"box_{other}"), reach))
+        spots = facing.groupBy("a", "b", "x", "y").agg(_bounding_box().alias(f"spot_{side}"))
+        return materialize(spots.drop("x", "y"))
 
     met = salted_join(facing_spots("a", "b"), facing_spots("b", "a"), ["a", "b"], "spot_b")
     return met.where(_boxes_in_reach(F.col("spot_a"), F.col("spot_b"), reach)).select("a", "b")

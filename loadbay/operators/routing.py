@@ -36,6 +36,11 @@ def fan_out(rows: DataFrame, *branches: Callable[[DataFrame], Any]) -> list[Any]
         return [branch(rows) for branch in branches]
 
 
+def side_output(rows: DataFrame) -> DataFrame:
+    """Gather rows that are a small share of a large input, or each task would write a tiny file."""
+    return rows.hint("rebalance")
+
+
 def split_by_tag(rows: DataFrame, tags: Sequence[str], column: str = "tag") -> dict[str, DataFrame]:
     """One output per tag, even if it has no rows."""
     return {tag: rows.where(F.col(column) == tag).drop(column) for tag in tags}

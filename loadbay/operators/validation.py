@@ -24,6 +24,11 @@ def first_failure(failures: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
 
 
+def without_sound_text(checked: DataFrame, column: str = "line") -> DataFrame:
+    """Keep the raw text of only the faulty lines, which halves what has to be cached."""
+    return checked.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
+
+
 def _text(place: int) -> Column:
     return null_if_empty(F.get("_fields", place))
 

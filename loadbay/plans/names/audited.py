@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.aggregates import audit_counts
-from loadbay.operators.routing import shared, split_by_tag
-from loadbay.operators.validation import INSERTED, REJECTED, validate_route
+from loadbay.operators.routing import shared, side_output, split_by_tag
+from loadbay.operators.validation import INSERTED, REJECTED, validate_route, without_sound_text
 from loadbay.schemas import AUDIT, LOADED_NAMES, NAMES, REJECTED_LINES
 from loadbay.sinks.archive import archive_files
 from loadbay.sinks.audit import audit_records
@@ -48,16 +48,15 @@ def append_audited(
 ) -> None:
     """Append the valid rows and the rejected lines of some files, then their audit records."""
     filename = F.col("path").alias("filename")
-    with shared(validate_route(lines, NAMES)) as tagged:
+    with shared(without_sound_text(validate_route(lines, NAMES))) as tagged:
         outputs = split_by_tag(tagged, [INSERTED, REJECTED])
-        progress.append(
-            "load",
-            {
-                targets.names: outputs[INSERTED].select(filename, "record.*"),
-                targets.rejects: outputs[REJECTED].select(filename, "line_no", "line", "reason"),
-                targets.audit: audit_records(audit_counts(files, tagged), run_time),
-            },
-        )
+        rejected = outputs[REJECTED].select(filename, "line_no", "line", "reason")
+        batches = {
+            targets.names: outputs[INSERTED].select(filename, "record.*"),
+            targets.rejects: side_output(rejected),
+            targets.audit: audit_records(audit_counts(files, tagged), run_time),
+        }
+        progress.append("load", batches)
 
 
 def audited_load(

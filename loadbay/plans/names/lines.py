@@ -1,11 +1,12 @@
 """The lines of name files that are held as rows, with ``has_header`` and ``content``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadbay.operators.routing import split_by_tag
+from loadbay.operators.filters import filter_equals
+from loadbay.operators.routing import fan_out, side_output
 from loadbay.operators.validation import INSERTED, REJECTED, validate_route
 from loadbay.schemas import NAMES
+from loadbay.sinks.tables import append_table
 from loadbay.sources.text import data_lines, split_content
 
 
@@ -14,11 +15,15 @@ def tagged_lines(files: DataFrame) -> DataFrame:
     return validate_route(data_lines(split_content(files)), NAMES)
 
 
-def validated_lines(files: DataFrame) -> dict[str, DataFrame]:
-    """The inserted and the rejected lines of name files, as separate outputs."""
-    return split_by_tag(tagged_lines(files), [INSERTED, REJECTED])
+def sort_out_lines(files: DataFrame, inserted: str, rejected: str) -> None:
+    """Validate name files once, and append the good and the bad lines to a table each."""
+    fan_out(
+        tagged_lines(files).select("file_id", "line_no", "line", "tag", "reason"),
+        lambda lines: append_table(filter_equals(lines, "tag", INSERTED), inserted),
+        lambda lines: append_table(side_output(filter_equals(lines, "tag", REJECTED)), rejected),
+    )
 
 
 def valid_names(files: DataFrame, *keep: str) -> DataFrame:
     """The typed name, gender and count of each valid line, after some of its file's columns."""
-    return tagged_lines(files).where(F.col("tag") == INSERTED).select(*keep, "record.*")
+    return filter_equals(tagged_lines(files), "tag", INSERTED).select(*keep, "record.*")

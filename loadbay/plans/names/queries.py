@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.operators.filters import filter_not_null
 from loadbay.plans.names import controls, reports, totals
 from loadbay.plans.names.audited import AuditedTargets
-from loadbay.plans.names.lines import tagged_lines
+from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import export_table
 from loadbay.schemas import NAMES
@@ -61,9 +61,11 @@ def replace_resent_name_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the name files with its tag, and the reason if it is rejected."""
-    lines = tagged_lines(read_dataset(spark, data_dir, "name_files"))
-    return lines.select("file_id", "line_no", "line", "tag", "reason")
+    """The inserted and the rejected lines of the name files, read back from their two tables."""
+    work = Workspace(spark)
+    inserted, rejected = work.table("inserted"), work.table("rejected")
+    sort_out_lines(read_dataset(spark, data_dir, "name_files"), inserted, rejected)
+    return spark.table(inserted).unionByName(spark.table(rejected))
 
 
 def drop_incomplete_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def merge_orders(lines: DataFrame, files: DataFrame, table: str, set_aside: str)
     # Only ids are matched, so the stored rows are not shuffled if the new ids can be broadcast.
     create_table(spark, table, ORDERS)
     stored = spark.table(table)
-    replaced = stored.join(latest, "order_id", "left_semi").select("order_id").distinct()
-    landed = latest.join(replaced.withColumn("action", F.lit("updated")), "order_id", "left")
+    known = stored.select("order_id").distinct().withColumn("action", F.lit("updated"))
+    landed = latest.join(known, "order_id", "left")
     kept = stored.join(latest, "order_id", "left_anti").withColumn("action", F.lit("kept"))
     merged = kept.unionByName(landed.fillna({"action": "inserted"}))
     return replace_table(merged.select(*ORDER_COLUMNS, "action"), table, notes=["action"])

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import join_fields, label_count, null_if_empty
 from loadbay.operators.aggregates import audit_counts, route_counts
 from loadbay.operators.filters import filter_equals, filter_not_equals
-from loadbay.operators.routing import shared
+from loadbay.operators.routing import shared, side_output
 from loadbay.operators.validation import INSERTED, REJECTED, first_failure
 from loadbay.plans.orders.lines import (
     DELIVERED,
@@ -69,7 +69,7 @@ def routes(
     return {
         tables.delivered: filter_equals(orders, "status", DELIVERED),
         tables.other: filter_not_equals(orders, "status", DELIVERED),
-        tables.short_lines: short_lines,
+        tables.short_lines: side_output(short_lines),
     }
 
 
@@ -97,30 +97,35 @@ def load_whole_files(
     lines: DataFrame, tables: OrderTables, progress: Progress = UNRECORDED
 ) -> DataFrame:
     """Route the orders of only those files that have no short line, and report on each file."""
+    # Header lines stay in as neither order nor short, so a file with nothing else is reported.
     is_data = F.col("line_no") > 1
     parsed = routable_lines(lines).withColumns(
         {"is_order": is_data & F.col("is_order"), "line": F.when(is_data, F.col("line"))}
     )
-    first_short_line = F.min(F.when(F.col("line").isNotNull(), F.col("line_no")))
-    accepted = first_short_line.isNull()
-    written = {"delivered_rows": is_delivered(), "other_rows": ~is_delivered()}
     with shared(parsed):
-        outcomes = materialize(
-            parsed.groupBy("file_id").agg(
-                F.when(accepted, "loaded").otherwise("refused").alias("outcome"),
-                first_short_line.alias("first_short_line"),
-                *(
-                    F.when(accepted, F.count_if(F.col("is_order") & route)).otherwise(0).alias(name)
-                    for name, route in written.items()
-                ),
-            )
-        )
-        judged = parsed.join(outcomes.select("file_id", "outcome"), "file_id")
-        loadable = judged.withColumn("is_order", F.col("is_order") & (F.col("outcome") == "loaded"))
-        progress.append("route", routes(loadable.drop("outcome"), tables))
+        outcomes = materialize(_file_outcomes(parsed))
+        refused = materialize(outcomes.where(F.col("outcome") == "refused").select("file_id"))
+        batches = routes(parsed.join(refused, "file_id", "left_anti"), tables)
+        batches[tables.short_lines] = routes(parsed, tables)[tables.short_lines]
+        progress.append("route", batches)
     return outcomes
 
 
+def _file_outcomes(parsed: DataFrame) -> DataFrame:
+    first_short_line = F.min(F.when(F.col("line").isNotNull(), F.col("line_no")))
+    accepted = first_short_line.isNull()
+
+    def written(route: Column) -> Column:
+        return F.when(accepted, F.count_if(F.col("is_order") & route)).otherwise(0)
+
+    return parsed.groupBy("file_id").agg(
+        F.when(accepted, "loaded").otherwise("refused").alias("outcome"),
+        first_short_line.alias("first_short_line"),
+        written(is_delivered()).alias("delivered_rows"),
+        written(~is_delivered()).alias("other_rows"),
+    )
+
+
 def typed_orders(lines: DataFrame) -> DataFrame:
     """Orders with typed values, null where text does not fit, and the first ``failed_field``.
 
@@ -148,7 +153,8 @@ def conform_orders(
     failed = F.col("failed_field").isNotNull()
     with shared(typed_orders(lines).withColumn("line", F.when(failed, F.col("line")))) as orders:
         conforming = orders.where(~failed).drop("line", "failed_field")
-        progress.append("conform", {table: conforming, quarantine: orders.where(failed)})
+        failing = side_output(orders.where(failed))
+        progress.append("conform", {table: conforming, quarantine: failing})
 
 
 def audit_order_files(

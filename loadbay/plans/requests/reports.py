@@ -16,18 +16,19 @@ from loadbay.scratch import materialize
 
 def zoned_cutoffs(requests: DataFrame, wall_clock: datetime, zones: Sequence[str]) -> DataFrame:
     """For each zone, the cutoff that a local time stands for and what an extract would keep."""
-
-    def figures(zone: str):
-        cutoff = make_cutoff(wall_clock, zone)
-        kept = F.when(F.col("created_date") >= cutoff, F.col("created_date"))
-        return F.struct(
+    cutoffs = {zone: make_cutoff(wall_clock, zone) for zone in zones}
+    created = F.col("created_date")
+    figures = (
+        F.struct(
             F.lit(zone).alias("zone"),
             cutoff.alias("cutoff"),
-            F.count(kept).alias("kept_rows"),
-            F.min(kept).alias("first_created"),
+            F.count_if(created >= cutoff).alias("kept_rows"),
+            F.min(F.when(created >= cutoff, created)).alias("first_created"),
         )
-
-    return requests.agg(F.array(*map(figures, zones)).alias("zones")).select(F.inline("zones"))
+        for zone, cutoff in cutoffs.items()
+    )
+    recent = requests.where(created >= F.array_min(F.array(*cutoffs.values())))
+    return recent.agg(F.array(*figures).alias("zones")).select(F.inline("zones"))
 
 
 def resolution_times(requests: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import text
-from loadbay.operators import aggregates, columns, filters, routing
+from loadbay.operators import aggregates, columns, filters
 from loadbay.plans.names.lines import tagged_lines
 from loadbay.plans.orders.lines import DELIVERED, NEW_COL, STRAY_CHARACTERS, is_delivered
 from loadbay.plans.requests.fields import FIRST_CUTOFF
 from loadbay.schemas import GENDER_TOTALS, NAMES, ORDER_COLUMNS, ORDER_FIELDS
 from loadbay.sinks.audit import append_audit
-from loadbay.sinks.tables import append_table, copy_table
+from loadbay.sinks.tables import copy_table
 from loadbay.sources.tables import dataset_path, read_dataset, scan_table
 from loadbay.workspace import Workspace
 
@@ -60,9 +60,15 @@ def stamped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.stamp_rows(read_dataset(spark, data_dir, "name_counts"), "run_time")
 
 
+def tagged_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the name files with its tag, and the reason if it is rejected."""
+    lines = tagged_lines(read_dataset(spark, data_dir, "name_files"))
+    return lines.select("file_id", "line_no", "line", "tag", "reason")
+
+
 def typed_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the name files, split into text fields and converted to their types."""
-    lines = tagged_lines(read_dataset(spark, data_dir, "name_files")).where("reason IS NULL")
+    lines = tagged_name_lines(spark, data_dir).where("reason IS NULL")
     fields = columns.parse_delimited(lines, "line", NAMES.names).select(*NAMES.names)
     return columns.conform_schema(fields, NAMES)
 
@@ -140,19 +146,6 @@ def history_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.route_counts(orders, is_delivered(), "delivered")
 
 
-def name_lines_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name lines, validated once, written to one table per tag and read back."""
-    work = Workspace(spark)
-    lines = tagged_lines(read_dataset(spark, data_dir, "name_files"))
-    inserted, rejected = work.table("inserted"), work.table("rejected")
-    routing.fan_out(
-        lines.select("file_id", "line_no", "line", "tag", "reason"),
-        lambda rows: append_table(rows.where("reason IS NULL"), inserted),
-        lambda rows: append_table(rows.where("reason IS NOT NULL"), rejected),
-    )
-    return spark.table(inserted).unionByName(spark.table(rejected))
-
-
 def recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests created at or after the first cutoff."""
     requests = read_dataset(spark, data_dir, "service_requests")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.filters import filter_since
 from loadbay.operators.routing import shared
-from loadbay.operators.validation import validate_csv
+from loadbay.operators.validation import validate_csv, without_sound_text
 from loadbay.schemas import SchemaLike
 from loadbay.scratch import materialize
 from loadbay.sinks.csv import export_csv, export_stamped
@@ -40,7 +40,8 @@ def load_csv(
     The table and its namespace are created if they are absent.
     """
     landed = TextFolder(spark, folder)
-    with shared(validate_csv(landed.lines(landed.files(header)), schema)) as lines:
+    checked = validate_csv(landed.lines(landed.files(header)), schema)
+    with shared(without_sound_text(checked)) as lines:
         first_bad = F.min(F.struct("line_no", "reason", "line")).alias("first")
         refused = materialize(
             lines.where(F.col("reason").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from loadbay.operators.aggregates import latest_per_key
 from loadbay.operators.routing import shared
-from loadbay.sinks.tables import create_table, replace_partitions
+from loadbay.sinks.tables import create_table, partition_values, replace_partitions
 
 BUCKET = "key_bucket"
 _BUCKETS_PROPERTY = "loadbay.buckets"
@@ -43,7 +43,11 @@ def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str], order: Sequenc
     if buckets is None:
         raise ValueError(f"{table} is not a keyed table")
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    with shared(rows.withColumn(BUCKET, bucket)) as offered:
+    offered = latest_per_key(rows, keys, order).withColumn(BUCKET, bucket)
+    if not partition_values(spark, table):
+        replace_partitions(offered.hint("rebalance", BUCKET), table, BUCKET)
+        return
+    with shared(offered):
         touched = [row[BUCKET] for row in offered.select(BUCKET).distinct().collect()]
         if not touched:
             return

@@ -4,7 +4,7 @@ import pytest
 
 from loadbay.plans.names import totals
 from loadbay.plans.names.audited import AuditedTargets, audited_load, load_pending_files
-from loadbay.plans.names.lines import validated_lines
+from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import load_csv
 from loadbay.schemas import AUDIT, NAME_FILES, NAMES
@@ -129,10 +129,11 @@ def test_a_restart_from_load_to_export_repeats_no_stage(spark, work, landing, tm
     assert os.listdir(export) == ["version=1"]
 
 
-def test_validation_has_an_output_per_tag(spark):
-    outputs = validated_lines(name_files(spark, (1, "a.txt", 1, "Ada,F,1\nBo")))
-    assert_rows(outputs["inserted"].select("line_no", "record.*"), [(1, "Ada", "F", 1)])
-    assert_rows(outputs["rejected"].select("line_no", "reason"), [(2, "missing_field")])
+def test_good_and_bad_lines_go_to_a_table_each(spark, work):
+    files = name_files(spark, (7, "a.txt", 1, "Ada,F,1\nBo"))
+    sort_out_lines(files, work.table("good"), work.table("bad"))
+    assert_rows(spark.table(work.table("good")), [(7, 1, "Ada,F,1", "inserted", None)])
+    assert_rows(spark.table(work.table("bad")), [(7, 2, "Bo", "rejected", "missing_field")])
 
 
 def test_a_file_is_merged_into_the_totals_only_once(spark, work):

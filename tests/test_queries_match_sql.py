@@ -78,7 +78,7 @@ EXPECTED = {
     single_steps.lines_without_stray_characters: examples_sql.LINES_WITHOUT_STRAY_CHARACTERS,
     single_steps.lowercased_lines: examples_sql.LOWERCASED_LINES,
     single_steps.name_file_counts: examples_sql.NAME_FILE_COUNTS,
-    single_steps.name_lines_by_table: names_sql.TAGGED_LINES,
+    single_steps.tagged_name_lines: names_sql.TAGGED_LINES,
     single_steps.name_row_count: examples_sql.NAME_ROW_COUNT,
     single_steps.named_totals: examples_sql.BIRTHS_BY_GENDER,
     single_steps.raw_order_fields: examples_sql.RAW_ORDER_FIELDS,
