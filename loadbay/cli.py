@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators.profile import profile_columns
-from loadbay.plans import transfers
+from loadbay.plans import intake, transfers
 from loadbay.plans.names import audited, controls, totals, yearly
 from loadbay.plans.names import reports as name_reports
 from loadbay.plans.names.lines import sort_out_lines
@@ -25,7 +25,7 @@ from loadbay.plans.requests import reports as request_reports
 from loadbay.session import build_session
 from loadbay.sinks.archive import archive_files
 from loadbay.sinks.progress import Progress, SavedProgress
-from loadbay.sinks.tables import append_table, copy_table
+from loadbay.sinks.tables import append_table, copy_table, superseded_paths
 from loadbay.sources.tables import scan_table, sql_query
 from loadbay.sources.text import HeaderChoice
 from loadbay.streaming import names as name_streams
@@ -41,8 +41,10 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "export-since": transfers.export_since,
         "archive": archive_files,
         "profile": profile_columns,
+        "superseded": superseded_paths,
     },
     "names": {
+        "take-in": intake.take_in_name_files,
         "copy-and-summarize": totals.copy_and_summarize,
         "load-to-export": totals.load_to_export,
         "validate": sort_out_lines,
@@ -64,6 +66,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "stream-totals": name_streams.total_by_gender,
     },
     "orders": {
+        "take-in": intake.take_in_order_files,
         "clean-and-route": loads.clean_and_route,
         "load-whole-files": loads.load_whole_files,
         "conform": loads.conform_orders,
@@ -154,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
             for parameter in signature.parameters.values():
                 if parameter.annotation is not SparkSession:
                     _add_options(command, parameter)
-            if signature.return_annotation not in (None, str, StreamingQuery):
+            if signature.return_annotation not in (None, str, list[str], StreamingQuery):
                 command.add_argument("--output", help="append the result to this table")
     return parser
 
@@ -188,6 +191,8 @@ def _deliver(result: Any, output: str | None) -> None:
         for name, value in vars(result).items():
             print(f"{name}:")
             _deliver(value, output)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)
 

@@ -71,7 +71,8 @@ def conform_schema(rows: DataFrame, schema: SchemaLike) -> DataFrame:
     """
     schema = as_struct(schema)
     declared = (_conformed(field, rows.schema[field.name].dataType) for field in schema)
-    return rows.select(*declared, *(f"`{name}`" for name in rows.columns if name not in schema.names))
+    others = (f"`{name}`" for name in rows.columns if name not in schema.names)
+    return rows.select(*declared, *others)
 
 
 def _conformed(field: StructField, given_type: DataType) -> Column:

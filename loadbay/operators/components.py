@@ -39,8 +39,8 @@ def with_component_totals(
     rows: DataFrame, node: str, links: DataFrame, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over all the rows of each row's component. An unlinked node is its own."""
-    roots = connected_components(links)
-    members = materialize(_to_roots(rows.withColumn("_component", F.col(node)), "_component", roots))
+    alone = rows.withColumn("_component", F.col(node))
+    members = materialize(_to_roots(alone, "_component", connected_components(links)))
     totals = members.groupBy("_component").agg(*(c.alias(name) for name, c in aggregates.items()))
     return members.join(materialize(totals), "_component").drop("_component")
 

@@ -78,5 +78,5 @@ def exact_quantiles(
     candidates = banded.join(materialize(wanted.drop("times")), _BAND)
     tallies = tally_values(candidates, [*_BAND, "_ahead", "_size"], value)
     tallies = tallies.withColumn("_ahead", F.col("_ahead") + _rows_before(_BAND, F.asc(value)))
-    picks = (F.max(F.when(holds(place), F.col(value))).alias(name) for name, place in places.items())
+    picks = (F.max(F.when(holds(places[name]), F.col(value))).alias(name) for name in shares)
     return tallies.groupBy("_group").agg(*picks).select("_group.*", *shares).drop("_all")

@@ -25,7 +25,7 @@ def first_failure(failures: Mapping[str, Column]) -> Column:
 
 
 def without_sound_text(checked: DataFrame, column: str = "line") -> DataFrame:
-    """Keep the raw text of only the faulty lines, which halves what has to be cached."""
+    """Keep the raw text of only the faulty lines, so that less has to be cached."""
     return checked.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
 
 
@@ -34,7 +34,10 @@ def _text(place: int) -> Column:
 
 
 def _with_record(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
-    values = (parse_as(_text(i), field.dataType).alias(field.name) for i, field in enumerate(schema))
+    values = (
+        parse_as(_text(place), field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    )
     return evaluate_once(evaluate_once(lines, "_fields", fields), "record", F.struct(*values))
 
 

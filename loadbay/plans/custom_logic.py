@@ -56,9 +56,9 @@ def ordered_dishes(row: InputRow) -> Iterator[tuple]:
 
 def user_flat_map_order_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per dish of each stored order."""
-    orders = read_dataset(spark, data_dir, "order_history").select("order_id", "restaurant", "items")
+    orders = read_dataset(spark, data_dir, "order_history")
     schema = "order_id STRING, restaurant STRING, dish_no INT, dish STRING"
-    return flat_map_rows(orders, ordered_dishes, schema)
+    return flat_map_rows(orders.select("order_id", "restaurant", "items"), ordered_dishes, schema)
 
 
 def request_faults(row: InputRow) -> Iterator[tuple[str, tuple]]:

@@ -51,7 +51,8 @@ def load_to_export(
     The tables are ``names``, ``copied_table`` and ``aggregated_table`` in the namespace. A stage
     that fails stops the later ones, and with saved progress a restart skips the finished ones.
     """
-    names, copy, totals = (f"{namespace}.{n}" for n in ("names", "copied_table", "aggregated_table"))
+    names = f"{namespace}.names"
+    copy, totals = f"{namespace}.copied_table", f"{namespace}.aggregated_table"
     progress.step("load", lambda: load_csv(spark, folder, names, NAMES, header, progress))
     progress.step("copy", lambda: copy_and_summarize(spark, names, copy, totals, progress))
     progress.step("export", lambda: export_table(spark, names, export_folder))

@@ -35,6 +35,7 @@ def load_yearly_files(files: DataFrame, table: str, ledger: str) -> DataFrame:
 
     rows = valid_names(files.join(replacing.drop("landed_at"), "file_id"), *_SLOT)
     create_table(spark, table, rows.schema, partition_by="birth_year")
+    # Years have four digits, which bounds this list.
     years = [row.birth_year for row in replacing.select("birth_year").distinct().collect()]
     if years:
         stored = spark.table(table).where(F.col("birth_year").isin(years))

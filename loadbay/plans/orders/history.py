@@ -34,7 +34,7 @@ from loadbay.sources.tables import scan_table
 def append_orders(lines: DataFrame, table: str, progress: Progress = UNRECORDED) -> DataFrame:
     """Append cleaned orders to an existing table. Returns its rows per status, before and after."""
     spark = lines.sparkSession
-    before = materialize(spark.table(table).groupBy("status").agg(F.count("*").alias("rows_before")))
+    before = materialize(spark.table(table).groupBy("status").count().toDF("status", "rows_before"))
     progress.append("append", {table: clean_orders(lines).select(*ORDER_COLUMNS)})
     after = spark.table(table).select("status", F.lit(1).alias("rows_after"))
     return (
@@ -125,6 +125,7 @@ def compact_by_month(
 def _files_per_month(orders: DataFrame, file_bytes: int) -> dict[str, int]:
     """How many files each month needs, going by the bytes per row of the present files."""
     size_once = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")).otherwise(0)
+    # One row per month, and valid dates span 2,400 of them.
     months = orders.groupBy("order_month").agg(F.count("*"), F.sum(size_once)).collect()
     total_rows, total_bytes = (sum(month[i] for month in months) for i in (1, 2))
     return {

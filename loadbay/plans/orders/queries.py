@@ -31,8 +31,8 @@ def trial_tables(work: Workspace) -> loads.OrderTables:
 
 def routed_orders(spark: SparkSession, tables: loads.OrderTables) -> DataFrame:
     """The rows of both order tables, each with the name of its table as ``target``."""
-    stored = {name.rpartition(".")[2]: spark.table(name) for name in (tables.delivered, tables.other)}
-    return union_tagged(stored, "target")
+    names = (tables.delivered, tables.other)
+    return union_tagged({name.rpartition(".")[2]: spark.table(name) for name in names}, "target")
 
 
 def order_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.sources.tables import read_parquet
+from loadbay.storage import Storage
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -25,7 +26,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` now and read them back from a scratch table.
+    """Compute ``rows`` now and read them back from a table that lasts as long as the application.
 
     This cuts the lineage, and it tells the planner the true size of the rows. Joined to
     something larger, they are broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
@@ -35,4 +36,5 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
+    Storage(spark).discard_at_exit(path)
     return read_parquet(spark, path, rows.schema)

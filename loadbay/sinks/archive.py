@@ -28,7 +28,8 @@ class _Folder:
 
     def __init__(self, uri: str):
         scheme, _, rest = uri.partition(":")
-        self._files, self._root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+        scheme = _ARROW_SCHEMES.get(scheme, scheme)
+        self._files, self._root = FileSystem.from_uri(f"{scheme}:{rest}")
 
     def _locate(self, path: str) -> str:
         if path.startswith("/") or ".." in path.split("/"):

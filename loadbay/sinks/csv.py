@@ -97,7 +97,10 @@ def export_partitions(
     if only is not None:
         only = list(only)
         rows = rows.where(F.col(column).isin(only))
-    number = next_version_number(spark, *_partition_folders(spark, folder, column))
+    # The number is taken before writing. Spark commits what a killed job left in the folder
+    # along with the next one, and those files must not fall in the next job's version.
+    number = next_version_number(spark, f"{folder}/_attempts")
+    Storage(spark).mark(f"{folder}/_attempts/version={number}")
     # Rebalancing gathers small partitions in few files and shares a large one among tasks.
     writer = rows.hint("rebalance", column).withColumn("version", F.lit(number)).write
     writer.options(**WRITE_OPTIONS).partitionBy(column, "version").csv(folder, mode="append")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.operators.columns import conform_schema
 from loadbay.schemas import SchemaLike, as_struct
 from loadbay.sources.tables import read_parquet, scan_table
-from loadbay.storage import Storage
+from loadbay.storage import Storage, listed_paths
 
 # Spark does not read names with a leading underscore, so later versions of a table can sit
 # inside its first folder.
@@ -161,3 +161,21 @@ def replace_partitions(
             {"name": table, "value": value, "location": location},
         )
     spark.catalog.refreshTable(table)
+
+
+def superseded_paths(spark: SparkSession, table: str) -> list[str]:
+    """The files and folders of a table that replacements have left unused.
+
+    They are listed, not deleted: how long to keep them is the owner's choice. Ask while no job
+    writes to the table, since a version that is still being written is not in use either.
+    """
+    storage, location = Storage(spark), table_location(spark, table)
+    home = home_folder(location)
+    live = [location, *listed_paths(spark.table(table))]
+    in_use = {path.rpartition(_VERSIONS)[2].partition("/")[0] for path in live}
+    versions = [name for name in storage.names(home + _VERSIONS) if name not in in_use]
+    first_files = storage.names(home) if location != home else []
+    return [
+        *(f"{home}/{name}" for name in first_files if name.endswith(".parquet")),
+        *(f"{home}{_VERSIONS}{name}" for name in versions),
+    ]

@@ -20,10 +20,9 @@ def _version_numbers(storage: Storage, folder: str) -> list[int]:
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
-def next_version_number(spark: SparkSession, *folders: str) -> int:
-    """A number above every version, complete or not, of all the folders."""
-    storage = Storage(spark)
-    return 1 + max((n for folder in folders for n in _version_numbers(storage, folder)), default=0)
+def next_version_number(spark: SparkSession, folder: str) -> int:
+    """A number above that of every version, complete or not."""
+    return 1 + max(_version_numbers(Storage(spark), folder), default=0)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:

@@ -27,8 +27,8 @@ def read_csv(
     spark: SparkSession, folders: str | Sequence[str], schema: SchemaLike, **options: str
 ) -> DataFrame:
     """Read exported files under a declared schema. A malformed record is an error."""
-    paths = [folders] if isinstance(folders, str) else folders
+    paths = [escape_glob(path) for path in ([folders] if isinstance(folders, str) else folders)]
     # The reader turns any text equal to ``nullValue`` into null, and by default that is the
     # empty string. With a value that no file holds, only unquoted empty fields are null.
     reader = spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, **options)
-    return reader.csv([escape_glob(path) for path in paths], schema, multiLine=True, mode="FAILFAST")
+    return reader.csv(paths, schema, multiLine=True, mode="FAILFAST")

@@ -107,13 +107,19 @@ class TextFolder:
         files = self.paths().join(header.select("path", "has_header"), "path", "left")
         return files.withColumn("has_header", F.coalesce("has_header", unlisted))
 
+    def contents(self) -> DataFrame:
+        """The ``path``, time ``modified`` and bytes, as ``content``, of each file that has any."""
+        modified = F.col("_metadata.file_modification_time").alias("modified")
+        return self._listed.select(_path_after(self._prefix), modified, "content")
+
     def lines(self, files: DataFrame) -> DataFrame:
         """The ``path``, ``line_no`` and ``line`` of the data lines of some of ``self.files()``.
 
         Small files are read whole and larger ones are shared among tasks. Files older than all
         the wanted ones are not opened, so a folder that keeps growing is not read over and over.
         """
-        path, modified = _path_after(self._prefix), F.unix_micros("_metadata.file_modification_time")
+        path = _path_after(self._prefix)
+        modified = F.unix_micros("_metadata.file_modification_time")
         facts = self._listed.select(path, modified.alias("modified"), self._is_large.alias("large"))
         oldest, any_large = facts.join(files, "path").agg(F.min("modified"), F.max("large")).first()
         recent = modified >= oldest

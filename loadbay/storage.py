@@ -62,6 +62,11 @@ class Storage:
         filesystem, resolved = self._resolve(path)
         filesystem.createNewFile(resolved)
 
+    def discard_at_exit(self, path: str) -> None:
+        """Remove a folder that this application has written, once the application ends."""
+        filesystem, resolved = self._resolve(path)
+        filesystem.deleteOnExit(resolved)
+
     def move(self, source: str, destination: str) -> None:
         filesystem, resolved = self._resolve(source)
         if not filesystem.rename(resolved, self._path_type(destination)):

@@ -143,7 +143,8 @@ ODD_TABLES = {
         *[{}] * 2,
         *({**dict(zip(ORDER_COLUMNS, _STORED[0], strict=True)), n: None} for n in ORDER_COLUMNS),
         *({"feedback": text, "new_col": spill} for text in (None, "hot") for spill in ("", " 1")),
-        *({"order_id": f"set {n}", "items": "tea:bun: jam :tea" + ":ice" * (n % 2)} for n in range(18)),
+        *({"order_id": f"set {n}", "items": "tea:bun: jam :tea"} for n in range(18)),
+        *({"order_id": f"set {n}", "items": "ice"} for n in range(9)),
     ],
     "name_files": [
         (file_id, path, has_header, utc(f"2021-01-{day}"), content)

@@ -91,7 +91,8 @@ def test_exporting_some_partitions_again_leaves_the_others_alone(spark, tmp_path
     def exported():
         return exports.read_partitions(spark, folder, "part", "id INT")
 
-    exports.export_partitions(frame(spark, [(1, "01"), (2, "02"), (3, "03")], schema), folder, "part")
+    first = frame(spark, [(1, "01"), (2, "02"), (3, "03")], schema)
+    exports.export_partitions(first, folder, "part")
     untouched = read_files(tmp_path / "part=01")
     changed = frame(spark, [(4, "01"), (5, "02")], schema)
     exports.export_partitions(changed, folder, "part", only=["02", "03"])
@@ -101,6 +102,17 @@ def test_exporting_some_partitions_again_leaves_the_others_alone(spark, tmp_path
     assert_rows(exported(), [(4, "01")])
 
 
+def test_files_that_a_killed_export_left_behind_never_become_current(spark, tmp_path):
+    rows = frame(spark, [(1, "01")], "id INT, part STRING")
+    with pytest.raises(SparkRuntimeException):
+        exports.export_partitions(rows.where("assert_true(id < 0) IS NULL"), str(tmp_path), "part")
+    # The output of a finished task, as a job that was killed before its commit leaves it.
+    task = tmp_path / "_temporary/0/task_202101010000_0001_m_000000"
+    write_files(task, {"part=01/version=1/part-00000-left.csv": "id\n9\n"})
+    exports.export_partitions(rows, str(tmp_path), "part")
+    assert_rows(exports.read_partitions(spark, str(tmp_path), "part", "id INT"), [(1, "01")])
+
+
 def test_a_malformed_record_fails_the_read(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, write_files(tmp_path, {"a.csv": "id\nseven\n"}), "id BIGINT").collect()

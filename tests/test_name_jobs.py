@@ -1,10 +1,12 @@
 import os
+from dataclasses import replace
 
 import pytest
 
 from loadbay.plans.names import totals
-from loadbay.plans.names.audited import AuditedTargets, audited_load, load_pending_files
+from loadbay.plans.names.audited import audited_load, load_pending_files
 from loadbay.plans.names.lines import sort_out_lines
+from loadbay.plans.names.queries import trial_targets
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import load_csv
 from loadbay.schemas import AUDIT, NAME_FILES, NAMES
@@ -36,7 +38,7 @@ def landing(tmp_path):
 
 @pytest.fixture
 def targets(work, tmp_path):
-    return AuditedTargets(*map(work.table, ("names", "rejects", "audit")), str(tmp_path / "archive"))
+    return replace(trial_targets(work), archive=str(tmp_path / "archive"))
 
 
 def name_files(spark, *files):
@@ -53,7 +55,7 @@ def test_one_bad_line_refuses_its_file_and_a_second_load_appends(spark, work, la
 
 
 @pytest.mark.parametrize(("header", "first_kept"), [(False, 0), (True, 1)])
-def test_csv_of_any_schema_loads_with_or_without_a_header(spark, work, tmp_path, header, first_kept):
+def test_any_schema_loads_with_or_without_a_header(spark, work, tmp_path, header, first_kept):
     folder = write_files(tmp_path, {"a.txt": '"a,b",1.5,true\n"say ""x""",,\n'})
     load_csv(spark, folder, work.table("t"), "path STRING, line DOUBLE, reason BOOLEAN", header)
     expected = [("a,b", 1.5, True), ('say "x"', None, None)]
@@ -86,7 +88,7 @@ def test_a_failed_load_audits_and_archives_nothing(spark, landing, targets):
 
 
 def test_an_archive_inside_the_landing_folder_is_not_loaded_again(spark, landing, work):
-    targets = AuditedTargets(*map(work.table, ("names", "rejects", "audit")), f"{landing}/archive")
+    targets = replace(trial_targets(work), archive=f"{landing}/archive")
     audited_load(spark, landing, targets, run_time=RUN_TIME)
     load_pending_files(spark, landing, targets, SavedProgress(spark, work.folder("progress")))
     audited_load(spark, landing, targets, run_time=RUN_TIME)
@@ -105,16 +107,17 @@ def test_pending_files_load_once_wherever_a_run_stops(spark, work, landing, targ
     with pytest.raises(Stopped):
         load(stopping_at(spark, work.folder("progress"), stop_before))
     write_files(landing, {"late.csv": f"{HEADER}Di,F,4\n"})
+    late_record = ("late.csv", 1, 0, 1, RUN_TIME)
     for _ in range(2):
         load(SavedProgress(spark, work.folder("progress")))
         assert_rows(spark.table(targets.names), [*LOADED, ("late.csv", "Di", "F", 4)])
-        assert_rows(spark.table(targets.audit), [*earlier, *AUDITED, ("late.csv", 1, 0, 1, RUN_TIME)])
+        assert_rows(spark.table(targets.audit), [*earlier, *AUDITED, late_record])
         assert spark.table(targets.rejects).count() == 1
         assert set(read_files(targets.archive)) == {*LANDED, "late.csv"}
 
 
 @pytest.mark.parametrize("stop_before", [".names", ".aggregated_table", "export"])
-def test_a_restart_from_load_to_export_repeats_no_stage(spark, work, landing, tmp_path, stop_before):
+def test_a_restart_repeats_no_finished_stage(spark, work, landing, tmp_path, stop_before):
     export = tmp_path / "export"
 
     def run(progress):
@@ -159,6 +162,7 @@ YEARLY_FILES = [
 def test_the_last_file_counts_however_files_are_divided_among_runs(spark, work, runs):
     for run in runs:
         files = name_files(spark, *(YEARLY_FILES[n] for n in run), (9, "births_2010.csv", 9, ""))
-        assert_rows(load_yearly_files(files, work.table("t"), work.table("l")), [(9, "births_2010.csv")])
-    stored = spark.table(work.table("t")).select("registry", "birth_year", "name")
+        misfits = load_yearly_files(files, work.table("names"), work.table("ledger"))
+        assert_rows(misfits, [(9, "births_2010.csv")])
+    stored = spark.table(work.table("names")).select("registry", "birth_year", "name")
     assert_rows(stored, [("north", 2010, "New"), ("North", 2010, "Other")])

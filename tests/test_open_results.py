@@ -69,13 +69,13 @@ def test_amount_quantiles_are_amounts_near_the_right_place(spark, data_dir):
     assert {row[:2] for row in found} == {(mode, len(values)) for mode, values in amounts.items()}
     for mode, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            below, through = bisect_left(amounts[mode], estimate), bisect_right(amounts[mode], estimate)
-            places = range(below + 1, through + 1)
+            below = bisect_left(amounts[mode], estimate)
+            places = range(below + 1, bisect_right(amounts[mode], estimate) + 1)
             assert min(abs(place - share * count) for place in places) <= 0.002 * count + 1
 
 
 def test_incidents_are_the_chains_of_near_pairs(spark, data_dir):
-    keys = [key for (key,) in sql_rows("SELECT DISTINCT unique_key FROM service_requests", data_dir)]
+    keys = [key for (key,) in sql_rows("SELECT unique_key FROM service_requests", data_dir)]
     groups = components(keys, (pair[:2] for pair in sql_rows(requests_sql.NEAR_PAIRS, data_dir)))
     expected = [(key, min(group), len(group)) for key, group in groups.items()]
     assert_rows(requests.request_incident_groups(spark, data_dir), expected)
@@ -158,7 +158,8 @@ def test_every_recent_request_gets_a_forecast(spark, data_dir):
 
 def test_forecasts_beat_the_median_on_later_requests(spark, usual_dir):
     training_median = f"""{requests_sql.WITH_REQUESTS}
-        SELECT median({HOURS}) FROM requests WHERE {HOURS} >= 0 AND close_date < {requests_sql.CUTOFF}
+        SELECT median({HOURS}) FROM requests
+        WHERE {HOURS} >= 0 AND close_date < {requests_sql.CUTOFF}
     """
     ((median,),) = sql_rows(training_median, usual_dir)
     closed = requests.predict_request_resolution(spark, usual_dir).dropna().toPandas()

@@ -139,7 +139,7 @@ def test_a_null_condition_counts_as_other(spark):
 
 
 def test_latest_per_key_takes_the_whole_row_and_ranks_null_first(spark):
-    versions = [("a", None, 9, "old"), ("a", 1, 1, "older"), ("a", 1, 2, None), (None, None, 0, "x")]
+    versions = [("a", None, 9, "old"), ("a", 1, 1, "mid"), ("a", 1, 2, None), (None, None, 0, "x")]
     rows = frame(spark, versions, "key STRING, day INT, serial INT, text STRING")
     latest = aggregates.latest_per_key(rows, ["key"], ["day", "serial"], versions=F.count("*"))
     assert_rows(latest, [("a", 1, 2, None, 3), (None, None, 0, "x", 1)])

@@ -1,11 +1,12 @@
 """Streams fed in shuffled parts, stopped after each part and made to replay its batch."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from loadbay.plans.names.audited import AuditedTargets
+from loadbay.plans.names.queries import trial_targets
 from loadbay.plans.orders.queries import routed_orders, trial_tables
 from loadbay.plans.sql import NAME_FILE_COUNTS, TYPED_NAME_LINES
 from loadbay.schemas import DATASET, NAMES, ORDER_COLUMNS, REQUESTS
@@ -58,7 +59,7 @@ def test_stateful_streams(spark, work, odd_dir, feed, source, job, expected):
 
 
 def test_audited_load(spark, work, odd_dir, tmp_path, feed):
-    targets = AuditedTargets(*map(work.table, ("names", "rejects", "audit")), str(tmp_path / "kept"))
+    targets = replace(trial_targets(work), archive=str(tmp_path / "archive"))
     feed("name_files", lambda src, at: names.load_arriving_files(spark, src, targets, at))
     assert_matches_sql(spark.table(targets.names).drop("filename"), TYPED_NAME_LINES, odd_dir)
     assert_matches_sql(spark.table(targets.audit).drop("date_inserted"), NAME_FILE_COUNTS, odd_dir)

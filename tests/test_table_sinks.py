@@ -6,7 +6,7 @@ from loadbay.schemas import NAMES
 from loadbay.sinks import tables
 from loadbay.sinks.keyed import BUCKET, create_keyed_table, upsert_rows
 from loadbay.sinks.progress import SavedProgress
-from loadbay.storage import Storage
+from loadbay.storage import Storage, listed_paths, uri_path
 from tests.support import Stopped, assert_rows, frame, stopping_at
 
 
@@ -75,6 +75,22 @@ def test_only_the_partitions_concerned_are_replaced(spark, work):
         tables.replace_table(second, table)
 
 
+def test_superseded_paths_are_all_files_but_the_current_ones(spark, tmp_path, work):
+    namespace = f"{work.namespace}_local"
+    tables.create_namespace(spark, namespace, str(tmp_path))
+    plain, parted = f"{namespace}.plain", f"{namespace}.parted"
+    tables.append_table(spark.range(2), plain)
+    assert tables.superseded_paths(spark, plain) == []
+    for part in (0, 1, 1):
+        tables.replace_table(spark.range(2), plain)
+        tables.replace_partitions(spark.range(2).withColumn("part", F.lit(part)), parted, "part")
+    for table in (plain, parted):
+        superseded = tuple(map(uri_path, tables.superseded_paths(spark, table)))
+        stored = map(str, (tmp_path / table.rpartition(".")[2]).rglob("*.parquet"))
+        kept = {path for path in stored if not path.startswith(superseded)}
+        assert superseded and kept == set(listed_paths(spark.table(table)))
+
+
 def test_a_stopped_append_is_finished_from_what_it_staged(spark, work):
     first, second, folder = work.table("first"), work.table("second"), work.folder("progress")
     with pytest.raises(Stopped):

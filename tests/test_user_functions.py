@@ -73,5 +73,5 @@ def test_reduce_groups_streams_every_value_across_batches(spark):
 
 def test_reduce_groups_lets_the_function_stop_reading_early(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
-    least = hooks.reduce_groups(rows, ["key"], "id", lambda _, group: (next(iter(group)),), "n LONG")
+    least = hooks.reduce_groups(rows, ["key"], "id", lambda _, group: (next(iter(group)),), "n INT")
     assert_rows(least, [(0,), (1,), (2,)])
