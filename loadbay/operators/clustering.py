@@ -55,6 +55,6 @@ def _improve(points: DataFrame, x: str, y: str, centres: list[Centre], count: in
     if len(used) < count and cost > 0:
         return [*used, max(cluster.farthest for cluster in clusters)[1:]]
     gain = sum(c.size * (c.dx * c.dx + c.dy * c.dy) for c in clusters)
-    if gain <= _SETTLED_GAIN * cost:
-        return used
-    return [(cx + c.dx, cy + c.dy) for (cx, cy), c in zip(used, clusters, strict=True)]
+    if gain > _SETTLED_GAIN * cost:
+        return [(cx + c.dx, cy + c.dy) for (cx, cy), c in zip(used, clusters, strict=True)]
+    return used

@@ -20,33 +20,31 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
     ``contents`` has rows of ``basket`` and ``item``, which may repeat. The result has the sorted
     ``items`` of each set, the number of ``baskets`` that hold it, and their share as ``support``.
     """
-    contents = materialize(contents.select("basket", "item").distinct())
     total = contents.select("basket").distinct().count()
-    enough = F.col("baskets") >= max(min_baskets, math.ceil(min_share * total))
-
-    singles = contents.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("baskets"))
-    levels = [materialize(singles.where(enough))]
-    growing = _extended(_frequent_part_of_baskets(contents, levels[0]))
-    while not levels[-1].isEmpty():
+    needed = max(min_baskets, math.ceil(min_share * total))
+    growing = _distinct_baskets(contents, needed).withColumn("items", F.slice("rest", 1, 0))
+    levels = []
+    # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
+    while not levels or levels[-1].count() > len(levels):
         # Candidates are counted where they arise, so only one count per set is shuffled.
         growing = _extended(growing)
         counts = growing.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counts.where(enough)))
+        levels.append(materialize(counts.where(F.col("baskets") >= needed)))
         growing = growing.join(levels[-1], "items", "left_semi")
     found = reduce(DataFrame.unionByName, levels)
     return found.withColumn("support", F.col("baskets") / total)
 
 
-def _frequent_part_of_baskets(contents: DataFrame, singles: DataFrame) -> DataFrame:
-    """Equal baskets once, with their number.
+def _distinct_baskets(contents: DataFrame, needed: int) -> DataFrame:
+    """Equal baskets once, as the sorted array ``rest``, with the number of such ``baskets``.
 
-    The support threshold bounds how many items can be frequent, and so the size of any basket.
+    An item with too few mentions is in no frequent set and is left out. Few items can have
+    enough, which bounds the size of any basket.
     """
-    kept = contents.join(singles.select(F.col("items")[0].alias("item")), "item", "left_semi")
-    baskets = kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
-    alike = baskets.where(F.array_size("rest") > 1).groupBy("rest")
-    stored = materialize(alike.agg(F.count("*").alias("baskets")))
-    return stored.withColumn("items", F.slice("rest", 1, 0))
+    common = materialize(contents.groupBy("item").count().where(F.col("count") >= needed))
+    kept = contents.join(common, "item", "left_semi")
+    baskets = kept.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    return materialize(baskets.groupBy("rest").agg(F.count("*").alias("baskets")))
 
 
 def _extended(sets: DataFrame) -> DataFrame:

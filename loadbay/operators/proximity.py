@@ -20,6 +20,9 @@ from loadbay.scratch import materialize
 # A cell with more points than this is crowded: its points are never paired one by one at first.
 CROWDED_CELL = 16
 
+# Wider cells mean fewer copies of each point in the shuffle, but more comparisons after it.
+_CELL_IN_REACHES = 4
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -47,11 +50,13 @@ def _length(dx: Column, dy: Column) -> Column:
 def near_pairs(points: DataFrame, reach: Reach) -> DataFrame:
     """Each near pair once: ``earlier`` and ``later`` as structs, ``distance`` and ``micros``.
 
-    Cells are twice the reach wide, so a point finds all its earlier partners in eight of them,
-    and the number of comparisons stays proportional to the number of pairs.
+    A point visits the cells in which an earlier partner could lie, which are three on average.
+    Cells are a fixed multiple of the reach, so comparisons grow only with points and pairs.
     """
-    side, margin = 2 * reach.distance, reach.distance * (1 + 1e-9)
-    period = period_number("at", reach.micros)
+    side, span = _CELL_IN_REACHES * reach.distance, _CELL_IN_REACHES * reach.micros
+    margin = reach.distance * (1 + 1e-9)
+    period = period_number("at", span)
+    earliest = period_number(F.timestamp_micros(F.unix_micros("at") - reach.micros), span)
     point = F.struct(*(name for name in points.columns if name != "kind"))
 
     def lines_in_reach(name: str) -> Column:
@@ -68,7 +73,7 @@ def near_pairs(points: DataFrame, reach: Reach) -> DataFrame:
     visits = (
         points.withColumn("column", lines_in_reach("x"))
         .withColumn("row", lines_in_reach("y"))
-        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("period", F.explode(F.sequence(earliest, period)))
         .select("kind", "column", "row", "period", point.alias("later"))
     )
     met = salted_join(visits, homes, ["kind", "column", "row", "period"], spread_by="earlier.id")

@@ -27,10 +27,8 @@ def create_keyed_table(spark: SparkSession, table: str, schema: StructType, buck
     """Create a keyed table unless it exists. Its number of buckets is fixed from then on."""
     create_table(spark, table, StructType([*schema]).add(BUCKET, IntegerType()), BUCKET)
     if _bucket_count(spark, table) is None:
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = :buckets)",
-            {"name": table, "buckets": str(buckets)},
-        )
+        setting = f"'{_BUCKETS_PROPERTY}' = '{buckets:d}'"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({setting})", {"name": table})
 
 
 def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:

@@ -3,6 +3,7 @@
 A table takes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -24,13 +25,15 @@ class SchemaMismatch(ValueError):
     """The rows do not have the columns or types of the table."""
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal. Not every parser mode takes parameters in table definitions."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace unless it exists."""
-    statement, arguments = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace}
-    if location:
-        statement += " LOCATION :location"
-        arguments["location"] = Storage(spark).absolute(location)
-    spark.sql(statement, arguments)
+    place = f"LOCATION {_quoted(Storage(spark).absolute(location))}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) {place}", {"name": namespace})
 
 
 def create_table(
@@ -106,7 +109,7 @@ def table_replacement(spark: SparkSession, table: str) -> Iterator[str]:
         raise ValueError(f"{table} is partitioned, so it is replaced by partition")
     folder = _unused_version_folder(spark, table)
     yield folder
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :to", {"name": table, "to": folder})
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_quoted(folder)}", {"name": table})
 
 
 def replace_table(rows: DataFrame, table: str, notes: Iterable[str] = ()) -> DataFrame:
@@ -154,11 +157,10 @@ def replace_partitions(
         locations[value] = f"{folder}/emptied-{uuid.uuid4().hex}"
         storage.mark(f"{locations[value]}/_EMPTY")
     for value, location in locations.items():
-        partition = f"PARTITION (`{column}` = :value)"
+        partition = f"PARTITION (`{column}` = {_quoted(value)})"
         change = f"{partition} SET" if value in stored else f"ADD {partition}"
         spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :location",
-            {"name": table, "value": value, "location": location},
+            f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION {_quoted(location)}", {"name": table}
         )
     spark.catalog.refreshTable(table)
 

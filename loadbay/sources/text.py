@@ -42,7 +42,8 @@ def scan_text_lines(spark: SparkSession, folder: str, header: bool = True) -> Da
 
 def split_content(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``line_no``, from 1, and ``line``."""
-    pieces = F.posexplode(F.split(F.col("content").cast("string"), "\r?\n"))
+    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    pieces = F.posexplode(F.split(text, "\n"))
     lines = files.select("*", pieces.alias("line_no", "line")).drop("content")
     return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
