@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any, get_args
@@ -199,6 +200,8 @@ def _deliver(result: Any, output: str | None) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("loadbay").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     parameters = inspect.signature(options.job).parameters.values()
     result = options.job(*(_argument(spark, parameter, vars(options)) for parameter in parameters))

@@ -11,6 +11,7 @@ from loadbay.schemas import NAME_FILES, ORDER_FILES, ORDER_LINES
 from loadbay.scratch import materialize
 from loadbay.sinks.progress import UNRECORDED, Progress
 from loadbay.sinks.tables import append_table, create_table
+from loadbay.sources.tables import scan_table
 from loadbay.sources.text import HeaderChoice, TextFolder
 
 
@@ -37,7 +38,7 @@ def take_in_name_files(
     """Append one row per new name file of a folder, holding the file's whole text."""
     create_table(spark, table, NAME_FILES)
     landed = TextFolder(spark, folder)
-    files = _new_files(landed, header, spark.table(table))
+    files = _new_files(landed, header, scan_table(spark, table))
     (oldest,) = files.agg(F.min(F.unix_micros("landed_at"))).first()
     contents = landed.contents().where(F.unix_micros("modified") >= oldest).drop("modified")
     text = F.coalesce(F.col("content").cast("string"), F.lit(""))
@@ -51,7 +52,7 @@ def take_in_order_files(
     create_table(spark, files, ORDER_FILES)
     landed = TextFolder(spark, folder)
     # Headers are stored too, as line 1.
-    new = _new_files(landed, False, spark.table(files))
+    new = _new_files(landed, False, scan_table(spark, files))
     batches = {
         lines: landed.lines(new).select(*ORDER_LINES.names),
         files: new.select(*ORDER_FILES.names),

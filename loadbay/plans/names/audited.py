@@ -31,6 +31,10 @@ class AuditedTargets:
     audit: str
     archive: str
 
+    def __post_init__(self) -> None:
+        if len({self.names, self.rejects, self.audit}) < 3:
+            raise ValueError(f"the three tables must differ: {self}")
+
 
 def create_targets(spark: SparkSession, targets: AuditedTargets) -> None:
     """Create whichever of the three tables are absent."""
@@ -101,7 +105,7 @@ def load_pending_files(
         finish(last_batch)
 
     create_targets(spark, targets)
-    audited = spark.table(targets.audit).select(F.col("filename").alias("path")).distinct()
+    audited = scan_table(spark, targets.audit).select(F.col("filename").alias("path")).distinct()
     pending = landed.files(header).join(audited, "path", "left_anti")
     if pending.isEmpty():
         return

@@ -90,5 +90,5 @@ def merge_name_files(files: DataFrame, table: str) -> None:
         return
     names = valid_names(files.join(new_paths, "path", "left_semi"))
     with table_replacement(spark, table) as folder:
-        _with_rows_added(names, spark.table(table)).write.parquet(folder)
+        _with_rows_added(names, scan_table(spark, table)).write.parquet(folder)
         merged_paths.unionByName(new_paths).write.parquet(f"{folder}/{_MERGED_PATHS}")

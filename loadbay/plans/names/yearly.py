@@ -7,6 +7,7 @@ from loadbay.operators.aggregates import latest_per_key
 from loadbay.plans.names.lines import valid_names
 from loadbay.scratch import materialize
 from loadbay.sinks.tables import append_table, create_table, replace_partitions
+from loadbay.sources.tables import scan_table
 
 YEARLY_PATH = r"^names/([^/]+)/[^/]+/births_([0-9]{4})\.(?:csv|txt)\z"
 
@@ -29,7 +30,7 @@ def load_yearly_files(files: DataFrame, table: str, ledger: str) -> DataFrame:
         "file_id",
     )
     create_table(spark, ledger, offered.schema)
-    counted = spark.table(ledger)
+    counted = scan_table(spark, ledger)
     latest = latest_per_key(offered.unionByName(counted), _SLOT, ["landed_at", "file_id"])
     replacing = materialize(latest.join(counted, latest.columns, "left_anti"))
 
@@ -38,7 +39,7 @@ def load_yearly_files(files: DataFrame, table: str, ledger: str) -> DataFrame:
     # Years have four digits, which bounds this list.
     years = [row.birth_year for row in replacing.select("birth_year").distinct().collect()]
     if years:
-        stored = spark.table(table).where(F.col("birth_year").isin(years))
+        stored = scan_table(spark, table).where(F.col("birth_year").isin(years))
         rows = rows.unionByName(stored.join(replacing, _SLOT, "left_anti"))
         replace_partitions(rows.hint("rebalance", "birth_year"), table, "birth_year", years)
         append_table(replacing, ledger)

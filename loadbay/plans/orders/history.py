@@ -34,8 +34,8 @@ from loadbay.sources.tables import scan_table
 def append_orders(lines: DataFrame, table: str, progress: Progress = UNRECORDED) -> DataFrame:
     """Append cleaned orders to an existing table. Returns its rows per status, before and after."""
     spark = lines.sparkSession
-    before = materialize(spark.table(table).groupBy("status").count().toDF("status", "rows_before"))
-    progress.append("append", {table: clean_orders(lines).select(*ORDER_COLUMNS)})
+    counts = scan_table(spark, table).groupBy("status").count().toDF("status", "rows_before")
+    before = progress.append("append", {table: clean_orders(lines).select(*ORDER_COLUMNS)}, counts)
     after = spark.table(table).select("status", F.lit(1).alias("rows_after"))
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -58,13 +58,13 @@ def merge_orders(lines: DataFrame, files: DataFrame, table: str, set_aside: str)
     survivors = latest_per_key(with_landing_time(orders, files), ["order_id", "alone"], ARRIVAL)
     survivors = materialize(survivors.select(*ORIGIN, *ORDER_COLUMNS))
     create_table(spark, set_aside, survivors.schema)
-    unseen = survivors.where(~has_id).join(spark.table(set_aside), list(ORIGIN), "left_anti")
+    unseen = survivors.where(~has_id).join(scan_table(spark, set_aside), [*ORIGIN], "left_anti")
     append_table(unseen, set_aside)
     latest = survivors.where(has_id).drop(*ORIGIN)
 
     # Only ids are matched, so the stored rows are not shuffled if the new ids can be broadcast.
     create_table(spark, table, ORDERS)
-    stored = spark.table(table)
+    stored = scan_table(spark, table)
     known = stored.select("order_id").distinct().withColumn("action", F.lit("updated"))
     landed = latest.join(known, "order_id", "left")
     kept = stored.join(latest, "order_id", "left_anti").withColumn("action", F.lit("kept"))

@@ -40,6 +40,10 @@ class OrderTables:
     other: str
     short_lines: str
 
+    def __post_init__(self) -> None:
+        if len({self.delivered, self.other, self.short_lines}) < 3:
+            raise ValueError(f"the three tables must differ: {self}")
+
 
 def count_report(orders: DataFrame) -> DataFrame:
     """The numbers of all, delivered and other orders, each with its labelled report line."""

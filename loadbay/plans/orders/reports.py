@@ -24,8 +24,8 @@ from loadbay.plans.orders.lines import (
     with_landing_time,
 )
 
-# Lines of one order are compared in blocks of at most 2**20 lines of a file.
-_BLOCK_BITS = 20
+# Lines of one order are compared in blocks of at most 2**16 lines of a file.
+_BLOCK_BITS = 16
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -89,6 +89,7 @@ def late_arrivals(lines: DataFrame, files: DataFrame) -> DataFrame:
         # A file lands once, so it has one row for each of its delays.
         .agg(F.sum("count").alias("order_count"), F.count("*").alias("files"))
     )
+    # One row per day of delay is left, so a single partition can sum them up.
     so_far = Window.orderBy("days_late")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     orders = F.sum("order_count")

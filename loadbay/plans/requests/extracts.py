@@ -36,7 +36,8 @@ def export_since_last_run(
     create_table(spark, run_log, EXTRACT_RUNS)
     covered = F.max(F.when(F.col("outcome") == SUCCEEDED, F.col("covered_until")))
     bound = F.unix_micros(F.coalesce(covered, instant(FIRST_CUTOFF)))
-    bound_micros, last_run = spark.table(run_log).agg(bound, F.zeroifnull(F.max("run_id"))).first()
+    runs = scan_table(spark, run_log)
+    bound_micros, last_run = runs.agg(bound, F.zeroifnull(F.max("run_id"))).first()
 
     def log(outcome: str) -> None:
         values = F.lit(last_run + 1), instant(run_time), instant(until), F.lit(outcome)

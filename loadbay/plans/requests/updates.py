@@ -9,6 +9,7 @@ from loadbay.operators.sequences import value_periods
 from loadbay.plans.requests.fields import each_request_once
 from loadbay.schemas import REQUESTS
 from loadbay.sinks.tables import create_table, replace_table
+from loadbay.sources.tables import scan_table
 
 # Versions from oldest to newest. Null sorts first, and a stored row has no ``update_id``, so
 # an update beats a stored row of the same date.
@@ -30,7 +31,7 @@ def merge_updates(updates: DataFrame, table: str) -> DataFrame:
     """
     spark = updates.sparkSession
     create_table(spark, table, REQUESTS)
-    versions = as_versions(spark.table(table)).unionByName(as_versions(updates))
+    versions = as_versions(scan_table(spark, table)).unionByName(as_versions(updates))
     is_stored = F.col("update_id").isNull()
     newest = latest_per_key(versions, ["unique_key"], VERSION_ORDER, known=F.bool_or(is_stored))
     action = F.when(is_stored, "kept").when(F.col("known"), "updated").otherwise("inserted")

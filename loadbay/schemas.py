@@ -43,6 +43,7 @@ NAME_FILES = StructType(
     _nullable(file_id=BIGINT, path=STRING, has_header=BOOLEAN, landed_at=TIMESTAMP, content=STRING)
 )
 
+# The record that a load leaves for each file.
 AUDIT = StructType(
     _nullable(
         filename=STRING, inserts=BIGINT, rejects=BIGINT, total=BIGINT, date_inserted=TIMESTAMP
@@ -70,6 +71,7 @@ ORDER_FILES = StructType(_nullable(file_id=BIGINT, path=STRING, landed_at=TIMEST
 
 ORDER_LINES = StructType(_nullable(file_id=BIGINT, line_no=BIGINT, line=STRING))
 
+# The columns of a service request, in the order and spelling of the extracts' header.
 REQUESTS = StructType(
     _nullable(
         unique_key=STRING,

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 from loadbay.operators.aggregates import latest_per_key
 from loadbay.operators.routing import shared
 from loadbay.sinks.tables import create_table, partition_values, replace_partitions
+from loadbay.sources.tables import scan_table
 
 BUCKET = "key_bucket"
 _BUCKETS_PROPERTY = "loadbay.buckets"
@@ -51,7 +52,7 @@ def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str], order: Sequenc
             return
         # The cached rows now have a known size. If it is small their keys are broadcast, and
         # the stored rows of other keys are copied without a shuffle.
-        stored = spark.table(table).where(F.col(BUCKET).isin(touched))
+        stored = scan_table(spark, table).where(F.col(BUCKET).isin(touched))
         contested = stored.join(offered, keys, "left_semi").unionByName(offered)
         winners = latest_per_key(contested, keys, order).hint("rebalance", BUCKET)
         merged = stored.join(offered, keys, "left_anti").unionByName(winners)

@@ -1,5 +1,6 @@
 """Running a job's writes so that a restart neither loses nor doubles rows."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,11 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.scratch import materialize
-from loadbay.sinks.tables import fit_to_table, home_folder, table_details
+from loadbay.sinks.tables import fit_to_table, home_folder, table_location
 from loadbay.sinks.versions import COMPLETE_MARKER, mark_complete
 from loadbay.sources.tables import read_parquet
 from loadbay.storage import Storage
 
+logger = logging.getLogger(__name__)
+
 _PARALLEL_MOVES = 16
 
 
@@ -29,12 +32,13 @@ class Progress:
     ) -> DataFrame | None:
         """Append rows to each of several tables, in the order given.
 
-        A ``report`` on those rows is computed along with them and returned.
+        A ``report`` is computed before any table changes, and returned.
         """
         fitted = {table: fit_to_table(rows, table) for table, rows in batches.items()}
+        stored_report = None if report is None else materialize(report)
         for table, rows in fitted.items():
             rows.write.insertInto(table)
-        return None if report is None else materialize(report)
+        return stored_report
 
 
 UNRECORDED = Progress()
@@ -56,11 +60,13 @@ class SavedProgress(Progress):
         """Run a step unless it has finished before. One that was cut short runs again."""
         storage, marker = Storage(self.spark), f"{self.folder}/{name}.done"
         if storage.exists(marker):
+            logger.info("step %s of %s finished in an earlier run", name, self.folder)
             return
         if self.before_step:
             self.before_step(name)
         action()
         storage.mark(marker)
+        logger.info("step %s of %s finished", name, self.folder)
 
     def append(
         self, name: str, batches: Mapping[str, DataFrame], report: DataFrame | None = None
@@ -93,10 +99,8 @@ class SavedProgress(Progress):
 
     def _folders(self, table: str, attempt: str) -> tuple[str, str]:
         """Where an attempt's files wait, and where the table is read from."""
-        details = table_details(self.spark, table)
-        if details["Provider"].lower() != "parquet" or "# Partition Information" in details:
-            raise ValueError(f"{table} must be an unpartitioned Parquet table")
-        return f"{home_folder(details['Location'])}/_staging/{attempt}", details["Location"]
+        location = table_location(self.spark, table)
+        return f"{home_folder(location)}/_staging/{attempt}", location
 
     def _publish(self, table: str, attempt: str) -> None:
         storage = Storage(self.spark)

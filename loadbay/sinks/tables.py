@@ -52,15 +52,15 @@ def create_table(
     )
 
 
-def table_details(spark: SparkSession, table: str) -> dict[str, str]:
-    """What the catalog records about a table, such as ``Location`` and ``Provider``."""
+def table_location(spark: SparkSession, table: str, allow_partitions: bool = False) -> str:
+    """The folder of a table that Parquet files may be put in. Any other table is refused."""
     rows = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
-    return {row.col_name: row.data_type for row in rows}
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """The folder that holds the table's current rows."""
-    return table_details(spark, table)["Location"]
+    details = {row.col_name: row.data_type for row in rows}
+    if details.get("Provider", "").lower() != "parquet":
+        raise ValueError(f"{table} is not a Parquet table")
+    if "# Partition Information" in details and not allow_partitions:
+        raise ValueError(f"{table} is partitioned, so it can only be written by partition")
+    return details["Location"]
 
 
 def home_folder(location: str) -> str:
@@ -98,16 +98,14 @@ def copy_table(spark: SparkSession, source: str, target: str) -> None:
     append_table(scan_table(spark, source), target)
 
 
-def _unused_version_folder(spark: SparkSession, table: str) -> str:
-    return f"{home_folder(table_location(spark, table))}{_VERSIONS}{uuid.uuid4().hex}"
+def _unused_version_folder(location: str) -> str:
+    return f"{home_folder(location)}{_VERSIONS}{uuid.uuid4().hex}"
 
 
 @contextmanager
 def table_replacement(spark: SparkSession, table: str) -> Iterator[str]:
     """A folder to write to. If the block succeeds, one catalog update makes it the table."""
-    if "# Partition Information" in table_details(spark, table):
-        raise ValueError(f"{table} is partitioned, so it is replaced by partition")
-    folder = _unused_version_folder(spark, table)
+    folder = _unused_version_folder(table_location(spark, table))
     yield folder
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_quoted(folder)}", {"name": table})
 
@@ -144,7 +142,7 @@ def replace_partitions(
     storage = Storage(spark)
     create_table(spark, table, rows.schema, partition_by=column)
     _check_columns(rows, table)
-    folder = _unused_version_folder(spark, table)
+    folder = _unused_version_folder(table_location(spark, table, allow_partitions=True))
     rows.write.parquet(folder, partitionBy=column)
 
     stored = set(partition_values(spark, table))
@@ -171,7 +169,7 @@ def superseded_paths(spark: SparkSession, table: str) -> list[str]:
     They are listed, not deleted: how long to keep them is the owner's choice. Ask while no job
     writes to the table, since a version that is still being written is not in use either.
     """
-    storage, location = Storage(spark), table_location(spark, table)
+    storage, location = Storage(spark), table_location(spark, table, allow_partitions=True)
     home = home_folder(location)
     live = [location, *listed_paths(spark.table(table))]
     in_use = {path.rpartition(_VERSIONS)[2].partition("/")[0] for path in live}

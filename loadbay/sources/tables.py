@@ -18,7 +18,11 @@ _BIND_AFTER_PARSING = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table by name, or Parquet data by path. A path holds a slash."""
-    return spark.read.parquet(escape_glob(table)) if "/" in table else spark.table(table)
+    if "/" in table:
+        return spark.read.parquet(escape_glob(table))
+    # A session remembers a table's files, and would miss what another has written since.
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: SchemaLike) -> DataFrame:

@@ -23,6 +23,7 @@ from loadbay.sinks.tables import create_table
 from loadbay.sources.tables import stream_table
 from loadbay.streaming.running import (
     STATE_ON_DISK,
+    first_seen,
     keep_totals_current,
     load_each_batch,
     stream_writer,
@@ -73,7 +74,7 @@ def store_distinct_orders(
     orders = clean_orders(stream_table(spark, source, ORDER_LINES)).select(*ORDER_FIELDS)
     # Only the last field can hold a comma, so different orders give different text.
     digest = F.unhex(F.sha2(join_fields(F.array(*ORDER_FIELDS)), 256))
-    first_seen = orders.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    create_table(spark, table, first_seen.schema)
+    distinct = first_seen(orders.withColumn("digest", digest), "digest").drop("digest")
+    create_table(spark, table, distinct.schema)
     with default_settings(spark, STATE_ON_DISK):
-        return stream_writer(first_seen, checkpoint, interval).toTable(table, format="parquet")
+        return stream_writer(distinct, checkpoint, interval).toTable(table, format="parquet")

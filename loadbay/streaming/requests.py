@@ -13,7 +13,7 @@ from loadbay.session import default_settings
 from loadbay.sinks.csv import WRITE_OPTIONS
 from loadbay.sinks.keyed import create_keyed_table, upsert_rows
 from loadbay.sources.tables import stream_table
-from loadbay.streaming.running import STATE_ON_DISK, stream_writer
+from loadbay.streaming.running import STATE_ON_DISK, first_seen, stream_writer
 
 _ROWS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 4
@@ -29,7 +29,7 @@ def export_arriving_requests(
 ) -> StreamingQuery:
     """Add CSV files of the requests created since the cutoff, with each request only once."""
     recent = filter_since(stream_table(spark, source, REQUESTS), "created_date", cutoff)
-    writer = stream_writer(recent.dropDuplicates(["unique_key"]), checkpoint, interval)
+    writer = stream_writer(first_seen(recent, "unique_key"), checkpoint, interval)
     with default_settings(spark, STATE_ON_DISK):
         return writer.start(folder, format="csv", **WRITE_OPTIONS)
 

@@ -1,7 +1,9 @@
-"""Starting streams, and the sinks that several of them share."""
+"""Starting streams, and the steps and sinks that several of them share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,6 +29,20 @@ def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> Dat
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+def first_seen(rows: DataFrame, key: str) -> DataFrame:
+    """Let only the first row of each key through, however much later the others come.
+
+    Spark's own operator shuffles every row, so all copies of one row would meet in one task.
+    Dropping those that share an Arrow batch first leaves a hot key one row per batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def load_each_batch(
     rows: DataFrame,
     load: Callable[[DataFrame, SavedProgress], None],

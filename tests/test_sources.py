@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loadbay.session import temporary_settings
+from loadbay.sinks.tables import append_table
 from loadbay.sources.tables import scan_table, sql_query
 from loadbay.sources.text import TextFolder, scan_text_lines
 from tests.support import assert_rows, frame, utc, write_files, write_parquet
@@ -93,6 +94,13 @@ def test_scan_table_takes_a_name_or_a_path(spark, work, tmp_path):
     assert_rows(scan_table(spark, work.copy_of(spark.range(1), "ids")), [(0,)])
 
 
+def test_scan_table_sees_what_another_session_has_appended(spark, work):
+    table = work.copy_of(spark.range(1), "ids")
+    assert scan_table(spark, table).count() == 1
+    append_table(spark.newSession().range(1), table)
+    assert scan_table(spark, table).count() == 2
+
+
 def test_sql_parameters_are_data(spark, work):
     # An injection attempt, made up for the test.
     hostile = "x' OR '1' = '1' -- {a} ${b} :text \\"

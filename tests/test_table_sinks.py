@@ -75,6 +75,16 @@ def test_only_the_partitions_concerned_are_replaced(spark, work):
         tables.replace_table(second, table)
 
 
+def test_parquet_files_are_never_put_in_a_table_of_another_format(spark, work):
+    table = work.table("ids")
+    spark.range(1).write.format("orc").saveAsTable(table)
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        tables.replace_table(spark.range(2), table)
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        SavedProgress(spark, work.folder("progress")).append("load", {table: spark.range(2)})
+    assert_rows(spark.table(table), ids(0))
+
+
 def test_superseded_paths_are_all_files_but_the_current_ones(spark, tmp_path, work):
     namespace = f"{work.namespace}_local"
     tables.create_namespace(spark, namespace, str(tmp_path))
