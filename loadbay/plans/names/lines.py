@@ -7,12 +7,12 @@ from loadbay.operators.routing import fan_out, side_output
 from loadbay.operators.validation import INSERTED, REJECTED, validate_route
 from loadbay.schemas import NAMES
 from loadbay.sinks.tables import append_table
-from loadbay.sources.text import data_lines, split_content
+from loadbay.sources.text import content_lines
 
 
 def tagged_lines(files: DataFrame) -> DataFrame:
     """Every data line with its file's columns, its ``record``, its ``tag`` and a ``reason``."""
-    return validate_route(data_lines(split_content(files)), NAMES)
+    return validate_route(content_lines(files), NAMES)
 
 
 def sort_out_lines(files: DataFrame, inserted: str, rejected: str) -> None:

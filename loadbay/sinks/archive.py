@@ -1,70 +1,20 @@
 """Byte-for-byte copies of landed files, made and verified by the executors."""
 
-import hashlib
 import io
 import posixpath
-import uuid
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.scratch import materialize
 from loadbay.sources.text import TextFolder
 from loadbay.storage import Storage
+from loadbay.task_storage import TaskFolder
 
-_CHUNK_BYTES = 4 * 1024 * 1024
 _COPIES = "source STRING, bytes BIGINT, sha256 STRING"
 
-# Schemes that Hadoop and Arrow name differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-class _Folder:
-    """A folder as a task sees it."""
-
-    def __init__(self, uri: str):
-        scheme, _, rest = uri.partition(":")
-        scheme = _ARROW_SCHEMES.get(scheme, scheme)
-        self._files, self._root = FileSystem.from_uri(f"{scheme}:{rest}")
-
-    def _locate(self, path: str) -> str:
-        if path.startswith("/") or ".." in path.split("/"):
-            raise ValueError(f"{path!r} is not a path inside the folder")
-        return posixpath.join(self._root, path)
-
-    def open(self, path: str) -> BinaryIO:
-        return self._files.open_input_stream(self._locate(path), compression=None)
-
-    def store(self, path: str, source: BinaryIO) -> dict:
-        """Copy under a hidden name, verify the copy, and only then give it its name.
-
-        A lost or repeated task therefore never leaves half a file at ``path``.
-        """
-        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-        self._files.create_dir(posixpath.dirname(self._locate(path)))
-        with self._files.open_output_stream(self._locate(draft), compression=None) as sink:
-            expected = _fingerprint(source, copy_to=sink)
-        with self.open(draft) as copy:
-            found = _fingerprint(copy)
-        if found != expected:
-            raise OSError(f"the copy of {path} differs from its source")
-        self._files.move(self._locate(draft), self._locate(path))
-        return {"source": path, **found}
-
-
-def _fingerprint(stream: BinaryIO, copy_to: BinaryIO | None = None) -> dict:
-    digest, length = hashlib.sha256(), 0
-    while chunk := stream.read(_CHUNK_BYTES):
-        digest.update(chunk)
-        length += len(chunk)
-        if copy_to is not None:
-            copy_to.write(chunk)
-    return {"bytes": length, "sha256": digest.hexdigest()}
-
 
 def _manifest(copies: DataFrame, archive: str) -> DataFrame:
     name = posixpath.basename(archive.rstrip("/"))
@@ -87,12 +37,12 @@ def archive_files(
         files = TextFolder(spark, folder, exclude=archive).paths()
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = _Folder(source_uri), _Folder(archive_uri)
+        source, target = TaskFolder(source_uri), TaskFolder(archive_uri)
         for batch in batches:
             copies = []
             for path in batch["path"].to_pylist():
                 with source.open(path) as original:
-                    copies.append(target.store(path, original))
+                    copies.append({"source": path, **target.store(path, original)})
             yield pa.RecordBatch.from_pylist(copies)
 
     # The list is tiny next to the work it stands for, so it is spread out explicitly.
@@ -105,14 +55,13 @@ def archive_contents(files: DataFrame, archive: str) -> DataFrame:
     archive_uri = Storage(files.sparkSession).folder_uri(archive)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Folder(archive_uri)
+        target = TaskFolder(archive_uri)
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(
-                [
-                    target.store(path.as_py(), io.BytesIO(content.as_py()))
-                    for path, content in zip(batch["path"], batch["content"], strict=True)
-                ]
-            )
+            copies = [
+                {"source": path, **target.store(path, io.BytesIO(content.as_py()))}
+                for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(copies)
 
     contents = files.select("path", F.col("content").cast("binary"))
     return _manifest(contents.mapInArrow(write, _COPIES), archive)

@@ -5,21 +5,32 @@ As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which l
 finish writing a file before it gives the file its name.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import is_blank, strip_suffix
 from loadbay.scratch import materialize
-from loadbay.storage import Storage, escape_glob, listed_paths, uri_path
+from loadbay.storage import Storage, escape_glob, listed_paths, plain_path
+from loadbay.task_storage import TaskFolder
 
 # Whether files start with a header: one answer for all, a condition on ``path``, or a table
 # of ``path`` and ``has_header``.
 HeaderChoice = bool | Column | DataFrame
 
+# The largest file, and the largest text in a row, that one task works through alone.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_CONTENT_BYTES = 2 * 1024 * 1024
+
+# Files below this mean size are regrouped after reading, or the output files would be tiny too.
+_TINY_FILE_BYTES = 256 * 1024
 
 _COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
+_HIDDEN = "(?:^|/)[_.]"
+# Spark's readers pass over hidden files, and cannot open one with a colon in its name.
+_UNSCANNABLE = rf"{_HIDDEN}|:[^/]*\z"
 
 # CSV options under which a whole line is one field: both characters are reserved by Unicode
 # and do not occur in text.
@@ -40,15 +51,35 @@ def scan_text_lines(spark: SparkSession, folder: str, header: bool = True) -> Da
     return lines.where(~is_blank("line"))
 
 
-def split_content(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``line_no``, from 1, and ``line``."""
+def content_lines(
+    files: DataFrame, whole_bytes: int = WHOLE_CONTENT_BYTES, block_lines: int = 10_000
+) -> DataFrame:
+    """The data lines of files that are held as rows with ``has_header`` and ``content``.
+
+    Each has its ``line_no`` from 1, its ``line``, and its file's other columns. A large file is
+    first cut into blocks of lines, which are shared among tasks. The others are not shuffled.
+    """
+    is_large = F.octet_length("content") > whole_bytes
+    blocks = F.regexp_extract_all("content", F.lit(rf"(?:[^\n]*+\n?){{1,{block_lines}}}+"), 0)
+    spread = (
+        files.where(is_large)
+        .select(*files.drop("content").columns, F.posexplode(blocks).alias("block", "content"))
+        .hint("rebalance")
+    )
+    lines = _numbered(spread.unionByName(files.where(~is_large).withColumn("block", F.lit(0))))
+    line_no = F.col("block").cast("bigint") * block_lines + F.col("line_no")
+    return _data_lines(lines.withColumn("line_no", line_no).drop("block"))
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Replace each ``content`` by its lines, numbered from 1."""
     text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
     pieces = F.posexplode(F.split(text, "\n"))
-    lines = files.select("*", pieces.alias("line_no", "line")).drop("content")
+    lines = texts.select("*", pieces.alias("line_no", "line")).drop("content")
     return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines, and line 1 where ``has_header`` is true."""
     is_header = F.col("has_header") & (F.col("line_no") == 1)
     return lines.where(~is_header & ~is_blank("line")).drop("has_header")
@@ -56,14 +87,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def _prefix(spark: SparkSession, folder: str) -> str:
     """What the path of every file in a folder starts with."""
-    return uri_path(Storage(spark).folder_uri(folder)).rstrip("/") + "/"
+    return plain_path(Storage(spark).folder_uri(folder)).rstrip("/") + "/"
 
 
-def _path_after(prefix: str) -> Column:
-    """The rest of the path of the file that a row is read from."""
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:]+:(?://[^/]*)?", "")
-    # ``url_decode`` would read a plus sign as a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _path_after(prefix: str, uri: str = "_metadata.file_path") -> Column:
+    """The rest of the path of a file, by default the one that a row is read from."""
+    encoded = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    # ``url_decode`` is slow, and would read a plus sign as a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
     return F.substr(path, F.lit(len(prefix) + 1)).alias("path")
 
 
@@ -83,13 +115,13 @@ class TextFolder:
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self._spark = spark
-        self._folder = escape_glob(folder)
+        self._folder = folder
         self._prefix = _prefix(spark, folder)
         self._excluded = _prefix(spark, exclude) if exclude else ""
         # The size of a compressed file does not bound the size of its text.
         is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
         self._is_large = is_packed | (F.col("_metadata.file_size") > whole_file_bytes)
-        self._listed = spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
+        self._listed = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
 
     def paths(self) -> DataFrame:
         """The ``path`` of every file."""
@@ -101,12 +133,14 @@ class TextFolder:
         return self._spark.createDataFrame(pa.table({"path": relative}))
 
     def files(self, header: HeaderChoice) -> DataFrame:
-        """The ``path`` and ``has_header`` of every file."""
+        """The ``path`` and ``has_header`` of every file, and of hidden ones that a table names."""
         if not isinstance(header, DataFrame):
             return self.paths().withColumn("has_header", F.lit(header))
         unlisted = F.raise_error(F.concat(F.lit("no header choice is given for "), F.col("path")))
-        files = self.paths().join(header.select("path", "has_header"), "path", "left")
-        return files.withColumn("has_header", F.coalesce("has_header", unlisted))
+        choices, is_hidden = header.select("path", "has_header"), F.col("path").rlike(_HIDDEN)
+        visible = self.paths().where(~is_hidden).join(choices, "path", "left")
+        files = visible.unionByName(choices.where(is_hidden))
+        return materialize(files.withColumn("has_header", F.coalesce("has_header", unlisted)))
 
     def contents(self) -> DataFrame:
         """The ``path``, time ``modified`` and bytes, as ``content``, of each file that has any."""
@@ -121,36 +155,55 @@ class TextFolder:
         """
         path = _path_after(self._prefix)
         modified = F.unix_micros("_metadata.file_modification_time")
-        facts = self._listed.select(path, modified.alias("modified"), self._is_large.alias("large"))
-        oldest, any_large = facts.join(files, "path").agg(F.min("modified"), F.max("large")).first()
-        recent = modified >= oldest
-
-        small = self._listed.where(recent & ~self._is_large).select(path, "content")
-        lines = split_content(small.join(files, "path"))
+        facts = self._listed.select(path, "_metadata").join(files, "path", "left_semi")
+        small_size = F.when(~self._is_large, F.col("_metadata.file_size"))
+        oldest, any_large, mostly_tiny = facts.agg(
+            F.min(modified), F.bool_or(self._is_large), F.avg(small_size) < _TINY_FILE_BYTES
+        ).first()
+        scanned = (modified >= oldest) & ~path.rlike(_UNSCANNABLE)
+
+        small = self._listed.where(scanned & ~self._is_large).select(path, "content")
+        if not (unscannable := files.where(F.col("path").rlike(_UNSCANNABLE))).isEmpty():
+            small = small.unionByName(self._read_by_name(unscannable))
+        small = small.join(files, "path")
+        lines = _numbered(small.hint("rebalance") if mostly_tiny else small)
         if any_large:
-            large = self._lines_by_split(recent & self._is_large)
-            lines = lines.unionByName(large.join(files, "path"))
-        return data_lines(lines)
+            lines = lines.unionByName(self._lines_by_split(scanned & self._is_large, files))
+        return _data_lines(lines)
+
+    def _read_by_name(self, files: DataFrame) -> DataFrame:
+        uri = Storage(self._spark).folder_uri(self._folder)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = TaskFolder(uri)
+            for batch in batches:
+                for path in batch["path"].to_pylist():
+                    yield pa.record_batch({"path": [path], "content": [folder.read(path)]})
+
+        return files.select("path").mapInArrow(read, "path STRING, content BINARY")
 
-    def _lines_by_split(self, wanted: Column) -> DataFrame:
+    def _lines_by_split(self, scanned: Column, files: DataFrame) -> DataFrame:
         """Number lines by their place in a split plus the line count of the earlier splits."""
-        text = self._spark.read.text(self._folder, lineSep="\n", recursiveFileLookup=True)
+        reader = self._spark.read.options(lineSep="\n", recursiveFileLookup=True)
         # Serial numbers depend on how Spark packs splits into tasks, so they are stored before
         # being used twice.
         lines = materialize(
-            text.where(wanted).select(
-                _path_after(self._prefix),
+            reader.text(escape_glob(self._folder))
+            .where(scanned)
+            .select(
+                F.col("_metadata.file_path").alias("uri"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("serial"),
                 strip_suffix("value", "\r").alias("line"),
             )
         )
-        splits = lines.groupBy("path", "split").agg(
+        splits = lines.groupBy("uri", "split").agg(
             F.min("serial").alias("first_serial"), F.count("*").alias("length")
         )
-        through = F.sum("length").over(Window.partitionBy("path").orderBy("split"))
+        through = F.sum("length").over(Window.partitionBy("uri").orderBy("split"))
         shift = through - F.col("length") + 1 - F.col("first_serial")
-        shifts = materialize(splits.select("path", "split", shift.alias("shift")))
-        return lines.join(shifts, ["path", "split"]).select(
-            "path", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+        path = _path_after(self._prefix, "uri")
+        shifts = splits.select(path, "uri", "split", shift.alias("shift")).join(files, "path")
+        return lines.join(materialize(shifts), ["uri", "split"]).select(
+            *files.columns, (F.col("serial") + F.col("shift")).alias("line_no"), "line"
         )

@@ -1,6 +1,6 @@
 """File metadata operations on whatever storage the session can reach. No data passes here."""
 
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,15 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
-def uri_path(uri: str) -> str:
-    """The plain path in a percent-encoded URI."""
-    return unquote(urlsplit(uri).path)
+def plain_path(uri: str) -> str:
+    """A percent-encoded URI as Hadoop writes paths: ``file:///a%20b`` is ``file:/a b``."""
+    return unquote(uri.replace(":///", ":/"))
 
 
 def listed_paths(scan: DataFrame) -> list[str]:
     """The paths in the listing that Spark holds for a scan, fetched in one call."""
     strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [uri_path(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
+    return [plain_path(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
 
 
 class Storage:

@@ -10,7 +10,7 @@ from loadbay.schemas import NAME_FILES, NAMES
 from loadbay.sinks.archive import archive_contents
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sources.tables import stream_table
-from loadbay.sources.text import data_lines, split_content
+from loadbay.sources.text import content_lines
 from loadbay.streaming.running import keep_totals_current, load_each_batch
 
 
@@ -26,7 +26,7 @@ def load_arriving_files(
 
     def load(files: DataFrame, progress: SavedProgress) -> None:
         with shared(files):
-            append_audited(files, data_lines(split_content(files)), targets, None, progress)
+            append_audited(files, content_lines(files), targets, None, progress)
             progress.step("archive", lambda: archive_contents(files, targets.archive))
 
     arriving = stream_table(spark, source, NAME_FILES).select("path", "has_header", "content")

@@ -63,6 +63,9 @@ _NAME_FILES = [
     ("counts.txt", False, "01", "K,F,1.5\nK,F,9223372036854775808\nK,F,4294967296\nK,F,\t1\nK,F,+"),
     ("quotes.txt", False, "01", 'L"u,F,1\nMo,F,2\n'),
     ("returns.txt", False, "01", "N\ro,F,1\r\nOz,M,0000000000000000000000002\n"),
+    ("_hidden/.births.txt", False, "01", "Rae,F,1\n"),
+    ("_a=1/sent 12:30.txt", True, "01", "header\nSam,M,1\n"),
+    ("sent 12:30.txt", False, "01", "Tu,M,1\n"),
     ("last return.txt", False, "01", "Pi,F,1\r\r\nQi,F,1\r"),
 ]
 

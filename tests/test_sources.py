@@ -1,5 +1,6 @@
 import gzip
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.session import temporary_settings
 from loadbay.sinks.tables import append_table
 from loadbay.sources.tables import scan_table, sql_query
-from loadbay.sources.text import TextFolder, scan_text_lines
+from loadbay.sources.text import WHOLE_FILE_BYTES, TextFolder, content_lines, scan_text_lines
 from tests.support import assert_rows, frame, utc, write_files, write_parquet
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
@@ -55,6 +56,29 @@ def test_line_numbers_do_not_depend_on_how_files_are_read(spark, folder, whole_f
         assert_rows(landed.lines(landed.files(header=True)), DATA_LINES)
 
 
+@pytest.mark.parametrize(("whole_bytes", "block_lines"), [(0, 1), (100, 7), (0, 10**5), (10**6, 1)])
+def test_line_numbers_do_not_depend_on_how_content_is_cut(spark, whole_bytes, block_lines):
+    rows = [(path, True, content) for path, content in FILES.items()]
+    files = frame(spark, rows, "path STRING, has_header BOOLEAN, content STRING")
+    assert_rows(content_lines(files, whole_bytes, block_lines), DATA_LINES)
+
+
+def test_no_task_gets_most_of_a_large_file(spark, tmp_path):
+    rng = random.Random(1)
+    content = "".join(f"{rng.getrandbits(384):x}\n" for _ in range(200_000))
+    assert len(content) > WHOLE_FILE_BYTES
+    landed = TextFolder(spark, write_files(tmp_path, {"large.txt": content}))
+    as_row = frame(spark, [(False, content)], "has_header BOOLEAN, content STRING")
+    megabyte_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    with temporary_settings(spark, megabyte_tasks):
+        for lines in (landed.lines(landed.files(header=False)), content_lines(as_row)):
+            shares = dict(lines.groupBy(F.spark_partition_id()).count().collect()).values()
+            assert sum(shares) == 200_000 and max(shares) < 70_000
+
+
 def test_compressed_files_are_unpacked(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"header\nline\n"))
     landed = TextFolder(spark, str(tmp_path))
@@ -88,6 +112,15 @@ def test_the_header_choice_may_differ_by_file(spark, tmp_path):
         landed.files(listed.where("has_header")).collect()
 
 
+def test_hidden_files_are_read_only_if_a_table_names_them(spark, tmp_path):
+    write_files(tmp_path, {"_SUCCESS": "x", "_named/a.txt": "y", "at 12:30.txt": "z"})
+    landed = TextFolder(spark, str(tmp_path))
+    assert_rows(landed.lines(landed.files(header=False)), [("at 12:30.txt", 1, "z")])
+    named = [("_named/a.txt", False), ("at 12:30.txt", False)]
+    files = landed.files(frame(spark, named, "path STRING, has_header BOOLEAN"))
+    assert_rows(landed.lines(files), [("_named/a.txt", 1, "y"), ("at 12:30.txt", 1, "z")])
+
+
 def test_scan_table_takes_a_name_or_a_path(spark, work, tmp_path):
     path = write_parquet(tmp_path / "[1].parquet", [(1,)], "id BIGINT")
     assert_rows(scan_table(spark, path), [(1,)])

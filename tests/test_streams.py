@@ -63,8 +63,10 @@ def test_audited_load(spark, work, odd_dir, tmp_path, feed):
     feed("name_files", lambda src, at: names.load_arriving_files(spark, src, targets, at))
     assert_matches_sql(spark.table(targets.names).drop("filename"), TYPED_NAME_LINES, odd_dir)
     assert_matches_sql(spark.table(targets.audit).drop("date_inserted"), NAME_FILE_COUNTS, odd_dir)
-    contents = {path: content.encode() for _, path, _, _, content in ODD_TABLES["name_files"]}
-    assert read_files(targets.archive) == contents
+    archived = {path for path in Path(targets.archive).rglob("*") if path.is_file()}
+    assert {path: path.read_bytes().decode() for path in archived} == {
+        Path(targets.archive, path): content for _, path, _, _, content in ODD_TABLES["name_files"]
+    }
 
 
 def test_export_leaves_earlier_files_untouched(spark, odd_dir, tmp_path, feed):

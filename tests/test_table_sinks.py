@@ -6,7 +6,7 @@ from loadbay.schemas import NAMES
 from loadbay.sinks import tables
 from loadbay.sinks.keyed import BUCKET, create_keyed_table, upsert_rows
 from loadbay.sinks.progress import SavedProgress
-from loadbay.storage import Storage, listed_paths, uri_path
+from loadbay.storage import Storage, listed_paths
 from tests.support import Stopped, assert_rows, frame, stopping_at
 
 
@@ -95,8 +95,8 @@ def test_superseded_paths_are_all_files_but_the_current_ones(spark, tmp_path, wo
         tables.replace_table(spark.range(2), plain)
         tables.replace_partitions(spark.range(2).withColumn("part", F.lit(part)), parted, "part")
     for table in (plain, parted):
-        superseded = tuple(map(uri_path, tables.superseded_paths(spark, table)))
-        stored = map(str, (tmp_path / table.rpartition(".")[2]).rglob("*.parquet"))
+        superseded = tuple(tables.superseded_paths(spark, table))
+        stored = (f"file:{p}" for p in (tmp_path / table.rpartition(".")[2]).rglob("*.parquet"))
         kept = {path for path in stored if not path.startswith(superseded)}
         assert superseded and kept == set(listed_paths(spark.table(table)))
 
