@@ -121,7 +121,7 @@ def cell_links(points: DataFrame, reach: Reach, crowded: int = CROWDED_CELL) ->
 
     proven = materialize(_unordered(proven))
     still_open = _unordered(_neighbour_cells(crowds, reach)).join(proven, ["a", "b"], "left_anti")
-    return proven.unionByName(_linked_among(still_open, points, reach))
+    return proven.unionByName(_linked_among(still_open, points, reach, 16 * crowded + 1))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -156,11 +156,12 @@ def _boxes_in_reach(one: Column, other: Column, reach: Reach) -> Column:
     return (_length(gap("x"), gap("y")) <= reach.distance) & (gap("t") <= reach.micros)
 
 
-def _linked_among(pairs: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+def _linked_among(pairs: DataFrame, points: DataFrame, reach: Reach, probe_spots: int) -> DataFrame:
     """Those pairs of cells that hold a near pair of points.
 
     Only points in reach of the other cell's bounding box are compared, and all of them that
-    share a spot count as one span of time.
+    share a spot count as one span of time. Where many spots face each other, a few of them
+    nearly always prove the link. All are compared only for the pairs where those do not.
     """
     boxes = materialize(points.groupBy("cell").agg(_bounding_box().alias("box")))
     pairs = pairs.join(boxes.toDF("a", "box_a"), "a").join(boxes.toDF("b", "box_b"), "b")
@@ -172,5 +173,16 @@ def _linked_among(pairs: DataFrame, points: DataFrame, reach: Reach) -> DataFram
         spots = facing.groupBy("a", "b", "x", "y").agg(_bounding_box().alias(f"spot_{side}"))
         return materialize(spots.drop("x", "y"))
 
-    met = salted_join(facing_spots("a", "b"), facing_spots("b", "a"), ["a", "b"], "spot_b")
-    return met.where(_boxes_in_reach(F.col("spot_a"), F.col("spot_b"), reach)).select("a", "b")
+    def linked(spots_a: DataFrame, spots_b: DataFrame) -> DataFrame:
+        met = salted_join(spots_a, spots_b, ["a", "b"], spread_by="spot_b")
+        near = _boxes_in_reach(F.col("spot_a"), F.col("spot_b"), reach)
+        return met.where(near).select("a", "b").distinct()
+
+    sides = {"spot_a": facing_spots("a", "b"), "spot_b": facing_spots("b", "a")}
+    probes = (
+        top_per_group(spots, ["a", "b"], [F.xxhash64(name)], probe_spots, "place").drop("place")
+        for name, spots in sides.items()
+    )
+    proven = materialize(linked(*probes))
+    unsettled = (spots.join(proven, ["a", "b"], "left_anti") for spots in sides.values())
+    return proven.unionByName(linked(*unsettled))
