@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding has no statistics, so a cutoff could not skip any row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Landed files are many and small. The default packs only 32 of them into a task.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression slows the building of plans.

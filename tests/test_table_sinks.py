@@ -75,6 +75,16 @@ def test_only_the_partitions_concerned_are_replaced(spark, work):
         tables.replace_table(second, table)
 
 
+def test_a_failed_rewrite_switches_no_partition(spark, work):
+    table = work.table("parts")
+    rows = spark.range(8, numPartitions=8).selectExpr("id", "id % 2 AS part")
+    tables.replace_partitions(rows.where("id < 2"), table, "part")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        tables.replace_partitions(failing(rows), table, "part")
+    spark.catalog.refreshTable(table)
+    assert_rows(spark.table(table), [(0, 0), (1, 1)])
+
+
 def test_parquet_files_are_never_put_in_a_table_of_another_format(spark, work):
     table = work.table("ids")
     spark.range(1).write.format("orc").saveAsTable(table)
