@@ -1,7 +1,7 @@
 """Frequent item sets, grown one item at a time.
 
-Spark's ``FPGrowth`` serialises its trees recursively, and one basket of some hundred items
-overflows the stack and takes the executor down. Here a long basket is only a long array.
+Spark's ``FPGrowth`` serialises its trees recursively, and one basket of 1,500 items is enough to
+overflow the stack and take the executor down. Here a long basket is only a long array.
 """
 
 import math

@@ -88,6 +88,7 @@ def near_pairs(points: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _cell_parts(reach: Reach) -> list[Column]:
+    # The diagonal is just within reach, and near points are at most two cells apart.
     side = 0.7 * reach.distance
     return [
         _grid_line(F.col("x"), side).alias("column"),
@@ -121,7 +122,7 @@ def cell_links(points: DataFrame, reach: Reach, crowded: int = CROWDED_CELL) ->
 
     proven = materialize(_unordered(proven))
     still_open = _unordered(_neighbour_cells(crowds, reach)).join(proven, ["a", "b"], "left_anti")
-    return proven.unionByName(_linked_among(still_open, points, reach, 16 * crowded + 1))
+    return proven.unionByName(_linked_among(still_open, points, reach, (crowded + 1) ** 2))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:

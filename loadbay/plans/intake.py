@@ -18,12 +18,12 @@ from loadbay.sources.text import HeaderChoice, TextFolder
 def _new_files(landed: TextFolder, header: HeaderChoice, known: DataFrame) -> DataFrame:
     """The files that are not known yet, each with an unused ``file_id`` and its ``landed_at``.
 
-    That time is the file's last modification or, for an empty file, the time of this run.
+    That time is the file's last modification or, if it is empty or hidden, that of this run.
     """
     (last_id,) = known.agg(F.zeroifnull(F.max("file_id"))).first()
     files = landed.files(header).join(known, "path", "left_anti")
     return materialize(
-        files.join(landed.contents(), "path", "left").select(
+        files.join(landed.modification_times(), "path", "left").select(
             (F.monotonically_increasing_id() + last_id + 1).alias("file_id"),
             "path",
             "has_header",
@@ -38,11 +38,7 @@ def take_in_name_files(
     """Append one row per new name file of a folder, holding the file's whole text."""
     create_table(spark, table, NAME_FILES)
     landed = TextFolder(spark, folder)
-    files = _new_files(landed, header, scan_table(spark, table))
-    (oldest,) = files.agg(F.min(F.unix_micros("landed_at"))).first()
-    contents = landed.contents().where(F.unix_micros("modified") >= oldest).drop("modified")
-    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
-    append_table(files.join(contents, "path", "left").withColumn("content", text), table)
+    append_table(landed.contents(_new_files(landed, header, scan_table(spark, table))), table)
 
 
 def take_in_order_files(

@@ -6,6 +6,7 @@ finish writing a file before it gives the file its name.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -99,6 +100,12 @@ def _path_after(prefix: str, uri: str = "_metadata.file_path") -> Column:
     return F.substr(path, F.lit(len(prefix) + 1)).alias("path")
 
 
+class _ScanNeeds(NamedTuple):
+    condition: Column
+    any_large: bool
+    mostly_tiny: bool
+
+
 class TextFolder:
     """One listing of a folder, for loads that must account for every file and line.
 
@@ -117,6 +124,7 @@ class TextFolder:
         self._spark = spark
         self._folder = folder
         self._prefix = _prefix(spark, folder)
+        self._path = _path_after(self._prefix)
         self._excluded = _prefix(spark, exclude) if exclude else ""
         # The size of a compressed file does not bound the size of its text.
         is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
@@ -142,53 +150,72 @@ class TextFolder:
         files = visible.unionByName(choices.where(is_hidden))
         return materialize(files.withColumn("has_header", F.coalesce("has_header", unlisted)))
 
-    def contents(self) -> DataFrame:
-        """The ``path``, time ``modified`` and bytes, as ``content``, of each file that has any."""
+    def modification_times(self) -> DataFrame:
+        """The ``path`` and time ``modified`` of each listed file that is not empty."""
         modified = F.col("_metadata.file_modification_time").alias("modified")
-        return self._listed.select(_path_after(self._prefix), modified, "content")
+        return self._listed.select(self._path, modified)
+
+    def contents(self, files: DataFrame) -> DataFrame:
+        """Some of ``self.files()``, each with its whole text as ``content``."""
+        scan = self._text_scan(wholetext=True).where(self._needs(files).condition)
+        texts = self._with_unscannable(scan.select(self._path, "value"), files)
+        return files.join(texts, "path", "left").fillna({"content": ""})
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """The ``path``, ``line_no`` and ``line`` of the data lines of some of ``self.files()``.
+        """The data lines of some of ``self.files()``, each with its ``line_no`` and ``line``.
+
+        Small files are read whole and larger ones are shared among tasks.
+        """
+        needs = self._needs(files)
+        scan = self._listed.where(needs.condition & ~self._is_large)
+        small = scan.select(self._path, F.col("content").cast("string"))
+        small = self._with_unscannable(small, files).join(files, "path")
+        lines = _numbered(small.hint("rebalance") if needs.mostly_tiny else small)
+        if needs.any_large:
+            lines = lines.unionByName(self._lines_by_split(needs.condition & self._is_large, files))
+        return _data_lines(lines)
+
+    def _text_scan(self, **options: str | bool) -> DataFrame:
+        return self._spark.read.text(escape_glob(self._folder), recursiveFileLookup=True, **options)
+
+    def _needs(self, files: DataFrame) -> _ScanNeeds:
+        """What the listing says about reading some files.
 
-        Small files are read whole and larger ones are shared among tasks. Files older than all
-        the wanted ones are not opened, so a folder that keeps growing is not read over and over.
+        Files older than all of them need not be opened, so a folder that keeps growing is not
+        read over and over.
         """
-        path = _path_after(self._prefix)
         modified = F.unix_micros("_metadata.file_modification_time")
-        facts = self._listed.select(path, "_metadata").join(files, "path", "left_semi")
         small_size = F.when(~self._is_large, F.col("_metadata.file_size"))
-        oldest, any_large, mostly_tiny = facts.agg(
+        wanted = self._listed.select(self._path, "_metadata").join(files, "path", "left_semi")
+        oldest, any_large, mostly_tiny = wanted.agg(
             F.min(modified), F.bool_or(self._is_large), F.avg(small_size) < _TINY_FILE_BYTES
         ).first()
-        scanned = (modified >= oldest) & ~path.rlike(_UNSCANNABLE)
-
-        small = self._listed.where(scanned & ~self._is_large).select(path, "content")
-        if not (unscannable := files.where(F.col("path").rlike(_UNSCANNABLE))).isEmpty():
-            small = small.unionByName(self._read_by_name(unscannable))
-        small = small.join(files, "path")
-        lines = _numbered(small.hint("rebalance") if mostly_tiny else small)
-        if any_large:
-            lines = lines.unionByName(self._lines_by_split(scanned & self._is_large, files))
-        return _data_lines(lines)
-
-    def _read_by_name(self, files: DataFrame) -> DataFrame:
+        condition = (modified >= oldest) & ~self._path.rlike(_UNSCANNABLE)
+        return _ScanNeeds(condition, bool(any_large), bool(mostly_tiny))
+
+    def _with_unscannable(self, scanned: DataFrame, files: DataFrame) -> DataFrame:
+        """Pairs of ``path`` and ``content``: the scanned ones, and the rest read whole by name."""
+        texts = scanned.toDF("path", "content")
+        rest = files.where(F.col("path").rlike(_UNSCANNABLE)).select("path")
+        if rest.isEmpty():
+            return texts
         uri = Storage(self._spark).folder_uri(self._folder)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folder = TaskFolder(uri)
             for batch in batches:
                 for path in batch["path"].to_pylist():
-                    yield pa.record_batch({"path": [path], "content": [folder.read(path)]})
+                    text = folder.read(path).decode(errors="replace")
+                    yield pa.record_batch({"path": [path], "content": [text]})
 
-        return files.select("path").mapInArrow(read, "path STRING, content BINARY")
+        return texts.unionByName(rest.mapInArrow(read, texts.schema))
 
     def _lines_by_split(self, scanned: Column, files: DataFrame) -> DataFrame:
         """Number lines by their place in a split plus the line count of the earlier splits."""
-        reader = self._spark.read.options(lineSep="\n", recursiveFileLookup=True)
         # Serial numbers depend on how Spark packs splits into tasks, so they are stored before
         # being used twice.
         lines = materialize(
-            reader.text(escape_glob(self._folder))
+            self._text_scan(lineSep="\n")
             .where(scanned)
             .select(
                 F.col("_metadata.file_path").alias("uri"),

@@ -1,7 +1,8 @@
+import gzip
 import os
 
 from loadbay.plans.intake import take_in_name_files, take_in_order_files
-from tests.support import assert_rows, utc, write_files
+from tests.support import assert_rows, frame, utc, write_files
 
 
 def test_each_name_file_is_taken_in_once_with_an_id_of_its_own(spark, work, tmp_path):
@@ -20,6 +21,15 @@ def test_each_name_file_is_taken_in_once_with_an_id_of_its_own(spark, work, tmp_
     assert_rows(files.where("path = 'a/1.csv'").select("landed_at"), [(utc("1970-01-01 00:01"),)])
 
 
+def test_hidden_and_compressed_files_are_taken_in_with_their_text(spark, work, tmp_path):
+    texts = {"_hidden.txt": "Ada,F,1", "at 12:30.txt": "Bo,M,2", "packed.txt.gz": "Cy,M,3"}
+    write_files(tmp_path, texts)
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"Cy,M,3"))
+    header = frame(spark, [(path, False) for path in texts], "path STRING, has_header BOOLEAN")
+    take_in_name_files(spark, str(tmp_path), work.table("files"), header)
+    assert_rows(spark.table(work.table("files")).select("path", "content"), texts.items())
+
+
 def test_order_lines_are_taken_in_once_with_their_place_in_the_file(spark, work, tmp_path):
     files, lines = work.table("files"), work.table("lines")
     for landing in ({"1.csv": "header\n\nfirst\n", "empty.csv": ""}, {"2.csv": "header"}, {}):
