@@ -12,9 +12,10 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.operators.differences import row_differences
 from loadbay.operators.profile import profile_columns
 from loadbay.plans import intake, transfers
-from loadbay.plans.names import audited, controls, totals, yearly
+from loadbay.plans.names import audited, controls, recovery, totals, yearly
 from loadbay.plans.names import reports as name_reports
 from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.orders import estimates, history, loads
@@ -24,7 +25,7 @@ from loadbay.plans.requests import extracts, incidents, updates
 from loadbay.plans.requests import models as request_models
 from loadbay.plans.requests import reports as request_reports
 from loadbay.session import build_session
-from loadbay.sinks.archive import archive_files
+from loadbay.sinks.archive import archive_files, verify_archive
 from loadbay.sinks.progress import Progress, SavedProgress
 from loadbay.sinks.tables import append_table, copy_table, superseded_paths
 from loadbay.sources.tables import scan_table, sql_query
@@ -40,7 +41,10 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "copy": copy_table,
         "export": transfers.export_table,
         "export-since": transfers.export_since,
+        "verify-export": transfers.verify_export,
+        "compare": row_differences,
         "archive": archive_files,
+        "verify-archive": verify_archive,
         "profile": profile_columns,
         "superseded": superseded_paths,
     },
@@ -51,6 +55,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "validate": sort_out_lines,
         "audited-load": audited.audited_load,
         "load-pending": audited.load_pending_files,
+        "recover-quoted": recovery.recover_quoted_lines,
         "load-yearly": yearly.load_yearly_files,
         "start-totals": totals.start_name_totals,
         "merge-totals": totals.merge_name_files,
@@ -82,6 +87,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "scorecard": order_reports.scorecard,
         "top-dishes": order_reports.top_dishes,
         "late-arrivals": order_reports.late_arrivals,
+        "feed-gaps": order_reports.feed_gaps,
         "status-transitions": order_reports.status_transitions,
         "cube": order_reports.totals_cube,
         "customers": order_reports.customer_summary,
@@ -98,6 +104,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     },
     "requests": {
         "export-new": extracts.export_since_last_run,
+        "export-corrections": extracts.export_corrections,
         "export-by-month": extracts.export_by_month,
         "consolidate": extracts.consolidate_extracts,
         "merge": updates.merge_updates,

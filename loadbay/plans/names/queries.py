@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.filters import filter_not_null
+from loadbay.operators.filters import filter_equals, filter_not_null
+from loadbay.operators.validation import REJECTED
 from loadbay.plans.names import controls, reports, totals
 from loadbay.plans.names.audited import AuditedTargets
-from loadbay.plans.names.lines import sort_out_lines
+from loadbay.plans.names.lines import sort_out_lines, tagged_lines
+from loadbay.plans.names.recovery import recover_quoted_lines
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import export_table
 from loadbay.schemas import NAMES
@@ -68,6 +70,15 @@ def validate_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(inserted).unionByName(spark.table(rejected))
 
 
+def recover_quoted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows won back from the rejected lines of the name files by honouring their quotes."""
+    work = Workspace(spark)
+    lines = tagged_lines(read_dataset(spark, data_dir, "name_files"))
+    rejects = filter_equals(lines, "tag", REJECTED).withColumnRenamed("path", "filename")
+    recover_quoted_lines(rejects, work.table("names"), work.table("recovered_lines"))
+    return spark.table(work.table("names"))
+
+
 def drop_incomplete_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored names in which no column is null."""
     return filter_not_null(read_dataset(spark, data_dir, "name_counts"), NAMES.names)

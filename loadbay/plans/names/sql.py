@@ -30,6 +30,32 @@ WITH file_lines AS (
 )
 """
 
+_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+
+# Goes on with ``csv_rows``, the same lines read as quoted CSV.
+WITH_CSV_ROWS = f"""{WITH_NAME_LINES}, csv_fields AS (
+    SELECT file_id, path, line_no,
+           regexp_full_match(line, '{_FIELD},{_FIELD},{_FIELD}') AS well_formed,
+           [nullif(if(starts_with(v, '"'), replace(v[2:-2], '""', '"'), v), '')
+            FOR v IN [m.a, m.b, m.c]] AS f
+    FROM (
+        SELECT *, regexp_extract(line, '^{_FIELD},{_FIELD},{_FIELD}$', ['a', 'b', 'c']) AS m
+        FROM file_lines
+    )
+), csv_rows AS (
+    SELECT *, f[1] AS name, f[2] AS gender,
+           CASE WHEN regexp_full_match(f[3], ' *[+-]?[0-9]+ *')
+                THEN try_cast(trim(f[3], ' ') AS BIGINT) END AS count
+    FROM csv_fields
+)
+"""
+
+RECOVERED_NAMES = f"""{WITH_CSV_ROWS}
+SELECT path AS filename, name, gender, count
+FROM csv_rows ANTI JOIN valid_lines USING (file_id, line_no)
+WHERE well_formed AND name IS NOT NULL AND gender IS NOT NULL AND count IS NOT NULL
+"""
+
 GENDER_TOTALS_AND_ROWS = """
 SELECT gender, sum(count)::BIGINT AS total_count, count(*) AS copied_rows
 FROM name_counts GROUP BY gender

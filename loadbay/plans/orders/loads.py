@@ -85,7 +85,9 @@ def route_orders(
     ``lines`` holds no headers. Its other columns say where a ``line`` came from, and are kept
     with the short lines. With saved progress, a restart completes the load without doubling it.
     """
-    with shared(routable_lines(lines)) as parsed:
+    origin = lines.drop("line").columns
+    only_if_short = {name: F.when(F.col("line").isNotNull(), F.col(name)) for name in origin}
+    with shared(routable_lines(lines).withColumns(only_if_short)) as parsed:
         counts = count_report(parsed.where("is_order"))
         return progress.append("route", routes(parsed, tables), counts)
 

@@ -110,6 +110,11 @@ def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_arrivals(_lines(spark, data_dir), _files(spark, data_dir))
 
 
+def order_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a feed has sent no order file."""
+    return reports.feed_gaps(_files(spark, data_dir))
+
+
 def restaurant_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue per restaurant and day, with a seven-day total."""
     return reports.daily_revenue(_lines(spark, data_dir))

@@ -27,6 +27,9 @@ from loadbay.plans.orders.lines import (
 # Lines of one order are compared in blocks of at most 2**16 lines of a file.
 _BLOCK_BITS = 16
 
+# An order file lies in a folder of its feed and, below that, of the day that it is for.
+_DROP_PATH = "^orders/([^/]+)/((?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})/"
+
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have a valid date, with it as ``order_day``."""
@@ -96,6 +99,22 @@ def late_arrivals(lines: DataFrame, files: DataFrame) -> DataFrame:
     return delays.withColumn("cumulative_share", orders.over(so_far) / orders.over(overall))
 
 
+def feed_gaps(files: DataFrame) -> DataFrame:
+    """The runs of days for which a feed sent no file, between two days for which it did.
+
+    Feed and day come from a path ``orders/FEED/YYYY-MM-DD/``. Other files are ignored.
+    """
+    feed, day = (F.regexp_extract("path", _DROP_PATH, group) for group in (1, 2))
+    drops = files.select(feed.alias("feed"), day.try_cast("date").alias("day")).dropna().distinct()
+    before = F.lag("day").over(Window.partitionBy("feed").orderBy("day"))
+    return drops.select(
+        "feed",
+        F.date_add(before, 1).alias("first_missing"),
+        F.date_sub("day", 1).alias("last_missing"),
+        (F.datediff("day", before) - 1).alias("missing_days"),
+    ).where(F.col("missing_days") > 0)
+
+
 def status_transitions(lines: DataFrame, files: DataFrame) -> DataFrame:
     """How orders that are reported again move between statuses, and so between the two tables."""
     orders = with_landing_time(clean_orders(lines).where(F.col("order_id") != ""), files)

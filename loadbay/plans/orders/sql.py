@@ -249,3 +249,16 @@ SORTED_AMOUNTS = f"""{WITH_ORDERS}
 SELECT mode, list(price ORDER BY price) AS amounts
 FROM new_orders WHERE price IS NOT NULL GROUP BY mode
 """
+
+FEED_GAPS = """
+WITH drops AS (
+    SELECT DISTINCT split_part(path, '/', 2) AS feed,
+           try_cast(split_part(path, '/', 3) AS DATE) AS day
+    FROM order_files
+    WHERE regexp_matches(path, '^orders/[^/]+/(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}/')
+)
+SELECT a.feed, a.day + 1 AS first_missing, min(b.day) - 1 AS last_missing,
+       (min(b.day) - a.day - 1)::INT AS missing_days
+FROM drops a JOIN drops b ON a.feed = b.feed AND a.day < b.day
+GROUP BY a.feed, a.day HAVING missing_days > 0
+"""

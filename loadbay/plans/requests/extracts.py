@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import EPOCH, as_utc, instant, month_label, utc_day
 from loadbay.operators.aggregates import latest_per_key
+from loadbay.operators.filters import filter_since
 from loadbay.plans.requests.fields import FIRST_CUTOFF
+from loadbay.plans.requests.updates import changed_requests
 from loadbay.plans.transfers import export_since
 from loadbay.schemas import EXTRACT_RUNS, REQUESTS
-from loadbay.sinks.csv import export_partitions, read_partitions, read_stamped
+from loadbay.sinks.csv import export_partitions, export_stamped, read_partitions, read_stamped
 from loadbay.sinks.tables import append_table, create_table, replace_table
 from loadbay.sources.tables import scan_table
 
@@ -19,6 +21,14 @@ SUCCEEDED = "succeeded"
 FAILED = "failed"
 
 
+def _bound_and_last_run(runs: DataFrame) -> tuple[datetime, int]:
+    """The creation time up to which extracts have succeeded, and the highest ``run_id``."""
+    covered = F.max(F.when(F.col("outcome") == SUCCEEDED, F.col("covered_until")))
+    bound = F.unix_micros(F.coalesce(covered, instant(FIRST_CUTOFF)))
+    bound_micros, last_run = runs.agg(bound, F.zeroifnull(F.max("run_id"))).first()
+    return EPOCH + timedelta(microseconds=bound_micros), last_run
+
+
 def export_since_last_run(
     spark: SparkSession,
     table: str,
@@ -34,17 +44,13 @@ def export_since_last_run(
     """
     run_time = as_utc(run_time)
     create_table(spark, run_log, EXTRACT_RUNS)
-    covered = F.max(F.when(F.col("outcome") == SUCCEEDED, F.col("covered_until")))
-    bound = F.unix_micros(F.coalesce(covered, instant(FIRST_CUTOFF)))
-    runs = scan_table(spark, run_log)
-    bound_micros, last_run = runs.agg(bound, F.zeroifnull(F.max("run_id"))).first()
+    since, last_run = _bound_and_last_run(scan_table(spark, run_log))
 
     def log(outcome: str) -> None:
         values = F.lit(last_run + 1), instant(run_time), instant(until), F.lit(outcome)
         record = spark.range(1, numPartitions=1).select(*values).toDF(*EXTRACT_RUNS.names)
         append_table(record, run_log, EXTRACT_RUNS)
 
-    since = EPOCH + timedelta(microseconds=bound_micros)
     try:
         folder = export_since(spark, table, since, prefix, run_time, until)
     except Exception:
@@ -54,6 +60,24 @@ def export_since_last_run(
     return folder
 
 
+def export_corrections(
+    requests: DataFrame,
+    updates: DataFrame,
+    runs: DataFrame,
+    prefix: str,
+    run_time: datetime | None = None,
+) -> str:
+    """Export what the feed adds or changes in the period that earlier extracts have covered.
+
+    Extracts go by creation time and never look back, so their readers would not learn of these
+    rows otherwise. Run it before the updates are merged, with a prefix of its own. Returns the
+    folder, whose files have the column ``change`` after the usual 22.
+    """
+    bound, _ = _bound_and_last_run(runs)
+    changes = filter_since(changed_requests(requests, updates), "created_date", FIRST_CUTOFF, bound)
+    return export_stamped(changes, prefix, run_time)
+
+
 def export_by_month(
     spark: SparkSession, table: str, folder: str, months: Sequence[str] | None = None
 ) -> DataFrame:

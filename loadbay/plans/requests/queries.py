@@ -9,7 +9,7 @@ from loadbay.operators.profile import profile_columns
 from loadbay.plans.requests import extracts, incidents, models, reports, updates
 from loadbay.plans.requests.fields import FIRST_CUTOFF
 from loadbay.plans.transfers import export_since
-from loadbay.schemas import REQUESTS
+from loadbay.schemas import REQUEST_CORRECTIONS, REQUESTS
 from loadbay.sources.csv import read_csv
 from loadbay.sources.tables import dataset_path, read_dataset, sql_query
 from loadbay.workspace import Workspace
@@ -54,6 +54,14 @@ def export_requests_since_last_run(spark: SparkSession, data_dir: str) -> DataFr
     return first.unionByName(extract(2, datetime(2022, 1, 1, tzinfo=UTC)))
 
 
+def export_request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed adds or changes behind the extracts' bound, as read back from its files."""
+    runs, prefix = read_dataset(spark, data_dir, "extract_runs"), Workspace(spark).folder("changes")
+    requests, feed = _requests(spark, data_dir), _updates(spark, data_dir)
+    folder = extracts.export_corrections(requests, feed, runs, prefix)
+    return read_csv(spark, folder, REQUEST_CORRECTIONS)
+
+
 def export_requests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of an export of all requests by month."""
     source, folder = dataset_path(data_dir, "service_requests"), Workspace(spark).folder("export")

@@ -31,6 +31,13 @@ WHERE created_date < TIMESTAMPTZ '2022-01-01 00:00:00+00' AND created_date >= (
     SELECT coalesce(max(covered_until), {CUTOFF}) FROM extract_runs WHERE outcome = 'succeeded')
 """
 
+CORRECTIONS_BEHIND_BOUND = f"""{WITH_REQUESTS}
+SELECT *, if(unique_key IN (SELECT unique_key FROM service_requests), 'changed', 'added') AS change
+FROM (SELECT * EXCLUDE (update_id) FROM newest EXCEPT SELECT * FROM service_requests)
+WHERE created_date >= {CUTOFF} AND created_date < (
+    SELECT max(covered_until) FROM extract_runs WHERE outcome = 'succeeded')
+"""
+
 MONTHLY_MANIFEST = """
 SELECT coalesce(strftime(make_timestamp(epoch_us(created_date)), '%Y-%m'), 'undated')
        AS created_month,

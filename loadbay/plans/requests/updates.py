@@ -1,6 +1,6 @@
 """Applying the feed of request versions to the stored requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import MICROS_PER_MINUTE, period_number
@@ -8,6 +8,7 @@ from loadbay.operators.aggregates import latest_per_key
 from loadbay.operators.sequences import value_periods
 from loadbay.plans.requests.fields import each_request_once
 from loadbay.schemas import REQUESTS
+from loadbay.scratch import materialize
 from loadbay.sinks.tables import create_table, replace_table
 from loadbay.sources.tables import scan_table
 
@@ -39,6 +40,25 @@ def merge_updates(updates: DataFrame, table: str) -> DataFrame:
     return replace_table(merged, table, notes=["action"])
 
 
+def _supersedes(new: Column, old: Column) -> Column:
+    """Whether an update wins against a stored row, both given as structs."""
+    return old["last_updat_date"].isNull() | (new["last_updat_date"] >= old["last_updat_date"])
+
+
+def changed_requests(requests: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that merging the updates would write, each with its ``change``.
+
+    That is ``added`` for a new key and ``changed`` where the stored row differs in any column.
+    """
+    newest = materialize(latest_per_key(as_versions(updates), ["unique_key"], VERSION_ORDER))
+    row, old, new = F.struct(*REQUESTS.names), F.col("old"), F.col("new")
+    touched = requests.join(newest, "unique_key", "left_semi")
+    stored = touched.select("unique_key", row.alias("old")).dropDuplicates(["unique_key"])
+    pairs = newest.select("unique_key", row.alias("new")).join(stored, "unique_key", "left")
+    change = F.when(old.isNull(), "added").otherwise("changed").alias("change")
+    return pairs.where(_supersedes(new, old) & ~new.eqNullSafe(old)).select("new.*", change)
+
+
 def field_changes(requests: DataFrame, updates: DataFrame) -> DataFrame:
     """What merging the updates would change in the stored requests, one row per field."""
     columns = ("last_updat_date", *TRACKED_COLUMNS)
@@ -50,7 +70,6 @@ def field_changes(requests: DataFrame, updates: DataFrame) -> DataFrame:
     pairs = stored.select("unique_key", F.struct(*columns).alias("old")).join(
         newest.select("unique_key", F.struct(*columns).alias("new")), "unique_key"
     )
-    applies = old["last_updat_date"].isNull() | (new["last_updat_date"] >= old["last_updat_date"])
     fields = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -59,7 +78,7 @@ def field_changes(requests: DataFrame, updates: DataFrame) -> DataFrame:
         )
         for name in TRACKED_COLUMNS
     )
-    compared = pairs.where(applies).select("unique_key", F.inline(F.array(*fields)))
+    compared = pairs.where(_supersedes(new, old)).select("unique_key", F.inline(F.array(*fields)))
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 

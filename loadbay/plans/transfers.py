@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.operators.differences import row_differences
 from loadbay.operators.filters import filter_since
 from loadbay.operators.routing import shared
 from loadbay.operators.validation import validate_csv, without_sound_text
 from loadbay.schemas import SchemaLike
 from loadbay.scratch import materialize
-from loadbay.sinks.csv import export_csv, export_stamped
+from loadbay.sinks.csv import export_csv, export_stamped, read_export
 from loadbay.sinks.progress import UNRECORDED, Progress
 from loadbay.sources.tables import scan_table
 from loadbay.sources.text import HeaderChoice, TextFolder
@@ -61,6 +62,16 @@ def export_table(
     return export_csv(scan_table(spark, table), folder, header)
 
 
+def verify_export(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The rows in which a table and its current export differ, none if the export is faithful.
+
+    Each has its number of ``table_copies`` and ``export_copies``.
+    """
+    rows = scan_table(spark, table)
+    differences = row_differences(rows, read_export(spark, folder, rows.schema))
+    return differences.toDF(*rows.columns, "table_copies", "export_copies")
+
+
 def export_since(
     spark: SparkSession,
     table: str,

@@ -101,6 +101,8 @@ REQUESTS = StructType(
 
 REQUEST_UPDATES = StructType([*_nullable(update_id=BIGINT, published_at=TIMESTAMP), *REQUESTS])
 
+REQUEST_CORRECTIONS = StructType([*REQUESTS, *_nullable(change=STRING)])
+
 EXTRACT_RUNS = StructType(
     _nullable(run_id=BIGINT, started_at=TIMESTAMP, covered_until=TIMESTAMP, outcome=STRING)
 )

@@ -1,25 +1,69 @@
 """Byte-for-byte copies of landed files, made and verified by the executors."""
 
 import io
+import math
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from loadbay.schemas import as_struct
 from loadbay.scratch import materialize
 from loadbay.sources.text import TextFolder
 from loadbay.storage import Storage
 from loadbay.task_storage import TaskFolder
 
-_COPIES = "source STRING, bytes BIGINT, sha256 STRING"
+# Bounds the work that is done again when an executor is lost.
+FILES_PER_TASK = 1000
 
 
-def _manifest(copies: DataFrame, archive: str) -> DataFrame:
-    name = posixpath.basename(archive.rstrip("/"))
-    destination = F.concat(F.lit(f"{name}/"), "source").alias("destination")
-    return materialize(copies).select("source", destination, "bytes", "sha256")
+def _for_each_file(
+    spark: SparkSession,
+    folder: str,
+    archive: str,
+    files: DataFrame | None,
+    action: Callable[[TaskFolder, TaskFolder, str], dict],
+    columns: str,
+) -> DataFrame:
+    """Each file's path as ``source``, with the ``columns`` that ``action`` gives on an executor."""
+    storage = Storage(spark)
+    source_uri, archive_uri = storage.folder_uri(folder), storage.folder_uri(archive)
+    if files is None:
+        files = TextFolder(spark, folder, exclude=archive).paths()
+    schema = as_struct(f"source STRING, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, target = TaskFolder(source_uri), TaskFolder(archive_uri)
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            results = [{"source": path, **action(source, target, path)} for path in paths]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    # The list is tiny next to the work it stands for, so it is spread out explicitly.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.count() / FILES_PER_TASK))
+    return materialize(files.select("path").repartition(tasks).mapInArrow(run, schema))
+
+
+def _copy(source: TaskFolder, archive: TaskFolder, path: str) -> dict:
+    with source.open(path) as original:
+        return archive.store(path, original)
+
+
+def _compare(source: TaskFolder, archive: TaskFolder, path: str) -> dict:
+    size, archived_size = source.size(path), archive.size(path)
+    if archived_size is None:
+        verdict = "missing"
+    elif size is None:
+        verdict = "source_gone"
+    elif size == archived_size and source.fingerprint(path) == archive.fingerprint(path):
+        verdict = "identical"
+    else:
+        verdict = "differs"
+    return {"bytes": size, "archived_bytes": archived_size, "verdict": verdict}
 
 
 def archive_files(
@@ -31,37 +75,35 @@ def archive_files(
     paths in its ``path`` column. The manifest gives each ``source``, its ``destination`` from
     the archive folder's name on, and the ``bytes`` and ``sha256`` read back from the copy.
     """
-    storage = Storage(spark)
-    source_uri, archive_uri = storage.folder_uri(folder), storage.folder_uri(archive)
-    if files is None:
-        files = TextFolder(spark, folder, exclude=archive).paths()
+    copies = _for_each_file(spark, folder, archive, files, _copy, "bytes BIGINT, sha256 STRING")
+    name = posixpath.basename(archive.rstrip("/"))
+    destination = F.concat(F.lit(f"{name}/"), "source").alias("destination")
+    return copies.select("source", destination, "bytes", "sha256")
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = TaskFolder(source_uri), TaskFolder(archive_uri)
-        for batch in batches:
-            copies = []
-            for path in batch["path"].to_pylist():
-                with source.open(path) as original:
-                    copies.append({"source": path, **target.store(path, original)})
-            yield pa.RecordBatch.from_pylist(copies)
 
-    # The list is tiny next to the work it stands for, so it is spread out explicitly.
-    paths = files.select("path").repartition(spark.sparkContext.defaultParallelism)
-    return _manifest(paths.mapInArrow(copy, _COPIES), archive)
+def verify_archive(
+    spark: SparkSession, folder: str, archive: str, files: DataFrame | None = None
+) -> DataFrame:
+    """Compare landed files with their archived copies, to tell which are safe to retire.
+
+    Gives each ``source``, its ``bytes``, the ``archived_bytes`` and a ``verdict``: ``identical``,
+    ``differs``, ``missing`` from the archive, or ``source_gone`` for a path of ``files`` that
+    only the archive still has. Files are read only where both have the same size.
+    """
+    columns = "bytes BIGINT, archived_bytes BIGINT, verdict STRING"
+    return _for_each_file(spark, folder, archive, files, _compare, columns)
 
 
-def archive_contents(files: DataFrame, archive: str) -> DataFrame:
-    """Like ``archive_files``, for files held as rows of ``path`` and ``content``."""
+def archive_contents(files: DataFrame, archive: str) -> int:
+    """Archive files that are held as rows of ``path`` and ``content``, and return their number."""
     archive_uri = Storage(files.sparkSession).folder_uri(archive)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = TaskFolder(archive_uri)
         for batch in batches:
-            copies = [
-                {"source": path, **target.store(path, io.BytesIO(content.as_py()))}
-                for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True)
-            ]
-            yield pa.RecordBatch.from_pylist(copies)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                target.store(path, io.BytesIO(content.as_py()))
+            yield batch.select(["path"])
 
     contents = files.select("path", F.col("content").cast("binary"))
-    return _manifest(contents.mapInArrow(write, _COPIES), archive)
+    return contents.mapInArrow(write, "path STRING").count()

@@ -17,6 +17,8 @@ from loadbay.streaming.running import STATE_ON_DISK, first_seen, stream_writer
 
 _ROWS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 4
+# A batch makes one catalog update for each bucket that it touches.
+_MOST_BUCKETS = 4096
 
 
 def export_arriving_requests(
@@ -37,7 +39,8 @@ def export_arriving_requests(
 def start_current_requests(requests: DataFrame, table: str, buckets: int | None = None) -> None:
     """Fill the table of current requests with one row per stored request."""
     stored = as_versions(requests)
-    buckets = buckets or max(_FEWEST_BUCKETS, stored.count() // _ROWS_PER_BUCKET)
+    if not buckets:
+        buckets = min(max(_FEWEST_BUCKETS, stored.count() // _ROWS_PER_BUCKET), _MOST_BUCKETS)
     create_keyed_table(requests.sparkSession, table, stored.schema, buckets)
     upsert_rows(stored, table, ["unique_key"], VERSION_ORDER)
 

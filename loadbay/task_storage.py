@@ -33,6 +33,16 @@ class TaskFolder:
         with self.open(path) as stream:
             return stream.read()
 
+    def size(self, path: str) -> int | None:
+        """The length of a file in bytes, or None if there is no such file."""
+        found = self._files.get_file_info(self._locate(path))
+        return found.size if found.is_file else None
+
+    def fingerprint(self, path: str) -> dict:
+        """The ``bytes`` and ``sha256`` of a file, read in constant memory."""
+        with self.open(path) as stream:
+            return _fingerprint(stream)
+
     def store(self, path: str, source: BinaryIO) -> dict:
         """Write a stream to ``path``, and return the ``bytes`` and ``sha256`` of the copy.
 
@@ -43,8 +53,7 @@ class TaskFolder:
         self._files.create_dir(posixpath.dirname(self._locate(path)))
         with self._files.open_output_stream(self._locate(draft), compression=None) as sink:
             expected = _fingerprint(source, copy_to=sink)
-        with self.open(draft) as copy:
-            found = _fingerprint(copy)
+        found = self.fingerprint(draft)
         if found != expected:
             raise OSError(f"the copy of {path} differs from its source")
         self._files.move(self._locate(draft), self._locate(path))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.clustering import learn_centres
 from loadbay.operators.components import connected_components
+from loadbay.operators.differences import row_differences
 from loadbay.operators.itemsets import frequent_sets
 from loadbay.operators.joins import salted_join
 from loadbay.operators.proximity import Reach, cell_links, near_pairs, tight_cell
@@ -224,3 +225,22 @@ def test_few_distinct_points_each_become_a_centre(spark, distinct):
     spots = [(0.1 * n, 1e6 + n * n) for n in range(1, distinct + 1)]
     rows = frame(spark, spots + spots[:1] * 500, "x DOUBLE, y DOUBLE")
     assert sorted(learn_centres(rows, "x", "y", 12)) == spots
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 2**16])
+def test_row_differences_are_those_of_two_bags(spark, rng, measures, buckets):
+    others = [row for row in measures if rng.random() < 0.95] + rng.sample(measures, 20)
+    left, right = (frame(spark, rows, "key STRING, `a.b` BIGINT") for rows in (measures, others))
+    ours, theirs = Counter(measures), Counter(others)
+    assert_rows(
+        row_differences(left, right.select("`a.b`", "key"), buckets),
+        [(*row, ours[row], theirs[row]) for row in ours | theirs if ours[row] != theirs[row]],
+    )
+    assert row_differences(left, left.repartition(3), buckets).isEmpty()
+
+
+def test_a_null_that_changes_places_is_a_difference(spark):
+    left, right = (frame(spark, [row], "a STRING, b STRING") for row in (("x", None), (None, "x")))
+    assert_rows(row_differences(left, right), [("x", None, 1, 0), (None, "x", 0, 1)])
+    with pytest.raises(ValueError, match="the columns differ"):
+        row_differences(left, right.drop("b"))

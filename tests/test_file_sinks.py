@@ -11,8 +11,9 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
+from loadbay.plans.transfers import export_table, verify_export
 from loadbay.sinks import csv as exports
-from loadbay.sinks.archive import archive_contents, archive_files
+from loadbay.sinks.archive import archive_contents, archive_files, verify_archive
 from loadbay.sources.csv import read_csv
 from loadbay.workspace import Workspace
 from tests.odd_tables import AWKWARD_TEXTS, BYTE_ORDER_MARK
@@ -73,6 +74,16 @@ def test_a_further_export_replaces_the_earlier_one_only_if_it_succeeds(spark, wo
     assert_rows(exports.read_export(spark, folder, "id BIGINT"), [(0,)])
 
 
+def test_verifying_an_export_finds_lost_and_foreign_rows(spark, work):
+    rows = frame(spark, list(enumerate([None, *AWKWARD_TEXTS])), "id INT, text STRING")
+    table, folder = work.copy_of(rows, "texts"), work.folder("export")
+    version = export_table(spark, table, folder)
+    assert verify_export(spark, table, folder).isEmpty()
+    work.copy_of(rows.where("id = 0"), "texts")
+    frame(spark, [(-1, "foreign")], rows.schema).write.csv(version, mode="append", header=True)
+    assert_rows(verify_export(spark, table, folder), [(0, None, 2, 1), (-1, "foreign", 0, 1)])
+
+
 def test_stamped_extracts_never_touch_each_other(spark, tmp_path):
     prefix, first, second = str(tmp_path / "daily"), utc("2021-07-01"), utc("2021-07-02 03:04:05")
     folder = exports.export_stamped(spark.range(1), prefix, first)
@@ -135,6 +146,30 @@ def test_the_archive_holds_exact_copies_and_the_sources_stay(spark, tmp_path):
     assert read_files(archive) == read_files(landing) == expected
 
 
+def test_verifying_an_archive_gives_each_file_its_verdict(spark, tmp_path):
+    sound = {"a b/same.csv": "Zoë", "empty": ""}
+    landing = write_files(tmp_path, {**sound, "flipped": "ab", "cut": "ab", "new": ""})
+    # Damaged copies, made up for the test.
+    archive = write_files(tmp_path / "archive", {**sound, "flipped": "ba", "cut": "a", "old": "a"})
+    assert_rows(
+        verify_archive(spark, landing, archive),
+        [
+            ("a b/same.csv", 4, 4, "identical"),
+            ("empty", 0, 0, "identical"),
+            ("flipped", 2, 2, "differs"),
+            ("cut", 2, 1, "differs"),
+            ("new", 0, None, "missing"),
+        ],
+    )
+    named = frame(spark, [("old",), ("nowhere",)], "path STRING")
+    assert_rows(
+        verify_archive(spark, landing, archive, named),
+        [("old", None, 1, "source_gone"), ("nowhere", None, None, "missing")],
+    )
+    archive_files(spark, landing, archive)
+    assert_rows(verify_archive(spark, landing, archive).select("verdict"), [("identical",)] * 5)
+
+
 @pytest.mark.parametrize("path", ["../outside.csv", "/outside.csv"])
 def test_a_path_cannot_leave_the_archive(spark, tmp_path, path):
     files = frame(spark, [(path, "text")], "path STRING, content STRING")

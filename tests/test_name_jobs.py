@@ -7,6 +7,7 @@ from loadbay.plans.names import totals
 from loadbay.plans.names.audited import audited_load, load_pending_files
 from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.names.queries import trial_targets
+from loadbay.plans.names.recovery import recover_quoted_lines
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import load_csv
 from loadbay.schemas import AUDIT, NAME_FILES, NAMES
@@ -166,3 +167,16 @@ def test_the_last_file_counts_however_files_are_divided_among_runs(spark, work,
         assert_rows(misfits, [(9, "births_2010.csv")])
     stored = spark.table(work.table("names")).select("registry", "birth_year", "name")
     assert_rows(stored, [("north", 2010, "New"), ("North", 2010, "Other")])
+
+
+def test_quoted_rejects_are_recovered_once_even_across_a_stop(spark, work, tmp_path, targets):
+    lines = ['"Ann, Jr",F,1', '"Ann, Jr",F,1', '"Bo",M,2', 'Cy,"","3"', 'Di,F,"4', 'Ed,M,"many"']
+    landing = write_files(tmp_path / "landing", {"a.txt": "\n".join(lines)})
+    audited_load(spark, landing, targets, header=False)
+    arguments = spark.table(targets.rejects), targets.names, work.table("ledger")
+    with pytest.raises(Stopped):
+        recover_quoted_lines(*arguments, stopping_at(spark, work.folder("progress"), "ledger"))
+    recover_quoted_lines(*arguments, SavedProgress(spark, work.folder("progress")))
+    recover_quoted_lines(*arguments)
+    recovered = [("a.txt", "Ann, Jr", "F", 1)] * 2
+    assert_rows(spark.table(targets.names), [("a.txt", '"Bo"', "M", 2), *recovered])

@@ -30,6 +30,7 @@ EXPECTED = {
     names.name_gender_split: names_sql.GENDER_SPLIT,
     names.name_rank_by_year: names_sql.YEARLY_RANKS,
     names.reconcile_load_audit: names_sql.AUDIT_VERDICTS,
+    names.recover_quoted_names: names_sql.RECOVERED_NAMES,
     names.refresh_name_totals: names_sql.TOTALS_OF_BOTH_SOURCES,
     names.replace_resent_name_files: names_sql.NAMES_OF_LAST_FILES,
     names.top_names_by_gender: names_sql.TOP_NAMES,
@@ -42,6 +43,7 @@ EXPECTED = {
     orders.dedupe_order_history: orders_sql.DISTINCT_STORED_ORDERS,
     orders.frequent_dish_sets: orders_sql.FREQUENT_DISH_SETS,
     orders.late_order_arrivals: orders_sql.LATE_ARRIVALS,
+    orders.order_feed_gaps: orders_sql.FEED_GAPS,
     orders.order_file_audit: orders_sql.FILE_AUDIT,
     orders.order_route_counts: orders_sql.ROUTE_COUNTS,
     orders.order_status_transitions: orders_sql.STATUS_TRANSITIONS,
@@ -53,6 +55,7 @@ EXPECTED = {
     orders.strict_order_file_load: orders_sql.FILE_OUTCOMES,
     orders.top_dishes_per_restaurant: orders_sql.TOP_DISHES,
     orders.upsert_orders: orders_sql.MERGED_ORDERS,
+    requests.export_request_corrections: requests_sql.CORRECTIONS_BEHIND_BOUND,
     requests.export_requests_by_month: requests_sql.MONTHLY_MANIFEST,
     requests.export_requests_since_cutoff: requests_sql.REQUESTS_SINCE_CUTOFF,
     requests.export_requests_since_last_run: requests_sql.NEXT_TWO_EXTRACTS,

@@ -3,7 +3,7 @@ from pyspark.errors import AnalysisException
 
 from loadbay.plans.requests import extracts, updates
 from loadbay.plans.transfers import export_since
-from loadbay.schemas import REQUESTS
+from loadbay.schemas import EXTRACT_RUNS, REQUEST_CORRECTIONS, REQUEST_UPDATES, REQUESTS
 from loadbay.sources.csv import read_csv
 from loadbay.sources.tables import read_dataset
 from tests.support import assert_rows, frame, read_files, rows_of, utc
@@ -64,3 +64,25 @@ def test_merging_the_same_updates_again_changes_nothing(spark, work, odd_dir):
     updates.merge_updates(feed, table)
     assert spark.table(table).schema == REQUESTS
     assert_rows(spark.table(table), merged)
+
+
+def test_corrections_hold_only_real_changes_in_the_covered_period(spark, work):
+    def request(key, created="2021-01-10", updated="2021-01-20", **changes):
+        dates = {"created_date": utc(created), "last_updat_date": utc(updated)}
+        return {"unique_key": key, **dates, **changes}
+
+    stored = [request(key) for key in ("resent", "closed", "closed", "outdated")]
+    versions = [
+        request("resent"),
+        request("closed", status="Closed"),
+        request("outdated", updated="2021-01-11", status="Closed"),
+        request("late"),
+        request("before the first cutoff", created="2020-12-31"),
+        request("due in the next extract", created="2021-02-01"),
+    ]
+    feed = frame(spark, [{"update_id": n, **v} for n, v in enumerate(versions)], REQUEST_UPDATES)
+    runs = frame(spark, [(1, utc("2021-02-02"), utc("2021-02-01"), "succeeded")], EXTRACT_RUNS)
+    requests = frame(spark, stored, REQUESTS)
+    folder = extracts.export_corrections(requests, feed, runs, work.folder("changes"))
+    exported = read_csv(spark, folder, REQUEST_CORRECTIONS).select("unique_key", "change")
+    assert_rows(exported, [("closed", "changed"), ("late", "added")])
