@@ -22,11 +22,13 @@ def row_differences(
     columns = [F.col(f"`{name}`") for name in left.columns]
     # The hash passes over nulls, so where they stand is hashed too.
     fingerprint = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    # Were the bucket nullable, a join on it would hash every row again to check for null.
+    bucket = F.coalesce(F.pmod("_hash", F.lit(buckets)), F.lit(0))
     rows = (
         left.withColumn("_sign", F.lit(1))
         .unionByName(right.withColumn("_sign", F.lit(-1)))
         .withColumn("_hash", fingerprint)
-        .withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+        .withColumn("_bucket", bucket)
     )
     sign = F.col("_sign")
     balanced = (F.sum(sign) == 0) & (F.sum(sign * F.col("_hash").cast("decimal(19,0)")) == 0)

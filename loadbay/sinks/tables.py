@@ -136,7 +136,8 @@ def replace_partitions(
     """Replace the partitions that ``rows`` fall in and leave the others alone.
 
     Partitions named in ``covering`` are replaced even if no row falls in them. Every file is
-    written before the first partition is switched, and each switch is one catalog update.
+    written before the first partition is switched. Each switch is one catalog update, and one
+    more adds all the new partitions.
     """
     spark = rows.sparkSession
     storage = Storage(spark)
@@ -154,12 +155,16 @@ def replace_partitions(
     for value in stored.intersection(map(str, covering)).difference(locations):
         locations[value] = f"{folder}/emptied-{uuid.uuid4().hex}"
         storage.mark(f"{locations[value]}/_EMPTY")
+    additions = []
     for value, location in locations.items():
         partition = f"PARTITION (`{column}` = {_quoted(value)})"
-        change = f"{partition} SET" if value in stored else f"ADD {partition}"
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION {_quoted(location)}", {"name": table}
-        )
+        place = f"LOCATION {_quoted(location)}"
+        if value in stored:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) {partition} SET {place}", {"name": table})
+        else:
+            additions.append(f"{partition} {place}")
+    if additions:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(additions)}", {"name": table})
     spark.catalog.refreshTable(table)
 
 

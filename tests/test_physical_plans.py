@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.operators.differences import row_differences
 from loadbay.plans import single_steps
 from loadbay.plans.names import queries as names
 from loadbay.plans.orders import queries as orders
@@ -92,6 +93,11 @@ def test_a_stored_aggregate_is_broadcast_if_small_and_else_has_hot_keys_split(sp
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_a_comparison_reads_again_only_if_checksums_disagree(spark, plan_of):
+    assert "Range" not in plan_of(row_differences(spark.range(9), spark.range(9)))
+    assert plan_of(row_differences(spark.range(9), spark.range(8))).count("xxhash64") == 2
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark).startswith(shared)
