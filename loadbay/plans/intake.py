@@ -44,7 +44,11 @@ def take_in_name_files(
 def take_in_order_files(
     spark: SparkSession, folder: str, files: str, lines: str, progress: Progress = UNRECORDED
 ) -> None:
-    """Append the numbered lines of a folder's new order files to one table, then list the files."""
+    """Append the numbered lines of a folder's new order files to one table, then list the files.
+
+    Give each intake saved progress of its own, and finish it before the next. Otherwise a stop
+    between the two tables leaves lines under ids that the next intake gives out again.
+    """
     create_table(spark, files, ORDER_FILES)
     landed = TextFolder(spark, folder)
     # Headers are stored too, as line 1.

@@ -1,8 +1,11 @@
 import gzip
 import os
 
+import pytest
+
 from loadbay.plans.intake import take_in_name_files, take_in_order_files
-from tests.support import assert_rows, frame, utc, write_files
+from loadbay.sinks.progress import SavedProgress
+from tests.support import Stopped, assert_rows, frame, stopping_at, utc, write_files
 
 
 def test_each_name_file_is_taken_in_once_with_an_id_of_its_own(spark, work, tmp_path):
@@ -44,3 +47,15 @@ def test_order_lines_are_taken_in_once_with_their_place_in_the_file(spark, work,
             ("empty.csv", None, None),
         ],
     )
+
+
+def test_a_stopped_intake_keeps_its_ids_whatever_lands_before_the_restart(spark, work, tmp_path):
+    files, lines, saved = work.table("files"), work.table("lines"), work.folder("progress")
+    folder = write_files(tmp_path, {"b.csv": "first"})
+    with pytest.raises(Stopped):
+        take_in_order_files(spark, folder, files, lines, stopping_at(spark, saved, files))
+    write_files(folder, {"a.csv": "second"})
+    for progress in (saved, work.folder("next progress")):
+        take_in_order_files(spark, folder, files, lines, SavedProgress(spark, progress))
+    joined = spark.table(files).join(spark.table(lines), "file_id", "full")
+    assert_rows(joined.select("path", "line"), [("b.csv", "first"), ("a.csv", "second")])

@@ -43,6 +43,11 @@ def test_one_header_is_skipped_per_file_however_it_is_split(spark, folder):
         assert_rows(lines, [(path, line) for path, _, line in DATA_LINES])
 
 
+def test_blank_lines_before_a_header_do_not_turn_it_into_data(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "\n \r\nheader\nline\n"})
+    assert_rows(scan_text_lines(spark, folder), [("a.csv", "line")])
+
+
 def test_a_single_file_stands_in_for_a_folder(spark, folder):
     path = f"{folder}/only header.csv"
     assert_rows(scan_text_lines(spark, path, header=False), [("only header.csv", "header")])
