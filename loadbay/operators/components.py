@@ -6,33 +6,25 @@ The graph shrinks by a constant share per pass whatever its shape, so a long cha
 logarithmic number of passes. Each pass is stored, so a lost executor costs part of one pass.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.scratch import materialize
 
-# Once this few links are left, one task finishes them sooner than a further pass could start.
-REMAINDER_LINKS = 250_000
-
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the links ``(a, b)``, a ``root``: one node that names its component."""
     links = _stored_links(links)
     passes = []
-    while links.count() > remainder_links:
+    while not links.isEmpty():
         merges = materialize(_least_neighbours(links, seed=len(passes)))
         passes.append(merges)
         links = _stored_links(_to_roots(_to_roots(links, "a", merges), "b", merges))
 
-    schema = links.toDF("node", "root").schema
-    roots = materialize(links.coalesce(1).mapInArrow(_finish_remainder, schema))
+    roots = passes.pop() if passes else links.toDF("node", "root")
     for merges in reversed(passes):
-        roots = materialize(_to_roots(merges, "root", roots))
-    return roots
+        roots = _to_roots(merges, "root", roots)
+    return materialize(roots) if passes else roots
 
 
 def with_component_totals(
@@ -59,18 +51,3 @@ def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF("_node", "_root"), F.col(column) == F.col("_node"), "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
-
-
-def _finish_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under the least root that it touches, until no link joins two roots."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(root)})

@@ -107,13 +107,12 @@ def test_salted_join_equals_a_plain_join(spark, rng):
     assert_rows(salted_join(*sides, ["key"], spread_by="b", slice_rows=10), expected)
 
 
-@pytest.mark.parametrize("remainder_links", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_links(spark, rng, remainder_links):
+def test_components_of_a_chain_a_star_and_scattered_links(spark, rng):
     chain = list(pairwise(rng.sample(range(300), 300)))
     star = [(300, leaf) for leaf in range(301, 500)]
     scattered = [tuple(rng.sample(range(500, 900), 2)) for _ in range(180)]
     links = chain + star + scattered + scattered[:5] + [(0, 0)]
-    roots = rows_of(connected_components(frame(spark, links, "a INT, b INT"), remainder_links))
+    roots = rows_of(connected_components(frame(spark, links, "a INT, b INT")))
     nodes = {node for link in links for node in link}
     assert len(roots) == len(nodes)
     found = values_by_key((root, node) for node, root in roots)
