@@ -5,6 +5,7 @@ import posixpath
 import uuid
 from typing import BinaryIO
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 
 _CHUNK_BYTES = 4 * 1024 * 1024
@@ -29,6 +30,17 @@ class TaskFolder:
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_stream(self._locate(path), compression=None)
 
+    def open_seekable(self, path: str) -> NativeFile:
+        return self._files.open_input_file(self._locate(path))
+
+    def create(self, path: str) -> BinaryIO:
+        """Open a file for writing, and make its folders."""
+        self._files.create_dir(posixpath.dirname(self._locate(path)))
+        return self._files.open_output_stream(self._locate(path), compression=None)
+
+    def rename(self, path: str, new_path: str) -> None:
+        self._files.move(self._locate(path), self._locate(new_path))
+
     def read(self, path: str) -> bytes:
         with self.open(path) as stream:
             return stream.read()
@@ -49,17 +61,21 @@ class TaskFolder:
         The copy is made under a hidden name and verified before it gets its own, so a lost or
         repeated task never leaves half a file there.
         """
-        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-        self._files.create_dir(posixpath.dirname(self._locate(path)))
-        with self._files.open_output_stream(self._locate(draft), compression=None) as sink:
+        draft = draft_path(posixpath.dirname(path))
+        with self.create(draft) as sink:
             expected = _fingerprint(source, copy_to=sink)
         found = self.fingerprint(draft)
         if found != expected:
             raise OSError(f"the copy of {path} differs from its source")
-        self._files.move(self._locate(draft), self._locate(path))
+        self.rename(draft, path)
         return found
 
 
+def draft_path(folder: str) -> str:
+    """An unused hidden name in a folder, for a file that is still being written."""
+    return posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+
+
 def _fingerprint(stream: BinaryIO, copy_to: BinaryIO | None = None) -> dict:
     digest, length = hashlib.sha256(), 0
     while chunk := stream.read(_CHUNK_BYTES):
