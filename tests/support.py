@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loadbay.schemas import DATASET, ORDER_FIELDS, as_struct
+from loadbay.schemas import ORDER_FIELDS, as_struct
 from loadbay.sinks.progress import SavedProgress
 
 ORDER_HEADER = ",".join(ORDER_FIELDS)
@@ -91,8 +91,8 @@ def assert_rows(df, expected):
 def run_sql(sql, data_dir):
     """The columns, with their types as Spark names them, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
-        for name in DATASET:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         rows = connection.execute(sql).fetchall()
     columns = [(name, _SPARK_TYPES[sql_type]) for name, sql_type, *_ in described]
