@@ -14,7 +14,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from loadbay.llm.batches import (
 from loadbay.llm.columns import text_or_empty
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\p{White_Space}+"}
+_WHITE_SPACE = r"[\t-\r\x85\pZ]"
 
 # What an apostrophe takes with it as a word of its own.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -139,12 +138,20 @@ def _byte_letters() -> list[str]:
 
 
 def _character_classes() -> np.ndarray:
+    """The class of every code point, by the Unicode tables that Arrow ships."""
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters, classes = str(codes, "utf-32-le", "surrogatepass"), np.zeros(len(codes), np.uint8)
-    for kind, pattern in _CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
-    return classes
+    data = np.frombuffer(str(codes, "utf-32-le", "replace").encode(), np.uint8)
+    characters = binary_array(data, _character_offsets(data)).cast(pa.string())
+    tests = (
+        pc.utf8_is_alpha(characters),
+        pc.utf8_is_numeric(characters),
+        pc.match_substring_regex(characters, _WHITE_SPACE),
+    )
+    return np.select(list(map(np.array, tests)), [_LETTER, _NUMBER, _SPACE], _OTHER).astype(np.uint8)
+
+
+def _character_offsets(data: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
 
 
 def _encode(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
@@ -160,7 +167,7 @@ def _word_offsets(texts: pa.Array, vocabulary: BpeVocabulary) -> np.ndarray:
     """The offsets, in the texts' joint bytes, of the words that no merge may cross."""
     data, text_offsets = flat_bytes(texts)
     added = _added_token_spans(data, text_offsets, vocabulary)
-    character_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    character_offsets = _character_offsets(data)
     is_edge = np.zeros(len(character_offsets), bool)
     is_edge[np.searchsorted(character_offsets, np.append(text_offsets, added))] = True
     starts = _word_starts(flat_code_points(texts)[0], is_edge, vocabulary.character_classes)
