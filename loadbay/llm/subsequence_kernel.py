@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 from loadbay.llm.batches import chunk_slices, flat_code_points, spread_ranges
 
-DECAY = 0.7
+DECAY = 0.8
 LENGTHS = (3, 4)
 
 _STEPS = (1, 2)

@@ -31,11 +31,12 @@ from loadbay.llm.training import nystrom_basis, sample_per_class
 
 _SENTENCE_END = r"[.!?]\s|\n"
 _TOXIC_SENTENCES_PER_TEXT = 4
+_SHARE_OF_BEST_EVIDENCE = 0.15
 
 # A word is telling if it, or a stem of it, is surely this many times as frequent in toxic texts.
 _TELLING_RATIO = 4.0
 _STEM_LENGTHS = range(4, 9)
-_STANDARD_ERRORS = 3.0
+_STANDARD_ERRORS = 2.0
 
 _LONGEST_TRAINING_WORD = 64
 _ROUNDS = 3
@@ -139,10 +140,13 @@ def _witnesses(
 ) -> np.ndarray:
     """Label the toxic sentences, and give the witness of each.
 
-    Only a text's few best sentences count. Otherwise every rare word of a toxic text with many
-    near copies would pass for an insult.
+    Only a text's few best sentences count, and none that a far better one explains away.
+    Otherwise rare words that chance or near copies have put in toxic texts would pass for insults.
     """
-    is_telling = (evidence >= _TELLING_RATIO)[words.entries] & is_toxic[text_of][words.texts]
+    texts, found = text_of[words.texts], evidence[words.entries]
+    needed = np.where(is_toxic, _TELLING_RATIO, np.inf)
+    np.maximum.at(needed, texts, found * _SHARE_OF_BEST_EVIDENCE)
+    is_telling = found >= needed[texts]
     sentences, entries = words.texts[is_telling], words.entries[is_telling]
     best = _best_of_each(sentences, evidence[entries], 1)
     sentences, entries = sentences[best], entries[best]
