@@ -20,6 +20,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
     ``contents`` has rows of ``basket`` and ``item``, which may repeat. The result has the sorted
     ``items`` of each set, the number of ``baskets`` that hold it, and their share as ``support``.
     """
+    contents = materialize(contents.select("basket", "item"))
     total = contents.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(min_share * total))
     growing = _distinct_baskets(contents, needed).withColumn("items", F.slice("rest", 1, 0))
@@ -30,7 +31,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
         growing = _extended(growing)
         counts = growing.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
-        growing = growing.join(levels[-1], "items", "left_semi")
+        frequent = growing.where(F.size("rest") > 0).join(levels[-1], "items", "left_semi")
+        growing = materialize(frequent)
     found = reduce(DataFrame.unionByName, levels)
     return found.withColumn("support", F.col("baskets") / total)
 

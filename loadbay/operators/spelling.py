@@ -1,9 +1,12 @@
 """Linking words that differ by one edit, without comparing pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIGEST_LENGTH = 64
+from loadbay.scratch import materialize
+
+# One 64-bit hash per seed makes up a text's digest.
+_SEEDS = (1, 2)
 
 
 def one_edit_links(words: DataFrame, column: str) -> DataFrame:
@@ -14,15 +17,38 @@ def one_edit_links(words: DataFrame, column: str) -> DataFrame:
     deletion from the word that equals the rest. One link per word joins such a group, and the
     alphabet bounds its size.
     """
-    word = F.col(column)
-    filed = words.select(word, F.explode(F.sequence(F.lit(0), F.length(word))).alias("place"))
-    is_whole = F.col("place") == 0
-    rest = F.when(is_whole, word).otherwise(F.overlay(word, F.lit(""), "place", 1))
-    # A digest keeps the shuffle linear in the length of a long word.
-    key = F.when(F.length(word) - (~is_whole).cast("int") < _DIGEST_LENGTH, rest)
-    filed = filed.withColumn("rest", key.otherwise(F.sha2(rest, 256)))
-
-    whole_word = F.min(F.when(is_whole, word)).over(Window.partitionBy("rest"))
-    least_alike = F.min(word).over(Window.partitionBy("rest", "place"))
-    linked = filed.withColumn("b", whole_word).withColumn("b", F.coalesce("b", least_alike))
-    return linked.select(word.alias("a"), "b").where(F.col("a") != F.col("b"))
+    numbered = materialize(words.select(F.monotonically_increasing_id(), column).toDF("id", "word"))
+    whole_word = F.min(F.when(F.col("place") < 0, F.col("id"))).over(Window.partitionBy("rest"))
+    least_alike = F.min("id").over(Window.partitionBy("rest", "place"))
+    links = (
+        _filed(numbered)
+        .withColumn("other", whole_word)
+        .withColumn("other", F.coalesce("other", least_alike))
+        .where(F.col("id") != F.col("other"))
+        .select("id", "other")
+        .distinct()
+    )
+    spelled = links.join(numbered.toDF("id", "a"), "id").join(numbered.toDF("other", "b"), "other")
+    return spelled.select("a", "b")
+
+
+def _filed(numbered: DataFrame) -> DataFrame:
+    """For each ``place`` of each word, a digest of the ``rest`` without it. Place -1 deletes none.
+
+    A digest is the XOR of one hash for each code point and its place. A deletion moves the later
+    ones up by one, so a running XOR gives all of a word's digests in time linear in its length.
+    """
+    # The sign in front of the word only provides the row for place -1.
+    letters = F.posexplode(F.split(F.concat(F.lit("^"), "word"), "")).alias("at", "letter")
+    placed = numbered.select("id", letters).withColumn("place", F.col("at") - 1)
+    place, by_word = F.col("place"), Window.partitionBy("id")
+    before = by_word.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+
+    def digest(seed: int) -> Column:
+        kept = F.when(place >= 0, F.xxhash64(F.lit(seed), place, "letter")).otherwise(0)
+        moved = F.xxhash64(F.lit(seed), place - 1, "letter")
+        whole, all_moved = F.bit_xor(kept).over(by_word), F.bit_xor(moved).over(by_word)
+        moved_back = F.bit_xor(kept.bitwiseXOR(moved)).over(before)
+        return F.when(place < 0, whole).otherwise(all_moved.bitwiseXOR(moved_back).bitwiseXOR(moved))
+
+    return placed.select("id", "place", F.array(*map(digest, _SEEDS)).alias("rest"))

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadbay.session import temporary_settings
+from loadbay.session import default_settings
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sinks.tables import create_table, replace_table
 
@@ -71,5 +71,5 @@ def keep_totals_current(
         spark.catalog.refreshTable(table)
 
     writer = stream_writer(totals, checkpoint, interval).outputMode("complete")
-    with temporary_settings(spark, _FEW_STATE_STORES):
+    with default_settings(spark, _FEW_STATE_STORES):
         return writer.foreachBatch(store).start()

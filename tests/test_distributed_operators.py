@@ -136,6 +136,13 @@ def test_edit_links_join_the_same_words_as_all_pairs(spark, rng):
     assert partition_of(components(words, links)) == partition_of(components(words, all_pairs))
 
 
+def test_very_long_words_are_linked_too(spark, rng):
+    long = "".join(rng.choices("abé", k=100_000))
+    words = [long, f"{long[:500]}x{long[501:]}", long[:-1], f"xx{long}"]
+    links = rows_of(one_edit_links(frame(spark, zip(words), "word STRING"), "word"))
+    assert components(words, links)[long] == set(words[:3])
+
+
 @pytest.fixture
 def points(rng):
     """Scattered points on a lattice that hits both limits, and crowds of several shapes."""
