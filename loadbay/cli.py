@@ -28,8 +28,8 @@ from loadbay.session import build_session
 from loadbay.sinks.archive import archive_files, verify_archive
 from loadbay.sinks.progress import Progress, SavedProgress
 from loadbay.sinks.tables import append_table, copy_table, superseded_paths
+from loadbay.sources.listing import HeaderChoice, skipped_files
 from loadbay.sources.tables import scan_table, sql_query
-from loadbay.sources.text import HeaderChoice
 from loadbay.streaming import names as name_streams
 from loadbay.streaming import orders as order_streams
 from loadbay.streaming import requests as request_streams
@@ -37,6 +37,8 @@ from loadbay.streaming import requests as request_streams
 COMMANDS: dict[str, dict[str, Callable]] = {
     "tables": {
         "load-csv": transfers.load_csv,
+        "load-printed": transfers.load_printed,
+        "skipped-files": skipped_files,
         "sql": sql_query,
         "copy": copy_table,
         "export": transfers.export_table,
@@ -56,6 +58,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "audited-load": audited.audited_load,
         "load-pending": audited.load_pending_files,
         "recover-quoted": recovery.recover_quoted_lines,
+        "withdraw": recovery.withdraw_files,
         "load-yearly": yearly.load_yearly_files,
         "start-totals": totals.start_name_totals,
         "merge-totals": totals.merge_name_files,
@@ -106,8 +109,10 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "export-new": extracts.export_since_last_run,
         "export-corrections": extracts.export_corrections,
         "export-by-month": extracts.export_by_month,
+        "monthly-manifest": extracts.monthly_manifest,
         "consolidate": extracts.consolidate_extracts,
         "merge": updates.merge_updates,
+        "merge-and-export": extracts.merge_and_export,
         "field-changes": updates.field_changes,
         "status-history": updates.write_status_history,
         "zoned-cutoffs": request_reports.zoned_cutoffs,
@@ -183,7 +188,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[s
         return value == "yes"
     if kind in (DataFrame, HeaderChoice):
         return scan_table(spark, value)
-    if kind in (Progress, SavedProgress):
+    if kind in (Progress, SavedProgress, SavedProgress | None):
         return SavedProgress(spark, value)
     return value
 

@@ -13,6 +13,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+UNDATED = "undated"
+
 # A run stamp reads 20210701T000000000000Z. It has no colons or spaces, which break paths.
 RUN_STAMP_PATTERN = "[0-9]{8}T[0-9]{12}Z"
 
@@ -57,7 +59,17 @@ def utc_day(timestamp: ColumnLike) -> Column:
 
 def month_label(day: ColumnLike) -> Column:
     """A date's month as YYYY-MM, or ``undated`` for null."""
-    return F.coalesce(F.substring_index(as_column(day).cast("string"), "-", 2), F.lit("undated"))
+    return F.coalesce(F.substring_index(as_column(day).cast("string"), "-", 2), F.lit(UNDATED))
+
+
+def in_month(timestamp: ColumnLike, label: str) -> Column:
+    """Whether a timestamp lies in the UTC month of a label, as a range that a scan can use."""
+    timestamp = as_column(timestamp)
+    if label == UNDATED:
+        return timestamp.isNull()
+    first = datetime.strptime(label, "%Y-%m")
+    following = (first + timedelta(days=31)).replace(day=1)
+    return (timestamp >= instant(first)) & (timestamp < instant(following))
 
 
 def micros_between(start: ColumnLike, end: ColumnLike) -> Column:

@@ -47,8 +47,8 @@ def split_by_tag(rows: DataFrame, tags: Sequence[str], column: str = "tag") -> d
 
 
 def union_tagged(outputs: dict[str, DataFrame], column: str = "tag") -> DataFrame:
-    """The rows of all outputs, with the name of their output in a first column."""
+    """The rows of all outputs, with their output's name first and null for columns it lacks."""
     first, *others = (rows.select(F.lit(tag).alias(column), "*") for tag, rows in outputs.items())
     for rows in others:
-        first = first.unionByName(rows)
+        first = first.unionByName(rows, allowMissingColumns=True)
     return first

@@ -1,6 +1,6 @@
 """Checking raw lines against a declared schema.
 
-Both checks add the typed fields as a struct ``record`` and say in ``reason`` what is wrong with
+Each check adds the typed fields as a struct ``record`` and says in ``reason`` what is wrong with
 the line, or null if nothing is.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from loadbay.functions.parsing import parse_as, parse_csv_fields
+from loadbay.functions.printed import NONE, parse_printed, printed_values
 from loadbay.functions.text import null_if_empty, split_fields
 from loadbay.operators.columns import evaluate_once
 from loadbay.schemas import SchemaLike, as_struct
@@ -77,3 +78,22 @@ def validate_csv(lines: DataFrame, schema: SchemaLike, column: str = "line") ->
             failures[f"missing_{field.name}"] = has_no_value
     parsed = _with_record(lines, parse_csv_fields(column), schema)
     return parsed.withColumn("reason", first_failure(failures)).drop("_fields")
+
+
+def validate_printed(lines: DataFrame, schema: SchemaLike, column: str = "line") -> DataFrame:
+    """Read each line as a printed Python dictionary of the declared columns, in their order.
+
+    The reason is ``not_a_record``, ``bad_<column>`` for a value that does not fit its type, or
+    ``missing_<column>`` for ``None`` in a column that is not nullable.
+    """
+    schema = as_struct(schema)
+    values, failures = [], {"not_a_record": F.col("_fields").isNull()}
+    for place, field in enumerate(schema):
+        printed, has_no_value = F.get("_fields", place), F.col("record")[field.name].isNull()
+        values.append(parse_printed(printed, field.dataType).alias(field.name))
+        failures[f"bad_{field.name}"] = has_no_value & (printed != NONE)
+        if not field.nullable:
+            failures[f"missing_{field.name}"] = has_no_value
+    split = evaluate_once(lines, "_fields", printed_values(F.col(column), schema.names))
+    parsed = evaluate_once(split, "record", F.struct(*values))
+    return parsed.withColumn("reason", first_failure(failures)).drop("_fields")

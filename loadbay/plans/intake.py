@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import as_utc, instant
 from loadbay.schemas import NAME_FILES, ORDER_FILES, ORDER_LINES
 from loadbay.scratch import materialize
-from loadbay.sinks.progress import UNRECORDED, Progress
+from loadbay.sinks.progress import SavedProgress, progress_in_table
 from loadbay.sinks.tables import append_table, create_table
+from loadbay.sources.listing import HeaderChoice, list_landed
 from loadbay.sources.tables import scan_table
-from loadbay.sources.text import HeaderChoice, TextFolder
+from loadbay.sources.text import read_contents, read_lines
 
 
-def _new_files(landed: TextFolder, header: HeaderChoice, known: DataFrame) -> DataFrame:
-    """The files that are not known yet, each with an unused ``file_id`` and its ``landed_at``.
+def _new_files(spark: SparkSession, folder: str, header: HeaderChoice, table: str) -> DataFrame:
+    """The files that a table lacks, each with an unused ``file_id`` and its ``landed_at``.
 
-    That time is the file's last modification or, if it is empty or hidden, that of this run.
+    That time is the file's last modification or, if the storage keeps none, that of this run.
     """
+    known = scan_table(spark, table)
     (last_id,) = known.agg(F.zeroifnull(F.max("file_id"))).first()
-    files = landed.files(header).join(known, "path", "left_anti")
-    return materialize(
-        files.join(landed.modification_times(), "path", "left").select(
-            (F.monotonically_increasing_id() + last_id + 1).alias("file_id"),
-            "path",
-            "has_header",
-            F.coalesce("modified", instant(as_utc())).alias("landed_at"),
-        )
+    files = list_landed(spark, folder, header).files.join(known, "path", "left_anti")
+    return files.select(
+        (F.monotonically_increasing_id() + last_id + 1).alias("file_id"),
+        "path",
+        "size",
+        "has_header",
+        F.coalesce("modified", instant(as_utc())).alias("landed_at"),
     )
 
 
@@ -37,24 +38,24 @@ def take_in_name_files(
 ) -> None:
     """Append one row per new name file of a folder, holding the file's whole text."""
     create_table(spark, table, NAME_FILES)
-    landed = TextFolder(spark, folder)
-    append_table(landed.contents(_new_files(landed, header, scan_table(spark, table))), table)
+    new = materialize(_new_files(spark, folder, header, table))
+    append_table(read_contents(folder, new).drop("size"), table)
 
 
 def take_in_order_files(
-    spark: SparkSession, folder: str, files: str, lines: str, progress: Progress = UNRECORDED
+    spark: SparkSession, folder: str, files: str, lines: str, progress: SavedProgress | None = None
 ) -> None:
-    """Append the numbered lines of a folder's new order files to one table, then list the files.
+    """Append all lines of a folder's new order files to one table, then list the files in another.
 
-    Give each intake saved progress of its own, and finish it before the next. Otherwise a stop
-    between the two tables leaves lines under ids that the next intake gives out again.
+    Headers and blank lines are stored too. A run first finishes what a stopped one left open, so
+    no line is stored twice. By default that record is kept inside the table of files.
     """
     create_table(spark, files, ORDER_FILES)
-    landed = TextFolder(spark, folder)
-    # Headers are stored too, as line 1.
-    new = _new_files(landed, False, scan_table(spark, files))
-    batches = {
-        lines: landed.lines(new).select(*ORDER_LINES.names),
-        files: new.select(*ORDER_FILES.names),
-    }
-    progress.append("intake", batches)
+    create_table(spark, lines, ORDER_LINES)
+
+    def store(new: DataFrame, steps: SavedProgress) -> None:
+        numbered = read_lines(folder, new.select("file_id", "path", "size")).drop("path")
+        steps.append("intake", {lines: numbered, files: new.select(*ORDER_FILES.names)})
+
+    progress = progress or progress_in_table(spark, files, "intake")
+    progress.work_off(lambda: _new_files(spark, folder, False, files), store)

@@ -3,7 +3,7 @@
 The order is always rows, audit, archive, so that a record never claims a load that failed.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from loadbay.sinks.archive import archive_files
 from loadbay.sinks.audit import audit_records
 from loadbay.sinks.progress import UNRECORDED, Progress, SavedProgress
 from loadbay.sinks.tables import create_table
-from loadbay.sinks.versions import current_version, new_version
+from loadbay.sources.listing import HeaderChoice, list_landed
 from loadbay.sources.tables import scan_table
-from loadbay.sources.text import HeaderChoice, TextFolder
+from loadbay.sources.text import data_lines, read_lines
 
 
 @dataclass(frozen=True)
@@ -71,9 +71,8 @@ def audited_load(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Load, audit and archive every name file of a folder. Returns the archive's manifest."""
-    landed = TextFolder(spark, folder, exclude=targets.archive)
-    files = landed.files(header)
-    append_audited(files, landed.lines(files), targets, run_time, UNRECORDED)
+    files = list_landed(spark, folder, header, exclude=targets.archive).files
+    append_audited(files, data_lines(read_lines(folder, files)), targets, run_time, UNRECORDED)
     return archive_files(spark, folder, targets.archive, files)
 
 
@@ -91,24 +90,16 @@ def load_pending_files(
     left open. It then stores the list of pending files as a new batch before it loads any, so
     that a restart works on the same files whatever has landed since.
     """
-    landed = TextFolder(spark, folder, exclude=targets.archive)
-
-    def finish(batch: str) -> None:
-        files = scan_table(spark, batch)
-        steps = replace(progress, folder=f"{batch}/_steps")
-        steps.step(
-            "load", lambda: append_audited(files, landed.lines(files), targets, run_time, steps)
-        )
-        steps.step("archive", lambda: archive_files(spark, folder, targets.archive, files))
+    create_targets(spark, targets)
 
-    if last_batch := current_version(spark, progress.folder):
-        finish(last_batch)
+    def pending() -> DataFrame:
+        audited = scan_table(spark, targets.audit).select(F.col("filename").alias("path"))
+        landed = list_landed(spark, folder, header, exclude=targets.archive).files
+        return landed.join(audited.distinct(), "path", "left_anti")
 
-    create_targets(spark, targets)
-    audited = scan_table(spark, targets.audit).select(F.col("filename").alias("path")).distinct()
-    pending = landed.files(header).join(audited, "path", "left_anti")
-    if pending.isEmpty():
-        return
-    with new_version(spark, progress.folder) as batch:
-        pending.write.parquet(batch)
-    finish(batch)
+    def finish(files: DataFrame, steps: SavedProgress) -> None:
+        lines = data_lines(read_lines(folder, files))
+        steps.step("load", lambda: append_audited(files, lines, targets, run_time, steps))
+        steps.step("archive", lambda: archive_files(spark, folder, targets.archive, files))
+
+    progress.work_off(pending, finish)

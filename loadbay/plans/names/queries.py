@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.filters import filter_equals, filter_not_null
+from loadbay.operators.routing import union_tagged
 from loadbay.operators.validation import REJECTED
 from loadbay.plans.names import controls, reports, totals
-from loadbay.plans.names.audited import AuditedTargets
+from loadbay.plans.names.audited import AuditedTargets, append_audited
 from loadbay.plans.names.lines import sort_out_lines, tagged_lines
-from loadbay.plans.names.recovery import recover_quoted_lines
+from loadbay.plans.names.recovery import recover_quoted_lines, withdraw_files
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import export_table
 from loadbay.schemas import NAMES
 from loadbay.sinks.csv import read_export
+from loadbay.sinks.progress import UNRECORDED
 from loadbay.sources.tables import dataset_path, read_dataset, sql_query
+from loadbay.sources.text import content_lines
 from loadbay.workspace import Workspace
 
 
@@ -75,10 +78,19 @@ def recover_quoted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     lines = tagged_lines(read_dataset(spark, data_dir, "name_files"))
     rejects = filter_equals(lines, "tag", REJECTED).withColumnRenamed("path", "filename")
-    recover_quoted_lines(rejects, work.table("names"), work.table("recovered_lines"))
+    recover_quoted_lines(rejects, work.table("names"), work.table("audit"), work.table("ledger"))
     return spark.table(work.table("names"))
 
 
+def withdraw_name_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and audit tables after all files are loaded and the requested ones withdrawn."""
+    targets, files = trial_targets(Workspace(spark)), read_dataset(spark, data_dir, "name_files")
+    append_audited(files, content_lines(files), targets, None, UNRECORDED)
+    withdraw_files(read_dataset(spark, data_dir, "name_withdrawals"), targets.names, targets.audit)
+    tables = {"names": spark.table(targets.names), "audit": spark.table(targets.audit)}
+    return union_tagged(tables, "target").drop("date_inserted")
+
+
 def drop_incomplete_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored names in which no column is null."""
     return filter_not_null(read_dataset(spark, data_dir, "name_counts"), NAMES.names)

@@ -1,32 +1,96 @@
-"""A second chance for name lines that an audited load rejected."""
+"""Corrections to an audited load: lines that it should have taken, and files that it should not.
+
+Each correction appends audit records of its own, so ``inserts`` still adds up to the rows of the
+names table. A run first finishes what a stopped one left open. By default that record is kept
+inside the audit table.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.filters import filter_not_null
 from loadbay.operators.validation import validate_csv
-from loadbay.schemas import LOADED_NAMES, NAMES
-from loadbay.scratch import materialize
-from loadbay.sinks.progress import UNRECORDED, Progress
-from loadbay.sinks.tables import create_table
+from loadbay.schemas import AUDIT, LOADED_NAMES, NAMES
+from loadbay.sinks.audit import audit_records
+from loadbay.sinks.progress import SavedProgress, progress_in_table
+from loadbay.sinks.tables import create_table, replace_table
 from loadbay.sources.tables import scan_table
 
 _LINE = ["filename", "line_no", "line"]
+_COUNTS = ("inserts", "rejects", "total")
 
 
 def recover_quoted_lines(
-    rejects: DataFrame, names: str, ledger: str, progress: Progress = UNRECORDED
+    rejects: DataFrame,
+    names: str,
+    audit: str,
+    ledger: str,
+    run_time: datetime | None = None,
+    progress: SavedProgress | None = None,
 ) -> None:
     """Load the rejected lines that are complete records once their CSV quotes are honoured.
 
-    An audited load splits at every comma, so it rejects ``"Ann, Jr",F,"12"``. Such lines are
-    appended to the names table and entered in the ``ledger`` table, which later runs skip.
+    An audited load splits at every comma, so it rejects ``"Ann, Jr",F,"12"``. Each such line is
+    appended to the names table once, however often it was rejected, and entered in the ``ledger``
+    table. Its file gets an audit record that moves the line from the rejects to the inserts.
     """
     spark, lines = rejects.sparkSession, rejects.select(*_LINE)
-    create_table(spark, ledger, lines.schema)
-    parsed = validate_csv(lines.where(F.col("line").contains('"')), NAMES)
-    records = parsed.where(F.col("reason").isNull()).select(*_LINE, "record.*")
-    complete = filter_not_null(records, NAMES.names)
-    recovered = materialize(complete.join(scan_table(spark, ledger), _LINE, "left_anti"))
-    batches = {names: recovered.select(*LOADED_NAMES.names), ledger: recovered.select(*_LINE)}
-    progress.append("recover", batches)
+    for table, schema in ((names, LOADED_NAMES), (audit, AUDIT), (ledger, lines.schema)):
+        create_table(spark, table, schema)
+
+    def pending() -> DataFrame:
+        parsed = validate_csv(lines.where(F.col("line").contains('"')).distinct(), NAMES)
+        records = parsed.where(F.col("reason").isNull()).select(*_LINE, "record.*")
+        complete = filter_not_null(records, NAMES.names)
+        return complete.join(scan_table(spark, ledger), _LINE, "left_anti")
+
+    def load(recovered: DataFrame, steps: SavedProgress) -> None:
+        moved = F.count("*")
+        counts = recovered.groupBy("filename").agg(moved, -moved, F.lit(0).cast("bigint"))
+        batches = {
+            names: recovered.select(*LOADED_NAMES.names),
+            audit: audit_records(counts.toDF("filename", *_COUNTS), run_time),
+            ledger: recovered.select(*_LINE),
+        }
+        steps.append("recover", batches)
+
+    (progress or progress_in_table(spark, audit, "recovery")).work_off(pending, load)
+
+
+def withdraw_files(
+    requests: DataFrame,
+    names: str,
+    audit: str,
+    run_time: datetime | None = None,
+    progress: SavedProgress | None = None,
+) -> DataFrame:
+    """Take the rows of wrongly loaded files out of the names table, and audit that.
+
+    Each loaded file that is exactly some request's ``filename`` gets one audit record that negates
+    its counts, even zeros. The table ``<audit>_withdrawn`` notes how far each file's records are
+    settled, so asking again changes nothing unless the file has been loaded again since. Returns
+    the requests that name no loaded file.
+    """
+    spark, ledger = requests.sparkSession, f"{audit}_withdrawn"
+    progress = progress or progress_in_table(spark, audit, "withdrawal")
+    create_table(spark, ledger, "filename STRING, records BIGINT")
+
+    def pending() -> DataFrame:
+        asked = scan_table(spark, audit).join(requests.select("filename").distinct(), "filename")
+        negated = ((-F.zeroifnull(F.sum(name))).alias(name) for name in _COUNTS)
+        files = asked.groupBy("filename").agg(F.count("*").alias("records"), *negated)
+        return files.join(scan_table(spark, ledger), ["filename", "records"], "left_anti")
+
+    def withdraw(files: DataFrame, steps: SavedProgress) -> None:
+        stored = scan_table(spark, names)
+        steps.step("remove", lambda: replace_table(stored.join(files, "filename", "left_anti"), names))
+        batches = {
+            audit: audit_records(files.drop("records"), run_time),
+            ledger: files.select("filename", (F.col("records") + 1).alias("records")),
+        }
+        steps.append("withdraw", batches)
+
+    progress.work_off(pending, withdraw)
+    return requests.join(scan_table(spark, audit), "filename", "left_anti").select(requests.columns)

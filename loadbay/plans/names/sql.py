@@ -56,6 +56,17 @@ FROM csv_rows ANTI JOIN valid_lines USING (file_id, line_no)
 WHERE well_formed AND name IS NOT NULL AND gender IS NOT NULL AND count IS NOT NULL
 """
 
+NAMES_AND_AUDIT_AFTER_WITHDRAWALS = f"""{WITH_NAME_LINES}
+SELECT 'names' AS target, path AS filename, name, gender, count,
+       NULL::BIGINT AS inserts, NULL::BIGINT AS rejects, NULL::BIGINT AS total
+FROM valid_lines ANTI JOIN name_withdrawals w ON w.filename = path
+UNION ALL
+SELECT 'audit', filename, NULL, NULL, NULL, inserts, rejects, total FROM file_counts
+UNION ALL
+SELECT 'audit', filename, NULL, NULL, NULL, -inserts, -rejects, -total
+FROM file_counts SEMI JOIN name_withdrawals USING (filename)
+"""
+
 GENDER_TOTALS_AND_ROWS = """
 SELECT gender, sum(count)::BIGINT AS total_count, count(*) AS copied_rows
 FROM name_counts GROUP BY gender

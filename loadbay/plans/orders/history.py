@@ -86,7 +86,7 @@ def remove_copies(spark: SparkSession, source: str, target: str | None = None) -
     rows_before = stored.count()
     distinct = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
     kept = replace_table(distinct, target or source, notes=["copies"])
-    return Deduplication(rows_before - kept.count(), kept)
+    return Deduplication(rows_before - spark.table(target or source).count(), kept)
 
 
 def repair_feedback(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

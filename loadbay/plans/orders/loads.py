@@ -25,12 +25,14 @@ from loadbay.plans.orders.lines import (
 from loadbay.schemas import ORDER_COLUMNS
 from loadbay.scratch import materialize
 from loadbay.sinks.audit import append_audit
-from loadbay.sinks.progress import UNRECORDED, Progress
+from loadbay.sinks.progress import ROUTE, UNRECORDED, Progress
 from loadbay.sources.text import scan_text_lines
 
 # The label that each count is reported with.
 COUNT_LABELS = {"total": "Total Count:", "delivered": "Delivered count:", "other": "Others count:"}
 
+_DELIVERED, _OTHER, _SHORT = range(3)
+
 
 @dataclass(frozen=True)
 class OrderTables:
@@ -85,11 +87,23 @@ def route_orders(
     ``lines`` holds no headers. Its other columns say where a ``line`` came from, and are kept
     with the short lines. With saved progress, a restart completes the load without doubling it.
     """
-    origin = lines.drop("line").columns
-    only_if_short = {name: F.when(F.col("line").isNotNull(), F.col(name)) for name in origin}
-    with shared(routable_lines(lines).withColumns(only_if_short)) as parsed:
-        counts = count_report(parsed.where("is_order"))
-        return progress.append("route", routes(parsed, tables), counts)
+    origin, is_order = lines.drop("line").schema, F.col("is_order")
+    # A short line travels in two of the order columns, so that all routes share one schema.
+    packed = {"order_id": F.to_json(F.struct(*origin.names)), "feedback": F.col("line")}
+    columns = (F.when(is_order, F.col(n)).otherwise(packed.get(n)).alias(n) for n in ORDER_COLUMNS)
+    route = F.when(~is_order, _SHORT).when(is_delivered(), _DELIVERED).otherwise(_OTHER)
+    routed = parse_orders(lines).where(is_order | is_short()).select(*columns, route.alias(ROUTE))
+
+    def short_lines(rows: DataFrame) -> DataFrame:
+        unpacked = (F.from_json("order_id", origin)[name].alias(name) for name in origin.names)
+        short = rows.where(F.col(ROUTE) == _SHORT)
+        return side_output(short.select(*unpacked, F.col("feedback").alias("line")))
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return count_report(rows.where(F.col(ROUTE) != _SHORT))
+
+    targets = [tables.delivered, tables.other]
+    return progress.route("route", routed, targets, {tables.short_lines: short_lines}, counts)
 
 
 def clean_and_route(

@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import EPOCH, as_utc, instant, month_label, utc_day
+from loadbay.functions.times import EPOCH, as_utc, in_month, instant, month_label, utc_day
 from loadbay.operators.aggregates import latest_per_key
 from loadbay.operators.filters import filter_since
 from loadbay.plans.requests.fields import FIRST_CUTOFF
-from loadbay.plans.requests.updates import changed_requests
+from loadbay.plans.requests.updates import changed_requests, merge_updates
 from loadbay.plans.transfers import export_since
 from loadbay.schemas import EXTRACT_RUNS, REQUESTS
-from loadbay.sinks.csv import export_partitions, export_stamped, read_partitions, read_stamped
+from loadbay.sinks.csv import (
+    export_partitions,
+    export_stamped,
+    header_names,
+    read_partitions,
+    read_stamped,
+)
 from loadbay.sinks.tables import append_table, create_table, replace_table
 from loadbay.sources.tables import scan_table
 
@@ -60,6 +68,24 @@ def export_since_last_run(
     return folder
 
 
+def merge_and_export(
+    updates: DataFrame,
+    table: str,
+    cutoff: datetime,
+    prefix: str,
+    header: Sequence[str] | None = None,
+    run_time: datetime | None = None,
+) -> str:
+    """Merge the update feed into the stored requests, then export those created since a cutoff.
+
+    Returns the extract's folder, which is named by the run time. The ``header`` names its columns
+    by position. A header that does not fit changes nothing, and a failed merge exports nothing.
+    """
+    names = None if header is None else header_names(header, len(REQUESTS))
+    merge_updates(updates, table)
+    return export_since(updates.sparkSession, table, cutoff, prefix, run_time, header=names)
+
+
 def export_corrections(
     requests: DataFrame,
     updates: DataFrame,
@@ -83,18 +109,28 @@ def export_by_month(
 ) -> DataFrame:
     """Export requests to one folder per UTC month of creation, and return the manifest.
 
-    With ``months``, as YYYY-MM or ``undated``, only the folders of those are replaced.
+    With ``months``, as YYYY-MM or ``undated``, only those are read, replaced and counted.
     """
-    month = month_label(utc_day("created_date"))
-    requests = scan_table(spark, table).select(*REQUESTS.names, month.alias("created_month"))
+    requests = with_created_month(scan_table(spark, table), months)
     export_partitions(requests, folder, "created_month", only=months)
-    return monthly_manifest(spark, folder)
+    return monthly_manifest(spark, folder, months)
 
 
-def monthly_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """What each month's folder holds, counted from its files."""
+def with_created_month(requests: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+    """All requests, or those of some months, each with its ``created_month``."""
+    if months is not None:
+        ranges = (in_month("created_date", month) for month in months)
+        requests = requests.where(reduce(or_, ranges, F.lit(False)))
+    month = month_label(utc_day("created_date"))
+    return requests.select(*REQUESTS.names, month.alias("created_month"))
+
+
+def monthly_manifest(
+    spark: SparkSession, folder: str, months: Sequence[str] | None = None
+) -> DataFrame:
+    """What the folder of each month, or of some months, holds, counted from its files."""
     return (
-        read_partitions(spark, folder, "created_month", REQUESTS)
+        read_partitions(spark, folder, "created_month", REQUESTS, only=months)
         .groupBy("created_month")
         .agg(
             F.count("*").alias("row_count"),

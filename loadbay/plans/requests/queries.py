@@ -10,12 +10,17 @@ from loadbay.plans.requests import extracts, incidents, models, reports, updates
 from loadbay.plans.requests.fields import FIRST_CUTOFF
 from loadbay.plans.transfers import export_since
 from loadbay.schemas import REQUEST_CORRECTIONS, REQUESTS
+from loadbay.sinks.csv import header_names
 from loadbay.sources.csv import read_csv
 from loadbay.sources.tables import dataset_path, read_dataset, sql_query
 from loadbay.workspace import Workspace
 
 CUTOFF_ZONES = ("UTC", "Asia/Kolkata", "Europe/Berlin", "America/New_York")
 
+# The names under which the extract's readers know some of the columns.
+_PUBLISHED_NAMES = {"last_updat_date": "last_update_date", "lat": "latitude", "long": "longitude"}
+PUBLISHED_HEADER = ", ".join(_PUBLISHED_NAMES.get(name, name) for name in REQUESTS.names)
+
 REQUESTS_BY_CHANNEL = """
     SELECT complaint, source, count(*) AS row_count, count(DISTINCT unique_key) AS requests,
            max(created_date) AS last_created
@@ -74,6 +79,16 @@ def upsert_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.merge_updates(_updates(spark, data_dir), table)
 
 
+def requests_feed_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged requests since the first cutoff, as read back under the published header."""
+    work = Workspace(spark)
+    table, feed = work.copy_of(_requests(spark, data_dir), "requests"), _updates(spark, data_dir)
+    prefix = work.folder("extract")
+    folder = extracts.merge_and_export(feed, table, FIRST_CUTOFF, prefix, PUBLISHED_HEADER)
+    schema = spark.table(table).toDF(*header_names(PUBLISHED_HEADER, len(REQUESTS))).schema
+    return read_csv(spark, folder, schema, enforceSchema="false")
+
+
 def request_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field that the update feed would change."""
     return updates.field_changes(_requests(spark, data_dir), _updates(spark, data_dir))

@@ -23,6 +23,12 @@ WITH requests AS (
 
 REQUESTS_SINCE_CUTOFF = f"SELECT * FROM service_requests WHERE created_date >= {CUTOFF}"
 
+PUBLISHED_NEWEST_REQUESTS = f"""{WITH_REQUESTS}
+SELECT * EXCLUDE (update_id)
+         RENAME (last_updat_date AS last_update_date, lat AS latitude, long AS longitude)
+FROM newest WHERE created_date >= {CUTOFF}
+"""
+
 NEXT_TWO_EXTRACTS = f"""
 SELECT if(created_date < TIMESTAMPTZ '2021-12-01 00:00:00+00', 1, 2) AS extract_no,
        unique_key, complaint, status, created_date

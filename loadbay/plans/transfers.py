@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.differences import row_differences
 from loadbay.operators.filters import filter_since
-from loadbay.operators.routing import shared
-from loadbay.operators.validation import validate_csv, without_sound_text
+from loadbay.operators.routing import shared, side_output
+from loadbay.operators.validation import validate_csv, validate_printed, without_sound_text
 from loadbay.schemas import SchemaLike
 from loadbay.scratch import materialize
 from loadbay.sinks.csv import export_csv, export_stamped, read_export
 from loadbay.sinks.progress import UNRECORDED, Progress
+from loadbay.sources.listing import HeaderChoice, list_landed
 from loadbay.sources.tables import scan_table
-from loadbay.sources.text import HeaderChoice, TextFolder
+from loadbay.sources.text import data_lines, read_lines, scan_text_lines
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """The size of the table after a load, and each refused file with its first bad line."""
+    """The size of the table after a load, and each refused file with its first bad line.
+
+    A file that was skipped unread is listed too, with the reason ``hidden_name``.
+    """
 
     table_rows: int
     refused_files: DataFrame
@@ -40,8 +44,8 @@ def load_csv(
     One line that is malformed, does not fit a type or lacks a required value refuses its file.
     The table and its namespace are created if they are absent.
     """
-    landed = TextFolder(spark, folder)
-    checked = validate_csv(landed.lines(landed.files(header)), schema)
+    landed = list_landed(spark, folder, header)
+    checked = validate_csv(data_lines(read_lines(folder, landed.files)), schema)
     with shared(without_sound_text(checked)) as lines:
         first_bad = F.min(F.struct("line_no", "reason", "line")).alias("first")
         refused = materialize(
@@ -52,7 +56,30 @@ def load_csv(
         )
         accepted = lines.join(refused, "path", "left_anti").select("record.*")
         progress.append("load", {table: accepted})
-    return CsvLoad(scan_table(spark, table).count(), refused)
+    skipped = landed.skipped.withColumn("reason", F.lit("hidden_name"))
+    report = refused.unionByName(skipped, allowMissingColumns=True)
+    return CsvLoad(scan_table(spark, table).count(), report)
+
+
+def load_printed(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    schema: SchemaLike,
+    rejects: str | None = None,
+    progress: Progress = UNRECORDED,
+) -> None:
+    """Append extracts whose lines are printed Python dictionaries, under a header, to a table.
+
+    Lines that do not fit the schema go to the table ``rejects``, by default ``<table>_rejects``,
+    with their file and the reason. Both tables are created if they are absent.
+    """
+    checked = validate_printed(scan_text_lines(spark, folder), schema)
+    with shared(without_sound_text(checked)) as lines:
+        fits = F.col("reason").isNull()
+        misfits = side_output(lines.where(~fits).drop("record"))
+        records = lines.where(fits).select("record.*")
+        progress.append("load", {table: records, rejects or f"{table}_rejects": misfits})
 
 
 def export_table(
@@ -80,7 +107,11 @@ def export_since(
     run_time: datetime | None = None,
     until: datetime | None = None,
     column: str = "created_date",
+    header: Sequence[str] | None = None,
 ) -> str:
-    """Export the rows created at or after a cutoff as CSV, to a folder named by the run time."""
+    """Export the rows created at or after a cutoff as CSV, to a folder named by the run time.
+
+    A ``header`` names the columns by position.
+    """
     rows = filter_since(scan_table(spark, table), column, cutoff, until)
-    return export_stamped(rows, prefix, run_time)
+    return export_stamped(rows, prefix, run_time, header)

@@ -50,6 +50,10 @@ AUDIT = StructType(
     )
 )
 
+NAME_WITHDRAWALS = StructType(
+    _nullable(withdrawal_id=BIGINT, filename=STRING, requested_at=TIMESTAMP, reason=STRING)
+)
+
 # The fields of an order line, by position.
 ORDER_FIELDS = (
     "customer_id",
@@ -115,6 +119,7 @@ DATASET = {
     "name_files": NAME_FILES,
     "name_counts": NAMES,
     "load_audit": AUDIT,
+    "name_withdrawals": NAME_WITHDRAWALS,
     "service_requests": REQUESTS,
     "request_updates": REQUEST_UPDATES,
     "extract_runs": EXTRACT_RUNS,

@@ -33,6 +33,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """A size setting, however it is written."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,7 +1,6 @@
 """Byte-for-byte copies of landed files, made and verified by the executors."""
 
 import io
-import math
 import posixpath
 from collections.abc import Callable, Iterator
 
@@ -12,13 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadbay.schemas import as_struct
 from loadbay.scratch import materialize
-from loadbay.sources.text import TextFolder
+from loadbay.sources.listing import Workload, list_landed
 from loadbay.storage import Storage
 from loadbay.task_storage import TaskFolder
 
-# Bounds the work that is done again when an executor is lost.
-FILES_PER_TASK = 1000
-
 
 def _for_each_file(
     spark: SparkSession,
@@ -32,7 +28,10 @@ def _for_each_file(
     storage = Storage(spark)
     source_uri, archive_uri = storage.folder_uri(folder), storage.folder_uri(archive)
     if files is None:
-        files = TextFolder(spark, folder, exclude=archive).paths()
+        files = list_landed(spark, folder, exclude=archive).files
+    if "size" not in files.columns:
+        sizes = list_landed(spark, folder, exclude=archive).files.select("path", "size")
+        files = materialize(files.join(sizes, "path", "left").fillna({"size": 0}))
     schema = as_struct(f"source STRING, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -43,9 +42,8 @@ def _for_each_file(
             results = [{"source": path, **action(source, target, path)} for path in paths]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    # The list is tiny next to the work it stands for, so it is spread out explicitly.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.count() / FILES_PER_TASK))
-    return materialize(files.select("path").repartition(tasks).mapInArrow(run, schema))
+    packed = Workload(files).spread(files.select("path", "size"), F.col("size"))
+    return materialize(packed.mapInArrow(run, schema))
 
 
 def _copy(source: TaskFolder, archive: TaskFolder, path: str) -> dict:

@@ -1,7 +1,7 @@
 """CSV exports: many ``.csv`` files, each with a header, that read back without loss."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from loadbay.schemas import STRING, SchemaLike, as_struct
 from loadbay.sinks.versions import (
     COMPLETE_MARKER,
     current_version,
+    draft_folder,
     mark_complete,
-    new_version,
-    next_version_number,
+    publish,
+    write_version,
 )
 from loadbay.sources.csv import CSV_DIALECT, read_csv
 from loadbay.storage import Storage
@@ -24,9 +25,17 @@ from loadbay.storage import Storage
 WRITE_OPTIONS = {**CSV_DIALECT, "maxRecordsPerFile": "1000000"}
 
 
+def header_names(header: Sequence[str], columns: int) -> list[str]:
+    """A header's names, given one by one or as a line with commas, without surrounding spaces."""
+    names = [name.strip() for name in (header.split(",") if isinstance(header, str) else header)]
+    if len(names) != columns:
+        raise ValueError(f"the header has {len(names)} names for {columns} columns")
+    return names
+
+
 def _write(rows: DataFrame, folder: str, header: Sequence[str] | None) -> None:
     if header is not None:
-        rows = rows.toDF(*(name.strip() for name in header))
+        rows = rows.toDF(*header_names(header, len(rows.columns)))
     if len(rows.columns) == 1:
         refusal = F.raise_error("a null in the only column would be a blank line and get lost")
         rows = rows.select(F.coalesce(rows[0], refusal).alias(rows.columns[0]))
@@ -35,9 +44,7 @@ def _write(rows: DataFrame, folder: str, header: Sequence[str] | None) -> None:
 
 def export_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> str:
     """Replace the export in ``folder`` by a new version, and return that version's path."""
-    with new_version(rows.sparkSession, folder) as version:
-        _write(rows, version, header)
-    return version
+    return write_version(rows.sparkSession, folder, lambda draft: _write(rows, draft, header))
 
 
 def read_export(spark: SparkSession, folder: str, schema: SchemaLike) -> DataFrame:
@@ -80,13 +87,15 @@ def read_stamped(spark: SparkSession, prefix: str, schema: SchemaLike) -> DataFr
     return read_csv(spark, folders, schema).withColumn("run_time", parse_run_stamp(stamp))
 
 
-def _partition_folders(spark: SparkSession, folder: str, column: str) -> list[str]:
-    names = Storage(spark).names(folder)
-    return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+def _partition_names(
+    spark: SparkSession, folder: str, column: str, only: Sequence[str] | None
+) -> set[str]:
+    names = {name for name in Storage(spark).names(folder) if name.startswith(f"{column}=")}
+    return names if only is None else names & {f"{column}={value}" for value in only}
 
 
 def export_partitions(
-    rows: DataFrame, folder: str, column: str, only: Iterable[str] | None = None
+    rows: DataFrame, folder: str, column: str, only: Sequence[str] | None = None
 ) -> None:
     """Export to one folder ``<column>=<value>`` per value, each replaced like any export.
 
@@ -95,24 +104,24 @@ def export_partitions(
     """
     spark = rows.sparkSession
     if only is not None:
-        only = list(only)
-        rows = rows.where(F.col(column).isin(only))
-    # The number is taken before writing. Spark commits what a killed job left in the folder
-    # along with the next one, and those files must not fall in the next job's version.
-    number = next_version_number(spark, f"{folder}/_attempts")
-    Storage(spark).mark(f"{folder}/_attempts/version={number}")
+        rows = rows.where(F.col(column).isin(*only))
+    draft = draft_folder(folder)
     # Rebalancing gathers small partitions in few files and shares a large one among tasks.
-    writer = rows.hint("rebalance", column).withColumn("version", F.lit(number)).write
-    writer.options(**WRITE_OPTIONS).partitionBy(column, "version").csv(folder, mode="append")
-    replaced = _partition_folders(spark, folder, column)
-    if only is not None:
-        replaced = [path for path in replaced if path.rpartition("=")[2] in only]
-    mark_complete(spark, *(f"{path}/version={number}" for path in replaced))
-
-
-def read_partitions(spark: SparkSession, folder: str, column: str, schema: SchemaLike) -> DataFrame:
-    """Read the current version of every partition, with ``column`` from its folder's name."""
+    rows.hint("rebalance", column).write.options(**WRITE_OPTIONS).partitionBy(column).csv(draft)
+    written, earlier = (_partition_names(spark, path, column, only) for path in (draft, folder))
+    for name in sorted(written | earlier):
+        publish(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
+def read_partitions(
+    spark: SparkSession,
+    folder: str,
+    column: str,
+    schema: SchemaLike,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read all partitions, or ``only`` some, with ``column`` from their folders' names."""
     full_schema = StructType([*as_struct(schema)]).add(column, STRING)
-    versions = (current_version(spark, path) for path in _partition_folders(spark, folder, column))
-    paths = [version for version in versions if version]
+    names = sorted(_partition_names(spark, folder, column, only))
+    paths = [path for name in names if (path := current_version(spark, f"{folder}/{name}"))]
     return read_csv(spark, paths, full_schema, basePath=folder).select(*full_schema.names)

@@ -1,59 +1,94 @@
 """Tables with one row per key that take frequent small upserts.
 
-Rows are partitioned by a hash of their key, and an upsert rewrites only the buckets that its
-keys fall in.
+Such a table is a view over two stored ones. ``<name>_base`` has one row per key, and an upsert
+only appends to ``<name>_delta``, so it costs what it brings. The view picks the winner of each key
+in the delta and passes all other rows through. Once the delta has grown to a share of the base,
+the two are compacted, which comes to a constant cost per upserted row.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from loadbay.operators.aggregates import latest_per_key
-from loadbay.operators.routing import shared
-from loadbay.sinks.tables import create_table, partition_values, replace_partitions
+from loadbay.sinks.progress import UNRECORDED, Progress
+from loadbay.sinks.tables import create_table, replace_table
 from loadbay.sources.tables import scan_table
 
-BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "loadbay.buckets"
+_BASE_ROWS = "loadbay.rows"
 
 
-def _bucket_count(spark: SparkSession, table: str) -> int | None:
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": table}).collect())
-    return int(properties[_BUCKETS_PROPERTY]) if _BUCKETS_PROPERTY in properties else None
+@dataclass(frozen=True)
+class KeyedTable:
+    """For each key the last row in ``order`` wins, so giving a row again changes nothing."""
 
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    max_delta_share: float = 0.5
 
-def create_keyed_table(spark: SparkSession, table: str, schema: StructType, buckets: int) -> None:
-    """Create a keyed table unless it exists. Its number of buckets is fixed from then on."""
-    create_table(spark, table, StructType([*schema]).add(BUCKET, IntegerType()), BUCKET)
-    if _bucket_count(spark, table) is None:
-        setting = f"'{_BUCKETS_PROPERTY}' = '{buckets:d}'"
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({setting})", {"name": table})
+    @property
+    def base(self) -> str:
+        return f"{self.name}_base"
 
+    @property
+    def delta(self) -> str:
+        return f"{self.name}_delta"
 
-def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep for each key the last in ``order`` of its stored row and the given ones.
-
-    Doing it twice changes nothing, so an upsert that was stopped can simply be repeated.
-    """
-    spark, keys = rows.sparkSession, list(keys)
-    buckets = _bucket_count(spark, table)
-    if buckets is None:
-        raise ValueError(f"{table} is not a keyed table")
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    offered = latest_per_key(rows, keys, order).withColumn(BUCKET, bucket)
-    if not partition_values(spark, table):
-        replace_partitions(offered.hint("rebalance", BUCKET), table, BUCKET)
-        return
-    with shared(offered):
-        touched = [row[BUCKET] for row in offered.select(BUCKET).distinct().collect()]
-        if not touched:
+    def fill(self, rows: DataFrame) -> None:
+        """Create the table from its first rows. If it exists, they are upserted."""
+        spark = rows.sparkSession
+        if spark.catalog.tableExists(self.name):
+            self.upsert(rows)
             return
-        # The cached rows now have a known size. If it is small their keys are broadcast, and
-        # the stored rows of other keys are copied without a shuffle.
-        stored = scan_table(spark, table).where(F.col(BUCKET).isin(touched))
-        contested = stored.join(offered, keys, "left_semi").unionByName(offered)
-        winners = latest_per_key(contested, keys, order).hint("rebalance", BUCKET)
-        merged = stored.join(offered, keys, "left_anti").unionByName(winners)
-        replace_partitions(merged, table, BUCKET)
+        self._replace_base(latest_per_key(rows, self.keys, self.order))
+        create_table(spark, self.delta, rows.schema)
+        spark.sql(self._view_definition(rows.columns))
+
+    def upsert(self, rows: DataFrame, progress: Progress = UNRECORDED) -> None:
+        """Append the winners among some rows to the delta, and compact if it is due."""
+        spark = rows.sparkSession
+        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.base})
+        base_rows = int(dict(properties.collect())[_BASE_ROWS])
+        progress.append("upsert", {self.delta: latest_per_key(rows, self.keys, self.order)})
+        if scan_table(spark, self.delta).count() > self.max_delta_share * base_rows:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the delta into the base. The view gives the same rows after each of the steps."""
+        self.refresh(spark)
+        self._replace_base(spark.table(self.name))
+        replace_table(spark.table(self.delta).limit(0), self.delta)
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Let a session see what another one has written."""
+        for table in (self.delta, self.base):
+            spark.catalog.refreshTable(table)
+
+    def _replace_base(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        replace_table(rows, self.base)
+        setting = f"TBLPROPERTIES ('{_BASE_ROWS}' = '{scan_table(spark, self.base).count()}')"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {setting}", {"name": self.base})
+
+    def _view_definition(self, columns: Sequence[str]) -> str:
+        view, base, delta = (_quoted(t.split("."), ".") for t in (self.name, self.base, self.delta))
+        same_key = " AND ".join(f"b.{key} <=> d.{key}" for key in (_quoted([k]) for k in self.keys))
+        return f"""
+            CREATE VIEW {view} AS
+            SELECT * FROM {base} b ANTI JOIN {delta} d ON {same_key}
+            UNION ALL
+            SELECT winner.* FROM (
+                SELECT max_by(struct({_quoted(columns)}), struct({_quoted(self.order)})) AS winner
+                FROM (
+                    SELECT * FROM {base} b SEMI JOIN {delta} d ON {same_key}
+                    UNION ALL SELECT * FROM {delta}
+                )
+                GROUP BY {_quoted(self.keys)}
+            )
+        """
+
+
+def _quoted(names: Sequence[str], separator: str = ", ") -> str:
+    return separator.join("`" + name.replace("`", "``") + "`" for name in names)

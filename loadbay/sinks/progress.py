@@ -2,21 +2,28 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadbay.operators.routing import shared
 from loadbay.scratch import materialize
 from loadbay.sinks.tables import fit_to_table, home_folder, table_location
-from loadbay.sinks.versions import COMPLETE_MARKER, mark_complete
-from loadbay.sources.tables import read_parquet
+from loadbay.sinks.versions import COMPLETE_MARKER, current_version, mark_complete, write_version
+from loadbay.sources.tables import read_parquet, scan_table
 from loadbay.storage import Storage
 
 logger = logging.getLogger(__name__)
 
+# The column that says which table a row is for.
+ROUTE = "route"
+
+Derivation = Callable[[DataFrame], DataFrame]
+
 _PARALLEL_MOVES = 16
 
 
@@ -40,6 +47,24 @@ class Progress:
             rows.write.insertInto(table)
         return stored_report
 
+    def route(
+        self,
+        name: str,
+        rows: DataFrame,
+        tables: Sequence[str],
+        side_tables: Mapping[str, Derivation],
+        report: Derivation,
+    ) -> DataFrame:
+        """Append each row to the one of ``tables`` that its ``route`` numbers, if any.
+
+        The rows are computed once. The side tables get what is derived from them, and the
+        report that is derived from them is returned.
+        """
+        with shared(rows):
+            batches = {t: rows.where(F.col(ROUTE) == n).drop(ROUTE) for n, t in enumerate(tables)}
+            batches |= {table: derive(rows) for table, derive in side_tables.items()}
+            return self.append(name, batches, report(rows))
+
 
 UNRECORDED = Progress()
 
@@ -77,19 +102,83 @@ class SavedProgress(Progress):
         and its files are moved into the tables. A restart after the marker reads no input and
         only moves what is left, so the tables and the report always agree with each other.
         """
+
+        def stage(attempt: str, report_path: str) -> None:
+            for table, rows in batches.items():
+                self._stage(rows, table, attempt)
+            if report is not None:
+                report.write.parquet(report_path)
+
+        report_path = self._append_once(name, batches, stage)
+        return None if report is None else read_parquet(self.spark, report_path, report.schema)
+
+    def route(
+        self,
+        name: str,
+        rows: DataFrame,
+        tables: Sequence[str],
+        side_tables: Mapping[str, Derivation],
+        report: Derivation,
+    ) -> DataFrame:
+        """Route rows exactly once, like ``append``, with one write and no cache.
+
+        The write is partitioned by route, and each part becomes the staged files of its table.
+        So the ``tables`` must lie on one file system.
+        """
+
+        def stage(attempt: str, report_path: str) -> None:
+            for table in tables:
+                fit_to_table(rows.drop(ROUTE), table)
+            storage, (parts, _) = Storage(self.spark), self._folders(tables[0], f"{attempt}-parts")
+            rows.write.parquet(parts, partitionBy=ROUTE)
+            written = read_parquet(self.spark, parts, rows.schema)
+            report(written).write.parquet(report_path)
+            for table, derive in side_tables.items():
+                self._stage(derive(written), table, attempt)
+            for number, table in enumerate(tables):
+                part, (staging, _) = f"{parts}/{ROUTE}={number}", self._folders(table, attempt)
+                mark_complete(self.spark, part)
+                storage.make_folder(staging.rpartition("/")[0])
+                storage.move(part, staging)
+
+        report_path = self._append_once(name, [*tables, *side_tables], stage)
+        return read_parquet(self.spark, report_path, report(rows).schema)
+
+    def work_off(
+        self,
+        pending: Callable[[], DataFrame],
+        finish: Callable[[DataFrame, "SavedProgress"], object],
+    ) -> None:
+        """Finish the batch that an earlier run left open, then do the same for what is pending.
+
+        A batch is stored before any work on it starts, so a restart goes on with the same rows
+        whatever has changed since. ``finish`` gets them with the progress of that batch alone.
+        Used in this way, one folder serves all the runs of a job.
+        """
+
+        def run(batch: str) -> None:
+            steps = replace(self, folder=f"{batch}/_steps")
+            steps.step("batch", lambda: finish(scan_table(self.spark, batch), steps))
+
+        if last_batch := current_version(self.spark, self.folder):
+            run(last_batch)
+        if not (rows := pending()).isEmpty():
+            run(write_version(self.spark, self.folder, rows.write.parquet))
+
+    def _append_once(
+        self, name: str, tables: Iterable[str], stage: Callable[[str, str], None]
+    ) -> str:
+        """Stage an attempt unless one is committed, publish it, and say where its report is."""
         storage, prefix = Storage(self.spark), f"{name}.staged-"
         markers = [entry for entry in storage.names(self.folder) if entry.startswith(prefix)]
         attempt = markers[0].removeprefix(prefix) if markers else uuid.uuid4().hex
         report_path = f"{self.folder}/{name}.report-{attempt}"
         if not markers:
-            for table, rows in batches.items():
-                self._stage(rows, table, attempt)
-            if report is not None:
-                report.write.parquet(report_path)
+            stage(attempt, report_path)
             storage.mark(f"{self.folder}/{prefix}{attempt}")
-        for table in batches:
+        for table in tables:
             self.step(f"{name}.{table}", partial(self._publish, table, attempt))
-        return None if report is None else read_parquet(self.spark, report_path, report.schema)
+        return report_path
 
     def _stage(self, rows: DataFrame, table: str, attempt: str) -> None:
         fitted = fit_to_table(rows, table)
@@ -112,3 +201,8 @@ class SavedProgress(Progress):
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(lambda n: storage.move(f"{staging}/{n}", f"{location}/{n}"), parts))
         self.spark.catalog.refreshTable(table)
+
+
+def progress_in_table(spark: SparkSession, table: str, job: str) -> SavedProgress:
+    """A job's progress in a hidden folder of one of its tables, where every run finds it."""
+    return SavedProgress(spark, f"{home_folder(table_location(spark, table))}/_progress/{job}")

@@ -10,15 +10,12 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.operators.columns import conform_schema
 from loadbay.schemas import SchemaLike, as_struct
-from loadbay.sources.tables import read_parquet, scan_table
-from loadbay.storage import Storage, listed_paths
-
-# Spark does not read names with a leading underscore, so later versions of a table can sit
-# inside its first folder.
-_VERSIONS = "/_versions/"
+from loadbay.sources.tables import VERSIONS, scan_table
+from loadbay.storage import Storage
 
 
 class SchemaMismatch(ValueError):
@@ -65,7 +62,7 @@ def table_location(spark: SparkSession, table: str, allow_partitions: bool = Fal
 
 def home_folder(location: str) -> str:
     """The folder that a table was created in. It stays the same across replacements."""
-    return location.rsplit(_VERSIONS, 1)[0]
+    return location.rsplit(VERSIONS, 1)[0]
 
 
 def fit_to_table(rows: DataFrame, table: str, schema: SchemaLike | None = None) -> DataFrame:
@@ -99,7 +96,7 @@ def copy_table(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _unused_version_folder(location: str) -> str:
-    return f"{home_folder(location)}{_VERSIONS}{uuid.uuid4().hex}"
+    return f"{home_folder(location)}{VERSIONS}{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -114,14 +111,15 @@ def replace_table(rows: DataFrame, table: str, notes: Iterable[str] = ()) -> Dat
     """Replace all the rows of a table at once. They may be computed from the table itself.
 
     ``notes`` names columns that say what happened to each row. They are left out of the table
-    but are part of the result, which is the new rows as read back from their files.
+    and its files. The result is the new rows with their notes. It costs nothing unless it is used,
+    and is then worked out from the replaced version, which stays in place.
     """
     spark, notes = rows.sparkSession, list(notes)
     create_table(spark, table, rows.drop(*notes).schema)
     _check_columns(rows, table, ignoring=notes)
     with table_replacement(spark, table) as folder:
-        rows.write.parquet(folder)
-    return read_parquet(spark, folder, rows.schema)
+        rows.drop(*notes).write.parquet(folder)
+    return rows if notes else spark.table(table)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:
@@ -176,11 +174,12 @@ def superseded_paths(spark: SparkSession, table: str) -> list[str]:
     """
     storage, location = Storage(spark), table_location(spark, table, allow_partitions=True)
     home = home_folder(location)
-    live = [location, *listed_paths(spark.table(table))]
-    in_use = {path.rpartition(_VERSIONS)[2].partition("/")[0] for path in live}
-    versions = [name for name in storage.names(home + _VERSIONS) if name not in in_use]
+    version = F.regexp_extract("_metadata.file_path", f".*{VERSIONS}([^/]+)", 1)
+    in_use = {name for (name,) in scan_table(spark, table).select(version).distinct().collect()}
+    in_use.add(location.rpartition(VERSIONS)[2])
+    versions = [name for name in storage.names(home + VERSIONS) if name not in in_use]
     first_files = storage.names(home) if location != home else []
     return [
         *(f"{home}/{name}" for name in first_files if name.endswith(".parquet")),
-        *(f"{home}{_VERSIONS}{name}" for name in versions),
+        *(f"{home}{VERSIONS}{name}" for name in versions),
     ]

@@ -1,12 +1,13 @@
-"""Folders whose content is replaced by adding a numbered version.
+"""Folders whose content is replaced by a new numbered version.
 
-The current content of ``folder`` is the ``folder/version=N`` with the highest N that holds a
-``_SUCCESS`` file.
+Only the current version is visible, as ``folder/version=N``. A version is written under a hidden
+name, and the one that it replaces is kept as ``_superseded-N``. Readers of the folder skip names
+with a leading underscore, so they never see two versions or half of one.
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,33 +15,45 @@ from loadbay.storage import Storage
 
 COMPLETE_MARKER = "_SUCCESS"
 
+_CURRENT, _SUPERSEDED = "version=", "_superseded-"
 
-def _version_numbers(storage: Storage, folder: str) -> list[int]:
-    matches = (re.fullmatch("version=([0-9]+)", name) for name in storage.names(folder))
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
 
-
-def next_version_number(spark: SparkSession, folder: str) -> int:
-    """A number above that of every version, complete or not."""
-    return 1 + max(_version_numbers(Storage(spark), folder), default=0)
+def _versions(storage: Storage, folder: str) -> dict[int, str]:
+    """The name of each version that was ever current, by number."""
+    pattern = re.compile(f"(?:{_CURRENT}|{_SUPERSEDED})([0-9]+)")
+    return {int(m[1]): m[0] for m in map(pattern.fullmatch, storage.names(folder)) if m}
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The path of the newest complete version, if there is one."""
-    storage = Storage(spark)
-    paths = (f"{folder}/version={number}" for number in _version_numbers(storage, folder))
-    return next((path for path in paths if storage.exists(f"{path}/{COMPLETE_MARKER}")), None)
+    """The path of the newest version, if any, even after a stop in the middle of a switch."""
+    versions = _versions(Storage(spark), folder)
+    return f"{folder}/{versions[max(versions)]}" if versions else None
 
 
-def mark_complete(spark: SparkSession, *paths: str) -> None:
-    storage = Storage(spark)
-    for path in paths:
-        storage.mark(f"{path}/{COMPLETE_MARKER}")
+def draft_folder(folder: str) -> str:
+    """An unused hidden place in a folder."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A path to write to, which is the current version once the write has succeeded."""
-    path = f"{folder}/version={next_version_number(spark, folder)}"
-    yield path
-    mark_complete(spark, path)
+def mark_complete(spark: SparkSession, path: str) -> None:
+    Storage(spark).mark(f"{path}/{COMPLETE_MARKER}")
+
+
+def publish(spark: SparkSession, draft: str, folder: str) -> str:
+    """Make a finished draft the current version, and return its path. No draft makes it empty."""
+    storage = Storage(spark)
+    mark_complete(spark, draft)
+    storage.make_folder(folder)
+    versions = _versions(storage, folder)
+    for number, name in versions.items():
+        if name.startswith(_CURRENT):
+            storage.move(f"{folder}/{name}", f"{folder}/{_SUPERSEDED}{number}")
+    path = f"{folder}/{_CURRENT}{max(versions, default=0) + 1}"
+    storage.move(draft, path)
+    return path
+
+
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a draft, publish it if that succeeds, and return the version's path."""
+    write(draft := draft_folder(folder))
+    return publish(spark, draft, folder)

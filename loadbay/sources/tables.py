@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.functions.times import as_utc
 from loadbay.schemas import DATASET, SchemaLike
 from loadbay.session import default_settings
-from loadbay.storage import escape_glob
+from loadbay.storage import Storage, escape_glob
+
+# Spark does not read names with a leading underscore, so later versions of a table can sit
+# inside its first folder.
+VERSIONS = "/_versions/"
 
 # Otherwise Spark writes parameters into the text, where a timestamp becomes local time and so
 # can slip by an hour when the clocks go back.
@@ -17,8 +21,15 @@ _BIND_AFTER_PARSING = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a catalog table by name, or Parquet data by path. A path holds a slash."""
+    """Read a catalog table by name, or Parquet data by path. A path holds a slash.
+
+    The folder of a table that has been replaced is refused. It still holds the first version,
+    and only the catalog knows the current one.
+    """
     if "/" in table:
+        storage = Storage(spark)
+        if storage.is_folder(table) and storage.exists(table + VERSIONS):
+            raise ValueError(f"{table} holds a table that has been replaced: read it by name")
         return spark.read.parquet(escape_glob(table))
     # A session remembers a table's files, and would miss what another has written since.
     spark.catalog.refreshTable(table)

@@ -1,236 +1,198 @@
-"""Folders of UTF-8 text files, read as lines. Lines end at LF or CRLF.
+"""UTF-8 text files, read as lines.
 
-Files are named by their path relative to the folder, and a single file may stand in for a folder.
-As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which lets a producer
-finish writing a file before it gives the file its name.
+A line ends at LF or CRLF and at nothing else, and every other byte stays, a byte-order mark too.
+One reader serves all files, so the same text gives the same rows whether its file is small, shared
+among tasks or compressed. Spark's own readers cannot do that: they drop the mark, cannot tell a
+last lone CR from a line end, and cannot open every file name. Lines are cut a block of bytes at a
+time, never one by one.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import posixpath
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
-from loadbay.functions.text import is_blank, strip_suffix
-from loadbay.scratch import materialize
-from loadbay.storage import Storage, escape_glob, listed_paths, plain_path
+from loadbay.functions.text import is_blank
+from loadbay.schemas import BIGINT
+from loadbay.sources.listing import HeaderChoice, Workload, list_landed
+from loadbay.storage import Storage
 from loadbay.task_storage import TaskFolder
 
-# Whether files start with a header: one answer for all, a condition on ``path``, or a table
-# of ``path`` and ``has_header``.
-HeaderChoice = bool | Column | DataFrame
+_BLOCK_BYTES = 1024 * 1024
 
-# The largest file, and the largest text in a row, that one task works through alone.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-WHOLE_CONTENT_BYTES = 2 * 1024 * 1024
+# Arrow's codec for each file name extension. Its gzip reader also takes the zlib format.
+_CODECS = {
+    ".bz2": "bz2",
+    ".deflate": "gzip",
+    ".gz": "gzip",
+    ".lz4": "lz4",
+    ".snappy": "snappy",
+    ".zst": "zstd",
+}
 
-# Files below this mean size are regrouped after reading, or the output files would be tiny too.
-_TINY_FILE_BYTES = 256 * 1024
 
-_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
-_HIDDEN = "(?:^|/)[_.]"
-# Spark's readers pass over hidden files, and cannot open one with a colon in its name.
-_UNSCANNABLE = rf"{_HIDDEN}|:[^/]*\z"
+def scan_text_lines(spark: SparkSession, folder: str, header: HeaderChoice = True) -> DataFrame:
+    """The ``path`` and ``line`` of every line that is neither blank nor a header.
 
-# CSV options under which a whole line is one field: both characters are reserved by Unicode
-# and do not occur in text.
-WHOLE_LINE_CSV = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1", "lineSep": "\n"}
+    The header is line 1, whatever it holds. Each byte is read once and no line is shuffled.
+    """
+    files = list_landed(spark, folder, header).files
+    return data_lines(read_lines(folder, files, numbered=False)).drop("line_no")
 
 
-def scan_text_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
-    """The ``path`` and ``line`` of every line that is neither blank nor a file's header.
+def read_lines(folder: str, files: DataFrame, numbered: bool = True) -> DataFrame:
+    """Every ``line`` of some files of a manifest, with its ``line_no`` and its file's columns.
 
-    One pass with no shuffle, and a large file is shared among tasks. The header is a file's
-    first line that is not blank.
+    A large file is shared among tasks unless it is compressed. To number its lines, those of each
+    piece are counted first. If not ``numbered`` that pass is saved, and past a file's first piece
+    the number is null.
     """
-    rows = spark.read.options(**WHOLE_LINE_CSV).csv(
-        escape_glob(folder), "line STRING", header=header, mode="FAILFAST", recursiveFileLookup=True
+    uri, work = Storage(files.sparkSession).folder_uri(folder), Workload(files)
+    is_packed = F.regexp_extract("path", r"[^/](\.\w+)\z", 1).isin(*_CODECS)
+    step = F.when(is_packed, F.col("size")).otherwise(work.task_bytes)
+    pieces = (
+        files.drop("modified")
+        .where(F.col("size") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)))
+        .withColumn("end", F.least(F.col("start") + step, "size"))
     )
-    path = _path_after(_prefix(spark, folder))
-    lines = rows.select(path, strip_suffix("line", "\r").alias("line"))
-    return lines.where(~is_blank("line"))
+    length = F.col("end") - F.col("start")
 
+    earlier = F.when(F.col("start") == 0, F.lit(0).cast(BIGINT))
+    if numbered and work.largest_file > work.task_bytes:
+        schema = StructType([*pieces.schema]).add("lines", BIGINT)
+        pieces = work.spread(pieces, length, "start").mapInArrow(partial(_count, uri), schema)
+        earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines")
+    pieces = pieces.withColumn("earlier", earlier)
 
-def content_lines(
-    files: DataFrame, whole_bytes: int = WHOLE_CONTENT_BYTES, block_lines: int = 10_000
-) -> DataFrame:
-    """The data lines of files that are held as rows with ``has_header`` and ``content``.
+    kept = files.drop("size", "modified").schema
+    schema = StructType([*kept]).add("line_no", BIGINT).add("line", BinaryType())
+    lines = work.spread(pieces, length, "start").mapInArrow(partial(_cut, uri, kept.names), schema)
+    return lines.withColumn("line", F.col("line").cast("string"))
 
-    Each has its ``line_no`` from 1, its ``line``, and its file's other columns. A large file is
-    first cut into blocks of lines, which are shared among tasks. The others are not shuffled.
-    """
-    is_large = F.octet_length("content") > whole_bytes
-    blocks = F.regexp_extract_all("content", F.lit(rf"(?:[^\n]*+\n?){{1,{block_lines}}}+"), 0)
-    spread = (
-        files.where(is_large)
-        .select(*files.drop("content").columns, F.posexplode(blocks).alias("block", "content"))
-        .hint("rebalance")
-    )
-    lines = _numbered(spread.unionByName(files.where(~is_large).withColumn("block", F.lit(0))))
-    line_no = F.col("block").cast("bigint") * block_lines + F.col("line_no")
-    return _data_lines(lines.withColumn("line_no", line_no).drop("block"))
+
+def read_contents(folder: str, files: DataFrame) -> DataFrame:
+    """Some files of a manifest, each with its whole text as one value, ``content``."""
+    uri = Storage(files.sparkSession).folder_uri(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskFolder(uri)
+        for batch in batches:
+            for row, file in enumerate(batch.select(["path", "size"]).to_pylist()):
+                content = b"".join(_blocks(source, **file, start=0, end=file["size"]))
+                yield batch.slice(row, 1).append_column("content", pa.array([content]))
+
+    schema = StructType([*files.schema]).add("content", BinaryType())
+    spread = Workload(files).spread(files, F.col("size"))
+    texts = spread.mapInArrow(lambda batches: _regrouped(read(batches)), schema)
+    return texts.withColumn("content", F.col("content").cast("string"))
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
-    """Replace each ``content`` by its lines, numbered from 1."""
-    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-    pieces = F.posexplode(F.split(text, "\n"))
-    lines = texts.select("*", pieces.alias("line_no", "line")).drop("content")
-    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+def content_lines(files: DataFrame, block_lines: int = 10_000) -> DataFrame:
+    """The data lines of files that are held as rows with ``has_header`` and ``content``.
+
+    Each has its ``line_no`` from 1, its ``line``, and its file's other columns. Files are first
+    cut into blocks of lines and dealt out anew, so that a large one is shared among tasks.
+    """
+    others = files.drop("content").columns
+    blocks = F.regexp_extract_all("content", F.lit(rf"(?!\z)(?:[^\n]*+\n?){{1,{block_lines}}}+"), 0)
+    spread = files.select(*others, F.posexplode(blocks).alias("block", "text")).hint("rebalance")
+    pieces = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = spread.select(*others, "block", F.posexplode(pieces).alias("place", "line"))
+    line_no = F.col("block").cast(BIGINT) * block_lines + F.col("place") + 1
+    return data_lines(lines.select(*others, line_no.alias("line_no"), "line"))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines, and line 1 where ``has_header`` is true."""
-    is_header = F.col("has_header") & (F.col("line_no") == 1)
+    is_header = F.col("has_header") & F.col("line_no").eqNullSafe(1)
     return lines.where(~is_header & ~is_blank("line")).drop("has_header")
 
 
-def _prefix(spark: SparkSession, folder: str) -> str:
-    """What the path of every file in a folder starts with."""
-    return plain_path(Storage(spark).folder_uri(folder)).rstrip("/") + "/"
+def _pieces(batch: pa.RecordBatch) -> list[dict]:
+    return batch.select(["path", "size", "start", "end"]).to_pylist()
 
 
-def _path_after(prefix: str, uri: str = "_metadata.file_path") -> Column:
-    """The rest of the path of a file, by default the one that a row is read from."""
-    encoded = F.replace(uri, F.lit(":///"), F.lit(":/"))
-    # ``url_decode`` is slow, and would read a plus sign as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    return F.substr(path, F.lit(len(prefix) + 1)).alias("path")
+def _count(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each piece's number of lines. That of a file's last piece is not needed."""
+    folder = TaskFolder(uri)
 
+    def lines(piece: dict) -> int:
+        blocks = _blocks(folder, **piece) if piece["end"] < piece["size"] else ()
+        return sum(block.count(b"\n") for block in blocks)
 
-class _ScanNeeds(NamedTuple):
-    condition: Column
-    any_large: bool
-    mostly_tiny: bool
+    for batch in batches:
+        yield batch.append_column("lines", pa.array(map(lines, _pieces(batch)), pa.int64()))
 
 
-class TextFolder:
-    """One listing of a folder, for loads that must account for every file and line.
+def _cut(uri: str, kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(uri)
+
+    def of_piece(file: pa.RecordBatch, piece: dict, earlier: int | None) -> Iterator[pa.RecordBatch]:
+        done = earlier or 0
+        for block in _whole_lines(_blocks(folder, **piece)):
+            text = pa.array([block.replace(b"\r\n", b"\n").removesuffix(b"\n")])
+            lines = pc.split_pattern(text, "\n").flatten()
+            numbers = pa.array(np.arange(done + 1, done + len(lines) + 1))
+            numbers = pa.nulls(len(lines), pa.int64()) if earlier is None else numbers
+            done += len(lines)
+            repeated = file.take(np.zeros(len(lines), np.int8))
+            yield repeated.append_column("line_no", numbers).append_column("line", lines)
+
+    return _regrouped(
+        lines
+        for batch in batches
+        for row, piece in enumerate(_pieces(batch))
+        for lines in of_piece(batch.select(kept).slice(row, 1), piece, batch["earlier"][row].as_py())
+    )
 
-    Files that land after the listing are not seen, so the files that a job loads, audits and
-    archives are always the same. The folder ``exclude``, such as an archive, is left out if it
-    lies inside.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        exclude: str | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        self._spark = spark
-        self._folder = folder
-        self._prefix = _prefix(spark, folder)
-        self._path = _path_after(self._prefix)
-        self._excluded = _prefix(spark, exclude) if exclude else ""
-        # The size of a compressed file does not bound the size of its text.
-        is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-        self._is_large = is_packed | (F.col("_metadata.file_size") > whole_file_bytes)
-        self._listed = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
-
-    def paths(self) -> DataFrame:
-        """The ``path`` of every file."""
-        # A scan yields no row for an empty file, so the names come from the listing itself.
-        paths = listed_paths(self._listed)
-        if self._excluded.startswith(self._prefix):
-            paths = [path for path in paths if not path.startswith(self._excluded)]
-        relative = pa.array([path.removeprefix(self._prefix) for path in paths], pa.string())
-        return self._spark.createDataFrame(pa.table({"path": relative}))
-
-    def files(self, header: HeaderChoice) -> DataFrame:
-        """The ``path`` and ``has_header`` of every file, and of hidden ones that a table names."""
-        if not isinstance(header, DataFrame):
-            return self.paths().withColumn("has_header", F.lit(header))
-        unlisted = F.raise_error(F.concat(F.lit("no header choice is given for "), F.col("path")))
-        choices, is_hidden = header.select("path", "has_header"), F.col("path").rlike(_HIDDEN)
-        visible = self.paths().where(~is_hidden).join(choices, "path", "left")
-        files = visible.unionByName(choices.where(is_hidden))
-        return materialize(files.withColumn("has_header", F.coalesce("has_header", unlisted)))
-
-    def modification_times(self) -> DataFrame:
-        """The ``path`` and time ``modified`` of each listed file that is not empty."""
-        modified = F.col("_metadata.file_modification_time").alias("modified")
-        return self._listed.select(self._path, modified)
-
-    def contents(self, files: DataFrame) -> DataFrame:
-        """Some of ``self.files()``, each with its whole text as ``content``."""
-        scan = self._text_scan(wholetext=True).where(self._needs(files).condition)
-        texts = self._with_unscannable(scan.select(self._path, "value"), files)
-        return files.join(texts, "path", "left").fillna({"content": ""})
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """The data lines of some of ``self.files()``, each with its ``line_no`` and ``line``.
-
-        Small files are read whole and larger ones are shared among tasks.
-        """
-        needs = self._needs(files)
-        scan = self._listed.where(needs.condition & ~self._is_large)
-        small = scan.select(self._path, F.col("content").cast("string"))
-        small = self._with_unscannable(small, files).join(files, "path")
-        lines = _numbered(small.hint("rebalance") if needs.mostly_tiny else small)
-        if needs.any_large:
-            lines = lines.unionByName(self._lines_by_split(needs.condition & self._is_large, files))
-        return _data_lines(lines)
-
-    def _text_scan(self, **options: str | bool) -> DataFrame:
-        return self._spark.read.text(escape_glob(self._folder), recursiveFileLookup=True, **options)
-
-    def _needs(self, files: DataFrame) -> _ScanNeeds:
-        """What the listing says about reading some files.
-
-        Files older than all of them need not be opened, so a folder that keeps growing is not
-        read over and over.
-        """
-        modified = F.unix_micros("_metadata.file_modification_time")
-        small_size = F.when(~self._is_large, F.col("_metadata.file_size"))
-        wanted = self._listed.select(self._path, "_metadata").join(files, "path", "left_semi")
-        oldest, any_large, mostly_tiny = wanted.agg(
-            F.min(modified), F.bool_or(self._is_large), F.avg(small_size) < _TINY_FILE_BYTES
-        ).first()
-        condition = (modified >= oldest) & ~self._path.rlike(_UNSCANNABLE)
-        return _ScanNeeds(condition, bool(any_large), bool(mostly_tiny))
-
-    def _with_unscannable(self, scanned: DataFrame, files: DataFrame) -> DataFrame:
-        """Pairs of ``path`` and ``content``: the scanned ones, and the rest read whole by name."""
-        texts = scanned.toDF("path", "content")
-        rest = files.where(F.col("path").rlike(_UNSCANNABLE)).select("path")
-        if rest.isEmpty():
-            return texts
-        uri = Storage(self._spark).folder_uri(self._folder)
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = TaskFolder(uri)
-            for batch in batches:
-                for path in batch["path"].to_pylist():
-                    text = folder.read(path).decode(errors="replace")
-                    yield pa.record_batch({"path": [path], "content": [text]})
-
-        return texts.unionByName(rest.mapInArrow(read, texts.schema))
-
-    def _lines_by_split(self, scanned: Column, files: DataFrame) -> DataFrame:
-        """Number lines by their place in a split plus the line count of the earlier splits."""
-        # Serial numbers depend on how Spark packs splits into tasks, so they are stored before
-        # being used twice.
-        lines = materialize(
-            self._text_scan(lineSep="\n")
-            .where(scanned)
-            .select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("serial"),
-                strip_suffix("value", "\r").alias("line"),
-            )
-        )
-        splits = lines.groupBy("uri", "split").agg(
-            F.min("serial").alias("first_serial"), F.count("*").alias("length")
-        )
-        through = F.sum("length").over(Window.partitionBy("uri").orderBy("split"))
-        shift = through - F.col("length") + 1 - F.col("first_serial")
-        path = _path_after(self._prefix, "uri")
-        shifts = splits.select(path, "uri", "split", shift.alias("shift")).join(files, "path")
-        return lines.join(materialize(shifts), ["uri", "split"]).select(
-            *files.columns, (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-        )
+def _blocks(folder: TaskFolder, path: str, size: int, start: int, end: int) -> Iterator[bytes]:
+    """The bytes of the lines that begin between two offsets. No more than ``size`` is read."""
+    if size and (codec := _CODECS.get(posixpath.splitext(path)[1])):
+        with pa.CompressedInputStream(folder.open(path), codec) as stream:
+            yield from iter(partial(stream.read, _BLOCK_BYTES), b"")
+        return
+    with folder.open_seekable(path) as file:
+        position, has_begun = max(start - 1, 0), start == 0
+        while position < size and (has_begun or position < end):
+            block = file.read_at(min(_BLOCK_BYTES, size - position), position)
+            if not block:
+                raise OSError(f"{path} has shrunk since it was listed")
+            stop = block.find(b"\n", max(end - 1 - position, 0)) + 1
+            first = 0 if has_begun else block.find(b"\n") + 1
+            if has_begun := has_begun or first > 0:
+                yield block[first : stop or None]
+            position = size if stop else position + len(block)
+
+
+def _whole_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only at line ends."""
+    unfinished = []
+    for block in blocks:
+        head, line_end, tail = block.rpartition(b"\n")
+        if line_end:
+            yield b"".join([*unfinished, head, line_end])
+            unfinished = []
+        unfinished.append(tail)
+    if last_line := b"".join(unfinished):
+        yield last_line
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files, since each one sent to Spark has a fixed cost."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)

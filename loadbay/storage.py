@@ -2,7 +2,7 @@
 
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 
@@ -17,12 +17,6 @@ def plain_path(uri: str) -> str:
     return unquote(uri.replace(":///", ":/"))
 
 
-def listed_paths(scan: DataFrame) -> list[str]:
-    """The paths in the listing that Spark holds for a scan, fetched in one call."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [plain_path(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
-
-
 class Storage:
     """Lists, marks and moves files through the session's Hadoop configuration."""
 
@@ -50,6 +44,14 @@ class Storage:
         filesystem, resolved = self._resolve(path)
         return filesystem.exists(resolved)
 
+    def is_folder(self, path: str) -> bool:
+        filesystem, resolved = self._resolve(path)
+        return filesystem.isDirectory(resolved)
+
+    def make_folder(self, path: str) -> None:
+        filesystem, resolved = self._resolve(path)
+        filesystem.mkdirs(resolved)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is absent."""
         filesystem, resolved = self._resolve(folder)

@@ -11,14 +11,10 @@ from loadbay.plans.requests.updates import VERSION_ORDER, as_versions
 from loadbay.schemas import REQUEST_UPDATES, REQUESTS
 from loadbay.session import default_settings
 from loadbay.sinks.csv import WRITE_OPTIONS
-from loadbay.sinks.keyed import create_keyed_table, upsert_rows
+from loadbay.sinks.keyed import KeyedTable
+from loadbay.sinks.progress import SavedProgress
 from loadbay.sources.tables import stream_table
-from loadbay.streaming.running import STATE_ON_DISK, first_seen, stream_writer
-
-_ROWS_PER_BUCKET = 2_000_000
-_FEWEST_BUCKETS = 4
-# A batch makes one catalog update for each bucket that it touches.
-_MOST_BUCKETS = 4096
+from loadbay.streaming.running import STATE_ON_DISK, first_seen, load_each_batch, stream_writer
 
 
 def export_arriving_requests(
@@ -36,13 +32,13 @@ def export_arriving_requests(
         return writer.start(folder, format="csv", **WRITE_OPTIONS)
 
 
-def start_current_requests(requests: DataFrame, table: str, buckets: int | None = None) -> None:
+def _current_requests(table: str) -> KeyedTable:
+    return KeyedTable(table, ["unique_key"], VERSION_ORDER)
+
+
+def start_current_requests(requests: DataFrame, table: str) -> None:
     """Fill the table of current requests with one row per stored request."""
-    stored = as_versions(requests)
-    if not buckets:
-        buckets = min(max(_FEWEST_BUCKETS, stored.count() // _ROWS_PER_BUCKET), _MOST_BUCKETS)
-    create_keyed_table(requests.sparkSession, table, stored.schema, buckets)
-    upsert_rows(stored, table, ["unique_key"], VERSION_ORDER)
+    _current_requests(table).fill(as_versions(requests))
 
 
 def apply_arriving_updates(
@@ -50,12 +46,13 @@ def apply_arriving_updates(
 ) -> StreamingQuery:
     """Upsert updates into the table of current requests, where the newest version wins.
 
-    The table is the only state, and a replayed batch changes nothing.
+    A batch writes only its own winners, and a replayed batch changes nothing.
     """
+    current = _current_requests(table)
 
-    def upsert(updates: DataFrame, _batch_id: int) -> None:
-        upsert_rows(updates, table, ["unique_key"], VERSION_ORDER)
-        spark.catalog.refreshTable(table)
+    def upsert(updates: DataFrame, progress: SavedProgress) -> None:
+        current.upsert(updates, progress)
+        current.refresh(spark)
 
     versions = as_versions(stream_table(spark, source, REQUEST_UPDATES))
-    return stream_writer(versions, checkpoint, interval).foreachBatch(upsert).start()
+    return load_each_batch(versions, upsert, checkpoint, interval)

@@ -1,12 +1,12 @@
-"""Reading and writing single files from inside a task, through Arrow's storage clients."""
+"""Listing, reading and writing files from inside a task, through Arrow's storage clients."""
 
 import hashlib
 import posixpath
 import uuid
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
 _CHUNK_BYTES = 4 * 1024 * 1024
 
@@ -14,6 +14,14 @@ _CHUNK_BYTES = 4 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A file with its size and its time of modification in microseconds, or a folder without."""
+
+    path: str
+    size: int | None = None
+    modified: int | None = None
+
+
 class TaskFolder:
     """A folder as a task sees it. Paths are relative and cannot lead out of it."""
 
@@ -41,9 +49,14 @@ class TaskFolder:
     def rename(self, path: str, new_path: str) -> None:
         self._files.move(self._locate(path), self._locate(new_path))
 
-    def read(self, path: str) -> bytes:
-        with self.open(path) as stream:
-            return stream.read()
+    def entries(self, path: str) -> list[Entry]:
+        """The files and folders directly inside a folder. A file stands for itself."""
+        found = self._files.get_file_info(self._locate(path))
+        if found.is_file:
+            return [_entry(path, found)]
+        inside = self._files.get_file_info(FileSelector(self._locate(path)))
+        known = (item for item in inside if item.type in (FileType.File, FileType.Directory))
+        return [_entry(posixpath.join(path, item.base_name), item) for item in known]
 
     def size(self, path: str) -> int | None:
         """The length of a file in bytes, or None if there is no such file."""
@@ -76,6 +89,11 @@ def draft_path(folder: str) -> str:
     return posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
 
 
+def _entry(path: str, found: FileInfo) -> Entry:
+    modified = found.mtime_ns and found.mtime_ns // 1000
+    return Entry(path, found.size, modified) if found.is_file else Entry(path)
+
+
 def _fingerprint(stream: BinaryIO, copy_to: BinaryIO | None = None) -> dict:
     digest, length = hashlib.sha256(), 0
     while chunk := stream.read(_CHUNK_BYTES):

@@ -42,7 +42,7 @@ _ORDER_FILES = {
     3: [ORDER_HEADER],
     4: [order_line(order_id="in place of a header"), order_line(status="Cancelled")],
     6: ["short header", order_line(order_id="E5", status="On Hold"), order_line(order_id="E5")],
-    9: ["", order_line(status="From an unlisted file")],
+    9: ["", order_line(status="From an unlisted file", feedback="\ufdd0")],
 }
 
 _STORED = [(*line.lower().split(",", 10), "1") for line in _ORDERS]
@@ -168,6 +168,12 @@ ODD_TABLES = {
         ("gone.csv", 0, 0, 0, utc("1969-12-31 12:00")),
         (None, None, None, None, None),
     ],
+    "name_withdrawals": [
+        (number, filename, utc("2021-02-01"), None)
+        for number, filename in enumerate(
+            [None, "", "names/empty.csv", "COUNTS.TXT", "counts.txt", *[_NAME_FILES[2][0]] * 2]
+        )
+    ],
     "service_requests": _REQUESTS,
     "request_updates": [
         {"update_id": number - 2, "published_at": utc("2022-01-05"), **update}

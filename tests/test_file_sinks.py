@@ -15,9 +15,10 @@ from loadbay.plans.transfers import export_table, verify_export
 from loadbay.sinks import csv as exports
 from loadbay.sinks.archive import archive_contents, archive_files, verify_archive
 from loadbay.sources.csv import read_csv
+from loadbay.storage import Storage
 from loadbay.workspace import Workspace
 from tests.odd_tables import AWKWARD_TEXTS, BYTE_ORDER_MARK
-from tests.support import assert_rows, frame, read_files, utc, write_files
+from tests.support import Stopped, assert_rows, frame, read_files, utc, write_files
 
 TEXT = st.none() | st.text(f'ab,"\\\r\n\t #\0é{BYTE_ORDER_MARK}', max_size=6) | st.text()
 RECORD = st.tuples(
@@ -72,6 +73,24 @@ def test_a_further_export_replaces_the_earlier_one_only_if_it_succeeds(spark, wo
     with pytest.raises(SparkRuntimeException):
         exports.export_csv(spark.range(3).where("assert_true(id < 0) IS NULL"), folder)
     assert_rows(exports.read_export(spark, folder, "id BIGINT"), [(0,)])
+    assert_rows(spark.read.csv(folder, header=True).select("id"), [("0",)])
+
+
+def test_an_export_stopped_in_the_middle_of_its_switch_doubles_nothing(spark, work, monkeypatch):
+    folder, move = work.folder("export"), Storage.move
+
+    def never_reveal(storage, source, destination):
+        if "version=" in destination:
+            raise Stopped
+        move(storage, source, destination)
+
+    exports.export_csv(spark.range(1), folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Storage, "move", never_reveal)
+        exports.export_csv(spark.range(1, 2), folder)
+    assert_rows(exports.read_export(spark, folder, "id BIGINT"), [(0,)])
+    exports.export_csv(spark.range(2, 3), folder)
+    assert_rows(spark.read.csv(folder, header=True).select("id"), [("2",)])
 
 
 def test_verifying_an_export_finds_lost_and_foreign_rows(spark, work):
@@ -108,6 +127,7 @@ def test_exporting_some_partitions_again_leaves_the_others_alone(spark, tmp_path
     changed = frame(spark, [(4, "01"), (5, "02")], schema)
     exports.export_partitions(changed, folder, "part", only=["02", "03"])
     assert_rows(exported(), [(1, "01"), (5, "02")])
+    assert_rows(spark.read.csv(folder, header=True).select("id"), [("1",), ("5",)])
     assert read_files(tmp_path / "part=01") == untouched
     exports.export_partitions(changed.where("id = 4"), folder, "part")
     assert_rows(exported(), [(4, "01")])

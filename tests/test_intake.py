@@ -5,6 +5,7 @@ import pytest
 
 from loadbay.plans.intake import take_in_name_files, take_in_order_files
 from loadbay.sinks.progress import SavedProgress
+from loadbay.storage import Storage
 from tests.support import Stopped, assert_rows, frame, stopping_at, utc, write_files
 
 
@@ -42,6 +43,7 @@ def test_order_lines_are_taken_in_once_with_their_place_in_the_file(spark, work,
         joined.select("path", "line_no", "line"),
         [
             ("1.csv", 1, "header"),
+            ("1.csv", 2, ""),
             ("1.csv", 3, "first"),
             ("2.csv", 1, "header"),
             ("empty.csv", None, None),
@@ -59,3 +61,23 @@ def test_a_stopped_intake_keeps_its_ids_whatever_lands_before_the_restart(spark,
         take_in_order_files(spark, folder, files, lines, SavedProgress(spark, progress))
     joined = spark.table(files).join(spark.table(lines), "file_id", "full")
     assert_rows(joined.select("path", "line"), [("b.csv", "first"), ("a.csv", "second")])
+
+
+def test_an_intake_stopped_under_default_arguments_doubles_nothing(
+    spark, work, tmp_path, monkeypatch
+):
+    files, lines, move = work.table("files"), work.table("lines"), Storage.move
+    folder = write_files(tmp_path, {"a.csv": "header\n\n"})
+
+    def never_list_files(storage, source, destination):
+        if "/tables/files/part-" in destination:
+            raise Stopped
+        move(storage, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Storage, "move", never_list_files)
+        take_in_order_files(spark, folder, files, lines)
+    assert (spark.table(lines).count(), spark.table(files).count()) == (2, 0)
+    take_in_order_files(spark, folder, files, lines)
+    joined = spark.table(files).join(spark.table(lines), "file_id", "full")
+    assert_rows(joined.select("path", "line_no", "line"), [("a.csv", 1, "header"), ("a.csv", 2, "")])

@@ -7,10 +7,10 @@ from loadbay.plans.names import totals
 from loadbay.plans.names.audited import audited_load, load_pending_files
 from loadbay.plans.names.lines import sort_out_lines
 from loadbay.plans.names.queries import trial_targets
-from loadbay.plans.names.recovery import recover_quoted_lines
+from loadbay.plans.names.recovery import recover_quoted_lines, withdraw_files
 from loadbay.plans.names.yearly import load_yearly_files
 from loadbay.plans.transfers import load_csv
-from loadbay.schemas import AUDIT, NAME_FILES, NAMES
+from loadbay.schemas import AUDIT, LOADED_NAMES, NAME_FILES, NAMES
 from loadbay.sinks.progress import SavedProgress
 from loadbay.sinks.tables import SchemaMismatch, append_table, create_table
 from tests.support import Stopped, assert_rows, frame, read_files, stopping_at, utc, write_files
@@ -48,10 +48,12 @@ def name_files(spark, *files):
 
 
 def test_one_bad_line_refuses_its_file_and_a_second_load_appends(spark, work, landing):
+    write_files(landing, {"_draft.csv": f"{HEADER}Di,F,4"})
     for expected_rows in (1, 2):
         load = load_csv(spark, landing, work.table("names"), NAMES)
         assert load.table_rows == expected_rows
-    assert_rows(load.refused_files, [("north/births.csv", 1, 5, "bad_count", "Bo,M,many")])
+    bad, hidden = (1, 5, "bad_count", "Bo,M,many"), (None, None, "hidden_name", None)
+    assert_rows(load.refused_files, [("north/births.csv", *bad), ("_draft.csv", *hidden)])
     assert_rows(spark.table(work.table("names")), [("Cy", "M", 3)] * 2)
 
 
@@ -172,11 +174,38 @@ def test_the_last_file_counts_however_files_are_divided_among_runs(spark, work,
 def test_quoted_rejects_are_recovered_once_even_across_a_stop(spark, work, tmp_path, targets):
     lines = ['"Ann, Jr",F,1', '"Ann, Jr",F,1', '"Bo",M,2', 'Cy,"","3"', 'Di,F,"4', 'Ed,M,"many"']
     landing = write_files(tmp_path / "landing", {"a.txt": "\n".join(lines)})
-    audited_load(spark, landing, targets, header=False)
-    arguments = spark.table(targets.rejects), targets.names, work.table("ledger")
+    for _ in range(2):
+        audited_load(spark, landing, targets, header=False)
+    arguments = spark.table(targets.rejects), targets.names, targets.audit, work.table("ledger")
     with pytest.raises(Stopped):
-        recover_quoted_lines(*arguments, stopping_at(spark, work.folder("progress"), "ledger"))
-    recover_quoted_lines(*arguments, SavedProgress(spark, work.folder("progress")))
+        recover_quoted_lines(*arguments, None, stopping_at(spark, work.folder("saved"), "ledger"))
+    recover_quoted_lines(*arguments, None, SavedProgress(spark, work.folder("saved")))
     recover_quoted_lines(*arguments)
-    recovered = [("a.txt", "Ann, Jr", "F", 1)] * 2
-    assert_rows(spark.table(targets.names), [("a.txt", '"Bo"', "M", 2), *recovered])
+    loaded, recovered = [("a.txt", '"Bo"', "M", 2)] * 2, [("a.txt", "Ann, Jr", "F", 1)] * 2
+    assert_rows(spark.table(targets.names), loaded + recovered)
+    assert_rows(spark.table(targets.audit).groupBy("filename").sum(), [("a.txt", 4, 8, 12)])
+
+
+@pytest.mark.parametrize("stop_before", ["remove", ".audit", "_withdrawn"])
+def test_files_are_withdrawn_once_wherever_a_run_stops(spark, work, stop_before):
+    names = work.copy_of(frame(spark, LOADED, LOADED_NAMES), "names")
+    audit, later = work.copy_of(frame(spark, AUDITED, AUDIT), "audit"), utc("2021-05-01")
+    unknown = [None, "", "births.csv", "NORTH/births.csv", "north/%"]
+    asked = frame(spark, zip(["north/births.csv", "empty.csv"] * 2 + unknown), "filename STRING")
+    with pytest.raises(Stopped):
+        withdraw_files(asked, names, audit, later, stopping_at(spark, work.folder("p"), stop_before))
+    assert spark.table(names).count() == (3 if stop_before == "remove" else 1)
+    negated = [("north/births.csv", -2, -1, -3, later), ("empty.csv", 0, 0, 0, later)]
+    for progress in (SavedProgress(spark, work.folder("p")), None):
+        assert_rows(withdraw_files(asked, names, audit, later, progress), zip(unknown))
+        assert_rows(spark.table(names), LOADED[2:])
+        assert_rows(spark.table(audit), AUDITED + negated)
+
+
+def test_a_file_that_is_loaded_again_can_be_withdrawn_again(spark, work):
+    for _ in range(2):
+        names = work.copy_of(frame(spark, LOADED, LOADED_NAMES), "names")
+        audit = work.copy_of(frame(spark, AUDITED, AUDIT), "audit")
+        withdraw_files(frame(spark, [("north/births.csv",)], "filename STRING"), names, audit)
+    assert_rows(spark.table(names), LOADED[2:] * 2)
+    assert_rows(spark.table(audit).groupBy().sum(), [(2, 0, 2)])

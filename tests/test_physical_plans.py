@@ -10,8 +10,10 @@ from loadbay.plans import single_steps
 from loadbay.plans.names import queries as names
 from loadbay.plans.orders import queries as orders
 from loadbay.plans.requests import queries as requests
+from loadbay.plans.requests.extracts import with_created_month
 from loadbay.scratch import materialize, scratch_path
 from loadbay.session import temporary_settings
+from loadbay.sources.tables import read_dataset
 
 LINE_REPORTS = [
     orders.order_route_counts,
@@ -53,6 +55,17 @@ def test_cutoffs_reach_the_scan(spark, usual_dir, plan_of, query):
     assert "GreaterThanOrEqual(created_date," in plan_of(query(spark, usual_dir))
 
 
+def test_the_months_of_an_export_reach_the_scan(spark, usual_dir, plan_of):
+    stored = read_dataset(spark, usual_dir, "service_requests")
+    plan = plan_of(with_created_month(stored, ["2020-12", "undated"]))
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert all(f"{test}(created_date" in pushed for test in ("OrEqual", "LessThan", "IsNull"))
+
+
+def test_files_held_as_rows_are_scanned_once(spark, usual_dir, plan_of):
+    assert plan_of(single_steps.tagged_name_lines(spark, usual_dir)).count(") Scan parquet") == 1
+
+
 def test_a_grouped_sum_reads_two_columns_and_combines_before_the_shuffle(spark, usual_dir, plan_of):
     plan = plan_of(single_steps.births_by_gender(spark, usual_dir))
     assert "ReadSchema: struct<gender:string,count:bigint>" in plan and "partial_sum" in plan

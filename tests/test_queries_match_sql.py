@@ -35,6 +35,7 @@ EXPECTED = {
     names.replace_resent_name_files: names_sql.NAMES_OF_LAST_FILES,
     names.top_names_by_gender: names_sql.TOP_NAMES,
     names.validate_name_lines: names_sql.TAGGED_LINES,
+    names.withdraw_name_files: names_sql.NAMES_AND_AUDIT_AFTER_WITHDRAWALS,
     orders.append_orders_to_history: orders_sql.ROWS_BEFORE_AND_AFTER,
     orders.compact_order_history: orders_sql.MONTHLY_ROWS,
     orders.conform_order_types: orders_sql.TYPED_ORDERS,
@@ -67,6 +68,7 @@ EXPECTED = {
     requests.request_hotspots: requests_sql.HOTSPOTS,
     requests.request_resolution_times: requests_sql.RESOLUTION_TIMES,
     requests.request_status_history: requests_sql.STATUS_PERIODS,
+    requests.requests_feed_to_extract: requests_sql.PUBLISHED_NEWEST_REQUESTS,
     requests.requests_since_zoned_cutoffs: requests_sql.ZONED_CUTOFFS,
     requests.upsert_service_requests: requests_sql.MERGED_REQUESTS,
     single_steps.births_by_gender: examples_sql.BIRTHS_BY_GENDER,

@@ -1,5 +1,5 @@
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from loadbay.plans.requests import extracts, updates
 from loadbay.plans.transfers import export_since
@@ -37,12 +37,33 @@ def test_one_month_is_exported_again_on_its_own(spark, work, tmp_path):
     january = read_files(tmp_path / "created_month=2021-01")
     doubled = requests_table(spark, work, "requests")
     manifest = extracts.export_by_month(spark, doubled, str(tmp_path), months=["2021-02"])
-    counts = manifest.select("created_month", "row_count", "requests")
+    columns = ["created_month", "row_count", "requests"]
+    assert_rows(manifest.select(columns), [("2021-02", 2, 1)])
+    counts = extracts.monthly_manifest(spark, str(tmp_path)).select(columns)
     assert_rows(counts, [("2020-12", 1, 1), ("2021-01", 1, 1), ("2021-02", 2, 1)])
     assert read_files(tmp_path / "created_month=2021-01") == january
     assert [data.decode().split("\n")[0] for data in january.values()] == [",".join(REQUESTS.names)]
 
 
+def test_an_extract_gets_any_header_and_follows_only_a_successful_merge(spark, work, tmp_path):
+    table, names = requests_table(spark, work, "requests"), ["same", "same", "a.`b`", *"c" * 19]
+    new = {"update_id": 1, "unique_key": "new", "created_date": utc("2021-03-01")}
+    feed, cutoff = frame(spark, [new], REQUEST_UPDATES), utc("2021-03-01")
+
+    def run(feed, header):
+        return extracts.merge_and_export(feed, table, cutoff, f"{tmp_path}/x", header, cutoff)
+
+    with pytest.raises(ValueError, match="2 names for 22 columns"):
+        run(feed, "too, few")
+    with pytest.raises(SparkRuntimeException):
+        run(feed.where("assert_true(update_id < 0) IS NULL"), names)
+    assert not read_files(tmp_path) and spark.table(table).count() == 3
+    (extract,) = read_files(run(feed, " , ".join(names))).values()
+    header, row = extract.decode().splitlines()
+    assert header == ",".join(names) and row.startswith("new,")
+    assert spark.table(table).schema == REQUESTS and spark.table(table).count() == 4
+
+
 def test_consolidation_keeps_each_request_as_last_extracted(spark, work):
     first, second = utc("2021-02-01"), utc("2021-03-01")
     for status, run_time in (("Open", first), ("Closed", second)):

@@ -1,6 +1,9 @@
+import bz2
 import gzip
 import os
 import random
+import re
+import zlib
 from datetime import datetime
 
 import pytest
@@ -9,8 +12,10 @@ from pyspark.sql import functions as F
 
 from loadbay.session import temporary_settings
 from loadbay.sinks.tables import append_table
+from loadbay.sources.listing import Workload, list_landed, skipped_files
 from loadbay.sources.tables import scan_table, sql_query
-from loadbay.sources.text import WHOLE_FILE_BYTES, TextFolder, content_lines, scan_text_lines
+from loadbay.sources.text import content_lines, data_lines, read_lines, scan_text_lines
+from tests.odd_tables import BYTE_ORDER_MARK
 from tests.support import assert_rows, frame, utc, write_files, write_parquet
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
@@ -36,94 +41,119 @@ def folder(tmp_path):
     return write_files(tmp_path / "landing {1}", FILES)
 
 
+def numbered_lines(spark, folder, header=True):
+    return data_lines(read_lines(folder, list_landed(spark, folder, header).files))
+
+
 def test_one_header_is_skipped_per_file_however_it_is_split(spark, folder):
     with temporary_settings(spark, SMALL_SPLITS):
         lines = scan_text_lines(spark, folder)
         assert lines.rdd.getNumPartitions() > len(FILES)
         assert_rows(lines, [(path, line) for path, _, line in DATA_LINES])
+        assert_rows(numbered_lines(spark, folder), DATA_LINES)
 
 
-def test_blank_lines_before_a_header_do_not_turn_it_into_data(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "\n \r\nheader\nline\n"})
-    assert_rows(scan_text_lines(spark, folder), [("a.csv", "line")])
+def test_line_one_alone_is_the_header_even_if_it_is_blank(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "\nfirst\n \r\nsecond\n"})
+    assert_rows(scan_text_lines(spark, folder), [("a.csv", "first"), ("a.csv", "second")])
 
 
 def test_a_single_file_stands_in_for_a_folder(spark, folder):
     path = f"{folder}/only header.csv"
     assert_rows(scan_text_lines(spark, path, header=False), [("only header.csv", "header")])
-    assert_rows(TextFolder(spark, path).paths(), [("only header.csv",)])
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
-def test_line_numbers_do_not_depend_on_how_files_are_read(spark, folder, whole_file_bytes):
-    with temporary_settings(spark, SMALL_SPLITS):
-        landed = TextFolder(spark, folder, whole_file_bytes=whole_file_bytes)
-        assert_rows(landed.lines(landed.files(header=True)), DATA_LINES)
-
-
-@pytest.mark.parametrize(("whole_bytes", "block_lines"), [(0, 1), (100, 7), (0, 10**5), (10**6, 1)])
-def test_line_numbers_do_not_depend_on_how_content_is_cut(spark, whole_bytes, block_lines):
+    with pytest.raises(FileNotFoundError):
+        list_landed(spark, f"{folder}/absent")
+
+
+@pytest.mark.parametrize("task_bytes", ["64k", "128m"])
+def test_the_same_text_gives_the_same_lines_whole_split_or_compressed(spark, tmp_path, task_bytes):
+    # Awkward text, made up for the test. Each filler puts a line end on or next to a cut.
+    awkward = f"{BYTE_ORDER_MARK}Ann,F,1\n\n\f\n\x1a\r\n\ufdd0,\"\r\r\nBob,M,2\r"
+    texts = {"drop_10:30.csv": awkward, "one line": "é" * 600_000, "ends": "\n" * 70_000}
+    texts |= {f"cut {n}": "x" * (2**16 - n) + "\r\n" + awkward for n in range(4)}
+    write_files(tmp_path, texts)
+    for extension, codec in {"gz": gzip, "bz2": bz2, "deflate": zlib}.items():
+        texts[f"packed.{extension}"] = texts["cut 1"]
+        (tmp_path / f"packed.{extension}").write_bytes(codec.compress(texts["cut 1"].encode()))
+    expected = [
+        (path, False, number, line)
+        for path, text in texts.items()
+        for number, line in enumerate(re.split("\r?\n", text.removesuffix("\n")), start=1)
+    ]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        assert_rows(read_lines(str(tmp_path), list_landed(spark, str(tmp_path)).files), expected)
+
+
+@pytest.mark.parametrize("block_lines", [1, 7, 10**5])
+def test_line_numbers_do_not_depend_on_how_content_is_cut(spark, block_lines):
     rows = [(path, True, content) for path, content in FILES.items()]
     files = frame(spark, rows, "path STRING, has_header BOOLEAN, content STRING")
-    assert_rows(content_lines(files, whole_bytes, block_lines), DATA_LINES)
+    assert_rows(content_lines(files, block_lines), DATA_LINES)
 
 
 def test_no_task_gets_most_of_a_large_file(spark, tmp_path):
     rng = random.Random(1)
     content = "".join(f"{rng.getrandbits(384):x}\n" for _ in range(200_000))
-    assert len(content) > WHOLE_FILE_BYTES
-    landed = TextFolder(spark, write_files(tmp_path, {"large.txt": content}))
+    folder = write_files(tmp_path, {"large.txt": content})
     as_row = frame(spark, [(False, content)], "has_header BOOLEAN, content STRING")
     megabyte_tasks = {
         "spark.sql.files.maxPartitionBytes": "1m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
     }
     with temporary_settings(spark, megabyte_tasks):
-        for lines in (landed.lines(landed.files(header=False)), content_lines(as_row)):
+        for lines in (numbered_lines(spark, folder, header=False), content_lines(as_row)):
             shares = dict(lines.groupBy(F.spark_partition_id()).count().collect()).values()
             assert sum(shares) == 200_000 and max(shares) < 70_000
 
 
-def test_compressed_files_are_unpacked(spark, tmp_path):
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"header\nline\n"))
-    landed = TextFolder(spark, str(tmp_path))
-    assert_rows(landed.lines(landed.files(header=True)), [("packed.csv.gz", 2, "line")])
-    assert_rows(scan_text_lines(spark, str(tmp_path)), [("packed.csv.gz", "line")])
+def test_tasks_are_packed_by_bytes_not_by_files(spark):
+    sizes = [(f"{n:04}", 100_000_000 if n < 20 else 10) for n in range(3000)]
+    files = frame(spark, sizes, "path STRING, size BIGINT")
+    work = Workload(files)
+    tasks = work.spread(files, F.col("size")).groupBy(F.spark_partition_id()).sum("size")
+    assert max(size for _, size in tasks.collect()) <= work.task_bytes + work.largest_file
+
+
+def test_a_listing_has_the_empty_files_and_nothing_that_lands_later(spark, folder):
+    files = list_landed(spark, folder, header=True).files
+    write_files(folder, {"later.csv": "header\nline\n", "only header.csv": "header\nlater\n"})
+    assert_rows(files.select("path", "size"), [(p, len(t.encode())) for p, t in FILES.items()])
+    assert_rows(data_lines(read_lines(folder, files)), DATA_LINES)
 
 
-def test_a_listing_has_the_empty_files_and_none_that_land_later(spark, folder):
-    landed = TextFolder(spark, folder, whole_file_bytes=0)
-    write_files(folder, {"later.csv": "header\nline\n"})
-    assert_rows(landed.paths(), [(path,) for path in FILES])
-    assert_rows(landed.lines(landed.files(header=True)), DATA_LINES)
+def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
+    paths = ["top", *(f"a/{n}/{'b/' * (n % 4)}file" for n in range(300))]
+    folder = write_files(tmp_path, dict.fromkeys([*paths, "a/7/archive/copy"], ""))
+    listed = list_landed(spark, folder, exclude=f"{folder}/a/7/archive").files
+    assert_rows(listed.select("path"), zip(paths))
 
 
-def test_files_older_than_the_wanted_ones_are_not_opened(spark, tmp_path):
-    write_files(tmp_path, {"wanted.txt": "line\n", "unreadable.txt": "line\n", "newer.txt": "x"})
-    os.utime(tmp_path / "unreadable.txt", (1000, 1000))
-    landed = TextFolder(spark, str(tmp_path))
-    # A checksum file that does not match, made up so that opening the file fails.
-    (tmp_path / ".unreadable.txt.crc").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
-    wanted = landed.files(header=False).where(F.col("path") == "wanted.txt")
-    assert_rows(landed.lines(wanted), [("wanted.txt", 1, "line")])
+def test_only_the_wanted_files_are_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"wanted.txt": "line\n", "gone.txt": "line\n"})
+    wanted = list_landed(spark, folder).files.where(F.col("path") == "wanted.txt")
+    os.remove(tmp_path / "gone.txt")
+    assert_rows(data_lines(read_lines(folder, wanted)), [("wanted.txt", 1, "line")])
 
 
 def test_the_header_choice_may_differ_by_file(spark, tmp_path):
-    landed = TextFolder(spark, write_files(tmp_path, {"a.csv": "\nx\n", "b.txt": "y\n"}))
+    folder = write_files(tmp_path, {"a.csv": "\nx\n", "b.txt": "y\n"})
     listed = frame(spark, [("a.csv", True), ("b.txt", False)], "path STRING, has_header BOOLEAN")
     for choice in (listed, F.col("path").endswith(".csv")):
-        assert_rows(landed.lines(landed.files(choice)), [("a.csv", 2, "x"), ("b.txt", 1, "y")])
+        assert_rows(numbered_lines(spark, folder, choice), [("a.csv", 2, "x"), ("b.txt", 1, "y")])
     with pytest.raises(SparkRuntimeException, match="no header choice is given for b.txt"):
-        landed.files(listed.where("has_header")).collect()
+        list_landed(spark, folder, listed.where("has_header"))
 
 
-def test_hidden_files_are_read_only_if_a_table_names_them(spark, tmp_path):
-    write_files(tmp_path, {"_SUCCESS": "x", "_named/a.txt": "y", "at 12:30.txt": "z"})
-    landed = TextFolder(spark, str(tmp_path))
-    assert_rows(landed.lines(landed.files(header=False)), [("at 12:30.txt", 1, "z")])
+def test_hidden_files_are_reported_unless_a_table_names_them(spark, tmp_path, caplog):
+    contents = {"_SUCCESS": "x", "._SUCCESS.crc": "x", "_named/a.txt": "y", "at 12:30.txt": "z"}
+    folder, visible = write_files(tmp_path, contents), ("at 12:30.txt", 1, "z")
     named = [("_named/a.txt", False), ("at 12:30.txt", False)]
-    files = landed.files(frame(spark, named, "path STRING, has_header BOOLEAN"))
-    assert_rows(landed.lines(files), [("_named/a.txt", 1, "y"), ("at 12:30.txt", 1, "z")])
+    header = frame(spark, named, "path STRING, has_header BOOLEAN")
+    assert_rows(numbered_lines(spark, folder, header), [("_named/a.txt", 1, "y"), visible])
+    assert "skipped" not in caplog.text
+    assert_rows(numbered_lines(spark, folder, header=False), [visible])
+    assert "skipped 1 file(s) with a hidden name, such as _named/a.txt" in caplog.text
+    assert_rows(skipped_files(spark, folder), [("_named/a.txt",)])
 
 
 def test_scan_table_takes_a_name_or_a_path(spark, work, tmp_path):

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from loadbay.schemas import NAMES
 from loadbay.sinks import tables
-from loadbay.sinks.keyed import BUCKET, create_keyed_table, upsert_rows
+from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.progress import SavedProgress
-from loadbay.storage import Storage, listed_paths
+from loadbay.sources.tables import scan_table
+from loadbay.storage import Storage, plain_path
 from tests.support import Stopped, assert_rows, frame, stopping_at
 
 
@@ -64,6 +65,16 @@ def test_a_table_can_be_replaced_from_itself_and_appended_to_afterwards(spark, t
     assert_rows(spark.table(table), ids(0, 20, 21))
 
 
+def test_a_replaced_table_is_never_stale_by_path_and_its_files_hold_no_notes(spark, work):
+    table = work.copy_of(spark.range(2), "ids")
+    first_folder = tables.table_location(spark, table)
+    assert_rows(scan_table(spark, first_folder), ids(0, 1))
+    tables.replace_table(spark.range(1).withColumn("note", F.lit("new")), table, notes=["note"])
+    with pytest.raises(ValueError, match="read it by name"):
+        scan_table(spark, first_folder)
+    assert_rows(scan_table(spark, tables.table_location(spark, table)), ids(0))
+
+
 def test_only_the_partitions_concerned_are_replaced(spark, work):
     table, schema = work.table("parts"), "id INT, part STRING"
     first = [(1, "kept"), (2, "a/b=c"), (3, "emptied")]
@@ -108,7 +119,7 @@ def test_superseded_paths_are_all_files_but_the_current_ones(spark, tmp_path, wo
         superseded = tuple(tables.superseded_paths(spark, table))
         stored = (f"file:{p}" for p in (tmp_path / table.rpartition(".")[2]).rglob("*.parquet"))
         kept = {path for path in stored if not path.startswith(superseded)}
-        assert superseded and kept == set(listed_paths(spark.table(table)))
+        assert superseded and kept == set(map(plain_path, spark.table(table).inputFiles()))
 
 
 def test_a_stopped_append_is_finished_from_what_it_staged(spark, work):
@@ -156,15 +167,28 @@ def test_loads_with_their_own_progress_both_count(spark, work):
     assert_rows(spark.table(work.table("ids")), ids(0, 0))
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, work):
-    table, rows = work.table("keyed"), spark.range(40).selectExpr("id", "1 AS version")
-    create_keyed_table(spark, table, rows.schema, buckets=5)
-    upsert_rows(rows, table, ["id"], ["version"])
-    before = set(spark.table(table).select("_metadata.file_path", BUCKET).collect())
+def versions(spark, count, version):
+    return spark.range(count).selectExpr("nullif(id, 0) AS id", f"{version} AS version")
+
+
+def test_an_upsert_leaves_the_base_files_alone_and_its_replay_changes_nothing(spark, work):
+    table = KeyedTable(work.table("keyed"), ["id"], ["version"])
+    table.fill(versions(spark, 3000, 1))
+    base_files = spark.table(table.base).inputFiles()
+    for batch, version in (("first", 2), ("first", 2), ("outdated", 0)):
+        table.upsert(versions(spark, 200, version), SavedProgress(spark, work.folder(batch)))
+    assert_rows(spark.table(table.name), [(n or None, 2 if n < 200 else 1) for n in range(3000)])
+    assert scan_table(spark, table.base).inputFiles() == base_files
+    assert scan_table(spark, table.delta).count() == 400
+
 
-    create_keyed_table(spark, table, rows.schema, buckets=7)
-    for version in (2, 2, 0):
-        upsert_rows(frame(spark, [(3, version)], rows.schema), table, ["id"], ["version"])
-    assert_rows(spark.table(table).drop(BUCKET), [(n, 2 if n == 3 else 1) for n in range(40)])
-    after = set(spark.table(table).select("_metadata.file_path", BUCKET).collect())
-    assert len({bucket for _, bucket in before - after}) == 1
+def test_a_large_delta_is_compacted_without_changing_the_rows(spark, work):
+    table = KeyedTable(work.table("keyed"), ["id"], ["version"])
+    table.fill(versions(spark, 10, 1))
+    table.upsert(versions(spark, 3, 2))
+    table.fill(versions(spark, 12, 0))
+    expected = list(zip([None, *range(1, 12)], [2] * 3 + [1] * 7 + [0] * 2, strict=True))
+    assert spark.table(table.delta).isEmpty()
+    assert_rows(spark.table(table.base), expected)
+    table.upsert(versions(spark, 3, 2))
+    assert_rows(spark.table(table.name), expected)
