@@ -74,6 +74,11 @@ def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def first_of_runs(numbers: np.ndarray) -> np.ndarray:
+    """For each of some rising natural numbers, the first of its run of consecutive ones."""
+    return np.maximum.accumulate(np.where(np.diff(numbers, prepend=-2) > 1, numbers, 0))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the values in one array, without a copy, and the values' offsets."""
     values = values.cast(pa.large_binary())

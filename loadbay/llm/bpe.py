@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.batches import (
     binary_array,
+    first_of_runs,
     flat_bytes,
     flat_code_points,
     offsets_from,
@@ -147,7 +148,8 @@ def _character_classes() -> np.ndarray:
         pc.utf8_is_numeric(characters),
         pc.match_substring_regex(characters, _WHITE_SPACE),
     )
-    return np.select(list(map(np.array, tests)), [_LETTER, _NUMBER, _SPACE], _OTHER).astype(np.uint8)
+    classes = np.select(list(map(np.array, tests)), [_LETTER, _NUMBER, _SPACE], _OTHER)
+    return classes.astype(np.uint8)
 
 
 def _character_offsets(data: np.ndarray) -> np.ndarray:
@@ -213,6 +215,7 @@ def _merge_words(words: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     """The ids of each word."""
     data, offsets = flat_bytes(words)
     no_merge = len(vocabulary.merged_ids)
+    reach = pc.max(pc.binary_length(vocabulary.token_bytes)).as_py()
     # Each final id is noted at the place of its first byte, which keeps the words in order.
     final = np.full(len(data), -1, np.int32)
     symbols, places, lengths = vocabulary.byte_ids[data], np.arange(len(data)), np.diff(offsets)
@@ -230,7 +233,10 @@ def _merge_words(words: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
         finished = np.flatnonzero(~stays)
         final[places[finished]] = symbols[finished]
 
-        left = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+        is_due = ranks == lowest
+        if lengths.max() > 3 * reach:
+            is_due |= _out_of_reach(symbols, ranks, reach) & (ranks != no_merge)
+        left = _without_overlaps(np.flatnonzero(stays & is_due))
         symbols[left], is_last[left] = vocabulary.merged_ids[ranks[left]], is_last[left + 1]
         ranks[left], stays[left + 1] = -1, False
         kept = np.flatnonzero(stays)
@@ -247,10 +253,20 @@ def _merge_words(words: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_from(final >= 0)[offsets], final[final >= 0])
 
 
+def _out_of_reach(symbols: np.ndarray, ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Pairs that need not wait their turn, which spares a very long word thousands of rounds.
+
+    No token is longer than ``reach``, so only a lower pair that near can grow to claim one of a
+    pair's symbols. Pairs of equal symbols do wait, as it matters where their run begins.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+    return (ranks == nearby.repeat(reach)[: len(ranks)]) & (symbols != np.roll(symbols, -1))
+
+
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in ``aaaa``, keep the first, the third and so on."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-    return pairs[(pairs - run_starts) & 1 == 0]
+    return pairs[(pairs - first_of_runs(pairs)) & 1 == 0]
 
 
 def _decode(ids: pa.Array, vocabulary: BpeVocabulary) -> list[str]:

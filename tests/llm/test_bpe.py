@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import string
 import struct
 import sys
 
@@ -44,6 +45,8 @@ def test_digests_match_the_tokenizers_library(spark, corpus_dir, library):
 def test_any_mix_of_awkward_pieces_gets_the_ids_of_the_library(spark, vocabulary, library):
     rng = random.Random(0)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(9))) for _ in range(8000)]
+    for parts in (string.ascii_letters, "ab", "-=*", "01", ["a" * 301, "the", "tion", "é", "b"]):
+        texts.append("".join(rng.choices(parts, k=8000)))
     docs = with_clashes(frame(spark, documents(*texts), DOCUMENTS), "token_ids", "decoded")
     encodings = library.encode_batch(texts, add_special_tokens=False)
     decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
