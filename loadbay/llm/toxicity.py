@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import with_computed_columns
+from loadbay.llm.batches import first_of_runs, with_computed_columns
 from loadbay.llm.columns import text_or_empty, unused_name
 from loadbay.llm.subsequence_kernel import kernel_sums
 
@@ -26,6 +26,9 @@ BIAS = -1.0
 # Words below this margin are all equally harmless.
 LEAST_MARGIN = -0.6
 
+_LONGEST_WORD = 100
+_LONGEST_RUN = rf"[^\t-\r\x1c-\x1f\x85\pZ]{{{_LONGEST_WORD}}}"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,8 +89,12 @@ def read_words(texts: pa.Array) -> Words:
     """The words of some texts, in lower case and without signs.
 
     ``id.iot`` is read as ``idiot`` and also as its parts, and ``i d i o t`` also as one word.
+    A very long run without white space is read piece by piece, which bounds the memory per word.
     """
     tokens = pc.utf8_split_whitespace(texts.cast(pa.string()))
+    if pc.any(pc.greater(pc.binary_length(tokens.flatten()), _LONGEST_WORD)).as_py():
+        cut = pc.replace_substring_regex(texts, _LONGEST_RUN, r"\0 ")
+        tokens = pc.utf8_split_whitespace(cut.cast(pa.string()))
     owners = pc.list_parent_indices(tokens).to_numpy()
     encoded = tokens.flatten().dictionary_encode()
     entries = encoded.indices.to_numpy()
@@ -100,7 +107,8 @@ def read_words(texts: pa.Array) -> Words:
     piece_owners = owners[broken][pc.list_parent_indices(pieces).to_numpy()]
 
     singles = np.flatnonzero((pc.utf8_length(whole).to_numpy() == 1)[entries])
-    run_starts = np.flatnonzero(np.diff(singles + owners[singles], prepend=-2) > 1)
+    run_firsts = first_of_runs(singles + owners[singles])
+    run_starts = np.flatnonzero((singles + owners[singles] - run_firsts) % _LONGEST_WORD == 0)
     letters = whole.take(entries[singles])
     runs = pa.ListArray.from_arrays(np.append(run_starts, len(singles)), letters)
 

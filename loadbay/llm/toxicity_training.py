@@ -38,7 +38,6 @@ _TELLING_RATIO = 4.0
 _STEM_LENGTHS = range(4, 9)
 _STANDARD_ERRORS = 2.0
 
-_LONGEST_TRAINING_WORD = 64
 _ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1000
 _COST = 10.0
@@ -87,15 +86,14 @@ def _fit(
     text_of = pc.list_parent_indices(sentences).to_numpy()
     words = read_words(sentences.flatten())
     in_toxic, in_clean = _text_counts(words, text_of, is_toxic)
-    is_short = pc.utf8_length(words.vocabulary).to_numpy() <= _LONGEST_TRAINING_WORD
-    evidence = _evidence(words.vocabulary, in_toxic, in_clean) * is_short
+    evidence = _evidence(words.vocabulary, in_toxic, in_clean)
     witnesses = _witnesses(words, text_of, is_toxic, evidence)
     if not len(witnesses):
         return ToxicityModel(fold_landmarks(words.vocabulary[:0], np.zeros(0)), 0.0, -5.0)
 
     witnessed = np.zeros(len(words.vocabulary))
     witnessed[witnesses] = in_toxic[witnesses]
-    weights, margins = _train(words.vocabulary, witnessed, in_clean * is_short, landmarks)
+    weights, margins = _train(words.vocabulary, witnessed, in_clean, landmarks)
     worst = np.full(len(texts), LEAST_MARGIN)
     np.maximum.at(worst, text_of[words.texts], margins[words.entries])
     return ToxicityModel(weights, *_fit_curve(worst, is_toxic, class_rows))
