@@ -7,7 +7,8 @@ and the mix ends where it reaches the budget.
 
 Both running totals are summed in about the square root of as many ranges as there are rows, so no
 task holds a source, however large. Everything is made of DataFrame functions and of hashes, so
-reruns agree whatever the partitioning. Only the final join moves texts.
+reruns agree whatever the partitioning. Only the final join moves texts. The weights and targets,
+one row per source, are worked out in a single task.
 """
 
 from collections.abc import Sequence
@@ -128,9 +129,9 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     # Sources fill up in this order as the words per unit of weight rise. Suppose that those before
     # one are full and the others share the rest. The highest such level is the true one.
     most, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
-    filling = Window.orderBy(most / weight, "queue")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    filling = most / weight, F.col("queue")
+    before = Window.orderBy(*filling).rowsBetween(Window.unboundedPreceding, -1)
+    onwards = Window.orderBy(*(key.desc() for key in filling))
     rest = F.col("budget") - F.zeroifnull(F.sum(F.when(weight > 0, most)).over(before))
     levelled = sources.withColumn("level", rest / F.sum(weight).over(onwards))
     target = F.least(most, F.zeroifnull(weight * F.max("level").over(everything)))

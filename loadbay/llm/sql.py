@@ -49,8 +49,8 @@ FROM (
 
 STRONG_SECRET_COUNTS = r"""
 SELECT doc_id,
-       len([v FOR v IN regexp_extract_all(
-           t, '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1
+       len([v FOR v IN regexp_extract_all(t,
+           '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1
        ) IF length(v) >= 6]) AS n_assign,
        len([v FOR v IN regexp_extract_all(t, 'AKIA[A-Z0-9]+') IF length(v) >= 20]) AS n_access,
        len([v FOR v IN regexp_extract_all(t, '[0-9a-f]+') IF length(v) >= 24]) AS n_hex
@@ -74,7 +74,8 @@ WITH split AS (
     SELECT doc_id, count(DISTINCT covered) AS covered
     FROM (
         SELECT doc_id, unnest(range(place, place + 8)) AS covered
-        FROM (FROM windows WHERE len(held) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, held) > 1)
+        FROM (FROM windows WHERE len(held) = 8
+              QUALIFY count(*) OVER (PARTITION BY doc_id, held) > 1)
     )
     GROUP BY doc_id
 )

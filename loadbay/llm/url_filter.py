@@ -28,14 +28,15 @@ STRICT_TERMS = (
     "porn", "porno", "sexcam", "sexcams", "warez", "xxx",
 )
 
-# Terms that such sites share with ordinary ones, weighted by how rarely those use them.
+# Terms that such sites and spam share with ordinary ones, weighted by how rarely those use them.
 SOFT_TERMS = {
-    "adult": 1.0, "bet": 1.0, "betting": 1.5, "blackjack": 1.5, "bonus": 0.5, "cams": 1.0,
-    "casino": 1.5, "cheap": 0.5, "cialis": 1.5, "crack": 1.0, "dating": 1.0, "erotic": 1.5,
-    "escort": 1.5, "fetish": 1.5, "free": 0.5, "gambling": 1.5, "hot": 0.5, "jackpot": 1.5,
-    "loans": 1.0, "naked": 1.0, "nude": 1.5, "payday": 1.0, "pharmacy": 1.0, "pills": 1.5,
-    "poker": 1.5, "replica": 1.0, "roulette": 1.5, "sex": 1.5, "sexy": 1.5, "slots": 1.0,
-    "torrent": 1.5, "viagra": 1.5, "webcam": 1.0,
+    "ads": 1.0, "adult": 1.0, "bet": 1.0, "bets": 1.5, "betting": 1.5, "blackjack": 1.5,
+    "bonus": 0.5, "cams": 1.0, "casino": 1.5, "cheap": 0.5, "cialis": 1.5, "click": 0.5,
+    "crack": 1.0, "dating": 1.0, "erotic": 1.5, "escort": 1.5, "farm": 0.5, "fetish": 1.5,
+    "free": 0.5, "gambling": 1.5, "hot": 0.5, "jackpot": 1.5, "loans": 1.0, "lottery": 1.0,
+    "naked": 1.0, "nude": 1.5, "payday": 1.0, "pharmacy": 1.0, "pills": 1.5, "poker": 1.5,
+    "replica": 1.0, "roulette": 1.5, "sex": 1.5, "sexy": 1.5, "slots": 1.0, "spam": 1.5,
+    "torrent": 1.5, "track": 1.0, "viagra": 1.5, "webcam": 1.0, "win": 0.5,
 }
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"

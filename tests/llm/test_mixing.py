@@ -55,7 +55,8 @@ def test_every_stretch_of_the_mix_is_fair_and_reruns_agree(spark, plan_of):
 def test_repeated_rows_null_ids_and_sources_without_weight_or_words(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, " ", "blank")]
     rows += [(4, "d", "zero"), (5, "e", "unlisted")]
-    wanted = recipe(spark, [("x", 1.0), ("blank", 9.0), ("zero", 0.0)], budget_share=9, max_epochs=2)
+    weights = [("x", 1.0), ("blank", 9.0), ("zero", 0.0)]
+    wanted = recipe(spark, weights, budget_share=9, max_epochs=2)
     assert_rows(
         plan_mix(frame(spark, rows, DOCS), wanted).select("doc_id", "target", "taken"),
         [(1, 10, 4), (1, 10, 4), (None, 10, 2), (2, 10, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)],

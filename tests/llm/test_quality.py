@@ -39,7 +39,8 @@ def test_certified_cutoffs_reject_junk_and_keep_good_documents(spark, usual_dir)
     labels = {row["doc_id"]: row["quality"] for row in read_rows(usual_dir, "labels")}
     rows = queries.quality_verdicts(spark, usual_dir).collect()
     assert not any(row.base_failed and row.kept for row in rows)
-    judged = Counter((labels.get(r.doc_id), r.kept) for r in rows if r.tolerance and not r.base_failed)
+    under_cutoff = (row for row in rows if row.tolerance and not row.base_failed)
+    judged = Counter((labels.get(row.doc_id), row.kept) for row in under_cutoff)
     assert judged[0, False] > 9 * judged[0, True] and judged[1, True] > 19 * judged[1, False]
 
 

@@ -55,9 +55,9 @@ def test_no_link_is_lost_in_crowds_or_where_every_flip_hits_another_byte(
     assert components(values, links) == near_groups(values, distance)
 
 
-@pytest.mark.parametrize(("fingerprints", "lists"), [(0, 15), (10**6, 15), (10**9, 35), (10**11, 70)])
-def test_near_fingerprints_share_a_list_at_every_corpus_size(fingerprints, lists):
-    masks = simhash.position_masks(4, fingerprints)
+@pytest.mark.parametrize(("size", "lists"), [(0, 15), (10**6, 15), (10**9, 35), (10**11, 70)])
+def test_near_fingerprints_share_a_list_at_every_corpus_size(size, lists):
+    masks = simhash.position_masks(4, size)
     assert len(masks) == lists
     for changed in combinations(range(8), 4):
         assert any(mask & sum(1 << 8 * byte for byte in changed) == 0 for mask in masks)

@@ -52,7 +52,8 @@ def test_terms_match_a_search_for_each_term_in_each_url(spark):
         return url, strict, soft, "block" if blocks else "allow"
 
     judged = judge_urls(urls(spark, values), vocabulary=vocabulary)
-    assert_rows(judged.select("url", "strict_terms", "soft_terms", "verdict"), map(expected, values))
+    terms = judged.select("url", "strict_terms", "soft_terms", "verdict")
+    assert_rows(terms, map(expected, values))
 
 
 def test_the_first_of_equally_long_rules_wins_and_a_vocabulary_may_be_empty(spark):
