@@ -26,9 +26,8 @@ _ESCAPE = (
 )
 _TEXT = rf"""'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+\""""
 _VALUE = rf"""{_TEXT}|[\w.]++\([^()]*+\)|[\w.+-]++"""
-_INSTANT = (
-    r"^datetime\.datetime\(((?:\d{1,4}, ){4,6}\d{1,6}), tzinfo=(?:datetime\.timezone\.utc|<UTC>)\)\z"
-)
+_UTC = r"(?:datetime\.timezone\.utc|<UTC>)"
+_INSTANT = rf"^datetime\.datetime\(((?:\d{{1,4}}, ){{4,6}}\d{{1,6}}), tzinfo={_UTC}\)\z"
 _REAL = r"-?(?:\d+\.?\d*(?:e[+-]?\d+)?|inf)|nan"
 
 

@@ -49,6 +49,7 @@ def _filed(numbered: DataFrame) -> DataFrame:
         moved = F.xxhash64(F.lit(seed), place - 1, "letter")
         whole, all_moved = F.bit_xor(kept).over(by_word), F.bit_xor(moved).over(by_word)
         moved_back = F.bit_xor(kept.bitwiseXOR(moved)).over(before)
-        return F.when(place < 0, whole).otherwise(all_moved.bitwiseXOR(moved_back).bitwiseXOR(moved))
+        without_place = all_moved.bitwiseXOR(moved_back).bitwiseXOR(moved)
+        return F.when(place < 0, whole).otherwise(without_place)
 
     return placed.select("id", "place", F.array(*map(digest, _SEEDS)).alias("rest"))

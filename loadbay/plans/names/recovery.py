@@ -84,8 +84,8 @@ def withdraw_files(
         return files.join(scan_table(spark, ledger), ["filename", "records"], "left_anti")
 
     def withdraw(files: DataFrame, steps: SavedProgress) -> None:
-        stored = scan_table(spark, names)
-        steps.step("remove", lambda: replace_table(stored.join(files, "filename", "left_anti"), names))
+        remaining = scan_table(spark, names).join(files, "filename", "left_anti")
+        steps.step("remove", lambda: replace_table(remaining, names))
         batches = {
             audit: audit_records(files.drop("records"), run_time),
             ledger: files.select("filename", (F.col("records") + 1).alias("records")),

@@ -72,12 +72,15 @@ def scorecard(lines: DataFrame) -> DataFrame:
 def top_dishes(lines: DataFrame, count: int = 5) -> DataFrame:
     """Each restaurant's most delivered dishes, with their portions and the orders naming them."""
     orders = clean_orders(lines).where(is_delivered() & (F.col("restaurant") != ""))
-    mentions = evaluate_once(orders, "dishes", dishes()).select(
-        "restaurant", "dishes", F.posexplode("dishes").alias("place", "dish")
-    )
-    first_in_order = F.array_position("dishes", F.col("dish")) == F.col("place") + 1
+
+    def mention(dish: Column, place: Column) -> Column:
+        is_first = ~dish.eqNullSafe(F.get("dishes", place - 1))
+        return F.struct(dish.alias("dish"), is_first.alias("first_in_order"))
+
+    listed = evaluate_once(orders, "dishes", F.sort_array(dishes()))
+    mentions = listed.select("restaurant", F.inline(F.transform("dishes", mention)))
     totals = mentions.groupBy("restaurant", "dish").agg(
-        F.count("*").alias("portions"), F.count_if(first_in_order).alias("order_count")
+        F.count("*").alias("portions"), F.count_if("first_in_order").alias("order_count")
     )
     ranked = top_per_group(totals, ["restaurant"], [F.desc("portions"), "dish"], count, "dish_rank")
     return ranked.select("restaurant", "dish_rank", "dish", "portions", "order_count")

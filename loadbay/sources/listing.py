@@ -71,10 +71,11 @@ def list_landed(
     found = found.where(~F.col("skipped") | ~F.col("path").rlike(_BOOKKEEPING))
 
     seen, hidden = Observation(), F.when(F.col("skipped"), F.col("path"))
-    stored = materialize(found.observe(seen, F.count(hidden).alias("n"), F.min(hidden).alias("one")))
-    if seen.get["n"]:
+    summary = F.count(hidden).alias("count"), F.min(hidden).alias("first")
+    stored = materialize(found.observe(seen, *summary))
+    if seen.get["count"]:
         message = "%s: skipped %d file(s) with a hidden name, such as %s"
-        logger.warning(message, folder, seen.get["n"], seen.get["one"])
+        logger.warning(message, folder, seen.get["count"], seen.get["first"])
     return Manifest(
         stored.where(~F.col("skipped")).drop("skipped"), stored.where("skipped").select("path")
     )

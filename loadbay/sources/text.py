@@ -10,6 +10,7 @@ time, never one by one.
 import posixpath
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,25 +133,28 @@ def _count(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _cut(uri: str, kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = TaskFolder(uri)
-
-    def of_piece(file: pa.RecordBatch, piece: dict, earlier: int | None) -> Iterator[pa.RecordBatch]:
-        done = earlier or 0
-        for block in _whole_lines(_blocks(folder, **piece)):
-            text = pa.array([block.replace(b"\r\n", b"\n").removesuffix(b"\n")])
-            lines = pc.split_pattern(text, "\n").flatten()
-            numbers = pa.array(np.arange(done + 1, done + len(lines) + 1))
-            numbers = pa.nulls(len(lines), pa.int64()) if earlier is None else numbers
-            done += len(lines)
-            repeated = file.take(np.zeros(len(lines), np.int8))
-            yield repeated.append_column("line_no", numbers).append_column("line", lines)
-
-    return _regrouped(
-        lines
-        for batch in batches
-        for row, piece in enumerate(_pieces(batch))
-        for lines in of_piece(batch.select(kept).slice(row, 1), piece, batch["earlier"][row].as_py())
-    )
+    folder, names = TaskFolder(uri), [*kept, "line_no", "line"]
+
+    def of_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        files, earlier = batch.select(kept), batch["earlier"].to_pylist()
+        for row, piece in enumerate(_pieces(batch)):
+            for numbers, lines in _lines(_blocks(folder, **piece), earlier[row]):
+                repeated = files.take(np.full(len(lines), row))
+                yield pa.record_batch([*repeated.columns, numbers, lines], names)
+
+    return _regrouped(chain.from_iterable(map(of_pieces, batches)))
+
+
+def _lines(blocks: Iterable[bytes], earlier: int | None) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The numbers and the lines of a piece, a block at a time."""
+    for block in _whole_lines(blocks):
+        text = pa.array([block.replace(b"\r\n", b"\n").removesuffix(b"\n")], pa.binary())
+        lines = pc.split_pattern(text, "\n").values
+        if earlier is None:
+            yield pa.nulls(len(lines), pa.int64()), lines
+        else:
+            yield pa.array(np.arange(len(lines)) + (earlier + 1)), lines
+            earlier += len(lines)
 
 
 def _blocks(folder: TaskFolder, path: str, size: int, start: int, end: int) -> Iterator[bytes]:

@@ -1,10 +1,12 @@
 """Starting streams, and the steps and sinks that several of them share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadbay.session import default_settings
@@ -33,14 +35,15 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     """Let only the first row of each key through, however much later the others come.
 
     Spark's own operator shuffles every row, so all copies of one row would meet in one task.
-    Dropping those that share an Arrow batch first leaves a hot key one row per batch.
+    Dropping those that share an Arrow batch first leaves a hot key one row per batch. Only the keys
+    travel to Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    first_in_batch = F.arrow_udf(is_first, "BOOLEAN").asNondeterministic()
+    return rows.where(first_in_batch(key)).dropDuplicates([key])
 
 
 def load_each_batch(

@@ -80,4 +80,5 @@ def test_an_intake_stopped_under_default_arguments_doubles_nothing(
     assert (spark.table(lines).count(), spark.table(files).count()) == (2, 0)
     take_in_order_files(spark, folder, files, lines)
     joined = spark.table(files).join(spark.table(lines), "file_id", "full")
-    assert_rows(joined.select("path", "line_no", "line"), [("a.csv", 1, "header"), ("a.csv", 2, "")])
+    expected = [("a.csv", 1, "header"), ("a.csv", 2, "")]
+    assert_rows(joined.select("path", "line_no", "line"), expected)

@@ -192,11 +192,12 @@ def test_files_are_withdrawn_once_wherever_a_run_stops(spark, work, stop_before)
     audit, later = work.copy_of(frame(spark, AUDITED, AUDIT), "audit"), utc("2021-05-01")
     unknown = [None, "", "births.csv", "NORTH/births.csv", "north/%"]
     asked = frame(spark, zip(["north/births.csv", "empty.csv"] * 2 + unknown), "filename STRING")
+    saved = work.folder("progress")
     with pytest.raises(Stopped):
-        withdraw_files(asked, names, audit, later, stopping_at(spark, work.folder("p"), stop_before))
+        withdraw_files(asked, names, audit, later, stopping_at(spark, saved, stop_before))
     assert spark.table(names).count() == (3 if stop_before == "remove" else 1)
     negated = [("north/births.csv", -2, -1, -3, later), ("empty.csv", 0, 0, 0, later)]
-    for progress in (SavedProgress(spark, work.folder("p")), None):
+    for progress in (SavedProgress(spark, saved), None):
         assert_rows(withdraw_files(asked, names, audit, later, progress), zip(unknown))
         assert_rows(spark.table(names), LOADED[2:])
         assert_rows(spark.table(audit), AUDITED + negated)

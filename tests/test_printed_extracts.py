@@ -26,7 +26,8 @@ def test_printed_requests_load_without_loss(spark, work, data_dir, tmp_path):
 
 def test_any_printed_values_load_without_loss(spark, work, tmp_path):
     rng = random.Random(0)
-    pieces = [*"'\"\\nxu0\0\x7f\x85\u2028\U000e0001\U0010ffff{}é", BYTE_ORDER_MARK, ", 'whole': 1"]
+    pieces = [*"'\"\\nxu0\0\x7f\x85\u2028\U000e0001\U0010ffff{}é", BYTE_ORDER_MARK]
+    pieces.append(", 'whole': 1")
     texts = [None, "None", "\\'" * 50_000, *AWKWARD_TEXTS]
     texts += ["".join(rng.choices(pieces, k=6)) for _ in range(500)]
     reals = [None, NAN, INFINITY, -INFINITY, -0.0, 5e-324, 1e22, 0.1 + 0.2]
