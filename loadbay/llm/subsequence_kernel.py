@@ -1,16 +1,16 @@
 """The gap-weighted subsequence kernel between words (Lodhi and others, JMLR 2002).
 
-A word, with marks for its start and end, stands for its subsequences of three and four
-characters. A subsequence may skip one character between any two of its own, and each skip
+A word, with marks for its start and end, stands for its subsequences of three characters. A
+subsequence may skip up to two characters between any two of its own, and each skipped one
 multiplies its weight by a decay. So a word stays close to itself when characters are put into it.
 The kernel is the cosine of two such weight vectors.
 
-With skips bounded in this way a word has twelve subsequences per character. They are listed and
+With gaps bounded in this way a word has nine subsequences per character. They are listed and
 hashed, so that all work is linear in the length of a word.
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,13 @@ import pyarrow.compute as pc
 from loadbay.llm.batches import chunk_slices, flat_code_points, spread_ranges
 
 DECAY = 0.8
-LENGTHS = (3, 4)
+LENGTH = 3
+LONGEST_GAP = 2
 
-_STEPS = (1, 2)
+# For each shape of subsequence, how far its later characters are from its first.
+_SHAPES = [
+    tuple(accumulate(steps)) for steps in product(range(1, LONGEST_GAP + 2), repeat=LENGTH - 1)
+]
 _FEATURE_BITS = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 32_768
@@ -81,33 +85,31 @@ def _marked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _listed(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """For each shape of subsequence, its weight and its feature at each place; 0 if none fits."""
     room = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(codes))).astype(np.int32)
-    padded = np.append(codes, np.zeros(max(_STEPS) * max(LENGTHS), np.uint32))
-    shapes = [(0, codes * _MULTIPLIER)]
-    for length in range(2, max(LENGTHS) + 1):
-        shapes = [
-            (last + step, (state + padded[last + step :][: len(codes)]) * _MULTIPLIER)
-            for last, state in shapes
-            for step in _STEPS
-        ]
-        for last, state in shapes if length in LENGTHS else ():
-            yield DECAY ** (last + 1 - length), (state >> 32 - _FEATURE_BITS) * (room > last)
+    padded = np.append(codes, np.zeros(max(_SHAPES)[-1], np.uint32))
+    for shape in _SHAPES:
+        state = codes * _MULTIPLIER
+        for distance in shape:
+            state = (state + padded[distance : distance + len(codes)]) * _MULTIPLIER
+        yield _decay(shape), (state >> (32 - _FEATURE_BITS)) * (room > shape[-1])
+
+
+def _decay(shape: tuple[int, ...]) -> float:
+    return DECAY ** (shape[-1] - len(shape))
 
 
 def _least_norms(lengths: np.ndarray) -> np.ndarray:
     """The norms of marked words in which no subsequence repeats. Repeats only add to them."""
-    shapes = (steps for length in LENGTHS for steps in product(_STEPS, repeat=length - 1))
-    return np.sqrt(
-        sum(DECAY ** (2 * (sum(s) - len(s))) * np.maximum(lengths - sum(s), 0) for s in shapes)
-    )
+    return np.sqrt(sum(_decay(s) ** 2 * np.maximum(lengths - s[-1], 0) for s in _SHAPES))
 
 
 def _vectors(words: pa.Array) -> _Vectors:
     codes, offsets = _marked(words)
     owners = np.repeat(np.arange(len(words)) << _FEATURE_BITS, np.diff(offsets))
-    decays, keys = zip(*((d, (owners | f)[f > 0]) for d, f in _listed(codes, offsets)), strict=True)
+    decays, features = zip(*_listed(codes, offsets), strict=True)
+    keys = [(owners | found)[found > 0] for found in features]
     distinct, entries = np.unique(np.concatenate(keys), return_inverse=True)
     values = np.bincount(entries, np.repeat(decays, list(map(len, keys))))
-    return _Vectors(distinct >> _FEATURE_BITS, distinct & (1 << _FEATURE_BITS) - 1, values)
+    return _Vectors(*np.divmod(distinct, 1 << _FEATURE_BITS), values)
 
 
 def _norms(vectors: _Vectors, count: int) -> np.ndarray:

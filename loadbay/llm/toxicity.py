@@ -86,7 +86,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def read_words(texts: pa.Array) -> Words:
-    """The words of some texts, in lower case and without signs.
+    """The words of some texts, in lower case and without signs or digits.
 
     ``id.iot`` is read as ``idiot`` and also as its parts, and ``i d i o t`` also as one word.
     A very long run without white space is read piece by piece, which bounds the memory per word.
@@ -98,7 +98,7 @@ def read_words(texts: pa.Array) -> Words:
     owners = pc.list_parent_indices(tokens).to_numpy()
     encoded = tokens.flatten().dictionary_encode()
     entries = encoded.indices.to_numpy()
-    spaced = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\pL\pM\pN]+", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\pL\pM]+", " ")
     parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
     whole = pc.binary_join(parts, "")
 

@@ -36,7 +36,6 @@ _SHARE_OF_BEST_EVIDENCE = 0.15
 # A word is telling if it, or a stem of it, is surely this many times as frequent in toxic texts.
 _TELLING_RATIO = 4.0
 _STEM_LENGTHS = range(4, 9)
-_STANDARD_ERRORS = 2.0
 
 _ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1000
@@ -86,7 +85,9 @@ def _fit(
     text_of = pc.list_parent_indices(sentences).to_numpy()
     words = read_words(sentences.flatten())
     in_toxic, in_clean = _text_counts(words, text_of, is_toxic)
-    evidence = _evidence(words.vocabulary, in_toxic, in_clean)
+    # More texts give chance more words to single out, so it takes more standard errors to be sure.
+    z = np.log1p(is_toxic.sum()) / 2
+    evidence = _evidence(words.vocabulary, in_toxic, in_clean, z)
     witnesses = _witnesses(words, text_of, is_toxic, evidence)
     if not len(witnesses):
         return ToxicityModel(fold_landmarks(words.vocabulary[:0], np.zeros(0)), 0.0, -5.0)
@@ -109,7 +110,9 @@ def _text_counts(
     return np.bincount(entries[toxic], minlength=size), np.bincount(entries[~toxic], minlength=size)
 
 
-def _evidence(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+def _evidence(
+    vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, z: float
+) -> np.ndarray:
     """How many times as frequent each word surely is in toxic texts, by itself or by a stem.
 
     Stems pool the forms of an insult, each of which may be too rare to tell anything.
@@ -117,18 +120,18 @@ def _evidence(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray)
     if not in_toxic.any() or not in_clean.any():
         return np.zeros(len(vocabulary))
     usual_odds = in_toxic.sum() / in_clean.sum()
-    odds = _least_odds(in_toxic, in_clean)
+    odds = _least_odds(in_toxic, in_clean, z)
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
         stems = stems.indices.to_numpy()
-        pooled = _least_odds(np.bincount(stems, in_toxic), np.bincount(stems, in_clean))
+        pooled = _least_odds(np.bincount(stems, in_toxic), np.bincount(stems, in_clean), z)
         odds = np.maximum(odds, pooled[stems])
     return odds / usual_odds * (in_toxic >= _TELLING_RATIO * usual_odds * in_clean)
 
 
-def _least_odds(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
-    """The odds at the lower end of Wilson's confidence interval."""
-    total, z = hits + misses, _STANDARD_ERRORS
+def _least_odds(hits: np.ndarray, misses: np.ndarray, z: float) -> np.ndarray:
+    """The odds at the lower end of Wilson's interval of ``z`` standard errors."""
+    total = hits + misses
     share = (hits + z**2 / 2 - z * np.sqrt(hits * misses / total + z**2 / 4)) / (total + z**2)
     return share / (1 - share)
 

@@ -37,11 +37,10 @@ def model(spark):
 
 def subsequences(word):
     marked, weights = f"^{word}$", Counter()
-    for length in kernel.LENGTHS:
-        for places in combinations(range(len(marked)), length):
-            if all(b - a <= 2 for a, b in pairwise(places)):
-                skipped = places[-1] - places[0] + 1 - length
-                weights["".join(marked[place] for place in places)] += kernel.DECAY**skipped
+    for places in combinations(range(len(marked)), kernel.LENGTH):
+        gaps = [b - a - 1 for a, b in pairwise(places)]
+        if max(gaps) <= kernel.LONGEST_GAP:
+            weights["".join(marked[place] for place in places)] += kernel.DECAY ** sum(gaps)
     return {key: value / math.hypot(*weights.values()) for key, value in weights.items()}
 
 
@@ -86,7 +85,7 @@ def test_labels_that_tell_nothing_find_nothing_toxic(spark, request, folder):
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
     disguised = ["DIMWIT!!", "dim*wit", "d.i.m.w.i.t", "d i m w i t", "be,dimwit", "blockkhead"]
-    disguised += ["nincomxpoop", "blockheads"]
+    disguised += ["nincomxpoop", "dimqwit", "bl0ckhead", "blockheads"]
     toxic = [f"{prose(7, 20)} {insult} {prose(8, 5)}" for insult in disguised]
     clean = [None, "", "...", "block", LONG_TEXT, "x" * 100_000, prose(9, 30), prose(9, 30)]
     docs = frame(spark, documents(*toxic, f"{LONG_TEXT} dimwit", *clean), DOCUMENTS)
