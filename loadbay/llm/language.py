@@ -1,16 +1,17 @@
 """Language identification by kernel ridge regression on a string kernel.
 
-The blended-spectrum presence kernel of two texts is the number of distinct character n-grams, of
-one to four characters, that both hold, scaled so that a text has the value 1 with itself (Ionescu,
-Popescu and Cahill, EMNLP 2014). Some training texts serve as Nyström landmarks, and one ridge
-regression per language separates it from the rest.
-
-A batch of texts is scored as ``presence @ landmarks.T @ coefficients``. The last two factors are
-multiplied once, after training, so scoring costs one matrix product and no shuffle.
+The blended-spectrum presence kernel of two passages is the number of distinct character n-grams,
+of one to four characters, that both hold, scaled so that a passage has the value 1 with itself
+(Ionescu, Popescu and Cahill, EMNLP 2014). Presence ignores frequency, so one foreign quotation
+could outweigh a long text. A text is therefore cut into passages, and its kernel is their mean.
+
+Some training passages serve as Nyström landmarks, and one ridge regression per language separates
+it from the rest. A batch of passages is scored as ``presence @ landmarks.T @ coefficients``. The
+last two factors are multiplied once, after training, so scoring is one matrix product per batch.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import flat_code_points, positions_in, with_computed_columns
+from loadbay.llm.batches import (
+    flat_code_points,
+    offsets_from,
+    positions_in,
+    spread_ranges,
+    with_computed_columns,
+)
 from loadbay.llm.columns import text_or_empty
 from loadbay.llm.training import nystrom_basis, sample_per_class
 from loadbay.scratch import materialize
 
 UNDETERMINED = "und"
+PASSAGE_LENGTH = 512
 
 _LONGEST_GRAM = 4
-# N-grams are known by a hash of this many bits, which bounds the size of any text's set.
+# N-grams are known by a hash of this many bits.
 _GRAM_BITS = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
-
-# Texts go into one presence matrix up to these bounds. A longer text is read in such windows.
-_WINDOW = 65_536
-_MATRIX_ROWS = 64
-
-_with_columns = partial(with_computed_columns, chunk_size=_WINDOW, chunk_rows=_MATRIX_ROWS)
+_BLANK = np.uint32(ord(" "))
+_PASSAGES_PER_MATRIX = 64
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a sample of at most ``texts_per_language`` whole texts of each language.
 
-    The ``landmarks`` are shared evenly among the languages. Ids only serve to draw the sample.
-    Rows without a language or without a letter teach nothing, and repeated rows count once. With
-    nothing to learn from, the model knows no language. Texts stay on the executors: only the
-    landmarks' n-grams and the sample's kernel values are collected.
+    The ``landmarks`` are the middle passages of as many texts, shared evenly among the languages.
+    Ids only serve to draw the sample. Rows without a language or without a letter teach nothing,
+    and repeated rows count once. With nothing to learn from, the model knows no language. Only the
+    landmarks and the sample's kernel values are collected.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"),
@@ -69,26 +73,28 @@ def fit_language_model(
     )
     drawn = sample_per_class(labelled, "language", texts_per_language)
     sample = materialize(drawn).where(F.col("text").rlike(r"\p{L}"))
-    chosen = sample.orderBy("rank", "language").limit(landmarks)
-    gram_sets = _with_columns(chosen, F.col("text"), "grams ARRAY<INT>", _gram_sets)
-    gram_sets = gram_sets.select("grams").toArrow()["grams"].combine_chunks()
-    if not len(gram_sets):
+    start = F.greatest((F.length("text") - PASSAGE_LENGTH) / 2, F.lit(1)).cast("int")
+    middle = F.substr("text", start, F.lit(PASSAGE_LENGTH - 1))
+    passages = sample.withColumn("text", middle)
+    chosen = passages.orderBy("rank", "language").limit(landmarks).toArrow()
+    if not len(chosen):
         return LanguageModel((), np.zeros(0, np.int32), np.zeros((1, 0), np.float32))
 
-    anchors = _Landmarks(gram_sets)
+    anchors = _Landmarks(chosen["text"].combine_chunks())
     spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "rank")
-    rows = _with_columns(spread, F.col("text"), "kernel ARRAY<FLOAT>", anchors.kernel_rows)
+    rows = with_computed_columns(spread, F.col("text"), "kernel ARRAY<FLOAT>", anchors.kernel_rows)
     table = rows.select("language", "rank", "kernel").toArrow()
     table = table.sort_by([("language", "ascending"), ("rank", "ascending")])
 
-    basis = nystrom_basis(anchors.own_kernel())
+    vectors = anchors.rows(slice(None))
+    basis = nystrom_basis((vectors.T @ vectors).astype(np.float64))
     features = pc.list_flatten(table["kernel"]).to_numpy().reshape(len(table), -1) @ basis
     classes = table["language"].combine_chunks().dictionary_encode()
     targets = np.eye(len(classes.dictionary))[classes.indices.to_numpy()]
     penalty = ridge * np.eye(basis.shape[1])
     coefficients = basis @ np.linalg.solve(features.T @ features + penalty, features.T @ targets)
-    languages = tuple(classes.dictionary.to_pylist())
-    return LanguageModel(languages, anchors.grams, anchors.combine(coefficients))
+    weights = vectors @ coefficients.astype(np.float32)
+    return LanguageModel(tuple(classes.dictionary.to_pylist()), anchors.grams, weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -96,98 +102,88 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is the winning regression's output, and a tie goes to the language that sorts first.
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
-    that knows no language. Repeated rows stay, no rows give none, and columns with the added
-    names are replaced.
+    that knows no language. Nothing is shuffled, repeated rows stay, no rows give none, and columns
+    with the added names are replaced.
     """
 
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         names = np.array([*model.languages, UNDETERMINED], object)
         if not model.languages:
             return names.repeat(len(texts)), np.zeros(len(texts))
-        outputs = _kernel_products(texts, model.grams, lambda rows: model.weights[rows])
+        outputs = _Passages(texts).mean_products(model.grams, lambda rows: model.weights[rows])
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, outputs.argmax(axis=1), -1)
-        return names[best], (outputs.max(axis=1).clip(0, 1) * has_letter).astype(np.float64)
-
-    return _with_columns(docs, text_or_empty(text), "lang_pred STRING, score DOUBLE", predict)
+        return names[best], outputs.max(axis=1).clip(0, 1) * has_letter
+
+    columns = "lang_pred STRING, score DOUBLE"
+    return with_computed_columns(docs, text_or_empty(text), columns, predict)
+
+
+class _Passages:
+    """Texts in lower case, each cut into passages of equal length. ASCII non-letters are blanks."""
+
+    def __init__(self, texts: pa.Array):
+        lowered, end = pc.utf8_lower(texts).cast(pa.string()), " " * (_LONGEST_GRAM - 1)
+        codes, offsets = flat_code_points(pc.binary_join_element_wise(" ", lowered, end, ""))
+        is_letter = (codes > 127) | ((codes >= ord("a")) & (codes <= ord("z")))
+        self._codes = np.where(is_letter, codes, _BLANK)
+
+        # A passage holds the n-grams that start in it. None starts in the padding after a text.
+        lengths = np.diff(offsets) - len(end)
+        counts = -(-lengths // PASSAGE_LENGTH)
+        self._texts = owners = np.repeat(np.arange(len(texts)), counts)
+        number = spread_ranges(np.zeros_like(counts), counts)
+        starts, ends = (n * lengths[owners] // counts[owners] for n in (number, number + 1))
+        self._starts, self._lengths = offsets[owners] + starts, ends - starts
+
+    def presence(self, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which passage holds which n-gram, the sorted n-grams, and the letters per passage."""
+        lengths = self._lengths[some]
+        places = spread_ranges(self._starts[some], lengths)
+        hashes, state = np.empty((_LONGEST_GRAM, len(places)), np.intp), np.uint32(0)
+        for shift in range(_LONGEST_GRAM):
+            state = (state + self._codes[shift:][places]) * _MULTIPLIER
+            hashes[shift] = state >> (32 - _GRAM_BITS)
+
+        is_seen, columns = np.zeros(1 << _GRAM_BITS, bool), np.empty(1 << _GRAM_BITS, np.int32)
+        is_seen[hashes] = True
+        grams = np.flatnonzero(is_seen).astype(np.int32)
+        columns[grams] = np.arange(len(grams))
+        matrix = np.zeros((len(lengths), len(grams)), np.float32)
+        row_starts = np.repeat(np.arange(len(lengths)) * len(grams), lengths)
+        matrix.ravel()[row_starts + columns[hashes]] = 1
+        letters = np.add.reduceat(self._codes[places] != _BLANK, offsets_from(lengths)[:-1])
+        return matrix, grams, letters
+
+    def mean_products(
+        self, known_grams: np.ndarray, factor_rows: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """Multiply the unit presence vectors by a matrix that has a row per known n-gram.
+
+        Gives each text the mean over its passages, weighted by their letters.
+        """
+        count, width = self._texts[-1] + 1, factor_rows(np.zeros(1, int)).shape[1]
+        sums, all_letters = np.zeros((count, width)), np.zeros(count)
+        for first in range(0, len(self._texts), _PASSAGES_PER_MATRIX):
+            some = slice(first, first + _PASSAGES_PER_MATRIX)
+            matrix, grams, letters = self.presence(some)
+            products = matrix @ factor_rows(positions_in(known_grams, grams))
+            norms = np.sqrt(matrix @ np.ones(len(grams), np.float32))
+            np.add.at(sums, self._texts[some], products * (letters / norms)[:, None])
+            np.add.at(all_letters, self._texts[some], letters)
+        return sums / np.maximum(all_letters, 1)[:, None]
 
 
 class _Landmarks:
-    """The landmarks' presence matrix, held as one row of bits per n-gram and a row of zeros."""
-
-    def __init__(self, gram_sets: pa.Array):
-        self.grams = np.unique(gram_sets.flatten().to_numpy())
-        sizes = pc.list_value_length(gram_sets).to_numpy()
-        self._scales = (1 / np.sqrt(sizes)).astype(np.float32)
-        self._bits = np.zeros((len(self.grams) + 1, (len(sizes) + 7) // 8), np.uint8)
-        for landmark, grams in enumerate(gram_sets):
-            rows = np.searchsorted(self.grams, grams.values.to_numpy())
-            self._bits[rows, landmark // 8] |= 0x80 >> landmark % 8
-
-    def _rows(self, rows: np.ndarray | slice) -> np.ndarray:
-        return np.unpackbits(self._bits[rows], axis=1, count=len(self._scales)) * self._scales
+    """The landmarks' unit presence vectors: a row per n-gram and a row of zeros, held as bits."""
 
-    def _blocks(self):
-        starts = range(0, len(self._bits), 16_384)
-        return (self._rows(slice(start, start + starts.step)) for start in starts)
+    def __init__(self, passages: pa.Array):
+        matrix, self.grams, _ = _Passages(passages).presence(slice(None))
+        self._scales = 1 / np.sqrt(matrix.sum(axis=1))
+        self._bits = np.pad(np.packbits(matrix > 0, axis=0).T, ((0, 1), (0, 0))).copy()
 
-    def own_kernel(self) -> np.ndarray:
-        return sum(block.T.astype(np.float64) @ block for block in self._blocks())
+    def rows(self, rows: np.ndarray | slice) -> np.ndarray:
+        return np.unpackbits(self._bits[rows], axis=1, count=len(self._scales)) * self._scales
 
     def kernel_rows(self, texts: pa.Array) -> list[list[np.ndarray]]:
-        return [list(_kernel_products(texts, self.grams, self._rows))]
-
-    def combine(self, coefficients: np.ndarray) -> np.ndarray:
-        """Weights per n-gram that score a text as these weights per landmark would."""
-        return np.concatenate([block @ coefficients for block in self._blocks()], dtype=np.float32)
-
-
-def _kernel_products(texts: pa.Array, known_grams: np.ndarray, matrix_rows) -> np.ndarray:
-    """The texts' unit presence vectors times a matrix that has a row per known n-gram."""
-    presence, grams = _presence(texts)
-    rows, starts = positions_in(known_grams, grams), range(0, len(grams), 32_768)
-    blocks = (slice(start, start + starts.step) for start in starts)
-    products = sum(presence[:, block] @ matrix_rows(rows[block]) for block in blocks)
-    return products / np.sqrt(presence.sum(axis=1, keepdims=True))
-
-
-def _gram_sets(texts: pa.Array) -> list[list[np.ndarray]]:
-    presence, grams = _presence(texts)
-    return [[grams[row > 0] for row in presence]]
-
-
-def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix that says which text holds which n-gram, and the sorted n-grams of its columns."""
-    reach = _LONGEST_GRAM - 1
-    lowered = pc.utf8_lower(texts).cast(pa.string())
-    codes, offsets = flat_code_points(pc.binary_join_element_wise(" ", lowered, " " * reach, ""))
-    is_seen = np.zeros(1 << _GRAM_BITS, bool)
-    if len(texts) == 1:
-        for start in range(0, len(codes) - reach, _WINDOW):
-            is_seen[_gram_hashes(codes[start : start + _WINDOW + reach])] = True
-        grams = np.flatnonzero(is_seen).astype(np.int32)
-        return np.ones((1, len(grams)), np.float32), grams
-
-    hashes = _gram_hashes(codes)
-    is_seen[hashes] = True
-    grams = np.flatnonzero(is_seen).astype(np.int32)
-    columns = np.empty(1 << _GRAM_BITS, np.int32)
-    columns[grams] = np.arange(len(grams))
-    # N-grams that start in a text's padding run into the next text. They go to a spare row.
-    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    rows[offsets[1:, None] - np.arange(1, _LONGEST_GRAM)] = len(texts)
-    presence = np.zeros((len(texts) + 1, len(grams)), np.float32)
-    presence.ravel()[rows[:-reach] * len(grams) + columns[hashes]] = 1
-    return presence[:-1], grams
-
-
-def _gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """One row per n-gram length, one column per start. ASCII non-letters all read as a space."""
-    is_letter = (codes > 127) | ((codes >= ord("a")) & (codes <= ord("z")))
-    codes = np.where(is_letter, codes, np.uint32(ord(" ")))
-    starts = len(codes) - _LONGEST_GRAM + 1
-    hashes, state = np.empty((_LONGEST_GRAM, starts), np.intp), np.uint32(0)
-    for shift in range(_LONGEST_GRAM):
-        state = (state + codes[shift : shift + starts]) * _MULTIPLIER
-        hashes[shift] = state >> (32 - _GRAM_BITS)
-    return hashes
+        return [list(_Passages(texts).mean_products(self.grams, self.rows).astype(np.float32))]

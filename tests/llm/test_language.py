@@ -57,7 +57,8 @@ def test_with_every_text_as_a_landmark_scores_are_those_of_exact_kernel_ridge(sp
 
 def test_whole_texts_are_judged_alone_despite_repeats_and_clashing_names(spark, model):
     cases = [(None, "und"), ("", "und"), ("1 + 2", "und"), ("1 " * 100_000 + "ÖLUNG", "bb")]
-    cases += [("kimo", "aa")] * 2
+    quoting = " ".join(prose(0, n, SYLLABLES[lang]) for lang, n in [("bb", 99), ("aa", 900)])
+    cases += [(quoting, "aa"), ("kimo", "aa"), ("kimo", "aa")]
     docs = frame(spark, documents(*(text for text, _ in cases)), DOCUMENTS)
     scored = identify_languages(with_clashes(docs, "score", "lang_pred"), model)
     assert_rows(scored.select("text", "lang_pred"), cases)
