@@ -186,9 +186,10 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[s
         return parameter.default
     if kind == HeaderChoice and value in ("yes", "no"):
         return value == "yes"
-    if kind in (DataFrame, HeaderChoice):
+    kinds = {kind, *get_args(kind)}
+    if DataFrame in kinds:
         return scan_table(spark, value)
-    if kind in (Progress, SavedProgress, SavedProgress | None):
+    if kinds & {Progress, SavedProgress}:
         return SavedProgress(spark, value)
     return value
 

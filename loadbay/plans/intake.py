@@ -11,7 +11,7 @@ from loadbay.schemas import NAME_FILES, ORDER_FILES, ORDER_LINES
 from loadbay.scratch import materialize
 from loadbay.sinks.progress import SavedProgress, progress_in_table
 from loadbay.sinks.tables import append_table, create_table
-from loadbay.sources.listing import HeaderChoice, list_landed
+from loadbay.sources.listing import HeaderChoice, Manifest, list_landed
 from loadbay.sources.tables import scan_table
 from loadbay.sources.text import read_contents, read_lines
 
@@ -38,7 +38,7 @@ def take_in_name_files(
 ) -> None:
     """Append one row per new name file of a folder, holding the file's whole text."""
     create_table(spark, table, NAME_FILES)
-    new = materialize(_new_files(spark, folder, header, table))
+    new = Manifest.of(materialize(_new_files(spark, folder, header, table)))
     append_table(read_contents(folder, new).drop("size"), table)
 
 
@@ -54,7 +54,7 @@ def take_in_order_files(
     create_table(spark, lines, ORDER_LINES)
 
     def store(new: DataFrame, steps: SavedProgress) -> None:
-        numbered = read_lines(folder, new.select("file_id", "path", "size")).drop("path")
+        numbered = read_lines(folder, Manifest.of(new)).select(*ORDER_LINES.names)
         steps.append("intake", {lines: numbered, files: new.select(*ORDER_FILES.names)})
 
     progress = progress or progress_in_table(spark, files, "intake")

@@ -17,7 +17,7 @@ from loadbay.sinks.archive import archive_files
 from loadbay.sinks.audit import audit_records
 from loadbay.sinks.progress import UNRECORDED, Progress, SavedProgress
 from loadbay.sinks.tables import create_table
-from loadbay.sources.listing import HeaderChoice, list_landed
+from loadbay.sources.listing import HeaderChoice, Manifest, list_landed
 from loadbay.sources.tables import scan_table
 from loadbay.sources.text import data_lines, read_lines
 
@@ -71,9 +71,10 @@ def audited_load(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Load, audit and archive every name file of a folder. Returns the archive's manifest."""
-    files = list_landed(spark, folder, header, exclude=targets.archive).files
-    append_audited(files, data_lines(read_lines(folder, files)), targets, run_time, UNRECORDED)
-    return archive_files(spark, folder, targets.archive, files)
+    landed = list_landed(spark, folder, header, exclude=targets.archive)
+    lines = data_lines(read_lines(folder, landed))
+    append_audited(landed.files, lines, targets, run_time, UNRECORDED)
+    return archive_files(spark, folder, targets.archive, landed)
 
 
 def load_pending_files(
@@ -98,8 +99,9 @@ def load_pending_files(
         return landed.join(audited.distinct(), "path", "left_anti")
 
     def finish(files: DataFrame, steps: SavedProgress) -> None:
-        lines = data_lines(read_lines(folder, files))
+        batch = Manifest.of(files)
+        lines = data_lines(read_lines(folder, batch))
         steps.step("load", lambda: append_audited(files, lines, targets, run_time, steps))
-        steps.step("archive", lambda: archive_files(spark, folder, targets.archive, files))
+        steps.step("archive", lambda: archive_files(spark, folder, targets.archive, batch))
 
     progress.work_off(pending, finish)

@@ -45,7 +45,7 @@ def load_csv(
     The table and its namespace are created if they are absent.
     """
     landed = list_landed(spark, folder, header)
-    checked = validate_csv(data_lines(read_lines(folder, landed.files)), schema)
+    checked = validate_csv(data_lines(read_lines(folder, landed)), schema)
     with shared(without_sound_text(checked)) as lines:
         first_bad = F.min(F.struct("line_no", "reason", "line")).alias("first")
         refused = materialize(

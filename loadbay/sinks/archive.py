@@ -11,27 +11,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadbay.schemas import as_struct
 from loadbay.scratch import materialize
-from loadbay.sources.listing import Workload, list_landed
+from loadbay.sources.listing import Manifest, list_landed
 from loadbay.storage import Storage
 from loadbay.task_storage import TaskFolder
 
+# The files to work on: a manifest, a table with their ``path``, or none for the whole folder.
+FileChoice = Manifest | DataFrame | None
+
+
+def _manifest(spark: SparkSession, folder: str, archive: str, files: FileChoice) -> Manifest:
+    if isinstance(files, Manifest):
+        return files
+    landed = list_landed(spark, folder, exclude=archive)
+    if files is None:
+        return landed
+    sized = files.select("path").join(landed.files, "path", "left").fillna({"size": 0})
+    return Manifest.of(materialize(sized))
+
 
 def _for_each_file(
     spark: SparkSession,
     folder: str,
     archive: str,
-    files: DataFrame | None,
+    files: FileChoice,
     action: Callable[[TaskFolder, TaskFolder, str], dict],
     columns: str,
 ) -> DataFrame:
     """Each file's path as ``source``, with the ``columns`` that ``action`` gives on an executor."""
     storage = Storage(spark)
     source_uri, archive_uri = storage.folder_uri(folder), storage.folder_uri(archive)
-    if files is None:
-        files = list_landed(spark, folder, exclude=archive).files
-    if "size" not in files.columns:
-        sizes = list_landed(spark, folder, exclude=archive).files.select("path", "size")
-        files = materialize(files.join(sizes, "path", "left").fillna({"size": 0}))
+    manifest = _manifest(spark, folder, archive, files)
     schema = as_struct(f"source STRING, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -42,7 +51,7 @@ def _for_each_file(
             results = [{"source": path, **action(source, target, path)} for path in paths]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    packed = Workload(files).spread(files.select("path", "size"), F.col("size"))
+    packed = manifest.spread(manifest.files.select("path", "size"), F.col("size"))
     return materialize(packed.mapInArrow(run, schema))
 
 
@@ -65,12 +74,12 @@ def _compare(source: TaskFolder, archive: TaskFolder, path: str) -> dict:
 
 
 def archive_files(
-    spark: SparkSession, folder: str, archive: str, files: DataFrame | None = None
+    spark: SparkSession, folder: str, archive: str, files: FileChoice = None
 ) -> DataFrame:
     """Copy files to the same relative paths in the archive, and return a manifest.
 
-    Sources are kept and earlier copies are overwritten. ``files`` limits the work to the
-    paths in its ``path`` column. The manifest gives each ``source``, its ``destination`` from
+    Sources are kept and earlier copies are overwritten. ``files`` limits the work to
+    some of them. The result gives each ``source``, its ``destination`` from
     the archive folder's name on, and the ``bytes`` and ``sha256`` read back from the copy.
     """
     copies = _for_each_file(spark, folder, archive, files, _copy, "bytes BIGINT, sha256 STRING")
@@ -80,7 +89,7 @@ def archive_files(
 
 
 def verify_archive(
-    spark: SparkSession, folder: str, archive: str, files: DataFrame | None = None
+    spark: SparkSession, folder: str, archive: str, files: FileChoice = None
 ) -> DataFrame:
     """Compare landed files with their archived copies, to tell which are safe to retire.
 

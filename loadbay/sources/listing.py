@@ -12,9 +12,9 @@ import logging
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import chain, islice
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -43,14 +43,56 @@ _LEAST_TASK_BYTES = 2 * 1024 * 1024
 _ROWS_PACKED_TOGETHER = 1_000_000
 
 
-class Manifest(NamedTuple):
-    """The ``files`` to load, and the ``path`` of each hidden file that is ``skipped``.
+@dataclass(frozen=True)
+class Manifest:
+    """A table of ``files``, and the totals by which their work is shared among tasks.
 
-    A file has its ``path``, ``size``, time ``modified`` and ``has_header``. Empty ones count too.
+    A listed file has its ``path``, ``size``, time ``modified`` and ``has_header``, and empty ones
+    count too. A listing also gives the ``path`` of each hidden file that is ``skipped``.
     """
 
     files: DataFrame
-    skipped: DataFrame
+    count: int
+    total_bytes: int
+    largest_file: int
+    skipped: DataFrame | None = None
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Manifest":
+        """The manifest of some listed files, such as those that are still to be loaded."""
+        return cls(files, **files.agg(*_totals(F.col("size"))).first().asDict())
+
+    @cached_property
+    def task_bytes(self) -> int:
+        """The work for one task: as much as Spark would scan, or less to keep all cores busy."""
+        even_share = self._cost // self.files.sparkSession.sparkContext.defaultParallelism + 1
+        return min(max(even_share, _LEAST_TASK_BYTES), self._most_bytes)
+
+    def spread(self, pieces: DataFrame, size: Column, *order: str) -> DataFrame:
+        """Pack the files, or pieces of them, so that each task gets about ``task_bytes``.
+
+        Each group of about a million paths is packed on its own, by a running sum.
+        """
+        groups = self.count // _ROWS_PACKED_TOGETHER + 1
+        tasks = groups * max(math.ceil(self._cost / groups / self.task_bytes), 1)
+        cost, group = size + self._open_bytes, F.pmod(F.xxhash64("path"), F.lit(groups))
+        before = F.sum(cost).over(Window.partitionBy(group).orderBy("path", *order)) - cost
+        task = (F.floor(before / self.task_bytes) * groups + group).cast("int")
+        numbered = pieces.coalesce(groups).withColumn("task", task)
+        return numbered.repartitionById(tasks, "task").drop("task")
+
+    @cached_property
+    def _most_bytes(self) -> int:
+        return setting_in_bytes(self.files.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+    @property
+    def _open_bytes(self) -> int:
+        """What opening a file is counted as."""
+        return self._most_bytes // _MOST_FILES_PER_TASK
+
+    @property
+    def _cost(self) -> int:
+        return self.total_bytes + self.count * self._open_bytes
 
 
 def list_landed(
@@ -70,15 +112,15 @@ def list_landed(
     found = found.withColumns({"has_header": F.lit(header), "skipped": is_skipped})
     found = found.where(~F.col("skipped") | ~F.col("path").rlike(_BOOKKEEPING))
 
-    seen, hidden = Observation(), F.when(F.col("skipped"), F.col("path"))
-    summary = F.count(hidden).alias("count"), F.min(hidden).alias("first")
-    stored = materialize(found.observe(seen, *summary))
-    if seen.get["count"]:
-        message = "%s: skipped %d file(s) with a hidden name, such as %s"
-        logger.warning(message, folder, seen.get["count"], seen.get["first"])
-    return Manifest(
-        stored.where(~F.col("skipped")).drop("skipped"), stored.where("skipped").select("path")
-    )
+    seen, skipped = Observation(), F.col("skipped")
+    hidden = F.struct(F.count_if(skipped), F.min(F.when(skipped, F.col("path")))).alias("hidden")
+    stored = materialize(found.observe(seen, hidden, *_totals(F.when(~skipped, F.col("size")))))
+    totals = dict(seen.get)
+    count, first = totals.pop("hidden")
+    if count:
+        logger.warning("%s: skipped %d hidden file(s), such as %s", folder, count, first)
+    files = stored.where(~skipped).drop("skipped")
+    return Manifest(files, **totals, skipped=stored.where(skipped).select("path"))
 
 
 def skipped_files(spark: SparkSession, folder: str, header: HeaderChoice = True) -> DataFrame:
@@ -86,27 +128,9 @@ def skipped_files(spark: SparkSession, folder: str, header: HeaderChoice = True)
     return list_landed(spark, folder, header).skipped
 
 
-class Workload:
-    """The bytes that the files of a manifest stand for, and how to share them among tasks."""
-
-    def __init__(self, files: DataFrame):
-        spark = files.sparkSession
-        most_bytes = setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
-        self._open_bytes = most_bytes // _MOST_FILES_PER_TASK
-        totals = F.count("*"), F.sum(F.col("size") + self._open_bytes), F.max("size")
-        count, total, self.largest_file = files.agg(*map(F.zeroifnull, totals)).first()
-        even_share = total // spark.sparkContext.defaultParallelism + 1
-        self.task_bytes = min(max(even_share, _LEAST_TASK_BYTES), most_bytes)
-        self._groups = count // _ROWS_PACKED_TOGETHER + 1
-        self._tasks = self._groups * max(math.ceil(total / self._groups / self.task_bytes), 1)
-
-    def spread(self, pieces: DataFrame, size: Column, *order: str) -> DataFrame:
-        """Pack files, or pieces of them, so that each task gets about ``task_bytes`` of them."""
-        cost, group = size + self._open_bytes, F.pmod(F.xxhash64("path"), F.lit(self._groups))
-        before = F.sum(cost).over(Window.partitionBy(group).orderBy("path", *order)) - cost
-        task = F.floor(before / self.task_bytes) * self._groups + group
-        numbered = pieces.withColumn("task", task.cast("int"))
-        return numbered.repartitionById(self._tasks, "task").drop("task")
+def _totals(size: Column) -> list[Column]:
+    totals = {"count": F.count(size), "total_bytes": F.sum(size), "largest_file": F.max(size)}
+    return [F.zeroifnull(total).alias(name) for name, total in totals.items()]
 
 
 def _walk(spark: SparkSession, folder: str, exclude: str | None) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql.types import BinaryType, StructType
 
 from loadbay.functions.text import is_blank
 from loadbay.schemas import BIGINT
-from loadbay.sources.listing import HeaderChoice, Workload, list_landed
+from loadbay.scratch import materialize
+from loadbay.sources.listing import HeaderChoice, Manifest, list_landed
 from loadbay.storage import Storage
 from loadbay.task_storage import TaskFolder
 
@@ -43,20 +44,21 @@ def scan_text_lines(spark: SparkSession, folder: str, header: HeaderChoice = Tru
 
     The header is line 1, whatever it holds. Each byte is read once and no line is shuffled.
     """
-    files = list_landed(spark, folder, header).files
-    return data_lines(read_lines(folder, files, numbered=False)).drop("line_no")
+    landed = list_landed(spark, folder, header)
+    return data_lines(read_lines(folder, landed, numbered=False)).drop("line_no")
 
 
-def read_lines(folder: str, files: DataFrame, numbered: bool = True) -> DataFrame:
-    """Every ``line`` of some files of a manifest, with its ``line_no`` and its file's columns.
+def read_lines(folder: str, manifest: Manifest, numbered: bool = True) -> DataFrame:
+    """Every ``line`` of a manifest's files, with its ``line_no`` and its file's columns.
 
     A large file is shared among tasks unless it is compressed. To number its lines, those of each
     piece are counted first. If not ``numbered`` that pass is saved, and past a file's first piece
     the number is null.
     """
-    uri, work = Storage(files.sparkSession).folder_uri(folder), Workload(files)
+    files = manifest.files
+    uri = Storage(files.sparkSession).folder_uri(folder)
     is_packed = F.regexp_extract("path", r"[^/](\.\w+)\z", 1).isin(*_CODECS)
-    step = F.when(is_packed, F.col("size")).otherwise(work.task_bytes)
+    step = F.when(is_packed, F.col("size")).otherwise(manifest.task_bytes)
     pieces = (
         files.drop("modified")
         .where(F.col("size") > 0)
@@ -66,20 +68,22 @@ def read_lines(folder: str, files: DataFrame, numbered: bool = True) -> DataFram
     length = F.col("end") - F.col("start")
 
     earlier = F.when(F.col("start") == 0, F.lit(0).cast(BIGINT))
-    if numbered and work.largest_file > work.task_bytes:
+    if numbered and manifest.largest_file > manifest.task_bytes:
         schema = StructType([*pieces.schema]).add("lines", BIGINT)
-        pieces = work.spread(pieces, length, "start").mapInArrow(partial(_count, uri), schema)
+        spread = manifest.spread(pieces, length, "start")
+        pieces = materialize(spread.mapInArrow(partial(_count, uri), schema))
         earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines")
-    pieces = pieces.withColumn("earlier", earlier)
+    spread = manifest.spread(pieces.withColumn("earlier", earlier), length, "start")
 
     kept = files.drop("size", "modified").schema
     schema = StructType([*kept]).add("line_no", BIGINT).add("line", BinaryType())
-    lines = work.spread(pieces, length, "start").mapInArrow(partial(_cut, uri, kept.names), schema)
+    lines = spread.mapInArrow(partial(_cut, uri, kept.names), schema)
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def read_contents(folder: str, files: DataFrame) -> DataFrame:
-    """Some files of a manifest, each with its whole text as one value, ``content``."""
+def read_contents(folder: str, manifest: Manifest) -> DataFrame:
+    """A manifest's files, each with its whole text as one value, ``content``."""
+    files = manifest.files
     uri = Storage(files.sparkSession).folder_uri(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +94,7 @@ def read_contents(folder: str, files: DataFrame) -> DataFrame:
                 yield batch.slice(row, 1).append_column("content", pa.array([content]))
 
     schema = StructType([*files.schema]).add("content", BinaryType())
-    spread = Workload(files).spread(files, F.col("size"))
+    spread = manifest.spread(files, F.col("size"))
     texts = spread.mapInArrow(lambda batches: _regrouped(read(batches)), schema)
     return texts.withColumn("content", F.col("content").cast("string"))
 

@@ -3,7 +3,15 @@ import pytest
 from loadbay.cli import COMMANDS, build_parser, main
 from loadbay.schemas import NAMES, REQUESTS
 from loadbay.sources.csv import read_csv
-from tests.support import ORDER_HEADER, assert_rows, order_line, utc, write_files, write_parquet
+from tests.support import (
+    ORDER_HEADER,
+    assert_rows,
+    order_line,
+    read_files,
+    utc,
+    write_files,
+    write_parquet,
+)
 
 
 def run(command, **options):
@@ -39,6 +47,13 @@ def test_a_routing_with_saved_progress_runs_once(spark, work, tmp_path, capsys):
     assert spark.table(tables["delivered"]).count() == 1
 
 
+def test_an_optional_table_limits_an_archive_run(spark, tmp_path):
+    folder = write_files(tmp_path / "landing", {"a.txt": "a", "b.txt": "b"})
+    wanted = write_parquet(tmp_path / "wanted.parquet", [("b.txt",)], "path STRING")
+    run("tables archive", folder=folder, archive=tmp_path / "archive", files=wanted)
+    assert read_files(tmp_path / "archive") == {"b.txt": b"b"}
+
+
 def test_times_may_carry_a_zone(spark, tmp_path):
     rows = [{"unique_key": h, "created_date": utc(f"2021-01-01 {h}:00")} for h in ("09", "10")]
     table = write_parquet(tmp_path / "requests.parquet", rows, REQUESTS)

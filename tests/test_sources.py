@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.session import temporary_settings
 from loadbay.sinks.tables import append_table
-from loadbay.sources.listing import Workload, list_landed, skipped_files
+from loadbay.sources.listing import Manifest, list_landed, skipped_files
 from loadbay.sources.tables import scan_table, sql_query
 from loadbay.sources.text import content_lines, data_lines, read_lines, scan_text_lines
 from tests.odd_tables import BYTE_ORDER_MARK
@@ -42,7 +42,7 @@ def folder(tmp_path):
 
 
 def numbered_lines(spark, folder, header=True):
-    return data_lines(read_lines(folder, list_landed(spark, folder, header).files))
+    return data_lines(read_lines(folder, list_landed(spark, folder, header)))
 
 
 def test_one_header_is_skipped_per_file_however_it_is_split(spark, folder):
@@ -81,7 +81,7 @@ def test_the_same_text_gives_the_same_lines_whole_split_or_compressed(spark, tmp
         for number, line in enumerate(re.split("\r?\n", text.removesuffix("\n")), start=1)
     ]
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
-        assert_rows(read_lines(str(tmp_path), list_landed(spark, str(tmp_path)).files), expected)
+        assert_rows(read_lines(str(tmp_path), list_landed(spark, str(tmp_path))), expected)
 
 
 @pytest.mark.parametrize("block_lines", [1, 7, 10**5])
@@ -109,16 +109,17 @@ def test_no_task_gets_most_of_a_large_file(spark, tmp_path):
 def test_tasks_are_packed_by_bytes_not_by_files(spark):
     sizes = [(f"{n:04}", 100_000_000 if n < 20 else 10) for n in range(3000)]
     files = frame(spark, sizes, "path STRING, size BIGINT")
-    work = Workload(files)
+    work = Manifest.of(files)
     tasks = work.spread(files, F.col("size")).groupBy(F.spark_partition_id()).sum("size")
     assert max(size for _, size in tasks.collect()) <= work.task_bytes + work.largest_file
 
 
 def test_a_listing_has_the_empty_files_and_nothing_that_lands_later(spark, folder):
-    files = list_landed(spark, folder, header=True).files
+    landed = list_landed(spark, folder, header=True)
     write_files(folder, {"later.csv": "header\nline\n", "only header.csv": "header\nlater\n"})
-    assert_rows(files.select("path", "size"), [(p, len(t.encode())) for p, t in FILES.items()])
-    assert_rows(data_lines(read_lines(folder, files)), DATA_LINES)
+    sizes = [(path, len(text.encode())) for path, text in FILES.items()]
+    assert_rows(landed.files.select("path", "size"), sizes)
+    assert_rows(data_lines(read_lines(folder, landed)), DATA_LINES)
 
 
 def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
@@ -130,7 +131,7 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
 
 def test_only_the_wanted_files_are_opened(spark, tmp_path):
     folder = write_files(tmp_path, {"wanted.txt": "line\n", "gone.txt": "line\n"})
-    wanted = list_landed(spark, folder).files.where(F.col("path") == "wanted.txt")
+    wanted = Manifest.of(list_landed(spark, folder).files.where(F.col("path") == "wanted.txt"))
     os.remove(tmp_path / "gone.txt")
     assert_rows(data_lines(read_lines(folder, wanted)), [("wanted.txt", 1, "line")])
 
@@ -152,7 +153,7 @@ def test_hidden_files_are_reported_unless_a_table_names_them(spark, tmp_path, ca
     assert_rows(numbered_lines(spark, folder, header), [("_named/a.txt", 1, "y"), visible])
     assert "skipped" not in caplog.text
     assert_rows(numbered_lines(spark, folder, header=False), [visible])
-    assert "skipped 1 file(s) with a hidden name, such as _named/a.txt" in caplog.text
+    assert "skipped 1 hidden file(s), such as _named/a.txt" in caplog.text
     assert_rows(skipped_files(spark, folder), [("_named/a.txt",)])
 
 
