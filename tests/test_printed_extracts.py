@@ -35,7 +35,8 @@ def test_any_printed_values_load_without_loss(spark, work, tmp_path):
     times += [datetime(2021, 3, 4, 5, 6, 0, micros, UTC) for micros in (1, 999_999)]
     choices = [-(2**63), 0, 2**63 - 1], reals, times, [None, True, False]
     records = [(text, *map(rng.choice, choices)) for text in texts]
-    load_printed(spark, write_files(tmp_path, {"a": extract(NAMES, records)}), work.table("t"), SCHEMA)
+    folder = write_files(tmp_path, {"extract.csv": extract(NAMES, records)})
+    load_printed(spark, folder, work.table("t"), SCHEMA)
     assert_rows(spark.table(work.table("t")), records)
 
 
