@@ -17,7 +17,7 @@ from functools import cached_property, partial
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.scratch import materialize
@@ -112,10 +112,11 @@ def list_landed(
     found = found.withColumns({"has_header": F.lit(header), "skipped": is_skipped})
     found = found.where(~F.col("skipped") | ~F.col("path").rlike(_BOOKKEEPING))
 
-    seen, skipped = Observation(), F.col("skipped")
+    # An ``Observation`` would save the aggregate's job, but it leaves the session unserializable,
+    # and then MLlib's models fail in it.
+    stored, skipped = materialize(found), F.col("skipped")
     hidden = F.struct(F.count_if(skipped), F.min(F.when(skipped, F.col("path")))).alias("hidden")
-    stored = materialize(found.observe(seen, hidden, *_totals(F.when(~skipped, F.col("size")))))
-    totals = dict(seen.get)
+    totals = stored.agg(hidden, *_totals(F.when(~skipped, F.col("size")))).first().asDict()
     count, first = totals.pop("hidden")
     if count:
         logger.warning("%s: skipped %d hidden file(s), such as %s", folder, count, first)

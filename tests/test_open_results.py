@@ -19,6 +19,7 @@ from loadbay.plans.requests import models as request_models
 from loadbay.plans.requests import queries as requests
 from loadbay.plans.requests import sql as requests_sql
 from loadbay.schemas import ORDER_LINES, ORDERS, REQUESTS
+from loadbay.sources.listing import list_landed
 from loadbay.sources.tables import read_dataset
 from tests.support import (
     assert_matches_sql,
@@ -101,6 +102,11 @@ def test_spelling_families_are_the_chains_of_single_edits(spark, data_dir):
     assert_rows(names.name_spelling_families(spark, data_dir), expected)
 
 
+def test_a_model_still_works_in_a_session_that_has_listed_a_folder(spark, odd_dir):
+    list_landed(spark, odd_dir)
+    assert orders.predict_order_delivery(spark, odd_dir).collect()
+
+
 def test_every_order_gets_a_chance_of_delivery(spark, data_dir):
     scored = orders.predict_order_delivery(spark, data_dir).where("probability BETWEEN 0 AND 1")
     expected = "SELECT file_id, line_no, status = 'delivered' AS delivered FROM new_orders"
