@@ -17,7 +17,9 @@ def text_or_empty(column: str) -> Column:
 
 def document_key(id_column: str, text: str) -> Column:
     """A join key that is never null, and that tells rows apart even where they share an id."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
+    # A stored key has nullable fields. Any other type would be cast, which costs a join a shuffle.
+    text_hash = F.when(F.col(text).isNotNull(), F.xxhash64(text))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm import queries, simhash
 from loadbay.llm.tiles import tiled
+from loadbay.session import temporary_settings
 from tests.llm.corpus import prose, read_rows, with_clashes
 from tests.support import assert_rows, components, frame, rows_of
 
@@ -84,3 +85,10 @@ def test_one_row_of_each_group_stays_despite_repeats_null_ids_and_clashing_names
         simhash.near_duplicate_groups(docs).drop("fingerprint"),
         zip((doc_id for doc_id, _ in rows), [1, 1, 1, 1, None, None, 1, 3, 3], strict=True),
     )
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, plan_of):
+    docs = frame(spark, [(1, "some text")], "doc_id BIGINT, text STRING")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(simhash.drop_near_duplicates(docs))
+    assert len(re.findall(r"Exchange\nInput .*text#", plan)) == 1
