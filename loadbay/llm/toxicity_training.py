@@ -55,9 +55,10 @@ def fit_toxicity_model(
     """Learn from the texts that ``labels`` marks as 1, toxic, or 0, clean.
 
     The fit uses a sample of whole texts: at most ``texts_per_class`` of each kind, which hold at
-    most ``bytes_per_class`` together and a tenth of that each. Other labels, null ids and labels
-    without a text are ignored, and copies of a text count once. If no word tells the kinds
-    apart, as when one of them is missing, the model finds nothing toxic.
+    most ``bytes_per_class`` together and a tenth of that each. One task fits it, and only the
+    model is collected. Other labels, null ids and labels without a text are ignored, and copies of
+    a text count once. If no word tells the kinds apart, as when one of them is missing, the model
+    finds nothing toxic.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic"))
     drawn = sample_per_class(marks.where(F.col("toxic").isin(0, 1)), "toxic", texts_per_class)
@@ -70,12 +71,25 @@ def fit_toxicity_model(
         .where(size <= bytes_per_class // 10)
         .withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy("rank", "text")))
         .where(F.col("bytes") <= bytes_per_class)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending"), ("rank", "ascending")])
     )
-    is_toxic = sample["toxic"].to_numpy() == 1
-    class_rows = sample["class_rows"].to_numpy()
-    return _fit(sample["text"].combine_chunks(), is_toxic, class_rows, landmarks)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("toxic", "bytes", "rank")])
+        is_toxic, class_rows = table["toxic"].to_numpy() == 1, table["class_rows"].to_numpy()
+        model = _fit(table["text"].combine_chunks(), is_toxic, class_rows, landmarks)
+        return pa.Table.from_pylist([vars(model) | {"weights": model.weights.tobytes()}])
+
+    columns = "weights BINARY, slope DOUBLE, intercept DOUBLE"
+    fitted = sample.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(fit, columns).collect()
+    if not fitted:
+        return _blank_model()
+    weights, slope, intercept = fitted[0]
+    return ToxicityModel(np.frombuffer(weights, np.float32), slope, intercept)
+
+
+def _blank_model() -> ToxicityModel:
+    """Gives every text the same score, below 0.01."""
+    return ToxicityModel(fold_landmarks(pa.array([], pa.string()), np.zeros(0)), 0.0, -5.0)
 
 
 def _fit(
@@ -90,7 +104,7 @@ def _fit(
     evidence = _evidence(words.vocabulary, in_toxic, in_clean, z)
     witnesses = _witnesses(words, text_of, is_toxic, evidence)
     if not len(witnesses):
-        return ToxicityModel(fold_landmarks(words.vocabulary[:0], np.zeros(0)), 0.0, -5.0)
+        return _blank_model()
 
     witnessed = np.zeros(len(words.vocabulary))
     witnessed[witnesses] = in_toxic[witnesses]
