@@ -77,6 +77,8 @@ def fit_toxicity_model(
         table = table.sort_by([(name, "ascending") for name in ("toxic", "bytes", "rank")])
         is_toxic, class_rows = table["toxic"].to_numpy() == 1, table["class_rows"].to_numpy()
         model = _fit(table["text"].combine_chunks(), is_toxic, class_rows, landmarks)
+        # The worker lives on, and would otherwise keep the memory that the fit needed.
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_pylist([vars(model) | {"weights": model.weights.tobytes()}])
 
     columns = "weights BINARY, slope DOUBLE, intercept DOUBLE"
