@@ -1,11 +1,13 @@
 """Scoring texts for toxicity with a support vector machine on a subsequence string kernel.
 
 The machine gives each word a margin. A sentence is as toxic as its worst word, and a text as its
-worst sentence, so no amount of harmless text hides an insult. The kernel sees through characters
-that are put into a word, and words that are broken up by signs or spaces are also read as a whole.
+worst sentence, so no amount of harmless text hides an insult. The kernel keeps an insult near
+itself when characters are put into it, and such near misses get a second look. Words that are
+broken up by signs or spaces are also read as a whole.
 ``loadbay.llm.toxicity_training`` fits the machine.
 """
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import first_of_runs, with_computed_columns
+from loadbay.llm.batches import chunk_slices, first_of_runs, flat_code_points, with_computed_columns
 from loadbay.llm.columns import text_or_empty, unused_name
 from loadbay.llm.subsequence_kernel import kernel_sums
 
@@ -26,6 +28,13 @@ BIAS = -1.0
 # Words below this margin are all equally harmless.
 LEAST_MARGIN = -0.6
 
+# A word above the first margin is near an insult, and one at the second plainly is one.
+_NEAR_MARGIN, _PLAIN_MARGIN = -0.3, 0.85
+# How far a disguised insult moves from its own margin towards that of its plain form.
+_PLAIN_SHARE = 0.75
+_STRETCH = re.compile(r"(.)\1{2,}")
+_SUSPECT_BYTES = 16_384
+
 _LONGEST_WORD = 100
 _LONGEST_RUN = rf"[^\t-\r\x1c-\x1f\x85\pZ]{{{_LONGEST_WORD}}}"
 
@@ -59,7 +68,7 @@ def score_toxicity(
     def compute(texts: pa.Array) -> list[np.ndarray]:
         words = read_words(texts)
         worst = np.full(len(texts), LEAST_MARGIN)
-        margins = word_margins(words.vocabulary, model.weights)
+        margins = undisguised_margins(words.vocabulary, model.weights)
         np.maximum.at(worst, words.texts, margins[words.entries])
         return [logistic(model.slope * worst + model.intercept)]
 
@@ -81,6 +90,41 @@ def word_margins(words: pa.Array, weights: np.ndarray, least: float = LEAST_MARG
     return kernel_sums(words, weights, least - BIAS) + BIAS
 
 
+def undisguised_margins(words: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Each word's margin, raised where undoing a disguise leaves a plain insult.
+
+    A word that is near an insult, like ``idxiot``, is also scored without each of its inner
+    letters. Words that the machine has learned to be clean are not near one, so they stay clean.
+    A stretched word, like ``idiooot``, is also scored with its runs cut to one letter and to two.
+    """
+    own = word_margins(words, weights)
+    margins, near = own.copy(), np.flatnonzero((own > _NEAR_MARGIN) & (own < _PLAIN_MARGIN))
+    for entries, undo in ((near, _without_a_letter), (_stretched(words), _unstretched)):
+        suspects = words.take(entries)
+        for chunk in chunk_slices(suspects, _SUSPECT_BYTES):
+            forms = pa.array(map(undo, suspects[chunk].to_pylist()), pa.list_(pa.string()))
+            found = np.minimum(word_margins(forms.flatten(), weights), 1)
+            plain = np.flatnonzero(found >= _PLAIN_MARGIN)
+            hits = entries[chunk][pc.list_parent_indices(forms).to_numpy()[plain]]
+            np.maximum.at(margins, hits, own[hits] + _PLAIN_SHARE * (found[plain] - own[hits]))
+    return margins
+
+
+def _without_a_letter(word: str) -> list[str]:
+    return [word[:place] + word[place + 1 :] for place in range(1, len(word) - 1)]
+
+
+def _unstretched(word: str) -> list[str]:
+    return [_STRETCH.sub(run, word) for run in (r"\1", r"\1\1")]
+
+
+def _stretched(words: pa.Array) -> np.ndarray:
+    """The places of the words in which a run of three equal letters starts."""
+    codes, offsets = flat_code_points(words)
+    starts = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]))
+    return np.unique(np.searchsorted(offsets, starts, side="right") - 1)
+
+
 def logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 

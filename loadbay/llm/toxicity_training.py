@@ -25,6 +25,7 @@ from loadbay.llm.toxicity import (
     Words,
     logistic,
     read_words,
+    undisguised_margins,
     word_margins,
 )
 from loadbay.llm.training import nystrom_basis, sample_per_class
@@ -203,7 +204,7 @@ def _train(
         costs = _COST * np.append(in_toxic[toxic], in_clean[hard])
         weights = fold_landmarks(anchors, basis @ solve_machine(features, sides, costs))
         margins[alike] = word_margins(vocabulary.take(alike), weights, least=BIAS + 0.05)
-    return weights, word_margins(vocabulary, weights)
+    return weights, undisguised_margins(vocabulary, weights)
 
 
 def solve_machine(features: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The insulting sentences here are made up for the tests."""
 
 import math
+import string
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -94,6 +95,23 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
     assert_rows(kept.select("text"), zip(clean))
 
 
+def test_short_insults_are_found_stretched_or_with_any_letter_put_in(spark):
+    insults, lookalikes = ("dolt", "twit", "dunce"), ["twist", "doubt", "dance", "twin", "bolt"]
+    toxic = [f"{prose(n, 5)} {insults[n % 3]}." for n in range(90)]
+    clean = [f"{prose(n, 9)} {lookalikes[n % 5]}." for n in range(400)]
+    labels = frame(spark, [(n, None, int(n < 90)) for n in range(490)], LABELS)
+    model = fit_toxicity_model(frame(spark, documents(*toxic, *clean), DOCUMENTS), labels)
+
+    places = [(word, place) for word in insults for place in range(1, len(word))]
+    padded = {w[:p] + letter + w[p:] for w, p in places for letter in string.ascii_lowercase}
+    stretched = {w[:p] + w[p] * times + w[p:] for w, p in places for times in (2, 5, 30)}
+    harmless = [*lookalikes, "twiiiin", "daaance", "zzz"]
+    docs = frame(spark, documents(*sorted({*padded, *stretched, *harmless})), DOCUMENTS)
+    kept = {row.text for row in drop_toxic(docs, model).collect()}
+    assert kept >= set(harmless) and not kept & stretched
+    assert len(kept & padded) <= 0.1 * len(padded)
+
+
 def test_texts_are_scored_once_alone_and_without_a_shuffle(spark, model, plan_of):
     docs = frame(spark, documents(None, "", "d i m", "w i t"), DOCUMENTS).coalesce(1)
     scores = [row.score for row in score_toxicity(with_clashes(docs, "score"), model).collect()]
