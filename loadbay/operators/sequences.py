@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _across_blocks(keys: Sequence[str], at_edge: Column) -> WindowSpec:
+def _across_blocks(keys: Sequence[Column | str], at_edge: Column) -> WindowSpec:
     """Gathers the edge rows of a key. Its other rows stay apart, each with its block."""
     return Window.partitionBy(*keys, F.when(~at_edge, F.col("_block")))
 
@@ -23,19 +23,33 @@ def with_previous(
     block: Column,
     value: str,
     alias: str,
+    wider_blocks: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the ``value`` of the key's row before this one in ``order``, null for its first."""
+    """Add the ``value`` of the key's row before this one in ``order``, null for its first.
+
+    Where the number of blocks grows with the data, their edges can first meet in ``wider_blocks``,
+    each of which joins whole blocks of the one before. Each costs one more shuffle.
+    """
+    first, last = F.col("_first"), F.col("_last")
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     rows = rows.withColumn("_block", F.struct(block)).withColumns(
-        {
-            alias: F.lag(value).over(in_block),
-            "_first": F.lag(F.lit(False), default=True).over(in_block),
-            "_last": F.lead(F.lit(False), default=True).over(in_block),
-        }
+        {alias: F.lag(value).over(in_block), "_first": _opens(in_block), "_last": _closes(in_block)}
     )
-    across = _across_blocks(keys, F.col("_first") | F.col("_last")).orderBy(*order)
-    previous = F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(alias))
-    return rows.withColumn(alias, previous).drop("_block", "_first", "_last")
+    for group in (*([*keys, wider] for wider in wider_blocks), keys):
+        across = _across_blocks(group, first | last).orderBy(*order)
+        previous = F.when(first, F.lag(value).over(across)).otherwise(F.col(alias))
+        rows = rows.withColumns(
+            {alias: previous, "_first": first & _opens(across), "_last": last & _closes(across)}
+        )
+    return rows.drop("_block", "_first", "_last")
+
+
+def _opens(window: WindowSpec) -> Column:
+    return F.lag(F.lit(False), default=True).over(window)
+
+
+def _closes(window: WindowSpec) -> Column:
+    return F.lead(F.lit(False), default=True).over(window)
 
 
 def value_periods(

@@ -123,7 +123,11 @@ def status_transitions(lines: DataFrame, files: DataFrame) -> DataFrame:
     orders = with_landing_time(clean_orders(lines).where(F.col("order_id") != ""), files)
     reports = orders.select("order_id", *ARRIVAL, F.col("status").alias("to_status"))
     block = F.array("file_id", F.shiftright("line_no", _BLOCK_BITS))
-    steps = with_previous(reports, ["order_id"], ARRIVAL, block, "to_status", "from_status")
+    # An order may be in every file, so files meet by the minute, which the calendar bounds.
+    minute = F.floor(F.unix_seconds("landed_at") / 60)
+    steps = with_previous(
+        reports, ["order_id"], ARRIVAL, block, "to_status", "from_status", wider_blocks=[minute]
+    )
     changes_route = (F.col("from_status") == DELIVERED) != (F.col("to_status") == DELIVERED)
     return (
         steps.where(F.col("from_status").isNotNull())

@@ -85,6 +85,8 @@ def test_previous_values_across_blocks(spark, events, block_width):
     rows = frame(spark, events, "key STRING, time INT, state STRING")
     block = F.floor(F.col("time") / block_width)
     assert_rows(with_previous(rows, ["key"], ["time"], block, "state", "before"), expected)
+    wider = [F.floor(block / 4), F.floor(block / 20)]
+    assert_rows(with_previous(rows, ["key"], ["time"], block, "state", "before", wider), expected)
 
 
 @pytest.mark.parametrize("block_width", [1, 3, 17, 1000])
