@@ -36,6 +36,7 @@ _SEED = 42
 _BYTES = 8
 _USUAL_LIST_ROWS = 128
 _HASHES_AT_ONCE = 65_536
+_LEAST_TASK_POSTINGS, _MOST_TASK_POSTINGS = 100_000, 8_000_000
 
 # The bits of each byte value, and where each position's values start in one shared histogram.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
@@ -106,9 +107,11 @@ def fingerprint_links(
     if not 0 <= max_distance < _BYTES:
         raise ValueError("a shared byte is only guaranteed for distances from 0 to 7")
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    masks = position_masks(max_distance, distinct.count())
+    count, cores = distinct.count(), distinct.sparkSession.sparkContext.defaultParallelism
+    masks = position_masks(max_distance, count)
+    dealt = distinct.repartition(indexing_tasks(count * len(masks), cores), "fingerprint")
     entries = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks))
-    postings = distinct.select("fingerprint", F.posexplode(entries).alias("positions", "bytes"))
+    postings = dealt.select("fingerprint", F.posexplode(entries).alias("positions", "bytes"))
     lists = (
         tiled(postings, ["positions", "bytes"], "fingerprint", slice_rows)
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -132,6 +135,16 @@ def position_masks(max_distance: int, fingerprints: int) -> list[int]:
     ]
 
 
+def indexing_tasks(postings: int, cores: int) -> int:
+    """How many tasks write the index.
+
+    Spark would size them by the fingerprints' eight bytes each, and so give one task up to a
+    billion postings.
+    """
+    to_fill_cores = min(postings // _LEAST_TASK_POSTINGS, cores)
+    return max(math.ceil(postings / _MOST_TASK_POSTINGS), to_fill_cores, 1)
+
+
 def _groups(
     docs: DataFrame, id_column: str, text: str, shingle_words: int, max_distance: int
 ) -> DataFrame:

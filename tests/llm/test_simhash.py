@@ -92,3 +92,10 @@ def test_dropping_duplicates_shuffles_the_texts_once(spark, plan_of):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(simhash.drop_near_duplicates(docs))
     assert len(re.findall(r"Exchange\nInput .*text#", plan)) == 1
+
+
+def test_the_index_is_written_by_tasks_of_a_bounded_number_of_postings():
+    assert simhash.indexing_tasks(0, cores=8) == 1
+    assert simhash.indexing_tasks(3_000_000, cores=8) == 8
+    postings = 10**10 * len(simhash.position_masks(4, 10**10))
+    assert postings / simhash.indexing_tasks(postings, cores=4000) < 10_000_000
