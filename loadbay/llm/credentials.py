@@ -83,20 +83,25 @@ _PATTERNS = tuple(re.compile(rule.pattern, re.ASCII) for rule in _RULES)
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 
-def find_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text: str = "text", reach: int = REACH, whole_matches: bool = False
+) -> DataFrame:
     """Add, or replace, ``secrets``: the ``kind``, ``start`` and ``end`` of each reported part.
 
     Places count code points from 0, and the end is exclusive. Each rule takes its leftmost
     matches that do not overlap. Spans are ordered by start and then as the rules are listed. Strong
     ones may overlap, but a weak one is left out where another span covers it.
 
+    The span of an assignment is its value. With ``whole_matches`` the same parts are reported, but
+    a strong span is all that its rule matched: ``token=abcdef`` rather than ``abcdef``.
+
     Whole texts are searched, and a null or empty one has no spans. Repeated rows stay, and no
     rows give none.
     """
 
     def compute(texts: pa.Array) -> list[list]:
         spans = [()] * len(texts)
-        for row, _, found in _scan(texts, reach):
+        for row, _, found in _scan(texts, reach, whole_matches):
             spans[row] = found
         return [spans]
 
@@ -123,7 +128,9 @@ def redact_secrets(
     return rows.withColumn(text, F.coalesce(redacted, text)).drop(redacted)
 
 
-def _scan(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list[Span]]]:
+def _scan(
+    texts: pa.Array, reach: int, whole_matches: bool = False
+) -> Iterator[tuple[int, str, list[Span]]]:
     """The row, text and spans of each text that has any.
 
     RE2 tells in linear time which rules match where at all, so few texts are searched in Python.
@@ -135,17 +142,17 @@ def _scan(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list[Span]]]:
     fits = [pc.match_substring_regex(suspects, rule.pattern).to_pylist() for rule in _RULES]
     for row, text, *fitting in zip(rows.to_pylist(), suspects.to_pylist(), *fits, strict=True):
         parts = sorted(part for rule in np.flatnonzero(fitting) for part in _parts(text, rule))
-        if parts and (spans := _reported(text, np.array(parts), reach)):
+        if parts and (spans := _reported(text, np.array(parts), reach, whole_matches)):
             yield row, text, spans
 
 
-def _parts(text: str, number: int) -> Iterator[tuple[int, int, int]]:
-    """The start, rule number and end of each part that one rule finds."""
+def _parts(text: str, number: int) -> Iterator[tuple[int, int, int, int]]:
+    """The start, rule number and end of each part that one rule finds, and its match's start."""
     rule = _RULES[number]
     for match in _PATTERNS[number].finditer(text):
         start, end = match.span(match.lastindex)
         if end - start >= rule.min_length and (rule.kind != "random" or _is_mixed(match[0])):
-            yield start, number, end
+            yield start, number, end, match.start()
 
 
 def _is_mixed(value: str) -> bool:
@@ -154,8 +161,8 @@ def _is_mixed(value: str) -> bool:
     return 5 * min(upper, lower) >= len(value) and any(map(str.isdigit, value))
 
 
-def _reported(text: str, parts: np.ndarray, reach: int) -> list[Span]:
-    starts, rules, ends = parts.T
+def _reported(text: str, parts: np.ndarray, reach: int, whole_matches: bool) -> list[Span]:
+    starts, rules, ends, _ = parts.T
     # Moving the scopes apart by more than the reach lets one interval join serve them all.
     scope_ends = [match.start() for match in _SCOPE_END.finditer(text)]
     shift = np.searchsorted(scope_ends, starts) * (reach + 1)
@@ -168,11 +175,12 @@ def _reported(text: str, parts: np.ndarray, reach: int) -> list[Span]:
     )
 
     spans, covered = [], 0
-    for (start, rule, end), linked in zip(parts.tolist(), is_linked, strict=True):
-        if rule < len(STRONG_RULES) or linked and end > covered:
-            spans.append(Span(_RULES[rule].kind, start, end))
+    for (start, rule, end, match_start), linked in zip(parts.tolist(), is_linked, strict=True):
+        is_strong = rule < len(STRONG_RULES)
+        if is_strong or linked and end > covered:
+            spans.append((match_start if is_strong and whole_matches else start, rule, end))
             covered = max(covered, end)
-    return spans
+    return [Span(_RULES[rule].kind, start, end) for start, rule, end in sorted(spans)]
 
 
 def _within_reach(intervals: np.ndarray, others: np.ndarray, reach: int) -> np.ndarray:

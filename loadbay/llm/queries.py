@@ -106,7 +106,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong findings, as counts and a digest, and the list of all its spans."""
+    """Each document's strong findings, as counts and a digest, and the list of all its spans.
+
+    A strong finding is a whole match, so that of an assignment starts at its key.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -115,7 +118,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),

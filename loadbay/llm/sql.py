@@ -47,10 +47,12 @@ FROM (
 )
 """
 
+# Only A-Z are folded. With (?i), the Kelvin sign and the long s would pass for k and s.
 STRONG_SECRET_COUNTS = r"""
 SELECT doc_id,
-       len([v FOR v IN regexp_extract_all(t,
-           '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1
+       len([v FOR v IN regexp_extract_all(
+           translate(t, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1
        ) IF length(v) >= 6]) AS n_assign,
        len([v FOR v IN regexp_extract_all(t, 'AKIA[A-Z0-9]+') IF length(v) >= 20]) AS n_access,
        len([v FOR v IN regexp_extract_all(t, '[0-9a-f]+') IF length(v) >= 24]) AS n_hex
