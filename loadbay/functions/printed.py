load_printed_extracts: match each line and timestamp once

Symptom: Loading printed extracts spent most of its CPU in the stage that parses the lines.
Evidence: On 303,000 rows that stage took 35 of 45 JVM CPU seconds. Each line was matched once to check it and again to pick its values, and each timestamp's match and split was repeated for every part, because a generator shares no subexpressions.
Fix: Stop matching the same text again. One match checks a line and picks its values, and the values are converted in a projection, where the parts of a timestamp share their match.
Effect: at 1 GB of input CPU 797 -> 617 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3645 -> 2536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 19.62 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 712 -> 635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,8 @@ Each conversion gives null for a value that is not of its type. Quantifiers are
 long value cannot exhaust the matcher's stack.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from loadbay.functions.parsing import parse_matching
+from loadbay.functions.text import split_fields
 
 NONE = "None"
 
@@ -30,12 +33,17 @@ _UTC = r"(?:datetime\.timezone\.utc|<UTC>)"
 _INSTANT = rf"^datetime\.datetime\(((?:\d{{1,4}}, ){{4,6}}\d{{1,6}}), tzinfo={_UTC}\)\z"
 _REAL = r"-?(?:\d+\.?\d*(?:e[+-]?\d+)?|inf)|nan"
 
+# No value holds this: in text it would be an unknown escape, and a call ends at its bracket.
+_SEPARATOR = r")\("
+
 
 def printed_values(line: Column, names: list[str]) -> Column:
     """The values, as printed, of a dictionary that has just these keys in this order; else null."""
-    items = ", ".join(rf"\Q{name!r}\E: (?:{_VALUE})" for name in names)
-    values = F.regexp_extract_all(line, F.lit(rf"\G(?:\{{|, )(?:{_TEXT}): ({_VALUE})"))
-    return F.when(line.rlike(rf"^\{{{items}\}}\z"), values)
+    items = ", ".join(rf"\Q{name!r}\E: ({_VALUE})" for name in names)
+    groups = re.escape(_SEPARATOR).join(f"${place + 1}" for place in range(len(names)))
+    # One match checks the line and picks its values. Any other line leaves only the separators.
+    values = F.regexp_replace(line, rf"(?s)^(?:\{{{items}\}}|.*+)\z", groups)
+    return split_fields(F.nullif(values, F.lit(_SEPARATOR * (len(names) - 1))), _SEPARATOR)
 
 
 def parse_printed(value: Column, data_type: DataType) -> Column:

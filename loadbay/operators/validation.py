@@ -95,5 +95,6 @@ def validate_printed(lines: DataFrame, schema: SchemaLike, column: str = "line")
         if not field.nullable:
             failures[f"missing_{field.name}"] = has_no_value
     split = evaluate_once(lines, "_fields", printed_values(F.col(column), schema.names))
-    parsed = evaluate_once(split, "record", F.struct(*values))
-    return parsed.withColumn("reason", first_failure(failures)).drop("_fields")
+    # In a projection the parts of an instant share one match. A generator would repeat it for each.
+    parsed = split.withColumn("record", F.struct(*values))
+    return evaluate_once(parsed, "reason", first_failure(failures)).drop("_fields")

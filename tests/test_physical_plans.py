@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.differences import row_differences
+from loadbay.operators.validation import validate_printed
 from loadbay.plans import single_steps
 from loadbay.plans.names import queries as names
 from loadbay.plans.orders import queries as orders
@@ -76,6 +77,15 @@ def test_each_line_is_read_and_split_once(spark, usual_dir, plan_of, query):
     assert plan_of(query(spark, usual_dir)).count("split(line") == 1
 
 
+def test_a_printed_line_is_matched_once_and_converted_in_a_projection(spark, plan_of):
+    lines = spark.range(1).selectExpr("string(id) AS line")
+    plan = plan_of(validate_printed(lines, "closed TIMESTAMP").where("reason IS NULL"))
+    assert plan.count("'closed'") == plan.count("regexp_replace(") == 1
+    assert "regexp_extract_all" not in plan
+    (converting,) = (node for node in plan.split("\n\n") if "make_timestamp" in node)
+    assert ") Project" in converting.splitlines()[0]
+
+
 @pytest.mark.parametrize("query", LINE_REPORTS + JOINING_REPORTS)
 def test_reports_stay_in_the_jvm_and_join_on_keys(spark, usual_dir, plan_of, query):
     plan = plan_of(query(spark, usual_dir))

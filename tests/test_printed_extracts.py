@@ -1,11 +1,12 @@
 import random
 from datetime import UTC, datetime
 
+from loadbay.operators.validation import validate_printed
 from loadbay.plans.transfers import load_printed
 from loadbay.schemas import REQUESTS
 from loadbay.sources.tables import read_dataset
 from tests.odd_tables import AWKWARD_TEXTS, BYTE_ORDER_MARK, INFINITY, NAN
-from tests.support import assert_rows, rows_of, utc, write_files
+from tests.support import assert_rows, frame, rows_of, utc, write_files
 
 SCHEMA = "text STRING, whole BIGINT NOT NULL, real DOUBLE, at TIMESTAMP, flag BOOLEAN"
 NAMES = [column.split()[0] for column in SCHEMA.split(",")]
@@ -63,3 +64,26 @@ def test_lines_that_do_not_fit_are_set_aside_and_never_run(spark, work, tmp_path
     assert_rows(spark.table(work.table("t")), [(None, 1, None, None, None)])
     assert_rows(spark.table(work.table("t_rejects")), [("a.csv", *m) for m in misfits.items()])
     assert not (tmp_path / "ran").exists()
+
+
+def test_copies_null_keys_and_brackets_in_text_survive_beside_damaged_lines(spark, work, tmp_path):
+    texts = [None, "", ")\\(", "a)", "\\(b", ")\\"]
+    records = [(key, text) for key in texts for text in texts] * 2
+    files = {"a.csv": extract(["key", "text"], records) + "\n\n \t\n", "b.csv": "key,text", "c": ""}
+    folder = write_files(tmp_path, files)
+    # Damaged lines, made up for the test.
+    damaged = [rb"'a')\('b'", b"\xff", b"\xff"]
+    (tmp_path / "d.csv").write_bytes(b"\n".join([b"key,text", *damaged]))
+    load_printed(spark, folder, work.table("t"), "key STRING, text STRING")
+    assert_rows(spark.table(work.table("t")), records)
+    rejects = spark.table(work.table("t_rejects")).selectExpr("path", "binary(line)", "reason")
+    assert_rows(rejects, [("d.csv", line, "not_a_record") for line in damaged])
+
+
+def test_only_a_whole_line_is_a_record(spark):
+    # Damaged lines, made up for the test.
+    broken = [None, "", "{}", "'a'", "{'t': }", " {'t': 'a'}", "{'t': 'a'}\n", r"{'t': ')\('}"]
+    expected = [(line, None, "not_a_record") for line in broken]
+    expected += [("{'t': 'a\nb'}", "a\nb", None), ("{'t': ''}", "", None)]
+    lines = frame(spark, [row[:1] for row in expected], "line STRING")
+    assert_rows(validate_printed(lines, "t STRING").select("line", "record.t", "reason"), expected)
